@@ -49,3 +49,13 @@ def stamp_clock(df, column: str = "ts"):
     batch), which is ingestion/processing time as long as the trigger is short against the window.
     """
     return df.withColumn(column, F.current_timestamp())
+
+
+def tumbling(ts: Column | str, size_ms: int) -> Column:
+    """Spark's window struct ``(start, end)`` for tumbling windows of ``size_ms``.
+
+    Prefer this on streams: Spark tracks the event-time watermark through it, which lets
+    windowed aggregations emit closed windows and window joins drop state that can no longer
+    match. Its bounds equal ``window_start`` and ``window_end``.
+    """
+    return F.window(_col(ts), f"{int(size_ms)} milliseconds")

@@ -87,21 +87,17 @@ def merge_insert_new(spark: SparkSession, path: str, batch: DataFrame, keys: Seq
 
 
 def merge_upserts(spark: SparkSession, path: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  delete_flag: str | None = None) -> int:
+                  columns: Sequence[str], delete_flag: str | None = None) -> int:
     """Apply a batch of keyed changes: the last change per key (by ``order``) wins.
 
     A winning change whose ``delete_flag`` is true removes the key's row; any other inserts or
-    replaces it. Columns other than ``keys``, ``order`` and ``delete_flag`` are the stored row.
-    Re-applying a batch leaves the same table.
+    replaces it with its ``keys`` and ``columns``. Re-applying a batch leaves the same table.
     """
-    keys = list(keys)
-    value_cols = [c for c in changes.columns if c not in set(keys) | set(order) | {delete_flag}]
-    schema_df = changes.select(*keys, *value_cols)
-    current = read_versioned(spark, path, schema_df.schema)
-    winner = F.max_by(F.struct(*[F.col(c) for c in value_cols], *(
-        [F.col(delete_flag).alias("_delete")] if delete_flag else [F.lit(False).alias("_delete")])),
-        F.struct(*[F.col(c) for c in order]))
+    keys, columns = list(keys), list(columns)
+    current = read_versioned(spark, path, changes.select(*keys, *columns).schema)
+    flag = F.col(delete_flag) if delete_flag else F.lit(False)
+    winner = F.max_by(F.struct(*[F.col(c) for c in columns], flag.alias("_delete")), F.struct(*[F.col(c) for c in order]))
     last = changes.groupBy(*keys).agg(winner.alias("_last"))
-    upserts = last.where(~F.col("_last._delete")).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in value_cols])
+    upserts = last.where(~F.col("_last._delete")).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in columns])
     kept = current.join(last.select(*keys), on=keys, how="left_anti")
     return _write_version(spark, path, kept.unionByName(upserts))
