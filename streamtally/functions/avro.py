@@ -106,8 +106,8 @@ def decode_frames(df: DataFrame, schemas: Sequence[WriterSchema], reader_fields:
     ``schemas`` are the registry entries; an entry applies to messages whose ``topic`` plus
     ``'-value'`` is its subject. ``reason`` is null for a well-formed message, else the first
     failing check of ``REASONS``. Reader fields are taken by name from whichever writer schema
-    the frame names; ``reader_fields=None`` validates without producing fields. Field values are
-    null unless the whole record decoded.
+    the frame names (null for a schema without that field); ``reader_fields=None`` validates
+    without producing fields. Field values are null unless the whole record decoded.
     """
     known = " OR ".join(
         f"(_frame_sid = {s.schema_id} AND concat({topic}, '-value') = '{s.subject}')" for s in schemas) or "false"
@@ -136,8 +136,8 @@ def decode_frames(df: DataFrame, schemas: Sequence[WriterSchema], reader_fields:
         f"WHEN NOT _frame_body_ok THEN 'bad_body' END"))
     df = df.withColumn("schema_id", F.expr("CASE WHEN _frame_ok THEN CAST(_frame_sid AS INT) END"))
     for fname, sources in picks.items():
-        if len(sources) != len(schemas):
-            raise ValueError(f"reader field {fname!r} is missing from a writer schema")
+        if not sources:
+            raise ValueError(f"reader field {fname!r} is in no writer schema")
         expr = " ".join(f"WHEN _frame_sid = {sid} THEN {col}" for sid, col in sources)
         df = df.withColumn(fname, F.expr(f"CASE WHEN reason IS NULL THEN CASE {expr} END END"))
     scratch = [c for c in df.columns if c.startswith("_s") or c.startswith("_frame_")]

@@ -36,7 +36,12 @@ def decode_topic(messages: DataFrame, schemas: Sequence[WriterSchema], topic: st
 
     Well-formed messages have a null ``reason``; see ``functions.avro.decode_frames``.
     """
-    return decode_frames(messages.where(F.col("topic") == topic), schemas_for(schemas, topic), reader_fields)
+    own = schemas_for(schemas, topic)
+    for s in own:
+        missing = set(reader_fields) - {name for name, _ in s.fields}
+        if missing:
+            raise ValueError(f"schema {s.schema_id} of {topic!r} lacks reader fields {sorted(missing)}")
+    return decode_frames(messages.where(F.col("topic") == topic), own, reader_fields)
 
 
 def validate_frames(messages: DataFrame, schemas: Sequence[WriterSchema]) -> DataFrame:

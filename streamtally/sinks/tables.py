@@ -43,14 +43,14 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     found = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith("v=") and (not committed or fs.exists(status.getPath().suffix("/_SUCCESS"))):
             found.append(int(name[2:]))
     return sorted(found)
 
@@ -69,8 +69,13 @@ def read_versioned(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/v={version}")
 
 
-def _write_version(spark: SparkSession, path: str, df: DataFrame) -> int:
-    version = (current_version(spark, path) or 0) + 1
+def write_version(spark: SparkSession, path: str, df: DataFrame) -> int:
+    """Write ``df`` as the next version of the table at ``path``; returns the version number.
+
+    A folder left by an interrupted write is never reused: the new version goes after it.
+    """
+    started = _versions(spark, path, committed=False)
+    version = (started[-1] if started else 0) + 1
     df.write.mode("errorifexists").parquet(f"{path}/v={version}")
     return version
 
@@ -83,7 +88,7 @@ def merge_insert_new(spark: SparkSession, path: str, batch: DataFrame, keys: Seq
     keys = list(keys)
     current = read_versioned(spark, path, batch.schema)
     new_rows = batch.dropDuplicates(keys).join(current.select(*keys), on=keys, how="left_anti")
-    return _write_version(spark, path, current.unionByName(new_rows))
+    return write_version(spark, path, current.unionByName(new_rows))
 
 
 def merge_upserts(spark: SparkSession, path: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -100,4 +105,4 @@ def merge_upserts(spark: SparkSession, path: str, changes: DataFrame, keys: Sequ
     last = changes.groupBy(*keys).agg(winner.alias("_last"))
     upserts = last.where(~F.col("_last._delete")).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in columns])
     kept = current.join(last.select(*keys), on=keys, how="left_anti")
-    return _write_version(spark, path, kept.unionByName(upserts))
+    return write_version(spark, path, kept.unionByName(upserts))

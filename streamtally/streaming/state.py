@@ -1,0 +1,113 @@
+"""Per-key state functions for ``applyInPandasWithState``: one output row per input record.
+
+Spark's update mode publishes a total once per micro-batch and never retracts, and analytic
+windows are not allowed on streams. A running count, a running total or a retract/add changelog
+needs one output per record in order, so these functions keep the key's total in the
+checkpointed state store and emit rows in append mode.
+
+Each call sees one key's rows of one micro-batch; they are sorted by the given order columns and
+processed with vectorised numpy, continuing from the stored state. A key's rows of one micro-batch
+go to one Python worker, so the micro-batch size (``maxFilesPerTrigger`` and the like) bounds
+that memory; state grows with the number of keys, as running totals require.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+# The functions below run in Python workers; shipping them by value means workers need only
+# pandas and numpy, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _batch(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    return pdf.sort_values(list(order), kind="stable").reset_index(drop=True)
+
+
+RUNNING_COUNT_STATE = T.StructType([T.StructField("seen", T.LongType())])
+
+
+def running_count(order: Sequence[str], columns: Sequence[str], out: str = "count"):
+    """State function: ``out`` = occurrences of the key so far, this row included."""
+
+    def fn(key, pdfs, state):
+        pdf = _batch(pdfs, order)
+        seen = state.get[0] if state.exists else 0
+        pdf[out] = np.arange(seen + 1, seen + len(pdf) + 1, dtype=np.int64)
+        state.update((int(seen + len(pdf)),))
+        yield pdf[list(columns) + [out]]
+
+    return fn
+
+
+TOTAL_STATE = T.StructType([T.StructField("has_total", T.BooleanType()), T.StructField("total", T.LongType())])
+
+
+def _running_sums(values: pd.Series, has: bool, total: int):
+    """Totals before and after each value (None before the first non-null), as object arrays."""
+    present = values.notna().to_numpy()
+    v = values.fillna(0).to_numpy(dtype=np.int64)
+    after = total + np.cumsum(v)
+    started = np.cumsum(present) > 0 if not has else np.ones(len(v), dtype=bool)
+    after_obj = np.where(started, after, None).astype(object)
+    before_obj = np.empty(len(v), dtype=object)
+    if len(v):
+        before_obj[0] = total if has else None
+        before_obj[1:] = after_obj[:-1]
+    return before_obj, after_obj, started
+
+
+def changelog(value: str, order: Sequence[str], keep: Sequence[str], key: str, out: str):
+    """State function: retract/add rows of the key's total of ``value``, in ``order``.
+
+    A record changing the total emits ``(false, key, old)`` when there was a total, then
+    ``(true, key, new)``; other records emit nothing.
+    """
+
+    def fn(key_value, pdfs, state):
+        pdf = _batch(pdfs, order)
+        has, total = (state.get[0], state.get[1]) if state.exists else (False, 0)
+        before, after, started = _running_sums(pdf[value], bool(has), int(total or 0))
+        changed = np.array([a is not None and (b is None or a != b) for b, a in zip(before, after)], dtype=bool)
+        rows = []
+        for i in np.flatnonzero(changed):
+            extra = [pdf[c].iloc[i] for c in keep]
+            if before[i] is not None:
+                rows.append([False, key_value[0], int(before[i]), *extra])
+            rows.append([True, key_value[0], int(after[i]), *extra])
+        if len(pdf) and started[-1]:
+            state.update((True, int(after[-1])))
+        yield pd.DataFrame(rows, columns=["is_add", key, out, *keep])
+
+    return fn
+
+
+NAMED_TOTAL_STATE = T.StructType([
+    T.StructField("name", T.StringType()), T.StructField("has_total", T.BooleanType()), T.StructField("total", T.LongType())])
+
+
+def named_running_total(value: str, name: str, order: Sequence[str], columns: Sequence[str], out: str = "total"):
+    """State function: running total of ``value`` per key, and the name of the key's first row."""
+
+    def fn(key_value, pdfs, state):
+        pdf = _batch(pdfs, order)
+        if state.exists:
+            first_name, has, total = state.get
+        else:
+            first_name, has, total = pdf[name].iloc[0], False, 0
+        _, after, started = _running_sums(pdf[value], bool(has), int(total or 0))
+        pdf[name] = first_name
+        pdf[out] = after
+        last_has = bool(started[-1]) if len(pdf) else bool(has)
+        last_total = int(after[-1]) if len(pdf) and started[-1] else int(total or 0)
+        state.update((None if first_name is None or pd.isna(first_name) else str(first_name), last_has, last_total))
+        yield pdf[list(columns)]
+
+    return fn
