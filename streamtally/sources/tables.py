@@ -116,3 +116,15 @@ def read_table_stream(spark: SparkSession, base: str, name: str, files_per_trigg
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     path = table_path(base, name)
     return reader.parquet(f"{path}*")
+
+
+def read_folder_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int | None = 1) -> DataFrame:
+    """Streaming read of Parquet files landing in sub-folders of ``folder`` (``folder/*/``).
+
+    Each producer run drops its files into a new sub-folder; the stream picks up new files in
+    every micro-batch and its checkpoint records which files were read.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    return reader.parquet(f"{folder.rstrip('/')}/*")
