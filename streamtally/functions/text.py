@@ -23,23 +23,35 @@ NON_WORD = r"[^A-Za-z0-9_]+"
 # Delimiter runs of the whitespace tokenizer: ASCII space, tab, LF, VT, FF and CR.
 WHITESPACE = r"[ \t\n\x0B\f\r]+"
 
-_EMPTY = F.array().cast("array<string>")
 
+def split_raw(text: Column | str, pattern: str = NON_WORD) -> Column:
+    """Spark's split of the lower-cased text, trailing empty token included."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.split(F.lower(text), pattern, -1)
 
-def tokenize(text: Column | str, pattern: str = NON_WORD) -> Column:
-    """Array of tokens of ``text``; null when ``text`` is null.
 
-    ``pattern`` must match whole delimiter runs (end in ``+``), as both patterns above do;
-    then only the last element of Spark's split can be a trailing empty token.
+def trim_tokens(parts: Column | str) -> Column:
+    """Tokens from ``split_raw`` output, with the trailing empty token removed.
+
+    Because the patterns match whole runs, only the first and the last element can be empty:
+    ``[""]`` is empty text (kept), ``["", ""]`` is delimiter-only text (no token), and any other
+    trailing ``""`` is dropped.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    lowered = F.lower(text)
-    parts = F.split(lowered, pattern, -1)
-    trimmed = F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    only_leading = (F.size(trimmed) == 1) & (F.element_at(trimmed, 1) == F.lit(""))
+    p = F.col(parts) if isinstance(parts, str) else parts
+    n = F.size(p)
     return (
-        F.when(text.isNull(), F.lit(None).cast("array<string>"))
-        .when(lowered == F.lit(""), F.array(F.lit("")))
-        .when(only_leading, _EMPTY)
-        .otherwise(trimmed)
+        F.when(n == 1, p)
+        .when(F.element_at(p, -1) == F.lit(""),
+              F.when((n == 2) & (F.element_at(p, 1) == F.lit("")), F.array().cast("array<string>"))
+              .otherwise(F.slice(p, 1, n - 1)))
+        .otherwise(p)
     )
+
+
+def tokenize(text: Column | str, pattern: str = NON_WORD) -> Column:
+    """Array of tokens of ``text``; null when ``text`` is null.
+
+    ``pattern`` must match whole delimiter runs (end in ``+``), as both patterns above do.
+    The split runs once per row: it is bound to a lambda variable before the trimming uses it.
+    """
+    return F.element_at(F.transform(F.array(split_raw(text, pattern)), trim_tokens), 1)

@@ -5,11 +5,13 @@ row of a key in one task: a key holding a third of the data would run on one cor
 of each key are cut into *blocks* by a column that never decreases along the order (a time
 bucket, an id range, a window start). The job then
 
-1. sums each (key, block) with a partial/final aggregation (map-side combine, small shuffle);
-2. turns those per-block sums into "everything before this block" with a window over the
+1. shuffles the rows once by (key, block) and computes the running value inside each block with
+   a window whose partitions are bounded by the block size;
+2. sums each (key, block) from those rows, which are already clustered that way (no shuffle);
+3. turns the per-block sums into "everything before this block" with a window over the
    per-block rows, which are few per key;
-3. computes the running value inside each (key, block) with a window whose partitions are
-   bounded by the block size, and adds the block's offset through an equi-join on (key, block).
+4. adds each block's offset through an equi-join on (key, block), shuffling only the small
+   per-block side.
 
 The result equals the plain window for any block choice; the block size only trades task size
 against the number of per-block rows. Nulls follow SQL: they add nothing, and a total is null
@@ -65,11 +67,21 @@ def running_aggregate(
 
     rows = df.withColumn(_BLOCK, block).withColumn("_prefix_value", value_col)
 
+    # Running values inside each (key, block): the one shuffle of the full rows.
+    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(*order_cols)
+    local = rows.withColumn("_local_through", _agg(fn, F.col("_prefix_value")).over(
+        in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    if before:
+        local = local.withColumn("_local_before", _agg(fn, F.col("_prefix_value")).over(
+            in_block.rowsBetween(Window.unboundedPreceding, -1)))
+
+    # Per-block totals come from the rows as the window left them: already clustered by
+    # (key, block), so this aggregation and the join below add no shuffle of the full rows.
     block_aggs = [_agg(fn, F.col("_prefix_value")).alias("_block_total")]
     order_struct = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
     for out, src in first_of.items():
         block_aggs.append(F.min_by(F.col(src), order_struct).alias(f"_first_{out}"))
-    per_block = rows.groupBy(*keys, _BLOCK).agg(*block_aggs)
+    per_block = local.groupBy(*keys, _BLOCK).agg(*block_aggs)
 
     over_blocks = Window.partitionBy(*keys).orderBy(_BLOCK)
     offsets = per_block.withColumn(
@@ -82,15 +94,6 @@ def running_aggregate(
                 over_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     offsets = offsets.select(*keys, _BLOCK, "_block_before", *first_of.keys())
 
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(*order_cols)
-    local = rows
-    if through:
-        local = local.withColumn("_local_through", _agg(fn, F.col("_prefix_value")).over(
-            in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    if before:
-        local = local.withColumn("_local_before", _agg(fn, F.col("_prefix_value")).over(
-            in_block.rowsBetween(Window.unboundedPreceding, -1)))
-
     out = local.join(offsets, on=[*keys, _BLOCK], how="inner")
     if through:
         out = out.withColumn(through, _combine(fn, F.col("_block_before"), F.col("_local_through")))

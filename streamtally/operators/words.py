@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import NON_WORD, tokenize
+from streamtally.functions.text import NON_WORD, split_raw, trim_tokens
 from streamtally.functions.time import id_block, window_end, window_start
 from streamtally.operators.prefix import running_aggregate
 
@@ -21,12 +21,14 @@ def tokens(df: DataFrame, text: str, keep: Sequence[str] = (), pattern: str = NO
            position: str | None = "position", word: str = "word") -> DataFrame:
     """One row per token of ``text``: the ``keep`` columns, the 0-based ``position`` and ``word``.
 
-    Rows whose text yields no token (null, or delimiters only) give no rows.
+    Rows whose text yields no token (null, or delimiters only) give no rows. The split is a
+    projection of its own, so each text is split once however often the trimming reads it.
     """
-    arr = tokenize(F.col(text), pattern)
+    parts = df.select(*keep, split_raw(F.col(text), pattern).alias("_parts"))
+    arr = trim_tokens("_parts")
     if position:
-        return df.select(*keep, F.posexplode(arr).alias(position, word))
-    return df.select(*keep, F.explode(arr).alias(word))
+        return parts.select(*keep, F.posexplode(arr).alias(position, word))
+    return parts.select(*keep, F.explode(arr).alias(word))
 
 
 def word_count(df: DataFrame, text: str, pattern: str = NON_WORD) -> DataFrame:

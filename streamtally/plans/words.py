@@ -18,7 +18,7 @@ from streamtally.operators.messages import LINE_KEY, distinct_messages
 from streamtally.operators.words import running_word_count, tokens, windowed_word_count, word_count
 from streamtally.session import work_path
 from streamtally.sinks.tables import save_and_load
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -61,17 +61,17 @@ def windowed_word_count_job(spark: SparkSession, base: str, size_ms: int = 30_00
 
 def document_word_count_job(spark: SparkSession, base: str) -> DataFrame:
     """Word count over whole documents, each document one record (non-word delimiters)."""
-    return word_count(read_table(spark, base, "documents"), "text", NON_WORD)
+    return word_count(spread(read_table(spark, base, "documents")), "text", NON_WORD)
 
 
 def document_word_count_whitespace_job(spark: SparkSession, base: str) -> DataFrame:
     """Whitespace word count over whole documents, punctuation kept."""
-    return word_count(read_table(spark, base, "documents"), "text", WHITESPACE)
+    return word_count(spread(read_table(spark, base, "documents")), "text", WHITESPACE)
 
 
 def document_running_word_count_job(spark: SparkSession, base: str) -> DataFrame:
     """Running count per word over documents in ``doc_id`` order, one row per occurrence."""
-    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, base, "documents").select("doc_id", "text"))
     out = running_word_count(docs, "text", "doc_id", NON_WORD, block_size=1 << 10)
     return out.select("doc_id", "position", "word", "count")
 

@@ -106,6 +106,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    A table written as a few large row groups scans in a few tasks, and per-row work right
+    after the scan (tokenizing whole documents) would then run on a few cores. Such a scan is
+    re-partitioned round-robin; a scan that already has enough splits is left alone, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table_stream(spark: SparkSession, base: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of table ``name`` under ``base``: new files become new micro-batches.
 
