@@ -220,7 +220,8 @@ SELECT song_id, sum(duration)::BIGINT AS playTime FROM {_PLAYS} WHERE song_id IS
 PLAY_TIME_BY_SONG_NAME_SQL = f"""
 WITH t AS (SELECT song_id, sum(duration)::BIGINT AS playTime, count(*)::BIGINT AS plays
            FROM {_PLAYS} WHERE song_id IS NOT NULL GROUP BY song_id),
-n AS (SELECT id, arg_max(name, (ts, kafka_partition, kafka_offset)) AS name FROM {_SONGS} GROUP BY id)
+n AS (SELECT id, arg_max({{'name': name}}, (ts, kafka_partition, kafka_offset)).name AS name
+      FROM {_SONGS} GROUP BY id)
 SELECT t.song_id, n.name, t.playTime, t.plays FROM t LEFT JOIN n ON t.song_id = n.id
 """
 
