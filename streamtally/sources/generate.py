@@ -1,0 +1,51 @@
+"""Seeded, distributed generators of grade and salary streams.
+
+Each row's fields are hashes of its sequence number and a seed, so any partition of the id range
+can be generated anywhere and a run is reproducible. Batch sources use ``spark.range``; streaming
+sources use the ``rate`` source, whose ``rowsPerSecond`` sets the pace.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Person handles the generated streams draw from.
+NAMES = ("tom", "jerry", "alice", "bob", "john", "grace")
+
+
+def _uniform(seq: Column, seed: int, low: int, high: int) -> Column:
+    """Integer in [low, high] drawn from a hash of ``seq`` and ``seed``."""
+    return (F.pmod(F.xxhash64(seq, F.lit(seed)), F.lit(high - low + 1)) + F.lit(low)).cast("int")
+
+
+def _pick(seq: Column, seed: int, names: Sequence[str]) -> Column:
+    return F.element_at(F.array(*[F.lit(n) for n in names]), _uniform(seq, seed, 1, len(names)))
+
+
+def grades_from(ids: DataFrame, seed: int = 1, names: Sequence[str] = NAMES) -> DataFrame:
+    """Grades ``(seq, ts, name, grade)`` with grade uniform in 1..5, from rows ``(seq, ts)``."""
+    return ids.select("seq", "ts", _pick(F.col("seq"), seed, names).alias("name"),
+                      _uniform(F.col("seq"), seed + 1, 1, 5).alias("grade"))
+
+
+def salaries_from(ids: DataFrame, seed: int = 2, names: Sequence[str] = NAMES) -> DataFrame:
+    """Salaries ``(seq, ts, name, salary)`` with salary uniform in 1..10000, from rows ``(seq, ts)``."""
+    return ids.select("seq", "ts", _pick(F.col("seq"), seed, names).alias("name"),
+                      _uniform(F.col("seq"), seed + 1, 1, 10_000).alias("salary"))
+
+
+def id_range(spark: SparkSession, rows: int, start_ts: str, per_second: int) -> DataFrame:
+    """Rows ``(seq, ts)``: ``rows`` sequence numbers spaced ``1 / per_second`` seconds apart."""
+    step_us = 1_000_000 // max(int(per_second), 1)
+    start_us = F.unix_micros(F.lit(start_ts).cast("timestamp"))
+    return spark.range(int(rows)).select(
+        F.col("id").alias("seq"), F.timestamp_micros(start_us + F.col("id") * step_us).alias("ts"))
+
+
+def rate_ids(spark: SparkSession, per_second: int) -> DataFrame:
+    """Endless stream of ``(seq, ts)`` at ``per_second`` rows a second."""
+    return (spark.readStream.format("rate").option("rowsPerSecond", int(per_second)).load()
+            .select(F.col("value").alias("seq"), F.col("timestamp").alias("ts")))
