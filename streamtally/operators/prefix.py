@@ -7,7 +7,7 @@ bucket, an id range, a window start). The job then
 
 1. shuffles the rows once by (key, block) and computes the running value inside each block with
    a window whose partitions are bounded by the block size;
-2. sums each (key, block) from those rows, which are already clustered that way (no shuffle);
+2. sums each (key, block) with a partial/final aggregation (map-side combine, small shuffle);
 3. turns the per-block sums into "everything before this block" with a window over the
    per-block rows, which are few per key;
 4. adds each block's offset through an equi-join on (key, block), shuffling only the small
@@ -75,8 +75,10 @@ def running_aggregate(
         local = local.withColumn("_local_before", _agg(fn, F.col("_prefix_value")).over(
             in_block.rowsBetween(Window.unboundedPreceding, -1)))
 
-    # Per-block totals come from the rows as the window left them: already clustered by
-    # (key, block), so this aggregation and the join below add no shuffle of the full rows.
+    # Per-block totals: a partial/final aggregation, so only one small row per (key, block) and
+    # task crosses the shuffle. Catalyst plans it straight from the input rows (the window's
+    # outputs are not needed here), so an expensive input is evaluated once per branch; jobs with
+    # such inputs write them to a table first.
     block_aggs = [_agg(fn, F.col("_prefix_value")).alias("_block_total")]
     order_struct = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
     for out, src in first_of.items():

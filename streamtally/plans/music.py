@@ -43,7 +43,9 @@ def songs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _keyed_plays(spark: SparkSession, base: str) -> DataFrame:
-    return plays(spark, base).where(F.col("song_id").isNotNull())
+    """Distinct plays that name a song. Copies of a message are identical rows, so the filter
+    runs before the deduplication and reaches the scan."""
+    return distinct_messages(read_table(spark, base, "play_events").where(F.col("song_id").isNotNull()), PLAY_KEY)
 
 
 # --- totals and changelog ---------------------------------------------------------------------
@@ -146,8 +148,14 @@ def running_play_time_of_pairs(pairs: DataFrame, block_ms: int = PLAY_BLOCK_MS)
 
 
 def running_play_time_job(spark: SparkSession, base: str) -> DataFrame:
-    """Running play time per named song: 5-second window join, then a running total per song."""
-    return running_play_time_of_pairs(_play_song_pairs(spark, base))
+    """Running play time per named song: 5-second window join, then a running total per song.
+
+    The joined pairs are written to a table first: the running total reads them twice (block
+    totals and in-block running values), and reading stored pairs is cheaper than redoing both
+    deduplications and the join.
+    """
+    pairs = save_and_load(spark, _play_song_pairs(spark, base), work_path(spark, "play_song_pairs"))
+    return running_play_time_of_pairs(pairs)
 
 
 # --- catalog and data quality ----------------------------------------------------------------
