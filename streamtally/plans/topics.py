@@ -18,7 +18,7 @@ from streamtally.operators.messages import TOPIC_KEY, distinct_messages
 from streamtally.operators.totals import sum_changelog
 from streamtally.plans.music import PLAY_BLOCK_MS, PLAY_WINDOW_MS, running_play_time_of_pairs
 from streamtally.session import work_path
-from streamtally.sinks.tables import merge_insert_new, read_versioned
+from streamtally.sinks.tables import merge_insert_new, read_parts
 from streamtally.sources.tables import TOPIC_MESSAGES, read_table
 
 PLAY_TOPIC = "play-events"
@@ -64,7 +64,7 @@ def land_topic_messages_incremental_job(spark: SparkSession, base: str, batch_ms
         end = start + (batch_ms + overlap_ms) * 1000
         batch = raw.where((F.unix_micros("timestamp") >= start) & (F.unix_micros("timestamp") < end))
         merge_insert_new(spark, path, batch, TOPIC_KEY)
-    return read_versioned(spark, path, TOPIC_MESSAGES).select(*RAW_COLUMNS)
+    return read_parts(spark, path, TOPIC_MESSAGES).select(*RAW_COLUMNS)
 
 
 def topic_replay_earliest_job(spark: SparkSession, base: str, topic: str = SONG_TOPIC) -> DataFrame:

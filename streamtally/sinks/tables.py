@@ -1,10 +1,13 @@
 """Table sinks: write a result as Parquet and hand back the written table.
 
 Reading the written table back cuts the lineage of a long job, and what a caller sees is exactly
-what was stored. Versioned tables implement merges (upserts, deletes, insert-if-absent) as
-"read the current version, write the next one": each merge writes a new folder
-``v=<n>`` and readers take the highest committed one, so a failed merge leaves the previous
-version intact and a re-run of the same merge is harmless.
+what was stored. Two kinds of merge target are kept as plain Parquet folders:
+
+* versioned tables (upserts and deletes on a small keyed table such as per-song totals): each
+  merge writes the next version ``v=<n>`` and readers take the highest committed one, so a failed
+  merge leaves the previous version intact and a re-run of the same merge is harmless;
+* append-only tables (insert-if-absent landing of messages): each merge adds one committed part
+  ``part=<n>`` holding only rows whose key is new, and readers union the committed parts.
 """
 
 from __future__ import annotations
@@ -80,15 +83,36 @@ def write_version(spark: SparkSession, path: str, df: DataFrame) -> int:
     return version
 
 
-def merge_insert_new(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]) -> int:
+def _parts(spark: SparkSession, path: str) -> list[str]:
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(p)
+                  if st.getPath().getName().startswith("part=") and fs.exists(st.getPath().suffix("/_SUCCESS")))
+
+
+def read_parts(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All committed parts of the append-only table at ``path`` (empty with ``schema`` if none)."""
+    parts = _parts(spark, path)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*parts)
+
+
+def merge_insert_new(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]) -> None:
     """Insert the rows of ``batch`` whose ``keys`` the table lacks; stored rows stay as they are.
 
-    Copies within the batch are collapsed. Merging the same batch again adds nothing.
+    The table is append-only: each merge writes only its new rows as one more committed part,
+    so a merge costs the batch plus a key-only read of the table, never a rewrite. Copies within
+    the batch are collapsed; merging the same batch again adds nothing.
     """
     keys = list(keys)
-    current = read_versioned(spark, path, batch.schema)
-    new_rows = batch.dropDuplicates(keys).join(current.select(*keys), on=keys, how="left_anti")
-    return write_version(spark, path, current.unionByName(new_rows))
+    stored = read_parts(spark, path, batch.schema).select(*keys)
+    new_rows = batch.dropDuplicates(keys).join(stored, on=keys, how="left_anti")
+    p, fs = _hadoop_path(spark, path)
+    started = [int(st.getPath().getName()[5:]) for st in fs.listStatus(p)
+               if st.getPath().getName().startswith("part=")] if fs.exists(p) else []
+    new_rows.write.mode("errorifexists").parquet(f"{path}/part={(max(started) if started else 0) + 1}")
 
 
 def merge_upserts(spark: SparkSession, path: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str],
