@@ -21,6 +21,7 @@ from streamtally.operators.messages import PLAY_KEY, SONG_KEY, distinct_messages
 from streamtally.operators.quality import late_by_watermark, split_by_required
 from streamtally.operators.sketches import distinct_estimate, heavy_hitters, quantiles
 from streamtally.operators.totals import keyed_total, running_total, sum_changelog
+from streamtally.operators.trends import spikes, trend_forecast
 from streamtally.operators.windows import tumbling_aggregate
 from streamtally.session import work_path
 from streamtally.sinks.tables import merge_upserts, read_versioned, save_and_load
@@ -216,6 +217,27 @@ def heavy_hitter_songs_job(spark: SparkSession, base: str, fraction: float = 0.0
     return heavy_hitters(plays(spark, base), "song_id", fraction, out="est_plays")
 
 
+# --- models over windowed play time ------------------------------------------------------------
+
+def song_play_forecast_job(spark: SparkSession, base: str, history_hours: int = 6) -> DataFrame:
+    """Next-hour play time per song: a least-squares trend over the song's last hours of play time."""
+    hourly = tumbling_aggregate(_keyed_plays(spark, base), ["song_id"], "ts", 3_600_000,
+                                [F.sum("duration").alias("play_time")])
+    out = trend_forecast(hourly, "song_id", "play_time", 3_600_000, history=history_hours)
+    return out.select("song_id", "forecast_start", "forecast_end", F.col("forecast").alias("forecast_play_time"),
+                      F.col("last_value").alias("last_hour_play_time"), F.col("history_total").alias("history_play_time"))
+
+
+def play_volume_anomalies_job(spark: SparkSession, base: str, history_windows: int = 120,
+                              threshold: float = 4.0, min_plays: int = 3) -> DataFrame:
+    """Songs and 5-second windows with far more plays than the song's previous ten minutes predict."""
+    counts = tumbling_aggregate(_keyed_plays(spark, base), ["song_id"], "ts", PLAY_WINDOW_MS,
+                                [F.count(F.lit(1)).alias("plays")])
+    flagged = spikes(counts, "song_id", "plays", PLAY_WINDOW_MS, history_windows, threshold, min_plays)
+    return flagged.select("window_start", "window_end", "song_id", "plays", F.col("expected").alias("expected_plays"),
+                          "score")
+
+
 # --- DuckDB statements -------------------------------------------------------------------------
 
 _PLAYS = "(SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM play_events)"
