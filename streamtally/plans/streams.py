@@ -131,7 +131,7 @@ def grade_salary_join_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Grade/salary window join over two streams; each pair appended once, state dropped by watermark."""
     pairs = jobs.person_pairs_stream(read_table_stream(spark, base, "grades"), read_table_stream(spark, base, "salaries"))
     out, ck = _paths(spark, "grade_salary_join_stream")
-    append_files(pairs, out, ck)
+    append_files(pairs, out, ck, single_writer=True)
     return read_file_sink(spark, out, pairs.schema)
 
 

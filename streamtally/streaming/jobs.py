@@ -8,6 +8,8 @@ checkpoint, so a copy arriving in a later micro-batch or after a restart is stil
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,9 +73,23 @@ def running_word_count_stream(lines: DataFrame, pattern: str = NON_WORD) -> Data
 
 
 def play_totals_stream(plays: DataFrame) -> DataFrame:
-    """Per-song totals over a play stream, published as they change (update mode)."""
+    """Per-song totals over a play stream, published as they change (update mode).
+
+    The stream is exposed as a named table and the aggregate is written in SQL, the way a
+    dynamic table over a stream is queried; Spark plans it as the same stateful aggregation.
+    """
     keyed = distinct_messages(plays, PLAY_KEY).where(F.col("song_id").isNotNull())
-    return keyed.groupBy("song_id").agg(F.sum("duration").alias("playTime"))
+    return query_as_table(keyed, "plays", "SELECT song_id, sum(duration) AS playTime FROM {plays} GROUP BY song_id")
+
+
+def query_as_table(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Run ``sql`` with ``{name}`` standing for ``df`` (batch or stream) registered as a view.
+
+    The view gets a unique name so concurrent queries in one session do not collide.
+    """
+    view = f"{name}_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql.format(**{name: view}))
 
 
 def song_window_play_time_stream(plays: DataFrame, size_ms: int = 5_000) -> DataFrame:

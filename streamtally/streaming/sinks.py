@@ -41,13 +41,26 @@ def run_until_done(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S,
 
 
 def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
-                 timeout_s: int = DEFAULT_TIMEOUT_S):
-    """Append the stream ``df`` to Parquet files at ``path``."""
+                 timeout_s: int = DEFAULT_TIMEOUT_S, single_writer: bool = False, every: str | None = None):
+    """Append the stream ``df`` to Parquet files at ``path``.
+
+    ``single_writer`` funnels each micro-batch through one task (one file per batch) after a
+    shuffle, leaving the stages before it parallel. ``every`` keeps the query running with that
+    processing-time trigger (for example ``"5 seconds"``) instead of stopping when input runs out.
+    """
+    if single_writer:
+        df = df.repartition(1)
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return run_until_done(writer, timeout_s)
+    return run_until_done(writer, timeout_s, every)
+
+
+def print_stream(df: DataFrame, mode: str = "append", rows: int = 20, every: str | None = "5 seconds"):
+    """Print each micro-batch's rows on the driver's console (for looking, not for storing)."""
+    writer = df.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", False)
+    return run_until_done(writer, every=every) if every else run_until_done(writer)
 
 
 def read_file_sink(spark: SparkSession, path: str, schema) -> DataFrame:
