@@ -64,12 +64,13 @@ def windowed_word_count_stream(lines: DataFrame, size_ms: int = 30_000, pattern:
     return windowed_word_count(distinct_messages(src, LINE_KEY), "value", "ts", size_ms, pattern)
 
 
-def running_word_count_stream(lines: DataFrame, pattern: str = NON_WORD) -> DataFrame:
+def running_word_count_stream(lines: DataFrame, pattern: str = NON_WORD, buckets: int = state.BUCKETS) -> DataFrame:
     """One appended row per token occurrence with the word's count so far (line order)."""
     occ = tokens(distinct_messages(lines, LINE_KEY), "value", keep=["line_id"], pattern=pattern)
     occ = occ.select("line_id", F.col("position").cast("int").alias("position"), "word")
-    fn = state.running_count(["line_id", "position"], ["line_id", "position", "word"])
-    return occ.groupBy("word").applyInPandasWithState(fn, ORDERED_WORD, state.RUNNING_COUNT_STATE, "append", "NoTimeout")
+    fn = state.running_count("word", ["line_id", "position"], ["line_id", "position", "word"])
+    return (occ.withColumn("_bucket", state.bucket_of("word", buckets)).groupBy("_bucket")
+            .applyInPandasWithState(fn, ORDERED_WORD, state.running_count_state(T.StringType()), "append", "NoTimeout"))
 
 
 def play_totals_stream(plays: DataFrame) -> DataFrame:
@@ -99,17 +100,18 @@ def song_window_play_time_stream(plays: DataFrame, size_ms: int = 5_000) -> Data
                               [F.sum("duration").alias("play_time"), F.count(F.lit(1)).alias("plays")])
 
 
-def play_changelog_stream(plays: DataFrame) -> DataFrame:
+def play_changelog_stream(plays: DataFrame, buckets: int = state.BUCKETS) -> DataFrame:
     """Retract/add changelog of per-song totals, appended as plays arrive."""
     keyed = distinct_messages(plays, PLAY_KEY).where(F.col("song_id").isNotNull())
     keyed = keyed.select("song_id", "duration", "ts", "kafka_partition", "kafka_offset")
-    fn = state.changelog("duration", ["ts", "kafka_partition", "kafka_offset"], ["kafka_partition", "kafka_offset"],
-                         "song_id", "playTime")
-    return keyed.groupBy("song_id").applyInPandasWithState(fn, PLAY_CHANGE, state.TOTAL_STATE, "append", "NoTimeout")
+    fn = state.changelog("song_id", "duration", ["ts", "kafka_partition", "kafka_offset"],
+                         ["kafka_partition", "kafka_offset"], "playTime")
+    return (keyed.withColumn("_bucket", state.bucket_of("song_id", buckets)).groupBy("_bucket")
+            .applyInPandasWithState(fn, PLAY_CHANGE, state.total_state(T.LongType()), "append", "NoTimeout"))
 
 
 def running_play_time_stream(plays: DataFrame, songs: DataFrame, size_ms: int = 5_000,
-                             watermark: str | None = None) -> DataFrame:
+                             watermark: str | None = None, buckets: int = state.BUCKETS) -> DataFrame:
     """Plays joined to songs in tumbling windows, then an appended running total per song.
 
     Without ``watermark`` no row is ever too late, and the join keeps all rows in its state.
@@ -125,9 +127,9 @@ def running_play_time_stream(plays: DataFrame, songs: DataFrame, size_ms: int =
     pairs = window_join(p, s, ["song_id"], ["id"], "play_ts", "song_ts", size_ms)
     order = ["window_start", "play_ts", "play_partition", "play_offset", "song_ts", "song_partition", "song_offset"]
     columns = [f.name for f in NAMED_PLAY_TOTAL.fields]
-    fn = state.named_running_total("duration", "name", order, columns)
-    return pairs.groupBy("song_id").applyInPandasWithState(fn, NAMED_PLAY_TOTAL, state.NAMED_TOTAL_STATE,
-                                                           "append", "NoTimeout")
+    fn = state.named_running_total("song_id", "duration", "name", order, columns)
+    return (pairs.withColumn("_bucket", state.bucket_of("song_id", buckets)).groupBy("_bucket")
+            .applyInPandasWithState(fn, NAMED_PLAY_TOTAL, state.named_total_state(T.LongType()), "append", "NoTimeout"))
 
 
 def person_pairs_stream(grades: DataFrame, salaries: DataFrame, size_ms: int = 2_000,

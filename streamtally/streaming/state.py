@@ -2,13 +2,15 @@
 
 Spark's update mode publishes a total once per micro-batch and never retracts, and analytic
 windows are not allowed on streams. A running count, a running total or a retract/add changelog
-needs one output per record in order, so these functions keep the key's total in the
+needs one output per record in order, so these functions keep per-key totals in the
 checkpointed state store and emit rows in append mode.
 
-Each call sees one key's rows of one micro-batch; they are sorted by the given order columns and
-processed with vectorised numpy, continuing from the stored state. A key's rows of one micro-batch
-go to one Python worker, so the micro-batch size (``maxFilesPerTrigger`` and the like) bounds
-that memory; state grows with the number of keys, as running totals require.
+Keys are grouped into hash buckets (``bucket_of``): one call handles all keys of a bucket that
+occur in a micro-batch, with vectorised pandas ``groupby`` operations, and the bucket's state
+holds its keys' values as parallel arrays. Calling Python once per bucket instead of once per
+key removes most of the per-call overhead; the number of buckets bounds each state row. A key's
+rows of one micro-batch stay in one task, so the micro-batch size (``maxFilesPerTrigger`` and
+the like) bounds that memory.
 """
 
 from __future__ import annotations
@@ -19,95 +21,129 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The functions below run in Python workers; shipping them by value means workers need only
 # pandas and numpy, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Default number of state buckets.
+BUCKETS = 256
+
+
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    """Hash bucket of ``key`` that groups keys for the state functions."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(int(buckets)))
+
+
+def _py(values) -> list:
+    """Plain Python values for the state store (numpy scalars become ints, floats, bools)."""
+    return [v.item() if hasattr(v, "item") else v for v in values]
+
 
 def _batch(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
     pdf = pd.concat(list(pdfs), ignore_index=True)
     return pdf.sort_values(list(order), kind="stable").reset_index(drop=True)
 
 
-RUNNING_COUNT_STATE = T.StructType([T.StructField("seen", T.LongType())])
+def running_count_state(key_type: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("keys", T.ArrayType(key_type)), T.StructField("seen", T.ArrayType(T.LongType()))])
 
 
-def running_count(order: Sequence[str], columns: Sequence[str], out: str = "count"):
-    """State function: ``out`` = occurrences of the key so far, this row included."""
+def running_count(key: str, order: Sequence[str], columns: Sequence[str], out: str = "count"):
+    """State function: ``out`` = occurrences of the row's ``key`` so far, this row included."""
 
-    def fn(key, pdfs, state):
-        pdf = _batch(pdfs, order)
-        seen = state.get[0] if state.exists else 0
-        pdf[out] = np.arange(seen + 1, seen + len(pdf) + 1, dtype=np.int64)
-        state.update((int(seen + len(pdf)),))
+    def fn(bucket, pdfs, state):
+        pdf = _batch(pdfs, [key, *order])
+        seen = dict(zip(*state.get)) if state.exists else {}
+        start = pdf[key].map(seen).fillna(0).astype(np.int64)
+        pdf[out] = start + pdf.groupby(key, sort=False).cumcount().astype(np.int64) + 1
+        seen.update(pdf.groupby(key, sort=False)[out].max().items())
+        state.update((_py(seen.keys()), [int(v) for v in seen.values()]))
         yield pdf[list(columns) + [out]]
 
     return fn
 
 
-TOTAL_STATE = T.StructType([T.StructField("has_total", T.BooleanType()), T.StructField("total", T.LongType())])
+def total_state(key_type: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("keys", T.ArrayType(key_type)), T.StructField("has_total", T.ArrayType(T.BooleanType())),
+        T.StructField("totals", T.ArrayType(T.LongType()))])
 
 
-def _running_sums(values: pd.Series, has: bool, total: int):
-    """Totals before and after each value (None before the first non-null), as object arrays."""
-    present = values.notna().to_numpy()
-    v = values.fillna(0).to_numpy(dtype=np.int64)
-    after = total + np.cumsum(v)
-    started = np.cumsum(present) > 0 if not has else np.ones(len(v), dtype=bool)
-    after_obj = np.where(started, after, None).astype(object)
-    before_obj = np.empty(len(v), dtype=object)
-    if len(v):
-        before_obj[0] = total if has else None
-        before_obj[1:] = after_obj[:-1]
-    return before_obj, after_obj, started
+def _running_sums(pdf: pd.DataFrame, key: str, value: str, has: dict, totals: dict):
+    """Per row: whether the key had a total before/after it, and those totals (sums of non-null values)."""
+    present = pdf[value].notna()
+    v = pdf[value].fillna(0).astype(np.int64)
+    g_v = v.groupby(pdf[key], sort=False)
+    g_p = present.groupby(pdf[key], sort=False)
+    start_has = pdf[key].map(has).fillna(False).astype(bool)
+    start_total = pdf[key].map(totals).fillna(0).astype(np.int64)
+    after = start_total + g_v.cumsum()
+    seen_after = g_p.cumsum()
+    after_has = start_has | (seen_after > 0)
+    before_has = start_has | ((seen_after - present.astype(np.int64)) > 0)
+    return before_has, after - v, after_has, after
 
 
-def changelog(value: str, order: Sequence[str], keep: Sequence[str], key: str, out: str):
-    """State function: retract/add rows of the key's total of ``value``, in ``order``.
+def changelog(key: str, value: str, order: Sequence[str], keep: Sequence[str], out: str):
+    """State function: retract/add rows of each key's total of ``value``, rows taken in ``order``.
 
-    A record changing the total emits ``(false, key, old)`` when there was a total, then
-    ``(true, key, new)``; other records emit nothing.
+    A row changing its key's total emits ``(false, key, old)`` when there was a total, then
+    ``(true, key, new)``; other rows emit nothing.
     """
 
-    def fn(key_value, pdfs, state):
-        pdf = _batch(pdfs, order)
-        has, total = (state.get[0], state.get[1]) if state.exists else (False, 0)
-        before, after, started = _running_sums(pdf[value], bool(has), int(total or 0))
-        changed = np.array([a is not None and (b is None or a != b) for b, a in zip(before, after)], dtype=bool)
-        rows = []
-        for i in np.flatnonzero(changed):
-            extra = [pdf[c].iloc[i] for c in keep]
-            if before[i] is not None:
-                rows.append([False, key_value[0], int(before[i]), *extra])
-            rows.append([True, key_value[0], int(after[i]), *extra])
-        if len(pdf) and started[-1]:
-            state.update((True, int(after[-1])))
-        yield pd.DataFrame(rows, columns=["is_add", key, out, *keep])
+    def fn(bucket, pdfs, state):
+        pdf = _batch(pdfs, [key, *order])
+        keys, has, totals = state.get if state.exists else ([], [], [])
+        has, totals = dict(zip(keys, has)), dict(zip(keys, totals))
+        before_has, before, after_has, after = _running_sums(pdf, key, value, has, totals)
+        changed = after_has & (~before_has | (after != before))
+        idx = np.flatnonzero(changed.to_numpy())
+        retract = idx[before_has.to_numpy()[idx]]
+        rows = pd.concat([
+            pd.DataFrame({"_row": retract, "_add": 0, "is_add": False, key: pdf[key].to_numpy()[retract],
+                          out: before.to_numpy()[retract], **{c: pdf[c].to_numpy()[retract] for c in keep}}),
+            pd.DataFrame({"_row": idx, "_add": 1, "is_add": True, key: pdf[key].to_numpy()[idx],
+                          out: after.to_numpy()[idx], **{c: pdf[c].to_numpy()[idx] for c in keep}}),
+        ], ignore_index=True).sort_values(["_row", "_add"], kind="stable")
+        last = pdf.assign(_has=after_has, _total=after).groupby(key, sort=False).tail(1)
+        for k, h, t in zip(last[key], last["_has"], last["_total"]):
+            has[k], totals[k] = bool(h), int(t)
+        state.update((_py(has.keys()), [bool(v) for v in has.values()], [int(totals[k]) for k in has]))
+        yield rows[["is_add", key, out, *keep]]
 
     return fn
 
 
-NAMED_TOTAL_STATE = T.StructType([
-    T.StructField("name", T.StringType()), T.StructField("has_total", T.BooleanType()), T.StructField("total", T.LongType())])
-
-
-def named_running_total(value: str, name: str, order: Sequence[str], columns: Sequence[str], out: str = "total"):
-    """State function: running total of ``value`` per key, and the name of the key's first row."""
-
-    def fn(key_value, pdfs, state):
-        pdf = _batch(pdfs, order)
-        if state.exists:
-            first_name, has, total = state.get
-        else:
-            first_name, has, total = pdf[name].iloc[0], False, 0
-        _, after, started = _running_sums(pdf[value], bool(has), int(total or 0))
-        pdf[name] = first_name
-        pdf[out] = after
-        last_has = bool(started[-1]) if len(pdf) else bool(has)
-        last_total = int(after[-1]) if len(pdf) and started[-1] else int(total or 0)
-        state.update((None if first_name is None or pd.isna(first_name) else str(first_name), last_has, last_total))
+def named_total_state(key_type: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("keys", T.ArrayType(key_type)), T.StructField("names", T.ArrayType(T.StringType())),
+        T.StructField("has_total", T.ArrayType(T.BooleanType())), T.StructField("totals", T.ArrayType(T.LongType()))])
+
+
+def named_running_total(key: str, value: str, name: str, order: Sequence[str], columns: Sequence[str],
+                        out: str = "total"):
+    """State function: running total of ``value`` per key, and the name on the key's first row."""
+
+    def fn(bucket, pdfs, state):
+        pdf = _batch(pdfs, [key, *order])
+        keys, names, has, totals = state.get if state.exists else ([], [], [], [])
+        names, has, totals = dict(zip(keys, names)), dict(zip(keys, has)), dict(zip(keys, totals))
+        first_rows = pdf.groupby(key, sort=False).cumcount() == 0
+        for k, n in zip(pdf.loc[first_rows, key], pdf.loc[first_rows, name]):
+            if k not in names:
+                names[k] = None if n is None or (isinstance(n, float) and np.isnan(n)) else n
+        _, _, after_has, after = _running_sums(pdf, key, value, has, totals)
+        pdf[name] = pdf[key].map(names)
+        pdf[out] = pd.Series(np.where(after_has, after, None), dtype=object)
+        last = pdf.assign(_has=after_has, _total=after).groupby(key, sort=False).tail(1)
+        for k, h, t in zip(last[key], last["_has"], last["_total"]):
+            has[k], totals[k] = bool(h), int(t)
+        ks = list(names.keys())
+        state.update((_py(ks), [names[k] for k in ks], [bool(has.get(k, False)) for k in ks], [int(totals.get(k, 0)) for k in ks]))
         yield pdf[list(columns)]
 
     return fn
