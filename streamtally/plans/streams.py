@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import NON_WORD, WHITESPACE
 from streamtally.functions.time import stamp_clock
-from streamtally.operators.decode import PLAY_EVENT_FIELDS, SONG_FIELDS, load_registry
+from streamtally.operators.decode import PLAY_EVENT_FIELDS, SONG_FIELDS, load_registry, validate_frames
 from streamtally.operators.messages import PLAY_KEY, TOPIC_KEY, distinct_messages
 from streamtally.plans.topics import PLAY_TOPIC, SONG_TOPIC
 from streamtally.functions.avro import decode_frames, schemas_for
@@ -165,3 +165,43 @@ def decode_topics_stream_job(spark: SparkSession, base: str) -> DataFrame:
     landed = spark.read.parquet(out)
     return landed.where(F.col("table") == "plays").select(
         "partition", "offset", "timestamp", "schema_id", "song_id", "duration")
+
+
+def _quarantine_stream(spark: SparkSession, base: str, schemas, root: str, every: str | None) -> None:
+    """Store malformed messages of both topics with their reason, as a restartable stream."""
+    msgs = distinct_messages(read_table_stream(spark, base, "topic_messages"), TOPIC_KEY)
+    bad = validate_frames(msgs, schemas).where(F.col("reason").isNotNull())
+    append_files(bad, f"{root}/quarantine", f"{root}/quarantine_checkpoint", every=every)
+
+
+def running_play_time_from_topics_stream_job(spark: SparkSession, base: str, every: str | None = None) -> DataFrame:
+    """Whole play-time job as a stream from raw topics: decode both topics (the song topic from its
+    earliest offset), quarantine malformed messages, join in 5-second windows, running total per song.
+
+    ``every="5 seconds"`` runs it continuously with that trigger (and checkpoint) interval; by
+    default it processes what is available and stops. The sink is returned.
+    """
+    schemas = load_registry(read_table(spark, base, "schema_registry"))
+    root = work_path(spark, "running_play_time_from_topics")
+    _quarantine_stream(spark, base, schemas, root, every)
+    plays = jobs.as_topic_rows(jobs.decoded_topic_stream(
+        read_table_stream(spark, base, "topic_messages"), schemas, PLAY_TOPIC, PLAY_EVENT_FIELDS), PLAY_EVENT_FIELDS)
+    songs = jobs.as_topic_rows(jobs.decoded_topic_stream(
+        read_table_stream(spark, base, "topic_messages"), schemas, SONG_TOPIC, SONG_FIELDS), SONG_FIELDS)
+    rows = jobs.running_play_time_stream(plays, songs, dedupe=False)
+    append_files(rows, f"{root}/out", f"{root}/checkpoint", every=every)
+    return read_file_sink(spark, f"{root}/out", jobs.NAMED_PLAY_TOTAL)
+
+
+def play_time_changelog_from_topic_stream_job(spark: SparkSession, base: str, every: str | None = None) -> DataFrame:
+    """Whole changelog job as a stream from the raw play topic: decode, quarantine malformed
+    messages, keep per-song totals in the checkpoint, append retract/add changes."""
+    schemas = load_registry(read_table(spark, base, "schema_registry"))
+    root = work_path(spark, "play_time_changelog_from_topic")
+    _quarantine_stream(spark, base, schemas, root, every)
+    plays = jobs.as_topic_rows(jobs.decoded_topic_stream(
+        read_table_stream(spark, base, "topic_messages"), schemas, PLAY_TOPIC, PLAY_EVENT_FIELDS), PLAY_EVENT_FIELDS)
+    append_files(jobs.play_changelog_stream(plays, dedupe=False), f"{root}/out", f"{root}/checkpoint", every=every)
+    changes = read_file_sink(spark, f"{root}/out", jobs.PLAY_CHANGE)
+    return changes.select("is_add", "song_id", "playTime", F.col("kafka_partition").alias("partition"),
+                          F.col("kafka_offset").alias("offset"))

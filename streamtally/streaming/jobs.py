@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from streamtally.functions.text import NON_WORD, WHITESPACE
 from streamtally.operators.joins import window_join
-from streamtally.operators.messages import LINE_KEY, PLAY_KEY, SEQ_KEY, SONG_KEY, distinct_messages
+from streamtally.operators.decode import decode_topic
+from streamtally.operators.messages import LINE_KEY, PLAY_KEY, SEQ_KEY, SONG_KEY, TOPIC_KEY, distinct_messages
 from streamtally.operators.words import tokens, windowed_word_count, word_count
 from streamtally.operators.windows import tumbling_aggregate
 from streamtally.plans.people import person_pairs
@@ -100,9 +101,9 @@ def song_window_play_time_stream(plays: DataFrame, size_ms: int = 5_000) -> Data
                               [F.sum("duration").alias("play_time"), F.count(F.lit(1)).alias("plays")])
 
 
-def play_changelog_stream(plays: DataFrame, buckets: int = state.BUCKETS) -> DataFrame:
+def play_changelog_stream(plays: DataFrame, buckets: int = state.BUCKETS, dedupe: bool = True) -> DataFrame:
     """Retract/add changelog of per-song totals, appended as plays arrive."""
-    keyed = distinct_messages(plays, PLAY_KEY).where(F.col("song_id").isNotNull())
+    keyed = (distinct_messages(plays, PLAY_KEY) if dedupe else plays).where(F.col("song_id").isNotNull())
     keyed = keyed.select("song_id", "duration", "ts", "kafka_partition", "kafka_offset")
     fn = state.changelog("song_id", "duration", ["ts", "kafka_partition", "kafka_offset"],
                          ["kafka_partition", "kafka_offset"], "playTime")
@@ -111,13 +112,15 @@ def play_changelog_stream(plays: DataFrame, buckets: int = state.BUCKETS) -> Dat
 
 
 def running_play_time_stream(plays: DataFrame, songs: DataFrame, size_ms: int = 5_000,
-                             watermark: str | None = None, buckets: int = state.BUCKETS) -> DataFrame:
+                             watermark: str | None = None, buckets: int = state.BUCKETS,
+                             dedupe: bool = True) -> DataFrame:
     """Plays joined to songs in tumbling windows, then an appended running total per song.
 
     Without ``watermark`` no row is ever too late, and the join keeps all rows in its state.
+    ``dedupe=False`` skips message deduplication for inputs that are already distinct.
     """
-    p = distinct_messages(plays, PLAY_KEY).where(F.col("song_id").isNotNull())
-    s = distinct_messages(songs, SONG_KEY)
+    p = (distinct_messages(plays, PLAY_KEY) if dedupe else plays).where(F.col("song_id").isNotNull())
+    s = distinct_messages(songs, SONG_KEY) if dedupe else songs
     if watermark is not None:
         p, s = p.withWatermark("ts", watermark), s.withWatermark("ts", watermark)
     p = p.select("song_id", "duration", F.col("ts").alias("play_ts"),
@@ -143,3 +146,16 @@ def person_pairs_stream(grades: DataFrame, salaries: DataFrame, size_ms: int = 2
     g = grades.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(list(SEQ_KEY))
     s = salaries.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(list(SEQ_KEY))
     return person_pairs(g, s, size_ms)
+
+
+def decoded_topic_stream(messages: DataFrame, schemas, topic: str, fields) -> DataFrame:
+    """Distinct messages of ``topic`` decoded, with ``reason`` set for malformed ones."""
+    msgs = distinct_messages(messages.where(F.col("topic") == topic), TOPIC_KEY)
+    return decode_topic(msgs, schemas, topic, fields)
+
+
+def as_topic_rows(decoded: DataFrame, fields) -> DataFrame:
+    """Well-formed decoded messages in the captured-topic layout (log position and ``ts``)."""
+    return decoded.where(F.col("reason").isNull()).select(
+        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("ts"), *fields)

@@ -39,6 +39,15 @@ def test_decode_stream_equals_batch_decode(spark, sf001):
     assert got == want
 
 
+@pytest.mark.parametrize("stream_job,batch_job", [
+    (streams.running_play_time_from_topics_stream_job, topics.running_play_time_from_topics_job),
+    (streams.play_time_changelog_from_topic_stream_job, topics.play_time_changelog_from_topic_job),
+])
+def test_topic_streams_equal_batch_jobs(spark, odd, stream_job, batch_job):
+    got = sorted(map(tuple, stream_job(spark, odd).collect()), key=repr)
+    assert got == sorted(map(tuple, batch_job(spark, odd).collect()), key=repr) and got
+
+
 def _drop(spark, rows, schema, folder):
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
 
