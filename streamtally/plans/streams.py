@@ -71,9 +71,9 @@ def windowed_word_count_watermark_job(spark: SparkSession, base: str, delay: str
 
 
 def processing_time_word_count_job(spark: SparkSession, base: str) -> DataFrame:
-    """Word counts per 30-second window of the clock time at which each line is processed."""
+    """Whitespace word counts per 30-second window of the clock time at which each line is processed."""
     lines = stamp_clock(read_table_stream(spark, base, "text_lines").drop("ts"), "ts")
-    counts = jobs.windowed_word_count_stream(lines, 30_000, NON_WORD)
+    counts = jobs.windowed_word_count_stream(lines, 30_000, WHITESPACE)
     out, ck = _paths(spark, "processing_time_word_count")
     upsert_table(counts, out, ck, ["window_start", "window_end", "word"])
     return read_table_version(spark, out, counts.schema)
@@ -205,3 +205,24 @@ def play_time_changelog_from_topic_stream_job(spark: SparkSession, base: str, ev
     changes = read_file_sink(spark, f"{root}/out", jobs.PLAY_CHANGE)
     return changes.select("is_add", "song_id", "playTime", F.col("kafka_partition").alias("partition"),
                           F.col("kafka_offset").alias("offset"))
+
+
+def ingestion_time_grade_salary_join_job(spark: SparkSession, base: str, rows_per_batch: int = 2_000,
+                                         size_ms: int = 2_000) -> DataFrame:
+    """Grade/salary window join on ingestion time: each row is stamped with the clock when read.
+
+    Both tables are replayed in ``seq`` order, ``rows_per_batch`` rows per micro-batch; a
+    micro-batch's rows share one clock stamp, so rows pair with rows read within the same
+    2-second window of wall-clock time. The watermark follows the clock, so join state is
+    dropped as soon as a window has passed. The result depends on timing by design.
+    """
+    root = work_path(spark, "ingestion_time_join")
+    streams_in = []
+    for table in ("grades", "salaries"):
+        rows = read_table(spark, base, table)
+        n_files = max(1, -(-rows.count() // int(rows_per_batch)))
+        replay = replay_as_stream(spark, rows, f"{root}/{table}", ["seq"], n_files)
+        streams_in.append(stamp_clock(replay.drop("ts"), "ts"))
+    pairs = jobs.person_pairs_stream(streams_in[0], streams_in[1], size_ms, watermark="0 seconds")
+    append_files(pairs, f"{root}/out", f"{root}/checkpoint")
+    return read_file_sink(spark, f"{root}/out", pairs.schema)

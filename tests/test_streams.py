@@ -88,3 +88,14 @@ def test_landing_restart_stores_each_message_once(spark, sf001):
     landed = read_file_sink(spark, f"{root}/out", PLAY_EVENTS)
     assert landed.count() == plays.dropDuplicates(list(PLAY_KEY)).count()
     assert landed.dropDuplicates(list(PLAY_KEY)).count() == landed.count()
+
+
+def test_ingestion_time_join_pairs_same_names_read_together(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    pairs = streams.ingestion_time_grade_salary_join_job(spark, base, rows_per_batch=200)
+    rows = pairs.collect()
+    grades = {r.seq: r.name for r in read_table(spark, base, "grades").collect()}
+    salaries = {r.seq: r.name for r in read_table(spark, base, "salaries").collect()}
+    assert rows
+    assert all(grades[r.grade_seq] == r.name == salaries[r.salary_seq] for r in rows)
+    assert len({(r.grade_seq, r.salary_seq) for r in rows}) == len(rows)
