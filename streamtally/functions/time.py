@@ -29,17 +29,27 @@ def window_end(ts: Column | str, size_ms: int) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(size_us)) + F.lit(size_us))
 
 
+def _floor_div(value: Column, divisor: int) -> Column:
+    """Exact ``floor(value / divisor)`` for BIGINT ``value``, in integer arithmetic.
+
+    ``value - pmod(value, divisor)`` is a multiple of ``divisor``, so the integral division
+    ``div`` is exact and rounds down for negative values too.
+    """
+    d = F.lit(int(divisor)).cast("long")
+    return F.call_function("div", value - F.pmod(value, d), d)
+
+
 def time_block(ts: Column | str, block_ms: int) -> Column:
     """Integer block number of ``ts`` for blocks of ``block_ms``; grows with time.
 
     Used to split a hot key's ordered rows into bounded pieces (see ``operators.prefix``).
     """
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(int(block_ms) * 1000)).cast("long")
+    return _floor_div(F.unix_micros(_col(ts)), int(block_ms) * 1000)
 
 
 def id_block(ident: Column | str, block_size: int) -> Column:
     """Integer block number of an increasing id, ``floor(id / block_size)``."""
-    return F.floor(_col(ident) / F.lit(int(block_size))).cast("long")
+    return _floor_div(_col(ident).cast("long"), block_size)
 
 
 def stamp_clock(df, column: str = "ts"):
