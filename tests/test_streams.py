@@ -11,7 +11,7 @@ from fixtures import at, utc
 from streamtally.functions.text import WHITESPACE
 from streamtally.operators.messages import PLAY_KEY, distinct_messages
 from streamtally.plans import music, people, streams, topics, words
-from streamtally.sources.tables import PLAY_EVENTS, TEXT_LINES, read_folder_stream, read_table
+from streamtally.sources.tables import GRADES, PLAY_EVENTS, SALARIES, TEXT_LINES, read_folder_stream, read_table
 from streamtally.streaming import jobs
 from streamtally.streaming.sinks import append_files, read_file_sink
 
@@ -99,3 +99,22 @@ def test_ingestion_time_join_pairs_same_names_read_together(spark, data_dir):
     assert rows
     assert all(grades[r.grade_seq] == r.name == salaries[r.salary_seq] for r in rows)
     assert len({(r.grade_seq, r.salary_seq) for r in rows}) == len(rows)
+
+
+def test_join_state_is_dropped_behind_the_watermark(spark):
+    root = tempfile.mkdtemp(prefix="join-state-")
+    for i in range(4):
+        t0 = i * 60_000
+        _drop(spark, [(10 * i + k, at(t0 + 100 * k), f"p{k}", 1 + k % 5) for k in range(5)], GRADES,
+              f"{root}/grades/b{i}")
+        _drop(spark, [(10 * i + k, at(t0 + 100 * k + 50), f"p{k}", 100 * k) for k in range(5)], SALARIES,
+              f"{root}/salaries/b{i}")
+    pairs = jobs.person_pairs_stream(read_folder_stream(spark, f"{root}/grades", GRADES),
+                                     read_folder_stream(spark, f"{root}/salaries", SALARIES), 2_000, "1 second")
+    query = append_files(pairs, f"{root}/out", f"{root}/checkpoint")
+    assert read_file_sink(spark, f"{root}/out", pairs.schema).count() == 20
+    join_state = [op for p in query.recentProgress for op in p["stateOperators"]
+                  if "Join" in op.get("operatorName", "")]
+    assert join_state and max(op["numRowsRemoved"] for op in join_state) > 0
+    assert join_state[-1]["numRowsTotal"] < max(op["numRowsTotal"] for op in join_state) or \
+        join_state[-1]["numRowsTotal"] <= 10
