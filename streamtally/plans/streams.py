@@ -143,12 +143,9 @@ def land_play_events_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return read_file_sink(spark, out, PLAY_EVENTS)
 
 
-def decode_topics_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    """Streaming decode of both topics into typed plays and songs, malformed messages quarantined.
-
-    One restartable query writes a table partitioned by ``table`` (``plays``, ``songs``,
-    ``quarantine``); the typed plays are returned.
-    """
+def decode_topics_stream_to(spark: SparkSession, base: str, root: str, every: str | None = None) -> str:
+    """Stream both topics, decoded, into one table at ``root/out`` partitioned by ``table``
+    (``plays``, ``songs``, ``quarantine``); offsets and dedup state are checkpointed below ``root``."""
     schemas = load_registry(read_table(spark, base, "schema_registry"))
     msgs = distinct_messages(read_table_stream(spark, base, "topic_messages"), TOPIC_KEY)
     decoded = decode_frames(msgs, schemas_for(schemas, PLAY_TOPIC) + schemas_for(schemas, SONG_TOPIC),
@@ -157,11 +154,19 @@ def decode_topics_stream_job(spark: SparkSession, base: str) -> DataFrame:
     table = (F.when(bad, F.lit("quarantine")).when(F.col("topic") == PLAY_TOPIC, F.lit("plays"))
              .otherwise(F.lit("songs")))
     stored = decoded.select(
-        "topic", "partition", "offset", "timestamp", "schema_id", *PLAY_EVENT_FIELDS,
-        *[f for f in SONG_FIELDS], "reason",
+        "topic", "partition", "offset", "timestamp", "schema_id", *PLAY_EVENT_FIELDS, *SONG_FIELDS, "reason",
         F.when(bad, F.col("key")).alias("key"), F.when(bad, F.col("value")).alias("value"), table.alias("table"))
-    out, ck = _paths(spark, "decoded_topics")
-    append_files(stored, out, ck, partition_by=["table"])
+    append_files(stored, f"{root}/out", f"{root}/checkpoint", partition_by=["table"], every=every)
+    return f"{root}/out"
+
+
+def decode_topics_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """Streaming decode of both topics into typed play and song tables, malformed messages quarantined.
+
+    One restartable query writes a table partitioned by ``table`` (``plays``, ``songs``,
+    ``quarantine``); the typed plays are returned.
+    """
+    out = decode_topics_stream_to(spark, base, work_path(spark, "decoded_topics"))
     landed = spark.read.parquet(out)
     return landed.where(F.col("table") == "plays").select(
         "partition", "offset", "timestamp", "schema_id", "song_id", "duration")

@@ -33,10 +33,17 @@ def test_stream_matches_batch_statement(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
-def test_decode_stream_equals_batch_decode(spark, sf001):
-    got = sorted(map(tuple, streams.decode_topics_stream_job(spark, sf001).collect()))
-    want = sorted(map(tuple, topics.decode_play_messages_job(spark, sf001).collect()))
+def test_decode_stream_equals_batch_decode(spark, odd):
+    got = sorted(map(tuple, streams.decode_topics_stream_job(spark, odd).collect()))
+    want = sorted(map(tuple, topics.decode_play_messages_job(spark, odd).collect()))
     assert got == want
+    out = streams.decode_topics_stream_to(spark, odd, tempfile.mkdtemp(prefix="decode-stream-"))
+    stored = spark.read.parquet(out)
+    songs = stored.where("table = 'songs'").select("partition", "offset", "timestamp", "schema_id", "id", "album",
+                                                  "artist", "name", "genre")
+    assert sorted(map(tuple, songs.collect())) == sorted(map(tuple, topics.decode_song_messages_job(spark, odd).collect()))
+    bad = {(r.topic, r.partition, r.offset, r.reason) for r in stored.where("table = 'quarantine'").collect()}
+    assert bad == {tuple(r) for r in topics.frame_validation_report_job(spark, odd).collect()}
 
 
 @pytest.mark.parametrize("stream_job,batch_job", [
