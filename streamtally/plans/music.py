@@ -11,7 +11,7 @@ jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.time import time_block
@@ -238,6 +238,37 @@ def play_volume_anomalies_job(spark: SparkSession, base: str, history_windows: i
                           "score")
 
 
+# --- catalog reports ---------------------------------------------------------------------------
+
+def normalized_genre(col: str = "genre"):
+    """Genre folded for grouping: lower-cased, trimmed, inner runs of whitespace made one space."""
+    return F.lower(F.trim(F.regexp_replace(F.col(col), r"\s+", " ")))
+
+
+def genre_play_time_job(spark: SparkSession, base: str) -> DataFrame:
+    """Play time, plays and songs per genre, each song counted under its latest catalog genre.
+
+    Genre spellings that differ only in case or spacing are one genre; songs missing from the
+    catalog or without a genre are grouped under a null genre.
+    """
+    per_song = _keyed_plays(spark, base).groupBy("song_id").agg(
+        F.sum("duration").alias("play_time"), F.count(F.lit(1)).alias("plays"))
+    genres = latest_per_key(songs(spark, base), "id", ["genre"], ["ts", "kafka_partition", "kafka_offset"])
+    tagged = per_song.join(genres, per_song.song_id == genres.id, "left").withColumn("genre", normalized_genre())
+    return tagged.groupBy("genre").agg(F.count(F.lit(1)).alias("songs"), F.sum("plays").alias("plays"),
+                                       F.sum("play_time").alias("play_time"))
+
+
+def top_songs_per_hour_job(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
+    """The ``top`` most-played songs of each hour (ties broken by smaller song_id), with rank."""
+    hourly = tumbling_aggregate(_keyed_plays(spark, base), ["song_id"], "ts", 3_600_000,
+                                [F.count(F.lit(1)).alias("plays")])
+    ranked = hourly.withColumn("rank", F.row_number().over(
+        Window.partitionBy("window_start").orderBy(F.col("plays").desc(), F.col("song_id"))))
+    return ranked.where(F.col("rank") <= top).select("window_start", F.col("rank").cast("int").alias("rank"),
+                                                     "song_id", "plays")
+
+
 # --- DuckDB statements -------------------------------------------------------------------------
 
 _PLAYS = "(SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM play_events)"
@@ -360,3 +391,22 @@ FROM {_PLAYS} GROUP BY 1
 EXACT_DURATIONS_SQL = f"""
 SELECT song_id, duration FROM {_PLAYS} WHERE song_id IS NOT NULL AND duration IS NOT NULL
 """
+
+GENRE_PLAY_TIME_SQL = f"""
+WITH per_song AS (SELECT song_id, sum(duration) AS play_time, count(*) AS plays
+                  FROM {_PLAYS} WHERE song_id IS NOT NULL GROUP BY song_id),
+g AS (SELECT id, arg_max({{'genre': genre}}, (ts, kafka_partition, kafka_offset)).genre AS genre
+      FROM {_SONGS} GROUP BY id)
+SELECT lower(trim(regexp_replace(g.genre, '\\s+', ' ', 'g'))) AS genre, count(*)::BIGINT AS songs,
+       sum(plays)::BIGINT AS plays, sum(play_time)::BIGINT AS play_time
+FROM per_song LEFT JOIN g ON per_song.song_id = g.id
+GROUP BY 1
+"""
+
+TOP_SONGS_PER_HOUR_SQL = f"""
+SELECT window_start, rank::INTEGER AS rank, song_id, plays FROM (
+  SELECT make_timestamp((epoch_us(ts) // 3600000000) * 3600000000) AS window_start, song_id, count(*)::BIGINT AS plays,
+         row_number() OVER (PARTITION BY epoch_us(ts) // 3600000000 ORDER BY count(*) DESC, song_id) AS rank
+  FROM {_PLAYS} WHERE song_id IS NOT NULL GROUP BY epoch_us(ts) // 3600000000, song_id)
+WHERE rank <= 10
+"""
