@@ -38,14 +38,20 @@ def word_count(df: DataFrame, text: str, pattern: str = NON_WORD) -> DataFrame:
 
 
 def windowed_word_count(df: DataFrame, text: str, ts: str, size_ms: int = 30_000,
-                        pattern: str = NON_WORD) -> DataFrame:
+                        pattern: str = NON_WORD, windows=None) -> DataFrame:
     """``(window_start, window_end, word, count)`` per epoch-aligned tumbling window of ``ts``.
 
     A row belongs to the window holding its ``ts`` however late it arrives; null ``ts`` rows are
-    skipped.
+    skipped. ``windows=functions.time.tumbling`` uses Spark's window struct instead of plain
+    arithmetic, which a stream with a watermark needs to drop closed windows from its state.
     """
-    timed = df.where(F.col(ts).isNotNull()).select(
-        window_start(ts, size_ms).alias("window_start"), window_end(ts, size_ms).alias("window_end"), text)
+    if windows is not None:
+        w = windows(ts, size_ms)
+        timed = df.where(F.col(ts).isNotNull()).select(w.alias("_w"), text).select(
+            F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), text)
+    else:
+        timed = df.where(F.col(ts).isNotNull()).select(
+            window_start(ts, size_ms).alias("window_start"), window_end(ts, size_ms).alias("window_end"), text)
     return (tokens(timed, text, keep=["window_start", "window_end"], position=None, pattern=pattern)
             .groupBy("window_start", "window_end", "word").agg(F.count(F.lit(1)).alias("count")))
 

@@ -19,6 +19,7 @@ from streamtally.operators.joins import window_join
 from streamtally.operators.decode import decode_topic
 from streamtally.operators.messages import LINE_KEY, PLAY_KEY, SEQ_KEY, SONG_KEY, TOPIC_KEY, distinct_messages
 from streamtally.operators.words import tokens, windowed_word_count, word_count
+from streamtally.functions.time import tumbling
 from streamtally.operators.windows import tumbling_aggregate
 from streamtally.plans.people import person_pairs
 from streamtally.streaming import state
@@ -40,6 +41,19 @@ NAMED_PLAY_TOTAL = T.StructType([
     T.StructField("song_offset", T.LongType())])
 
 
+def distinct_stream(df: DataFrame, key, ts: str = "ts", allowed_lateness: str | None = None) -> DataFrame:
+    """Drop copies of a message on a stream.
+
+    Without ``allowed_lateness`` every key ever seen stays in state, so a copy arriving at any
+    time is dropped. With it (for example ``"1 day"``), the event-time watermark trails the
+    latest ``ts`` by that much, keys are forgotten once the watermark passes them, and rows
+    behind the watermark are dropped: state stays bounded on an endless stream.
+    """
+    if allowed_lateness is None:
+        return distinct_messages(df, key)
+    return df.withWatermark(ts, allowed_lateness).dropDuplicatesWithinWatermark(list(key))
+
+
 def word_count_stream(lines: DataFrame, text: str = "value", pattern: str = NON_WORD, dedupe: bool = True) -> DataFrame:
     """Word totals over a stream of lines (``line_id`` deduplicated when ``dedupe``)."""
     src = distinct_messages(lines, LINE_KEY) if dedupe else lines
@@ -47,14 +61,18 @@ def word_count_stream(lines: DataFrame, text: str = "value", pattern: str = NON_
 
 
 def windowed_word_count_stream(lines: DataFrame, size_ms: int = 30_000, pattern: str = WHITESPACE,
-                               watermark: str | None = None) -> DataFrame:
+                               watermark: str | None = None, allowed_lateness: str | None = None) -> DataFrame:
     """Per-window word counts over a stream of lines.
 
-    Without ``watermark`` every window stays open, so late lines still update their window
-    (update mode). With a ``watermark`` delay, windows are emitted once closed (append mode) and
-    lines behind the watermark are dropped.
+    Without ``watermark`` windows are published as they change (update mode) and late lines
+    still update their window; ``allowed_lateness`` bounds the state by forgetting windows (and
+    dropping lines) that far behind the latest line time. With a ``watermark`` delay, windows are
+    emitted once closed (append mode) and lines behind the watermark are dropped.
     """
     src = lines
+    if watermark is None and allowed_lateness is not None:
+        deduped = distinct_stream(src, LINE_KEY, "ts", allowed_lateness)
+        return windowed_word_count(deduped, "value", "ts", size_ms, pattern, windows=tumbling)
     if watermark is not None:
         src = src.withWatermark("ts", watermark)
         src = src.dropDuplicatesWithinWatermark(list(LINE_KEY))
@@ -94,9 +112,13 @@ def query_as_table(df: DataFrame, name: str, sql: str) -> DataFrame:
     return df.sparkSession.sql(sql.format(**{name: view}))
 
 
-def song_window_play_time_stream(plays: DataFrame, size_ms: int = 5_000) -> DataFrame:
-    """Per-song, per-window play time and count over a play stream; late plays update their window."""
-    keyed = distinct_messages(plays, PLAY_KEY).where(F.col("song_id").isNotNull())
+def song_window_play_time_stream(plays: DataFrame, size_ms: int = 5_000,
+                                 allowed_lateness: str | None = None) -> DataFrame:
+    """Per-song, per-window play time and count over a play stream; late plays update their window.
+
+    ``allowed_lateness`` bounds the state as in ``distinct_stream``.
+    """
+    keyed = distinct_stream(plays, PLAY_KEY, "ts", allowed_lateness).where(F.col("song_id").isNotNull())
     return tumbling_aggregate(keyed, ["song_id"], "ts", size_ms,
                               [F.sum("duration").alias("play_time"), F.count(F.lit(1)).alias("plays")])
 

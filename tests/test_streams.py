@@ -11,9 +11,10 @@ from fixtures import at, utc
 from streamtally.functions.text import WHITESPACE
 from streamtally.operators.messages import PLAY_KEY, distinct_messages
 from streamtally.plans import music, people, streams, topics, words
-from streamtally.sources.tables import GRADES, PLAY_EVENTS, SALARIES, TEXT_LINES, read_folder_stream, read_table
+from streamtally.sources.tables import (GRADES, PLAY_EVENTS, SALARIES, TEXT_LINES, read_folder_stream, read_table,
+                                        read_table_stream)
 from streamtally.streaming import jobs
-from streamtally.streaming.sinks import append_files, read_file_sink
+from streamtally.streaming.sinks import append_files, read_file_sink, read_table_version, upsert_table
 
 CASES = [
     (streams.word_count_stream_job, words.WORD_COUNT_SQL),
@@ -125,3 +126,14 @@ def test_join_state_is_dropped_behind_the_watermark(spark):
     assert join_state and max(op["numRowsRemoved"] for op in join_state) > 0
     assert join_state[-1]["numRowsTotal"] < max(op["numRowsTotal"] for op in join_state) or \
         join_state[-1]["numRowsTotal"] <= 10
+
+
+def test_bounded_state_streams_equal_batch_when_lateness_fits(spark, sf001):
+    counts = jobs.windowed_word_count_stream(read_table_stream(spark, sf001, "text_lines"), 30_000, WHITESPACE,
+                                             allowed_lateness="1 day")
+    root = tempfile.mkdtemp(prefix="bounded-")
+    upsert_table(counts, f"{root}/words", f"{root}/words_checkpoint", ["window_start", "window_end", "word"])
+    assert_same_rows(read_table_version(spark, f"{root}/words", counts.schema), words.WINDOWED_WORD_COUNT_SQL, sf001)
+    windows = jobs.song_window_play_time_stream(read_table_stream(spark, sf001, "play_events"), allowed_lateness="1 day")
+    upsert_table(windows, f"{root}/plays", f"{root}/plays_checkpoint", ["window_start", "window_end", "song_id"])
+    assert_same_rows(read_table_version(spark, f"{root}/plays", windows.schema), music.SONG_WINDOW_PLAY_TIME_SQL, sf001)
