@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtally.functions.avro import decode_frames, schemas_for
 from streamtally.functions.text import NON_WORD, WHITESPACE
 from streamtally.functions.time import stamp_clock
-from streamtally.operators.decode import PLAY_EVENT_FIELDS, SONG_FIELDS, load_registry, validate_frames
+from streamtally.operators.decode import PLAY_EVENT_FIELDS, SONG_FIELDS, load_registry
 from streamtally.operators.messages import PLAY_KEY, TOPIC_KEY, distinct_messages
 from streamtally.plans.topics import PLAY_TOPIC, SONG_TOPIC
 from streamtally.session import work_path
@@ -172,62 +173,48 @@ def decode_topics_stream_job(spark: SparkSession, base: str) -> DataFrame:
         "partition", "offset", "timestamp", "schema_id", "song_id", "duration")
 
 
-def _quarantine_stream(spark: SparkSession, base: str, schemas, root: str, every: str | None) -> None:
-    """Store malformed messages of both topics with their reason, as a restartable stream."""
-    msgs = distinct_messages(read_table_stream(spark, base, "topic_messages"), TOPIC_KEY)
-    bad = validate_frames(msgs, schemas).where(F.col("reason").isNotNull())
-    append_files(bad, f"{root}/quarantine", f"{root}/quarantine_checkpoint", every=every)
+DECODED = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+    T.StructField("schema_id", T.IntegerType()), T.StructField("song_id", T.LongType()),
+    T.StructField("duration", T.LongType()), T.StructField("id", T.LongType()),
+    T.StructField("album", T.StringType()), T.StructField("artist", T.StringType()),
+    T.StructField("name", T.StringType()), T.StructField("genre", T.StringType()),
+    T.StructField("reason", T.StringType()), T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()), T.StructField("table", T.StringType())])
+
+
+def _typed_stream(spark: SparkSession, decoded_root: str, table: str, fields) -> DataFrame:
+    """The ``table`` partition of a decoded-topics table, read as a stream in the topic layout."""
+    typed = spark.readStream.schema(DECODED).parquet(decoded_root).where(F.col("table") == table)
+    return typed.select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+                        F.col("timestamp").alias("ts"), *fields)
 
 
 def running_play_time_from_topics_stream_job(spark: SparkSession, base: str, every: str | None = None) -> DataFrame:
-    """Whole play-time job as a stream from raw topics: decode both topics (the song topic from its
-    earliest offset), quarantine malformed messages, join in 5-second windows, running total per song.
+    """Whole play-time job as streams from raw topics.
 
-    ``every="5 seconds"`` runs it continuously with that trigger (and checkpoint) interval; by
-    default it processes what is available and stops. The sink is returned.
+    Stage one decodes both topics once (the song topic from its earliest offset) into a table of
+    typed plays, typed songs and quarantined messages; stage two reads the typed partitions of
+    that table as streams, joins plays to songs in 5-second windows and appends the running total
+    per song. ``every="5 seconds"`` keeps both stages running with that trigger (and checkpoint)
+    interval; by default each processes what is available and stops. The final sink is returned.
     """
-    schemas = load_registry(read_table(spark, base, "schema_registry"))
     root = work_path(spark, "running_play_time_from_topics")
-    _quarantine_stream(spark, base, schemas, root, every)
-    plays = jobs.as_topic_rows(jobs.decoded_topic_stream(
-        read_table_stream(spark, base, "topic_messages"), schemas, PLAY_TOPIC, PLAY_EVENT_FIELDS), PLAY_EVENT_FIELDS)
-    songs = jobs.as_topic_rows(jobs.decoded_topic_stream(
-        read_table_stream(spark, base, "topic_messages"), schemas, SONG_TOPIC, SONG_FIELDS), SONG_FIELDS)
-    rows = jobs.running_play_time_stream(plays, songs, dedupe=False)
+    decoded = decode_topics_stream_to(spark, base, f"{root}/decoded", every)
+    rows = jobs.running_play_time_stream(_typed_stream(spark, decoded, "plays", PLAY_EVENT_FIELDS),
+                                         _typed_stream(spark, decoded, "songs", SONG_FIELDS), dedupe=False)
     append_files(rows, f"{root}/out", f"{root}/checkpoint", every=every)
     return read_file_sink(spark, f"{root}/out", jobs.NAMED_PLAY_TOTAL)
 
 
 def play_time_changelog_from_topic_stream_job(spark: SparkSession, base: str, every: str | None = None) -> DataFrame:
-    """Whole changelog job as a stream from the raw play topic: decode, quarantine malformed
-    messages, keep per-song totals in the checkpoint, append retract/add changes."""
-    schemas = load_registry(read_table(spark, base, "schema_registry"))
+    """Whole changelog job as streams from the raw play topic: decode once into typed plays and
+    quarantined messages, then keep per-song totals in the checkpoint and append retract/add changes."""
     root = work_path(spark, "play_time_changelog_from_topic")
-    _quarantine_stream(spark, base, schemas, root, every)
-    plays = jobs.as_topic_rows(jobs.decoded_topic_stream(
-        read_table_stream(spark, base, "topic_messages"), schemas, PLAY_TOPIC, PLAY_EVENT_FIELDS), PLAY_EVENT_FIELDS)
+    decoded = decode_topics_stream_to(spark, base, f"{root}/decoded", every)
+    plays = _typed_stream(spark, decoded, "plays", PLAY_EVENT_FIELDS)
     append_files(jobs.play_changelog_stream(plays, dedupe=False), f"{root}/out", f"{root}/checkpoint", every=every)
     changes = read_file_sink(spark, f"{root}/out", jobs.PLAY_CHANGE)
     return changes.select("is_add", "song_id", "playTime", F.col("kafka_partition").alias("partition"),
                           F.col("kafka_offset").alias("offset"))
-
-
-def ingestion_time_grade_salary_join_job(spark: SparkSession, base: str, rows_per_batch: int = 2_000,
-                                         size_ms: int = 2_000) -> DataFrame:
-    """Grade/salary window join on ingestion time: each row is stamped with the clock when read.
-
-    Both tables are replayed in ``seq`` order, ``rows_per_batch`` rows per micro-batch; a
-    micro-batch's rows share one clock stamp, so rows pair with rows read within the same
-    2-second window of wall-clock time. The watermark follows the clock, so join state is
-    dropped as soon as a window has passed. The result depends on timing by design.
-    """
-    root = work_path(spark, "ingestion_time_join")
-    streams_in = []
-    for table in ("grades", "salaries"):
-        rows = read_table(spark, base, table)
-        n_files = max(1, -(-rows.count() // int(rows_per_batch)))
-        replay = replay_as_stream(spark, rows, f"{root}/{table}", ["seq"], n_files)
-        streams_in.append(stamp_clock(replay.drop("ts"), "ts"))
-    pairs = jobs.person_pairs_stream(streams_in[0], streams_in[1], size_ms, watermark="0 seconds")
-    append_files(pairs, f"{root}/out", f"{root}/checkpoint")
-    return read_file_sink(spark, f"{root}/out", pairs.schema)
