@@ -30,3 +30,19 @@ def test_sum_and_max_match_window(spark, rows, block_size):
         F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("m"))
     cols = ["k", "o", "v", "s", "b", "first_v", "m"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(map(tuple, want.select(*cols).collect()), key=repr)
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    # One key holds a third of the rows. The full rows are shuffled by (key, block), so the hot
+    # key's rows land in as many shuffle partitions as it has blocks, not in one.
+    n = 30_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string")))
+        .alias("k"), F.col("id").alias("o"), F.lit(1).cast("long").alias("v"))
+    out = running_aggregate(df, ["k"], ["o"], F.floor(F.col("o") / 1000), "v", fn="sum", through="s")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert any("hashpartitioning(k#" in line and "_prefix_block" in line and "Exchange" in line
+               for line in plan.splitlines())
+    rows = out.where(F.col("k") == "hot").select("o", "s").collect()
+    assert len({r.o // 1000 for r in rows}) == 30
+    assert all(r.s == r.o // 3 + 1 for r in rows)
