@@ -96,8 +96,7 @@ def changelog_merge_totals_job(spark: SparkSession, base: str, batch_ms: int = 3
                 "song_id", "playTime", "ts", "kafka_partition", "kafka_offset", "is_add", "_retract")
             merge_upserts(spark, path, batch, keys=["song_id"], order=["ts", "kafka_partition", "kafka_offset", "is_add"],
                           columns=["playTime"], delete_flag="_retract")
-    schema = "song_id BIGINT, playTime BIGINT"
-    return read_versioned(spark, path, spark.createDataFrame([], schema).schema)
+    return read_versioned(spark, path, "song_id BIGINT, playTime BIGINT")
 
 
 # --- windows, joins and running totals ---------------------------------------------------------
@@ -207,14 +206,14 @@ def approx_distinct_songs_per_hour_job(spark: SparkSession, base: str) -> DataFr
 
 def approx_duration_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile play duration per song, with exact counts."""
-    valid = plays(spark, base).where(F.col("song_id").isNotNull() & F.col("duration").isNotNull())
+    valid = _keyed_plays(spark, base).where(F.col("duration").isNotNull())
     q = valid.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"), quantiles("duration", [0.5, 0.9, 0.99]).alias("q"))
     return q.select("song_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
 def heavy_hitter_songs_job(spark: SparkSession, base: str, fraction: float = 0.01) -> DataFrame:
     """Songs with at least ``fraction`` of all plays, with their play counts."""
-    return heavy_hitters(plays(spark, base), "song_id", fraction, out="est_plays")
+    return heavy_hitters(_keyed_plays(spark, base), "song_id", fraction, out="est_plays")
 
 
 # --- models over windowed play time ------------------------------------------------------------
