@@ -137,3 +137,13 @@ def test_bounded_state_streams_equal_batch_when_lateness_fits(spark, sf001):
     windows = jobs.song_window_play_time_stream(read_table_stream(spark, sf001, "play_events"), allowed_lateness="1 day")
     upsert_table(windows, f"{root}/plays", f"{root}/plays_checkpoint", ["window_start", "window_end", "song_id"])
     assert_same_rows(read_table_version(spark, f"{root}/plays", windows.schema), music.SONG_WINDOW_PLAY_TIME_SQL, sf001)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (streams.running_word_count_stream_job, words.RUNNING_WORD_COUNT_SQL),
+    (streams.play_time_changelog_stream_job, music.PLAY_TIME_CHANGELOG_SQL),
+    (streams.running_play_time_stream_job, music.RUNNING_PLAY_TIME_SQL),
+    (streams.windowed_word_count_stream_job, words.WINDOWED_WORD_COUNT_SQL),
+], ids=["running_words", "changelog", "running_play_time", "windowed_words"])
+def test_stateful_streams_on_odd_rows(spark, odd, job, sql):
+    assert_same_rows(job(spark, odd), sql, odd)
