@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 
 def distinct_estimate(col: Column | str, lg_k: int = 14) -> Column:
-    """Estimated number of distinct non-null values (relative standard error about 0.8% at 14)."""
+    """Estimated number of distinct non-null values (relative standard error about 0.8% at 14).
+
+    The sketch ignores empty strings; map them to a non-empty value first if they count.
+    """
     c = F.col(col) if isinstance(col, str) else col
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import NON_WORD, WHITESPACE
 from streamtally.operators.messages import LINE_KEY, distinct_messages
+from streamtally.operators.sketches import distinct_estimate, heavy_hitters
+from streamtally.operators.windows import tumbling_aggregate
 from streamtally.operators.words import running_word_count, tokens, windowed_word_count, word_count
 from streamtally.session import work_path
 from streamtally.sinks.tables import save_and_load
@@ -76,6 +78,22 @@ def document_running_word_count_job(spark: SparkSession, base: str) -> DataFrame
     return out.select("doc_id", "position", "word", "count")
 
 
+def approx_distinct_words_per_window_job(spark: SparkSession, base: str, size_ms: int = 30_000) -> DataFrame:
+    """Estimated number of distinct words per 30-second window of line time (non-word delimiters)."""
+    occ = tokens(_lines(spark, base).where(F.col("ts").isNotNull()), "value", keep=["ts"], pattern=NON_WORD,
+                 position=None)
+    # The sketch skips empty strings, and the empty token is a word: sketch a prefixed copy.
+    out = tumbling_aggregate(occ, [], "ts", size_ms,
+                             [distinct_estimate(F.concat(F.lit("w"), F.col("word"))).alias("distinct_words")])
+    return out.select("window_start", "window_end", "distinct_words")
+
+
+def heavy_hitter_words_job(spark: SparkSession, base: str, fraction: float = 0.001) -> DataFrame:
+    """Words making up at least ``fraction`` of all tokens of the text lines, with their counts."""
+    occ = tokens(_lines(spark, base), "value", pattern=NON_WORD, position=None)
+    return heavy_hitters(occ, "word", fraction, out="est_count")
+
+
 # --- DuckDB statements of the same results -------------------------------------------------
 
 def _lower(text: str) -> str:
@@ -155,3 +173,20 @@ SELECT doc_id, position, word,
 FROM (SELECT doc_id, (unnest(range(len(toks))))::INTEGER AS position, unnest(toks) AS word
       FROM ({_tokens_sql('documents', 'doc_id', 'text', _SQL_NON_WORD, False)}))
 """
+
+HEAVY_HITTER_WORDS_SQL = f"""
+WITH c AS (SELECT word, count(*)::BIGINT AS est_count
+           FROM (SELECT unnest(toks) AS word FROM ({_tokens_sql('text_lines', 'line_id', 'value', _SQL_NON_WORD, True)}))
+           GROUP BY word)
+SELECT word, est_count FROM c WHERE est_count >= 0.001 * (SELECT sum(est_count) FROM c)
+"""
+
+# Exact distinct words per window, the statement the estimate is checked against.
+EXACT_DISTINCT_WORDS_PER_WINDOW_SQL = f"""
+SELECT make_timestamp(w) AS window_start, make_timestamp(w + 30000000) AS window_end,
+       count(DISTINCT word)::DOUBLE AS distinct_words
+FROM (SELECT w, unnest(toks) AS word
+      FROM ({_tokens_sql('(SELECT * FROM text_lines WHERE ts IS NOT NULL)', 'line_id', 'value', _SQL_NON_WORD, True,
+                         '(epoch_us(ts) // 30000000) * 30000000 AS w')}))
+GROUP BY w
+"""

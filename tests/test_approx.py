@@ -6,7 +6,7 @@ import math
 
 from compare import duck
 
-from streamtally.plans import music
+from streamtally.plans import music, words
 
 
 def test_distinct_songs_per_hour(spark, sf001):
@@ -44,3 +44,23 @@ def test_heavy_hitters_bounds(spark, sf001):
     n = sum(counts.values())
     assert all(s in got for s, c in counts.items() if c >= 0.01 * n)
     assert all(counts[s] >= 0.005 * n and abs(est - counts[s]) <= math.ceil(0.001 * n) for s, est in got.items())
+
+
+def test_distinct_words_per_window(spark, odd):
+    got = {r.window_start: r.distinct_words for r in words.approx_distinct_words_per_window_job(spark, odd).collect()}
+    exact = {r[0]: r[2] for r in duck(odd).execute(words.EXACT_DISTINCT_WORDS_PER_WINDOW_SQL).fetchall()}
+    assert set(got) == set(exact)
+    within_5 = sum(abs(got[w] - n) <= 0.05 * n for w, n in exact.items())
+    assert within_5 >= 0.95 * len(exact)
+    for w, n in exact.items():
+        assert abs(got[w] - n) <= 0.15 * n
+        if n <= 100:
+            assert got[w] == n
+
+
+def test_heavy_hitter_words_bounds(spark, odd):
+    got = {r.word: r.est_count for r in words.heavy_hitter_words_job(spark, odd).collect()}
+    counts = {r.word: r["count"] for r in words.word_count_job(spark, odd).collect()}
+    n = sum(counts.values())
+    assert all(w in got for w, c in counts.items() if c >= 0.001 * n)
+    assert all(counts[w] >= 0.0005 * n and abs(est - counts[w]) <= math.ceil(0.0005 * n) for w, est in got.items())
