@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from streamtally.sinks.tables import merge_upserts, read_versioned, write_version
@@ -57,6 +58,21 @@ def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequen
     return run_until_done(writer, timeout_s, every)
 
 
+def start_at_latest(df: DataFrame, path: str, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+    """Position a new file-sink stream of ``df`` (sink ``path``) at the end of its source.
+
+    Everything present now is recorded in ``checkpoint`` as consumed, and no row is written;
+    ``append_files`` later started on the same sink and checkpoint reads only what arrives
+    afterwards, and a restart resumes where it stopped, as a consumer group resumes from its
+    committed offsets. Does nothing when the checkpoint already exists.
+    """
+    jvm = df.sparkSession.sparkContext._jvm
+    ck = jvm.org.apache.hadoop.fs.Path(checkpoint)
+    if ck.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).exists(ck):
+        return
+    append_files(df.where(F.lit(False)), path, checkpoint, timeout_s=timeout_s)
+
+
 def print_stream(df: DataFrame, mode: str = "append", rows: int = 20, every: str | None = "5 seconds"):
     """Print each micro-batch's rows on the driver's console (for looking, not for storing)."""
     writer = df.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", False)

@@ -14,7 +14,7 @@ from streamtally.plans import music, people, streams, topics, words
 from streamtally.sources.tables import (GRADES, PLAY_EVENTS, SALARIES, TEXT_LINES, read_folder_stream, read_table,
                                         read_table_stream)
 from streamtally.streaming import jobs
-from streamtally.streaming.sinks import append_files, read_file_sink, read_table_version, upsert_table
+from streamtally.streaming.sinks import append_files, read_file_sink, read_table_version, start_at_latest, upsert_table
 
 CASES = [
     (streams.word_count_stream_job, words.WORD_COUNT_SQL),
@@ -147,3 +147,22 @@ def test_bounded_state_streams_equal_batch_when_lateness_fits(spark, sf001):
 ], ids=["running_words", "changelog", "running_play_time", "windowed_words"])
 def test_stateful_streams_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+def test_start_at_latest_reads_only_later_arrivals(spark, sf001):
+    root = tempfile.mkdtemp(prefix="latest-")
+    plays = read_table(spark, sf001, "play_events")
+    plays.where("kafka_partition = 0").write.parquet(f"{root}/src/a")
+
+    def scan():
+        return read_folder_stream(spark, f"{root}/src", PLAY_EVENTS, None)
+
+    start_at_latest(scan(), f"{root}/out", f"{root}/checkpoint")
+    plays.where("kafka_partition = 1").write.parquet(f"{root}/src/b")
+    append_files(scan(), f"{root}/out", f"{root}/checkpoint")
+    start_at_latest(scan(), f"{root}/out", f"{root}/checkpoint")
+    plays.where("kafka_partition = 2").write.parquet(f"{root}/src/c")
+    append_files(scan(), f"{root}/out", f"{root}/checkpoint")
+    got = read_file_sink(spark, f"{root}/out", PLAY_EVENTS)
+    assert sorted(r[0] for r in got.select("kafka_partition").distinct().collect()) == [1, 2]
+    assert got.count() == plays.where("kafka_partition IN (1, 2)").count()
