@@ -22,7 +22,8 @@ from streamtally.session import work_path
 from streamtally.sources.replay import read_line_stream, replay_as_stream, write_line_files
 from streamtally.sources.tables import PLAY_EVENTS, read_table, read_table_stream
 from streamtally.streaming import jobs
-from streamtally.streaming.sinks import append_files, read_file_sink, read_table_version, snapshot_table, upsert_table
+from streamtally.streaming.sinks import (append_files, read_file_sink, read_table_version, snapshot_table, upsert_table,
+                                         wait_for_sink_log)
 
 # Micro-batches a bounded replay is cut into.
 REPLAY_FILES = 4
@@ -158,6 +159,8 @@ def decode_topics_stream_to(spark: SparkSession, base: str, root: str, every: st
         "topic", "partition", "offset", "timestamp", "schema_id", *PLAY_EVENT_FIELDS, *SONG_FIELDS, "reason",
         F.when(bad, F.col("key")).alias("key"), F.when(bad, F.col("value")).alias("value"), table.alias("table"))
     append_files(stored, f"{root}/out", f"{root}/checkpoint", partition_by=["table"], every=every)
+    if every:
+        wait_for_sink_log(spark, f"{root}/out")
     return f"{root}/out"
 
 
@@ -198,7 +201,8 @@ def running_play_time_from_topics_stream_job(spark: SparkSession, base: str, eve
     typed plays, typed songs and quarantined messages; stage two reads the typed partitions of
     that table as streams, joins plays to songs in 5-second windows and appends the running total
     per song. ``every="5 seconds"`` keeps both stages running with that trigger (and checkpoint)
-    interval; by default each processes what is available and stops. The final sink is returned.
+    interval; by default each processes what is available and stops. The final sink is returned
+    as committed when the call returns (with ``every``, read the sink again for later batches).
     """
     root = work_path(spark, "running_play_time_from_topics")
     decoded = decode_topics_stream_to(spark, base, f"{root}/decoded", every)
@@ -210,7 +214,10 @@ def running_play_time_from_topics_stream_job(spark: SparkSession, base: str, eve
 
 def play_time_changelog_from_topic_stream_job(spark: SparkSession, base: str, every: str | None = None) -> DataFrame:
     """Whole changelog job as streams from the raw play topic: decode once into typed plays and
-    quarantined messages, then keep per-song totals in the checkpoint and append retract/add changes."""
+    quarantined messages, then keep per-song totals in the checkpoint and append retract/add changes.
+
+    ``every`` works as in ``running_play_time_from_topics_stream_job``.
+    """
     root = work_path(spark, "play_time_changelog_from_topic")
     decoded = decode_topics_stream_to(spark, base, f"{root}/decoded", every)
     plays = _typed_stream(spark, decoded, "plays", PLAY_EVENT_FIELDS)

@@ -13,6 +13,7 @@ in as many micro-batches as the source limits ask for, then stop.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,22 @@ def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequen
     return run_until_done(writer, timeout_s, every)
 
 
+def wait_for_sink_log(spark: SparkSession, path: str, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+    """Wait until the file sink at ``path`` has its commit log.
+
+    A stream that reads a file sink's folder honours the commit log (and so sees only committed
+    files) only if the log exists when the reading stream starts.
+    """
+    jvm = spark.sparkContext._jvm
+    log = jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata")
+    fs = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    deadline = time.monotonic() + timeout_s
+    while not fs.exists(log):
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"no commit log at {path} after {timeout_s} s")
+        time.sleep(0.5)
+
+
 def start_at_latest(df: DataFrame, path: str, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
     """Position a new file-sink stream of ``df`` (sink ``path``) at the end of its source.
 
