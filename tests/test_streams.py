@@ -166,3 +166,19 @@ def test_start_at_latest_reads_only_later_arrivals(spark, sf001):
     got = read_file_sink(spark, f"{root}/out", PLAY_EVENTS)
     assert sorted(r[0] for r in got.select("kafka_partition").distinct().collect()) == [1, 2]
     assert got.count() == plays.where("kafka_partition IN (1, 2)").count()
+
+
+def test_live_topic_changelog_matches_batch(spark, sf001):
+    streams.play_time_changelog_from_topic_stream_job(spark, sf001, every="2 seconds")
+    running = list(spark.streams.active)
+    try:
+        for _ in range(2):  # the second stage catches up after the first has committed everything
+            for query in running:
+                query.processAllAvailable()
+        sink = [q.lastProgress["sink"]["description"] for q in running]
+        out = [d[len("FileSink["):-1] for d in sink if d.startswith("FileSink[") and not d.endswith("decoded/out]")]
+    finally:
+        for query in running:
+            query.stop()
+    got = sorted(map(tuple, spark.read.schema(jobs.PLAY_CHANGE).parquet(out[0]).collect()))
+    assert got == sorted(map(tuple, topics.play_time_changelog_from_topic_job(spark, sf001).collect()))
