@@ -87,15 +87,14 @@ def changelog_merge_totals_job(spark: SparkSession, base: str, batch_ms: int = 3
     changes = play_changes(spark, base, keep=("ts", "kafka_partition", "kafka_offset")).withColumn(
         "_batch", time_block("ts", batch_ms)).withColumn("_retract", ~F.col("is_add"))
     path = work_path(spark, "play_totals_merged")
-    changes = save_and_load(spark, changes, work_path(spark, "play_changes"))
-    bounds = changes.agg(F.min("_batch").alias("lo"), F.max("_batch").alias("hi")).first()
-    if bounds.lo is not None:
-        batches = list(range(bounds.lo, bounds.hi + 1)) + [bounds.hi]
-        for b in batches:
-            batch = changes.where(F.col("_batch") == b).select(
-                "song_id", "playTime", "ts", "kafka_partition", "kafka_offset", "is_add", "_retract")
-            merge_upserts(spark, path, batch, keys=["song_id"], order=["ts", "kafka_partition", "kafka_offset", "is_add"],
-                          columns=["playTime"], delete_flag="_retract")
+    # Stored by batch, so each merge reads only its own partition of the changes.
+    changes = save_and_load(spark, changes, work_path(spark, "play_changes"), partition_by=["_batch"])
+    batches = sorted(r[0] for r in changes.select("_batch").distinct().collect())
+    for b in batches + batches[-1:]:
+        batch = changes.where(F.col("_batch") == b).select(
+            "song_id", "playTime", "ts", "kafka_partition", "kafka_offset", "is_add", "_retract")
+        merge_upserts(spark, path, batch, keys=["song_id"], order=["ts", "kafka_partition", "kafka_offset", "is_add"],
+                      columns=["playTime"], delete_flag="_retract")
     return read_versioned(spark, path, "song_id BIGINT, playTime BIGINT")
 
 
