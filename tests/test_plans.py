@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from streamtally.operators.totals import keyed_total
 from streamtally.plans import music, topics, words
 
 
@@ -17,9 +18,10 @@ def test_batch_jobs_have_no_python_steps(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(music.play_time_totals_job.__wrapped__(spark, sf001)) if hasattr(
-        music.play_time_totals_job, "__wrapped__") else _plan(music.song_window_play_time_job(spark, sf001))
-    assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,ts:timestamp,song_id:bigint,duration:bigint>" in plan
+    totals = keyed_total(music._keyed_plays(spark, sf001), "song_id", "duration", "playTime")
+    plan = _plan(totals)
+    assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,song_id:bigint,duration:bigint>" in plan
+    assert "PushedFilters: [IsNotNull(song_id)]" in plan
     plan = _plan(topics.topic_replay_earliest_job(spark, sf001))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,song-feed)]" in plan
 
