@@ -23,6 +23,7 @@ def _decode(spark, rows, fields):
 
 
 def test_fixed_bytes(spark):
+    # Frames made up for the test, written byte by byte.
     rows = [
         ("play-events", HEAD_PLAY + bytes.fromhex("02c0a907")),
         ("play-events", HEAD_PLAY + bytes.fromhex("0001")),
@@ -37,6 +38,7 @@ def test_fixed_bytes(spark):
 
 
 def test_rejections(spark):
+    # Deliberately broken frames, made up for the test: one per rejection reason.
     rows = [
         ("play-events", None),
         ("play-events", bytes.fromhex("00000000")),

@@ -57,6 +57,7 @@ def test_topic_streams_equal_batch_jobs(spark, odd, stream_job, batch_job):
 
 
 def _drop(spark, rows, schema, folder):
+    """Land made-up rows as one file in ``folder``."""
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
 
 
