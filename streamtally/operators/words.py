@@ -42,16 +42,18 @@ def windowed_word_count(df: DataFrame, text: str, ts: str, size_ms: int = 30_000
     """``(window_start, window_end, word, count)`` per epoch-aligned tumbling window of ``ts``.
 
     A row belongs to the window holding its ``ts`` however late it arrives; null ``ts`` rows are
-    skipped. ``windows=functions.time.tumbling`` uses Spark's window struct instead of plain
-    arithmetic, which a stream with a watermark needs to drop closed windows from its state.
+    skipped. ``windows=functions.time.tumbling`` groups by Spark's window struct instead of plain
+    arithmetic bounds: on a stream with a watermark that struct carries the event-time tag, which
+    lets Spark emit closed windows and drop them from its state.
     """
     if windows is not None:
-        w = windows(ts, size_ms)
-        timed = df.where(F.col(ts).isNotNull()).select(w.alias("_w"), text).select(
-            F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), text)
-    else:
-        timed = df.where(F.col(ts).isNotNull()).select(
-            window_start(ts, size_ms).alias("window_start"), window_end(ts, size_ms).alias("window_end"), text)
+        timed = df.where(F.col(ts).isNotNull()).select(windows(ts, size_ms).alias("_w"), text)
+        counted = (tokens(timed, text, keep=["_w"], position=None, pattern=pattern)
+                   .groupBy("_w", "word").agg(F.count(F.lit(1)).alias("count")))
+        return counted.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                              "word", "count")
+    timed = df.where(F.col(ts).isNotNull()).select(
+        window_start(ts, size_ms).alias("window_start"), window_end(ts, size_ms).alias("window_end"), text)
     return (tokens(timed, text, keep=["window_start", "window_end"], position=None, pattern=pattern)
             .groupBy("window_start", "window_end", "word").agg(F.count(F.lit(1)).alias("count")))
 

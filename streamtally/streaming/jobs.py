@@ -74,12 +74,8 @@ def windowed_word_count_stream(lines: DataFrame, size_ms: int = 30_000, pattern:
         deduped = distinct_stream(src, LINE_KEY, "ts", allowed_lateness)
         return windowed_word_count(deduped, "value", "ts", size_ms, pattern, windows=tumbling)
     if watermark is not None:
-        src = src.withWatermark("ts", watermark)
-        src = src.dropDuplicatesWithinWatermark(list(LINE_KEY))
-        timed = src.select(F.window("ts", f"{size_ms} milliseconds").alias("w"), "value")
-        counted = (tokens(timed, "value", keep=["w"], position=None, pattern=pattern)
-                   .groupBy("w", "word").agg(F.count(F.lit(1)).alias("count")))
-        return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+        src = src.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(list(LINE_KEY))
+        return windowed_word_count(src, "value", "ts", size_ms, pattern, windows=tumbling)
     return windowed_word_count(distinct_messages(src, LINE_KEY), "value", "ts", size_ms, pattern)
 
 

@@ -183,3 +183,16 @@ def test_live_topic_changelog_matches_batch(spark, sf001):
             query.stop()
     got = sorted(map(tuple, spark.read.schema(jobs.PLAY_CHANGE).parquet(out[0]).collect()))
     assert got == sorted(map(tuple, topics.play_time_changelog_from_topic_job(spark, sf001).collect()))
+
+
+def test_lateness_allowance_drops_closed_windows_from_state(spark):
+    root = tempfile.mkdtemp(prefix="bounded-state-")
+    for i in range(4):
+        _drop(spark, [(10 * i + k, at(i * 600_000 + 1000 * k), f"w{k} x") for k in range(5)], TEXT_LINES,
+              f"{root}/src/b{i}")
+    counts = jobs.windowed_word_count_stream(read_folder_stream(spark, f"{root}/src", TEXT_LINES), 30_000,
+                                             WHITESPACE, allowed_lateness="1 minute")
+    query = upsert_table(counts, f"{root}/out", f"{root}/checkpoint", ["window_start", "window_end", "word"])
+    window_state = [op for p in query.recentProgress for op in p["stateOperators"]
+                    if op.get("operatorName") == "stateStoreSave"]
+    assert window_state and max(op["numRowsRemoved"] for op in window_state) > 0
