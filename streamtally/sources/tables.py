@@ -120,7 +120,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_table_stream(spark: SparkSession, base: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch of a table stream: a backlog of many files is worked through in bounded
+# micro-batches instead of one that holds everything.
+FILES_PER_TRIGGER = 256
+
+
+def read_table_stream(spark: SparkSession, base: str, name: str,
+                      files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Streaming read of table ``name`` under ``base``: new files become new micro-batches.
 
     ``base/name.parquet`` may be one file or a folder of files; both are watched.
