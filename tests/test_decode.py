@@ -16,6 +16,17 @@ HEAD_PLAY = bytes.fromhex("0000000001")
 HEAD_SONG = bytes.fromhex("0000000002")
 
 
+def varint(value: int) -> bytes:
+    """Zigzag varint encoding of a 64-bit value."""
+    n = ((value << 1) ^ (value >> 63)) & (2**64 - 1)
+    out = bytearray()
+    while True:
+        low, n = n & 0x7F, n >> 7
+        out.append(low | (0x80 if n else 0))
+        if not n:
+            return bytes(out)
+
+
 def _decode(spark, rows, fields):
     df = spark.createDataFrame([(i, t, v) for i, (t, v) in enumerate(rows)], "i INT, topic STRING, value BINARY")
     out = decode_frames(df, [PLAY, SONG], fields).orderBy("i")
@@ -51,10 +62,13 @@ def test_rejections(spark):
         ("song-feed", HEAD_SONG + bytes.fromhex("0202410242") + bytes.fromhex("02ff") + bytes.fromhex("06706f70")),
         ("song-feed", HEAD_SONG + bytes.fromhex("0203")),
         ("play-events", HEAD_PLAY + bytes.fromhex("02c0a907ffff")),
+        ("song-feed", HEAD_SONG + varint(1) + varint(2**40) + b"A"),
+        ("song-feed", HEAD_SONG + varint(1) + varint(-(2**62)) + b"A"),
+        ("song-feed", HEAD_SONG + varint(1) + b"".join(varint(1) + b"x" for _ in range(4))),
     ]
     got = [r.reason for r in _decode(spark, rows, None)]
     assert got == ["null_value", "short_frame", "bad_magic", "unknown_schema", "unknown_schema", "bad_body",
-                   "bad_body", "bad_body", "bad_body", "bad_body", None]
+                   "bad_body", "bad_body", "bad_body", "bad_body", None, "bad_body", "bad_body", None]
 
 
 def _oracle(base):
