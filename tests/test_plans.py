@@ -29,3 +29,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_hot_key_is_split_into_blocks(spark, sf001):
     plan = _plan(music.play_time_changelog_job(spark, sf001))
     assert "_prefix_block" in plan
+
+
+def test_window_join_shuffles_by_key_and_window(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = music.play_song_window_join_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert joins and all("song_id" in line and "_lw" in line and "id#" in line and "_rw" in line for line in joins)
