@@ -20,15 +20,20 @@ from streamtally.operators.messages import PLAY_KEY, TOPIC_KEY, distinct_message
 from streamtally.plans.topics import PLAY_TOPIC, SONG_TOPIC
 from streamtally.session import work_path
 from streamtally.sources.replay import read_line_stream, replay_as_stream, write_line_files
-from streamtally.sources.tables import PLAY_EVENTS, read_table, read_table_stream
+from streamtally.sources.tables import PLAY_EVENTS, read_table, read_table_stream, table_path
 from streamtally.streaming import jobs
-from streamtally.streaming.sinks import (append_files, read_file_sink, read_table_version, snapshot_table, upsert_table,
-                                         wait_for_sink_log)
+from streamtally.streaming.sinks import (append_files, partitions_for, read_file_sink, read_table_version,
+                                         snapshot_table, state_partitions, upsert_table, wait_for_sink_log)
 
 # Micro-batches a bounded replay is cut into.
 REPLAY_FILES = 4
 
 
+def _sized(spark: SparkSession, base: str, *tables: str):
+    """Start the job's streams with state partitions sized to the tables they read."""
+    return state_partitions(spark, partitions_for(spark, [table_path(base, t) for t in tables]))
+
+
 def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
     root = work_path(spark, label)
     return f"{root}/out", f"{root}/checkpoint"
@@ -36,27 +41,30 @@ def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def word_count_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Word totals over text lines read as a stream; the complete table is published per batch."""
-    counts = jobs.word_count_stream(read_table_stream(spark, base, "text_lines"), "value", NON_WORD)
-    out, ck = _paths(spark, "word_count_stream")
-    snapshot_table(counts, out, ck)
-    return read_table_version(spark, out, "word STRING, count BIGINT")
+    with _sized(spark, base, "text_lines"):
+        counts = jobs.word_count_stream(read_table_stream(spark, base, "text_lines"), "value", NON_WORD)
+        out, ck = _paths(spark, "word_count_stream")
+        snapshot_table(counts, out, ck)
+        return read_table_version(spark, out, "word STRING, count BIGINT")
 
 
 def running_word_count_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Running word counts over text lines replayed in line order; one appended row per token."""
-    root = work_path(spark, "running_word_count_stream")
-    lines = replay_as_stream(spark, read_table(spark, base, "text_lines"), f"{root}/replay", ["line_id"], REPLAY_FILES)
-    out = jobs.running_word_count_stream(lines, NON_WORD)
-    append_files(out, f"{root}/out", f"{root}/checkpoint")
-    return read_file_sink(spark, f"{root}/out", jobs.ORDERED_WORD)
+    with _sized(spark, base, "text_lines"):
+        root = work_path(spark, "running_word_count_stream")
+        lines = replay_as_stream(spark, read_table(spark, base, "text_lines"), f"{root}/replay", ["line_id"], REPLAY_FILES)
+        out = jobs.running_word_count_stream(lines, NON_WORD)
+        append_files(out, f"{root}/out", f"{root}/checkpoint")
+        return read_file_sink(spark, f"{root}/out", jobs.ORDERED_WORD)
 
 
 def windowed_word_count_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Per-window whitespace word counts over a line stream, updated as rows arrive, late rows too."""
-    counts = jobs.windowed_word_count_stream(read_table_stream(spark, base, "text_lines"), 30_000, WHITESPACE)
-    out, ck = _paths(spark, "windowed_word_count_stream")
-    upsert_table(counts, out, ck, ["window_start", "window_end", "word"])
-    return read_table_version(spark, out, counts.schema)
+    with _sized(spark, base, "text_lines"):
+        counts = jobs.windowed_word_count_stream(read_table_stream(spark, base, "text_lines"), 30_000, WHITESPACE)
+        out, ck = _paths(spark, "windowed_word_count_stream")
+        upsert_table(counts, out, ck, ["window_start", "window_end", "word"])
+        return read_table_version(spark, out, counts.schema)
 
 
 def windowed_word_count_watermark_job(spark: SparkSession, base: str, delay: str = "0 seconds") -> DataFrame:
@@ -65,20 +73,22 @@ def windowed_word_count_watermark_job(spark: SparkSession, base: str, delay: str
     Lines are replayed in line order. Windows still open when the input ends are not emitted:
     the watermark only moves when later rows arrive.
     """
-    root = work_path(spark, "windowed_word_count_watermark")
-    lines = replay_as_stream(spark, read_table(spark, base, "text_lines"), f"{root}/replay", ["line_id"], REPLAY_FILES)
-    counts = jobs.windowed_word_count_stream(lines, 30_000, WHITESPACE, watermark=delay)
-    append_files(counts, f"{root}/out", f"{root}/checkpoint")
-    return read_file_sink(spark, f"{root}/out", counts.schema)
+    with _sized(spark, base, "text_lines"):
+        root = work_path(spark, "windowed_word_count_watermark")
+        lines = replay_as_stream(spark, read_table(spark, base, "text_lines"), f"{root}/replay", ["line_id"], REPLAY_FILES)
+        counts = jobs.windowed_word_count_stream(lines, 30_000, WHITESPACE, watermark=delay)
+        append_files(counts, f"{root}/out", f"{root}/checkpoint")
+        return read_file_sink(spark, f"{root}/out", counts.schema)
 
 
 def processing_time_word_count_job(spark: SparkSession, base: str) -> DataFrame:
     """Whitespace word counts per 30-second window of the clock time at which each line is processed."""
-    lines = stamp_clock(read_table_stream(spark, base, "text_lines").drop("ts"), "ts")
-    counts = jobs.windowed_word_count_stream(lines, 30_000, WHITESPACE)
-    out, ck = _paths(spark, "processing_time_word_count")
-    upsert_table(counts, out, ck, ["window_start", "window_end", "word"])
-    return read_table_version(spark, out, counts.schema)
+    with _sized(spark, base, "text_lines"):
+        lines = stamp_clock(read_table_stream(spark, base, "text_lines").drop("ts"), "ts")
+        counts = jobs.windowed_word_count_stream(lines, 30_000, WHITESPACE)
+        out, ck = _paths(spark, "processing_time_word_count")
+        upsert_table(counts, out, ck, ["window_start", "window_end", "word"])
+        return read_table_version(spark, out, counts.schema)
 
 
 def line_file_word_count_job(spark: SparkSession, base: str) -> DataFrame:
@@ -87,62 +97,69 @@ def line_file_word_count_job(spark: SparkSession, base: str) -> DataFrame:
     The text lines (one per distinct ``line_id``, in order) are written as several line files;
     the stream reads the folder file by file and keeps the word totals in its checkpoint.
     """
-    root = work_path(spark, "line_file_word_count")
-    lines = distinct_messages(read_table(spark, base, "text_lines"), ["line_id"])
-    write_line_files(spark, lines, "value", f"{root}/lines", ["line_id"], REPLAY_FILES)
-    counts = jobs.word_count_stream(read_line_stream(spark, f"{root}/lines"), "value", NON_WORD, dedupe=False)
-    snapshot_table(counts, f"{root}/out", f"{root}/checkpoint")
-    return read_table_version(spark, f"{root}/out", "word STRING, count BIGINT")
+    with _sized(spark, base, "text_lines"):
+        root = work_path(spark, "line_file_word_count")
+        lines = distinct_messages(read_table(spark, base, "text_lines"), ["line_id"])
+        write_line_files(spark, lines, "value", f"{root}/lines", ["line_id"], REPLAY_FILES)
+        counts = jobs.word_count_stream(read_line_stream(spark, f"{root}/lines"), "value", NON_WORD, dedupe=False)
+        snapshot_table(counts, f"{root}/out", f"{root}/checkpoint")
+        return read_table_version(spark, f"{root}/out", "word STRING, count BIGINT")
 
 
 def play_time_totals_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Per-song totals over plays read as a stream, changed totals published per micro-batch."""
-    totals = jobs.play_totals_stream(read_table_stream(spark, base, "play_events"))
-    out, ck = _paths(spark, "play_time_totals_stream")
-    upsert_table(totals, out, ck, ["song_id"])
-    return read_table_version(spark, out, totals.schema)
+    with _sized(spark, base, "play_events"):
+        totals = jobs.play_totals_stream(read_table_stream(spark, base, "play_events"))
+        out, ck = _paths(spark, "play_time_totals_stream")
+        upsert_table(totals, out, ck, ["song_id"])
+        return read_table_version(spark, out, totals.schema)
 
 
 def song_window_play_time_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Per-song, per-5-second-window play time over a play stream; late plays update their window."""
-    windows = jobs.song_window_play_time_stream(read_table_stream(spark, base, "play_events"))
-    out, ck = _paths(spark, "song_window_play_time_stream")
-    upsert_table(windows, out, ck, ["window_start", "window_end", "song_id"])
-    return read_table_version(spark, out, windows.schema)
+    with _sized(spark, base, "play_events"):
+        windows = jobs.song_window_play_time_stream(read_table_stream(spark, base, "play_events"))
+        out, ck = _paths(spark, "song_window_play_time_stream")
+        upsert_table(windows, out, ck, ["window_start", "window_end", "song_id"])
+        return read_table_version(spark, out, windows.schema)
 
 
 def play_time_changelog_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Retract/add changelog of per-song totals over plays arriving as a stream, appended."""
-    root = work_path(spark, "play_time_changelog_stream")
-    plays = replay_as_stream(spark, read_table(spark, base, "play_events"), f"{root}/replay",
-                             ["ts", "kafka_partition", "kafka_offset"], REPLAY_FILES)
-    append_files(jobs.play_changelog_stream(plays), f"{root}/out", f"{root}/checkpoint")
-    return read_file_sink(spark, f"{root}/out", jobs.PLAY_CHANGE)
+    with _sized(spark, base, "play_events"):
+        root = work_path(spark, "play_time_changelog_stream")
+        plays = replay_as_stream(spark, read_table(spark, base, "play_events"), f"{root}/replay",
+                                 ["ts", "kafka_partition", "kafka_offset"], REPLAY_FILES)
+        append_files(jobs.play_changelog_stream(plays), f"{root}/out", f"{root}/checkpoint")
+        return read_file_sink(spark, f"{root}/out", jobs.PLAY_CHANGE)
 
 
 def running_play_time_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Plays and songs read as streams, window-joined, with an appended running total per song."""
-    out_rows = jobs.running_play_time_stream(read_table_stream(spark, base, "play_events"),
-                                             read_table_stream(spark, base, "song_feed"))
-    out, ck = _paths(spark, "running_play_time_stream")
-    append_files(out_rows, out, ck)
-    return read_file_sink(spark, out, jobs.NAMED_PLAY_TOTAL)
+    with _sized(spark, base, "play_events", "song_feed"):
+        out_rows = jobs.running_play_time_stream(read_table_stream(spark, base, "play_events"),
+                                                 read_table_stream(spark, base, "song_feed"))
+        out, ck = _paths(spark, "running_play_time_stream")
+        append_files(out_rows, out, ck)
+        return read_file_sink(spark, out, jobs.NAMED_PLAY_TOTAL)
 
 
 def grade_salary_join_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Grade/salary window join over two streams; each pair appended once, state dropped by watermark."""
-    pairs = jobs.person_pairs_stream(read_table_stream(spark, base, "grades"), read_table_stream(spark, base, "salaries"))
-    out, ck = _paths(spark, "grade_salary_join_stream")
-    append_files(pairs, out, ck, single_writer=True)
-    return read_file_sink(spark, out, pairs.schema)
+    with _sized(spark, base, "grades", "salaries"):
+        pairs = jobs.person_pairs_stream(read_table_stream(spark, base, "grades"), read_table_stream(spark, base, "salaries"))
+        out, ck = _paths(spark, "grade_salary_join_stream")
+        append_files(pairs, out, ck, single_writer=True)
+        return read_file_sink(spark, out, pairs.schema)
 
 
 def land_play_events_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Land the play topic into an append-only table, each message once across stops and restarts."""
-    landed = distinct_messages(read_table_stream(spark, base, "play_events"), PLAY_KEY)
-    out, ck = _paths(spark, "landed_plays")
-    append_files(landed, out, ck)
-    return read_file_sink(spark, out, PLAY_EVENTS)
+    with _sized(spark, base, "play_events"):
+        landed = distinct_messages(read_table_stream(spark, base, "play_events"), PLAY_KEY)
+        out, ck = _paths(spark, "landed_plays")
+        append_files(landed, out, ck)
+        return read_file_sink(spark, out, PLAY_EVENTS)
 
 
 def decode_topics_stream_to(spark: SparkSession, base: str, root: str, every: str | None = None) -> str:
@@ -170,10 +187,11 @@ def decode_topics_stream_job(spark: SparkSession, base: str) -> DataFrame:
     One restartable query writes a table partitioned by ``table`` (``plays``, ``songs``,
     ``quarantine``); the typed plays are returned.
     """
-    out = decode_topics_stream_to(spark, base, work_path(spark, "decoded_topics"))
-    landed = spark.read.parquet(out)
-    return landed.where(F.col("table") == "plays").select(
-        "partition", "offset", "timestamp", "schema_id", "song_id", "duration")
+    with _sized(spark, base, "topic_messages"):
+        out = decode_topics_stream_to(spark, base, work_path(spark, "decoded_topics"))
+        landed = spark.read.parquet(out)
+        return landed.where(F.col("table") == "plays").select(
+            "partition", "offset", "timestamp", "schema_id", "song_id", "duration")
 
 
 DECODED = T.StructType([
@@ -204,12 +222,13 @@ def running_play_time_from_topics_stream_job(spark: SparkSession, base: str, eve
     interval; by default each processes what is available and stops. The final sink is returned
     as committed when the call returns (with ``every``, read the sink again for later batches).
     """
-    root = work_path(spark, "running_play_time_from_topics")
-    decoded = decode_topics_stream_to(spark, base, f"{root}/decoded", every)
-    rows = jobs.running_play_time_stream(_typed_stream(spark, decoded, "plays", PLAY_EVENT_FIELDS),
-                                         _typed_stream(spark, decoded, "songs", SONG_FIELDS), dedupe=False)
-    append_files(rows, f"{root}/out", f"{root}/checkpoint", every=every)
-    return read_file_sink(spark, f"{root}/out", jobs.NAMED_PLAY_TOTAL)
+    with _sized(spark, base, "topic_messages"):
+        root = work_path(spark, "running_play_time_from_topics")
+        decoded = decode_topics_stream_to(spark, base, f"{root}/decoded", every)
+        rows = jobs.running_play_time_stream(_typed_stream(spark, decoded, "plays", PLAY_EVENT_FIELDS),
+                                             _typed_stream(spark, decoded, "songs", SONG_FIELDS), dedupe=False)
+        append_files(rows, f"{root}/out", f"{root}/checkpoint", every=every)
+        return read_file_sink(spark, f"{root}/out", jobs.NAMED_PLAY_TOTAL)
 
 
 def play_time_changelog_from_topic_stream_job(spark: SparkSession, base: str, every: str | None = None) -> DataFrame:
@@ -218,13 +237,14 @@ def play_time_changelog_from_topic_stream_job(spark: SparkSession, base: str, ev
 
     ``every`` works as in ``running_play_time_from_topics_stream_job``.
     """
-    root = work_path(spark, "play_time_changelog_from_topic")
-    decoded = decode_topics_stream_to(spark, base, f"{root}/decoded", every)
-    plays = _typed_stream(spark, decoded, "plays", PLAY_EVENT_FIELDS)
-    append_files(jobs.play_changelog_stream(plays, dedupe=False), f"{root}/out", f"{root}/checkpoint", every=every)
-    changes = read_file_sink(spark, f"{root}/out", jobs.PLAY_CHANGE)
-    return changes.select("is_add", "song_id", "playTime", F.col("kafka_partition").alias("partition"),
-                          F.col("kafka_offset").alias("offset"))
+    with _sized(spark, base, "topic_messages"):
+        root = work_path(spark, "play_time_changelog_from_topic")
+        decoded = decode_topics_stream_to(spark, base, f"{root}/decoded", every)
+        plays = _typed_stream(spark, decoded, "plays", PLAY_EVENT_FIELDS)
+        append_files(jobs.play_changelog_stream(plays, dedupe=False), f"{root}/out", f"{root}/checkpoint", every=every)
+        changes = read_file_sink(spark, f"{root}/out", jobs.PLAY_CHANGE)
+        return changes.select("is_add", "song_id", "playTime", F.col("kafka_partition").alias("partition"),
+                              F.col("kafka_offset").alias("offset"))
 
 
 def ingestion_time_grade_salary_join_job(spark: SparkSession, base: str, rows_per_batch: int = 2_000,
@@ -236,13 +256,14 @@ def ingestion_time_grade_salary_join_job(spark: SparkSession, base: str, rows_pe
     2-second window of wall-clock time. The watermark follows the clock, so join state is
     dropped as soon as a window has passed. The result depends on timing by design.
     """
-    root = work_path(spark, "ingestion_time_join")
-    streams_in = []
-    for table in ("grades", "salaries"):
-        rows = read_table(spark, base, table)
-        n_files = max(1, -(-rows.count() // int(rows_per_batch)))
-        replay = replay_as_stream(spark, rows, f"{root}/{table}", ["seq"], n_files)
-        streams_in.append(stamp_clock(replay.drop("ts"), "ts"))
-    pairs = jobs.person_pairs_stream(streams_in[0], streams_in[1], size_ms, watermark="0 seconds")
-    append_files(pairs, f"{root}/out", f"{root}/checkpoint")
-    return read_file_sink(spark, f"{root}/out", pairs.schema)
+    with _sized(spark, base, "grades", "salaries"):
+        root = work_path(spark, "ingestion_time_join")
+        streams_in = []
+        for table in ("grades", "salaries"):
+            rows = read_table(spark, base, table)
+            n_files = max(1, -(-rows.count() // int(rows_per_batch)))
+            replay = replay_as_stream(spark, rows, f"{root}/{table}", ["seq"], n_files)
+            streams_in.append(stamp_clock(replay.drop("ts"), "ts"))
+        pairs = jobs.person_pairs_stream(streams_in[0], streams_in[1], size_ms, watermark="0 seconds")
+        append_files(pairs, f"{root}/out", f"{root}/checkpoint")
+        return read_file_sink(spark, f"{root}/out", pairs.schema)

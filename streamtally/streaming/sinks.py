@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,40 @@ from streamtally.sinks.tables import merge_upserts, read_versioned, write_versio
 DEFAULT_TIMEOUT_S = 900
 
 
+def partitions_for(spark: SparkSession, paths: Sequence[str], bytes_per_partition: int = 128 << 20) -> int:
+    """State partitions for a stream over the files at ``paths``: one per ``bytes_per_partition``
+    of input, at least the cluster's cores and at most ``spark.sql.shuffle.partitions``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        for status in fs.globStatus(p) or []:
+            total += fs.getContentSummary(status.getPath()).getLength()
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(spark.sparkContext.defaultParallelism, -(-total // bytes_per_partition))
+    return max(1, min(cap, wanted))
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int):
+    """Start the streams of this block with ``partitions`` shuffle (and state) partitions.
+
+    A stream fixes its state partitions when its checkpoint is created (a restart keeps the
+    checkpoint's count), so they are sized to the input when the job first starts: small inputs
+    do not pay for hundreds of near-empty state stores per micro-batch. The session's setting is
+    restored when the block ends.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_until_done(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S, every: str | None = None):
     """Start ``writer`` and wait until it has processed all available input.
 

@@ -79,7 +79,7 @@ def _running_sums(pdf: pd.DataFrame, key: str, value: str, has: dict, totals: di
     v = pdf[value].fillna(0).astype(np.int64)
     g_v = v.groupby(pdf[key], sort=False)
     g_p = present.groupby(pdf[key], sort=False)
-    start_has = pdf[key].map(has).fillna(False).astype(bool)
+    start_has = pdf[key].isin([k for k, flag in has.items() if flag])
     start_total = pdf[key].map(totals).fillna(0).astype(np.int64)
     after = start_total + g_v.cumsum()
     seen_after = g_p.cumsum()
