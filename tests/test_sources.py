@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from streamtally.sources.generate import NAMES, grades_from, id_range, salaries_from
+from streamtally.sources.generate import NAMES, grades_from, id_range, rate_ids, salaries_from
 from streamtally.sources.topics import topic_options
 
 
@@ -23,3 +23,17 @@ def test_topic_options():
     assert topic_options("b", "song-feed", "earliest")["startingOffsets"] == "earliest"
     with pytest.raises(ValueError):
         topic_options("b", "t", "middle")
+
+
+def test_generated_grade_stream(spark):
+    grades = grades_from(rate_ids(spark, per_second=200))
+    query = grades.writeStream.format("memory").queryName("generated_grades").outputMode("append") \
+        .trigger(processingTime="500 milliseconds").start()
+    try:
+        query.awaitTermination(4)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = spark.table("generated_grades").collect()
+    assert rows and {r.name for r in rows} <= set(NAMES) and all(1 <= r.grade <= 5 for r in rows)
+    assert len({r.seq for r in rows}) == len(rows)
