@@ -14,7 +14,8 @@ from streamtally.plans import music, people, streams, topics, words
 from streamtally.sources.tables import (GRADES, PLAY_EVENTS, SALARIES, TEXT_LINES, read_folder_stream, read_table,
                                         read_table_stream)
 from streamtally.streaming import jobs
-from streamtally.streaming.sinks import append_files, read_file_sink, read_table_version, start_at_latest, upsert_table
+from streamtally.streaming.sinks import (append_files, print_stream, read_file_sink, read_table_version, start_at_latest,
+                                         upsert_table)
 
 CASES = [
     (streams.word_count_stream_job, words.WORD_COUNT_SQL),
@@ -196,3 +197,11 @@ def test_lateness_allowance_drops_closed_windows_from_state(spark):
     window_state = [op for p in query.recentProgress for op in p["stateOperators"]
                     if op.get("operatorName") == "stateStoreSave"]
     assert window_state and max(op["numRowsRemoved"] for op in window_state) > 0
+
+
+def test_console_sink_runs_to_the_end(spark):
+    root = tempfile.mkdtemp(prefix="console-")
+    _drop(spark, [(1, at(0), "A b a")], TEXT_LINES, f"{root}/src/b0")
+    counts = jobs.word_count_stream(read_folder_stream(spark, f"{root}/src", TEXT_LINES), "value")
+    query = print_stream(counts, mode="complete", every=None)
+    assert query.lastProgress["numInputRows"] == 1
