@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.llm import quality
 from streamtally.llm.common import read
+from streamtally.llm.html_text import extract_text
+from streamtally.llm.lattice import near_vectors
 from streamtally.llm.line_dedup import remove_repeated_chunks
 from streamtally.llm.simhash import near_duplicates
+from streamtally.llm.token_counts import count_tokens
+from streamtally.llm.topk import top_k
+from streamtally.llm.warc import read_archive, write_archive
+
+#: Tokens that fit into the context of the models the corpus is for.
+CONTEXT_TOKENS = 1024
+#: Score from which a document counts as good.
+GOOD_SCORE = 0.3
+
+
+def tokenizer_path() -> str:
+    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def line_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -18,3 +36,45 @@ def line_dedup(spark: SparkSession, base: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Each document's fingerprint and group of near copies."""
     return near_duplicates(spark, read(spark, base, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def embedding_search(spark: SparkSession, base: str) -> DataFrame:
+    """The five vectors closest to every fiftieth one by inner product, on components scaled to whole numbers."""
+    finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    weights = F.when(finite, F.transform("embedding", lambda x: F.floor(F.lit(256.0) * x.cast("double"))))
+    items = read(spark, base, "embeddings").select(F.col("vec_id").alias("id"), weights.alias("weights"))
+    return top_k(items, items.where("id % 50 = 0"), 5)
+
+
+def token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds the context."""
+    counts = count_tokens(spark, read(spark, base, "documents"), tokenizer_path())
+    return counts.withColumnRenamed("id", "doc_id").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document belongs to the fifth whose labels no model sees."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of each document, learned from the labels outside the held-out fifth."""
+    docs, labels = read(spark, base, "documents"), read(spark, base, "labels")
+    model = quality.fit(docs, labels.where(~held_out()))
+    scored = quality.score(docs, model).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def page_text(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of each web page."""
+    return extract_text(read(spark, base, "pages"), carry=("url",)).withColumnRenamed("id", "page_id")
+
+
+def page_archive(spark: SparkSession, base: str) -> DataFrame:
+    """The records of an archive of all pages, as read back from its bundles."""
+    return read_archive(write_archive(spark, read(spark, base, "pages")), with_payload=False).drop("payload")
+
+
+def embedding_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Links and groups of the embeddings at cosine 0.9 or more."""
+    return near_vectors(spark, read(spark, base, "embeddings")).withColumnRenamed("id", "vec_id")
