@@ -24,7 +24,6 @@ _NEVER = np.iinfo(np.int64).min
 def _terms(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, term and weight of every non-zero entry."""
     lists = column.combine_chunks()
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
     offsets = lists.offsets.to_numpy().astype(np.int64)
     widths, weight = np.diff(offsets), lists.flatten().to_numpy().astype(np.int64)
     row = np.repeat(np.arange(len(lists)), widths)
@@ -44,6 +43,8 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
 
 def _search_block(k: int):
     def run(queries: pa.Table, items: pa.Table) -> pa.Table:
+        if not queries.num_rows or not items.num_rows:
+            return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "version", "vec_id", "score")})
         items = items.sort_by("id")
         ids, n = items.column("id").to_numpy(), items.num_rows
         row, term, weight = _terms(items.column("weights"))
@@ -55,7 +56,7 @@ def _search_block(k: int):
         query_row, query_term, query_weight = _terms(queries.column("weights"))
         bounds = np.searchsorted(query_row, np.arange(len(query_ids) + 1))
         found = []
-        for q in range(len(query_ids) if n else 0):
+        for q in range(len(query_ids)):
             scores = np.zeros(n, dtype=np.int64)
             for at in range(bounds[q], bounds[q + 1]):
                 if (posting := postings.get(int(query_term[at]))) is not None:
@@ -63,8 +64,7 @@ def _search_block(k: int):
             scores[np.searchsorted(ids, query_ids[q]):np.searchsorted(ids, query_ids[q], side="right")] = _NEVER
             best = _best(scores, k)
             found.append((np.full(len(best), q), ids[best], scores[best]))
-        q, vec, score = (np.concatenate(x) if found else np.zeros(0, dtype=np.int64) for x in (zip(*found, strict=True) if found else ((), (), ())))
-        q = q.astype(np.int64)
+        q, vec, score = map(np.concatenate, zip(*found, strict=True))
         return pa.table({"query_id": query_ids[q], "version": queries.column("version").to_numpy()[q], "vec_id": vec, "score": score})
 
     return run

@@ -64,7 +64,7 @@ class Bundle:
     def __init__(self, folder: str):
         self.path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
         store, path = fs.FileSystem.from_uri(self.path)
-        self.out, self.packer = store.open_output_stream(path), zstandard.ZstdCompressor(level=3)
+        self.out, self.packer = store.open_output_stream(path, compression=None), zstandard.ZstdCompressor(level=3)
         self.records: list[bytes] = []
         self.waiting, self.written, self.frames = 0, 0, []
 
