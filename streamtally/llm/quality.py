@@ -140,3 +140,17 @@ def score(docs: DataFrame, model: Discriminant | float, id_col: str = "doc_id",
 
     lean = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return lean.mapInArrow(lambda parts: _statistics_of(parts, scored), f"id {lean.schema['id'].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, model: Discriminant | float, least_score: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score ``least_score`` or more, with all their columns, without a shuffle."""
+    at = docs.columns.index(text_col)
+
+    def good(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            if part.num_rows:
+                x = np.array([statistics(t.as_py()) for t in part.column(at)])
+                values = np.full(len(x), model) if isinstance(model, float) else model.score(x)
+                yield part.filter(pa.array(values >= least_score))
+
+    return docs.mapInArrow(good, docs.schema)

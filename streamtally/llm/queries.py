@@ -12,6 +12,8 @@ from streamtally.llm.common import read
 from streamtally.llm.html_text import extract_text
 from streamtally.llm.lattice import near_vectors
 from streamtally.llm.line_dedup import remove_repeated_chunks
+from streamtally.llm.mixing import mix
+from streamtally.llm.packing import pack
 from streamtally.llm.simhash import near_duplicates
 from streamtally.llm.token_counts import count_tokens
 from streamtally.llm.topk import top_k
@@ -21,11 +23,15 @@ from streamtally.llm.warc import read_archive, write_archive
 CONTEXT_TOKENS = 1024
 #: Score from which a document counts as good.
 GOOD_SCORE = 0.3
+#: Share of the corpus' words that each language should have.
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.18, "es": 0.12}
+#: Tokens of a training sequence.
+SEQUENCE_TOKENS = 2048
 
 
-def tokenizer_path() -> str:
-    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str) -> str:
+    """The tokenizer ``name`` in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def line_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -48,7 +54,7 @@ def embedding_search(spark: SparkSession, base: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds the context."""
-    counts = count_tokens(spark, read(spark, base, "documents"), tokenizer_path())
+    counts = count_tokens(spark, read(spark, base, "documents"), tokenizer_path("byte_bpe_50k.json"))
     return counts.withColumnRenamed("id", "doc_id").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -78,3 +84,28 @@ def page_archive(spark: SparkSession, base: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Links and groups of the embeddings at cosine 0.9 or more."""
     return near_vectors(spark, read(spark, base, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def language_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How often to show each document so that languages have their target shares; none is left out."""
+    docs = read(spark, base, "documents")
+    mixed = mix(spark, docs.select("doc_id", "text"), docs.select("text", F.col("lang").alias("domain")), LANGUAGE_SHARES, least_rate=1.0)
+    return mixed.select("row.doc_id", F.col("tokens").alias("n_words"), *(F.col("p")[k].alias(f"p_{d}") for k, d in enumerate(LANGUAGE_SHARES)),
+                        "rate", "copies")
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Places of whole documents in training sequences that mix sources and never repeat a text.
+
+    Texts that differ in case and white space only are copies.
+    """
+    copy = F.xxhash64(F.lower(F.regexp_replace("text", r"\s+", " ")))
+    lean = docs.select("doc_id", "text", "source", F.when(F.char_length("text") > 0, copy).alias("copy_of"))
+    counts = count_tokens(spark, lean, tokenizer_path("byte_bpe_50k.tiktoken"), carry=("source", "copy_of"))
+    packed = pack(spark, counts, SEQUENCE_TOKENS, "id", source=F.col("source"), cluster=F.col("copy_of"))
+    return packed.withColumnRenamed("id", "doc_id")
+
+
+def sequence_packing(spark: SparkSession, base: str) -> DataFrame:
+    """Training sequences of all documents."""
+    return pack_documents(spark, read(spark, base, "documents"))

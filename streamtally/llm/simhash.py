@@ -18,6 +18,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from streamtally.llm.common import Scratch
 from streamtally.llm.components import components, local_components
@@ -137,3 +138,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     return prints.join(placed, "fingerprint", "left").select(
         "id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))
+
+
+def keep_first_of_each(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one document of each group of near copies, that of the smallest id.
+
+    Of rows that share this id, one stays. Rows without an id belong to no group and all stay.
+    """
+    groups = near_duplicates(spark, docs, id_col, text_col, shingle_words, max_bits)
+    first = groups.where("id = component_id").select(F.col("id").alias("first_id")).distinct()
+    own = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"))
+    known = own.where("id is not null").join(first.hint("shuffle_hash"), F.col("id") == F.col("first_id"), "left_semi")
+    one = known.withColumn("n", F.row_number().over(Window.partitionBy("id").orderBy("version"))).where("n = 1")
+    return one.select("row.*").unionByName(own.where("id is null").select("row.*"))

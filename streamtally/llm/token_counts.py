@@ -10,11 +10,12 @@ each task remembers how many tokens the library gave for them.
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -25,28 +26,48 @@ from pyspark.sql import functions as F
 #: Characters of a chunk, and by how many neighbouring chunks overlap at first.
 CHUNK_CHARS, OVERLAP_CHARS = 16_384, 256
 #: Pieces that a task remembers before it starts afresh, and the longest that it remembers.
-_MEMORY, _MEMORY_CHARS = 500_000, 64
+_MEMORY, _MEMORY_CHARS = 1_000_000, 64
 
 _BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = re.compile(r"\s\s")
 
 
+#: How the tokenizers of ``.tiktoken`` rank files split a text before they merge bytes.
+RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _json_lengths(path: str) -> Callable[[list[str]], list[int]]:
+    """Token numbers of texts as the ``tokenizers`` library gives them."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    split = spec.get("pre_tokenizer") or {}
+    if spec.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or any(
+            " " in t["content"] or t["lstrip"] or t["rstrip"] for t in spec.get("added_tokens", [])):
+        raise ValueError("stable boundaries are proven for plain byte-level tokenizers only")
+    return lambda texts: [len(e) for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _rank_lengths(path: str) -> Callable[[list[str]], list[int]]:
+    """Token numbers of texts as the ``tiktoken`` library gives them; no string is special."""
+    import tiktoken
+
+    with open(path, "rb") as f:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    library = tiktoken.Encoding("ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda texts: [len(library.encode_ordinary(t)) for t in texts]
+
+
 class Counter:
-    """Counts tokens as the tokenizer in a ``tokenizers`` JSON file gives them, without added specials."""
+    """Counts the tokens of whole texts, without added special tokens."""
 
     def __init__(self, path: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        split = spec.get("pre_tokenizer") or {}
-        if spec.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or any(
-                " " in t["content"] or t["lstrip"] or t["rstrip"] for t in spec.get("added_tokens", [])):
-            raise ValueError("stable boundaries are proven for plain byte-level tokenizers only")
+        self.lengths = _rank_lengths(path) if path.endswith(".tiktoken") else _json_lengths(path)
         self.chunk_chars, self.overlap_chars = chunk_chars, overlap_chars
         self.known: dict[str, int] = {}
 
@@ -58,10 +79,10 @@ class Counter:
         """Tokens of each piece; a piece that follows another gets its leading space back."""
         known = self.known
         counts = list(map(known.get, pieces))
-        counts[0] = len(self.library.encode(pieces[0], add_special_tokens=False))
+        counts[0] = self.lengths(pieces[:1])[0]
         if None in counts:
             new = list(dict.fromkeys(p for p, n in zip(pieces, counts, strict=True) if n is None))
-            found = dict(zip(new, map(len, self.library.encode_batch_fast([" " + p for p in new], add_special_tokens=False)), strict=True))
+            found = dict(zip(new, self.lengths([" " + p for p in new]), strict=True))
             counts = [found[p] if n is None else n for p, n in zip(pieces, counts, strict=True)]
             if len(known) > _MEMORY:
                 known.clear()
@@ -115,8 +136,8 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str, id_col: s
                  chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS, carry: tuple[str, ...] = ()) -> DataFrame:
     """(id, n_bytes, n_tokens) and the columns named in ``carry`` for every row of ``docs``.
 
-    ``tokenizer`` is the path of a byte-level tokenizer in the ``tokenizers`` JSON format that the driver
-    can read; Spark ships the file to the executors. Counts hold for the whole text without begin, end
+    ``tokenizer`` is the path of a byte-level tokenizer that the driver can read, either in the JSON format
+    of ``tokenizers`` or as a ``.tiktoken`` rank file; Spark ships the file to the executors. Counts hold for the whole text without begin, end
     or padding tokens; the strings of special tokens inside a text count as the library takes them by
     default. A null text counts as empty: 0 bytes, 0 tokens. Ids of any kind, null and repeated ones too,
     pass through, one output row per input row. An empty table gives an empty table. No shuffle.
