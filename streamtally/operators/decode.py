@@ -1,8 +1,7 @@
 """Decode topic messages into typed rows, setting malformed ones aside.
 
-The writer schemas come from a registry table. It is read once on the driver when the query is
-planned, because the decoding expressions depend on each schema's field order; the registry holds
-one small row per schema version, and ``load_registry`` refuses one that is implausibly large.
+The writer schemas come from a registry table. Those of the topics at hand are read once on the driver
+when the query is planned, because the decoding expressions depend on each schema's field order.
 """
 
 from __future__ import annotations
@@ -14,20 +13,18 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.avro import WriterSchema, decode_frames, parse_registry, schemas_for
 
-# Upper bound on registry entries read to plan a decoder.
-MAX_REGISTRY_ROWS = 10_000
-
 # Reader records: the typed columns produced per topic.
 PLAY_EVENT_FIELDS = ("song_id", "duration")
 SONG_FIELDS = ("id", "album", "artist", "name", "genre")
 
 
-def load_registry(registry: DataFrame) -> list[WriterSchema]:
-    """Writer schemas of a registry table (``schema_id``, ``subject``, ``schema``)."""
-    rows = registry.select("schema_id", "subject", "schema").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"schema registry has more than {MAX_REGISTRY_ROWS} entries")
-    return parse_registry([r.asDict() for r in rows])
+def load_registry(registry: DataFrame, topics: Sequence[str]) -> list[WriterSchema]:
+    """Writer schemas of ``topics`` in a registry table (``schema_id``, ``subject``, ``schema``).
+
+    Other subjects may hold schemas that the decoder doesn't know; they are not read.
+    """
+    rows = registry.where(F.col("subject").isin([f"{t}-value" for t in topics])).select("schema_id", "subject", "schema")
+    return parse_registry([r.asDict() for r in rows.distinct().collect()])
 
 
 def decode_topic(messages: DataFrame, schemas: Sequence[WriterSchema], topic: str,

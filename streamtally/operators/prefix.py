@@ -2,8 +2,8 @@
 
 A running total is ``sum(value) OVER (PARTITION BY key ORDER BY ...)``, but that window puts every
 row of a key in one task: a key holding a third of the data would run on one core. Here the rows
-of each key are cut into *blocks* by a column that never decreases along the order (a time
-bucket, an id range, a window start). The job then
+of each key are cut into *blocks* by a column that never decreases along the order: a range of rows
+(``cut_by_rows``) or of ids. The job then
 
 1. shuffles the rows once by (key, block) and computes the running value inside each block with
    a window whose partitions are bounded by the block size;
@@ -25,7 +25,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.session import work_path
+from streamtally.sinks.tables import save_and_load
+
 _BLOCK = "_prefix_block"
+# Column with the block numbers that ``cut_by_rows`` gives.
+ROW_BLOCK = "_row_block"
+
+
+def cut_by_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], path: str | None = None,
+                blocks: int | None = None) -> DataFrame:
+    """``df`` with a block number for ``running_aggregate`` that bounds the rows of a block.
+
+    Rows are sorted into ranges of similar size by key and order, so a key with many rows spans many
+    ranges however close together in time they are. The table is stored (at ``path``, by default in the
+    work folder), because a range must hold the same rows each time it is read. ``blocks`` is their number; by default Spark chooses it by size.
+    """
+    columns = [F.col(c) for c in (*keys, *order)]
+    ranged = df.repartitionByRange(blocks, *columns) if blocks else df.repartitionByRange(*columns)
+    numbered = ranged.withColumn(ROW_BLOCK, F.spark_partition_id().cast("long"))
+    return save_and_load(df.sparkSession, numbered, path or work_path(df.sparkSession, "row_blocks"))
 
 
 def _combine(fn: str, a: Column, b: Column) -> Column:

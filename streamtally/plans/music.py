@@ -11,6 +11,8 @@ jobs with them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,19 +20,19 @@ from streamtally.functions.time import time_block
 from streamtally.operators.catalog import latest_per_key
 from streamtally.operators.joins import window_join
 from streamtally.operators.messages import PLAY_KEY, SONG_KEY, distinct_messages
+from streamtally.operators.prefix import ROW_BLOCK, cut_by_rows
 from streamtally.operators.quality import late_by_watermark, split_by_required
 from streamtally.operators.sketches import distinct_estimate, heavy_hitters, quantiles
 from streamtally.operators.totals import keyed_total, running_total, sum_changelog
 from streamtally.operators.trends import spikes, trend_forecast
 from streamtally.operators.windows import tumbling_aggregate
 from streamtally.session import work_path
-from streamtally.sinks.tables import merge_upserts, read_versioned, save_and_load
+from streamtally.sinks.tables import KeyedTable, save_and_load
 from streamtally.sources.tables import read_table
 
 # Window of the play/song join and of per-song window totals.
 PLAY_WINDOW_MS = 5_000
-# Time blocks cutting a hot song's ordered plays into parallel pieces (see operators.prefix).
-PLAY_BLOCK_MS = 60_000
+PLAY_ORDER = ["ts", "kafka_partition", "kafka_offset"]
 
 
 def plays(spark: SparkSession, base: str) -> DataFrame:
@@ -68,9 +70,8 @@ def play_time_by_song_name_job(spark: SparkSession, base: str) -> DataFrame:
 
 def play_changes(spark: SparkSession, base: str, keep=("kafka_partition", "kafka_offset")) -> DataFrame:
     """Retract/add changes of per-song totals, plays taken in (ts, partition, offset) order."""
-    return sum_changelog(
-        _keyed_plays(spark, base), "song_id", "duration", ["ts", "kafka_partition", "kafka_offset"],
-        time_block("ts", PLAY_BLOCK_MS), out="playTime", keep=list(keep))
+    ordered = cut_by_rows(_keyed_plays(spark, base), ["song_id"], PLAY_ORDER)
+    return sum_changelog(ordered, "song_id", "duration", PLAY_ORDER, F.col(ROW_BLOCK), out="playTime", keep=list(keep))
 
 
 def play_time_changelog_job(spark: SparkSession, base: str) -> DataFrame:
@@ -78,24 +79,22 @@ def play_time_changelog_job(spark: SparkSession, base: str) -> DataFrame:
     return play_changes(spark, base)
 
 
-def changelog_merge_totals_job(spark: SparkSession, base: str, batch_ms: int = 3_600_000) -> DataFrame:
+def changelog_merge_totals_job(spark: SparkSession, base: str, root: str | None = None, batch_ms: int = 3_600_000) -> DataFrame:
     """Keep a per-song totals table by merging the changelog into it, hour by hour.
 
     Each batch of changes is merged as upserts (adds) and deletes (retractions not followed by an
-    add); the last batch is merged a second time to show that a re-run changes nothing.
+    add). The first batch is merged a second time at the end, since merging an old one again must
+    change nothing. Called again on the same ``root``, the job brings the table up to date.
     """
-    changes = play_changes(spark, base, keep=("ts", "kafka_partition", "kafka_offset")).withColumn(
-        "_batch", time_block("ts", batch_ms)).withColumn("_retract", ~F.col("is_add"))
-    path = work_path(spark, "play_totals_merged")
+    changes = play_changes(spark, base, keep=PLAY_ORDER).withColumn("_batch", time_block("ts", batch_ms))
     # Stored by batch, so each merge reads only its own partition of the changes.
-    changes = save_and_load(spark, changes, work_path(spark, "play_changes"), partition_by=["_batch"])
+    changes = save_and_load(spark, changes.withColumn("retracted", ~F.col("is_add")), work_path(spark, "play_changes"), partition_by=["_batch"])
+    table = KeyedTable(spark, root or work_path(spark, "play_totals_merged"), changes.drop("_batch").schema, ["song_id"],
+                       [*PLAY_ORDER, "is_add"], deleted="retracted")
     batches = sorted(r[0] for r in changes.select("_batch").distinct().collect())
-    for b in batches + batches[-1:]:
-        batch = changes.where(F.col("_batch") == b).select(
-            "song_id", "playTime", "ts", "kafka_partition", "kafka_offset", "is_add", "_retract")
-        merge_upserts(spark, path, batch, keys=["song_id"], order=["ts", "kafka_partition", "kafka_offset", "is_add"],
-                      columns=["playTime"], delete_flag="_retract")
-    return read_versioned(spark, path, "song_id BIGINT, playTime BIGINT")
+    for batch in batches + batches[:1]:
+        table.merge(changes.where(F.col("_batch") == batch))
+    return table.read().select("song_id", "playTime")
 
 
 # --- windows, joins and running totals ---------------------------------------------------------
@@ -106,11 +105,12 @@ def song_window_play_time_job(spark: SparkSession, base: str) -> DataFrame:
                               [F.sum("duration").alias("play_time"), F.count(F.lit(1)).alias("plays")])
 
 
-def _play_song_pairs(spark: SparkSession, base: str) -> DataFrame:
-    p = _keyed_plays(spark, base).select(
+def play_song_pairs(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Distinct plays joined to the distinct song-feed rows of the same song and window."""
+    p = plays.select(
         "song_id", "duration", F.col("ts").alias("play_ts"),
         F.col("kafka_partition").alias("play_partition"), F.col("kafka_offset").alias("play_offset"))
-    s = songs(spark, base).select(
+    s = songs.select(
         "id", "name", F.col("ts").alias("song_ts"),
         F.col("kafka_partition").alias("song_partition"), F.col("kafka_offset").alias("song_offset"))
     return window_join(p, s, ["song_id"], ["id"], "play_ts", "song_ts", PLAY_WINDOW_MS)
@@ -118,7 +118,7 @@ def _play_song_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def play_song_window_join_job(spark: SparkSession, base: str) -> DataFrame:
     """Plays joined to song-feed rows of the same song within a shared 5-second window."""
-    return _play_song_pairs(spark, base).select(
+    return play_song_pairs(_keyed_plays(spark, base), songs(spark, base)).select(
         "window_start", "window_end", "song_id", "name", "duration",
         "play_partition", "play_offset", "song_partition", "song_offset")
 
@@ -134,58 +134,56 @@ def unmatched_plays_job(spark: SparkSession, base: str) -> DataFrame:
 PAIR_ORDER = ["window_start", "play_ts", "play_partition", "play_offset", "song_ts", "song_partition", "song_offset"]
 
 
-def running_play_time_of_pairs(pairs: DataFrame, block_ms: int = PLAY_BLOCK_MS) -> DataFrame:
-    """Never-resetting play-time total per song over joined (play, song) pairs.
+def running_play_time_of_pairs(pairs: DataFrame, order: Sequence[str] = PAIR_ORDER, keep: Sequence[str] = ()) -> DataFrame:
+    """Never-resetting play-time total per song over joined (play, song) pairs, cut by rows.
 
     Pairs are ordered by window, then play, then song row; ``name`` is the song name of the
     song's first pair, kept for all later pairs.
     """
-    ran = running_total(pairs.withColumnRenamed("name", "_pair_name"), "song_id", "duration", PAIR_ORDER,
-                        time_block("window_start", block_ms), out="total", first_of={"name": "_pair_name"})
+    ran = running_total(pairs.withColumnRenamed("name", "_pair_name"), "song_id", "duration", order,
+                        F.col(ROW_BLOCK), out="total", first_of={"name": "_pair_name"})
     return ran.select("song_id", "name", "total", "duration", "window_start",
-                      "play_partition", "play_offset", "song_partition", "song_offset")
+                      "play_partition", "play_offset", "song_partition", "song_offset", *keep)
 
 
 def running_play_time_job(spark: SparkSession, base: str) -> DataFrame:
-    """Running play time per named song: 5-second window join, then a running total per song.
-
-    The joined pairs are written to a table first: the running total reads them twice (block
-    totals and in-block running values), and reading stored pairs is cheaper than redoing both
-    deduplications and the join.
-    """
-    pairs = save_and_load(spark, _play_song_pairs(spark, base), work_path(spark, "play_song_pairs"))
-    return running_play_time_of_pairs(pairs)
+    """Running play time per named song: 5-second window join, then a running total per song."""
+    pairs = play_song_pairs(_keyed_plays(spark, base), songs(spark, base))
+    return running_play_time_of_pairs(cut_by_rows(pairs, ["song_id"], PAIR_ORDER))
 
 
 # --- catalog and data quality ----------------------------------------------------------------
 
-def song_catalog_latest_job(spark: SparkSession, base: str) -> DataFrame:
-    """Song catalog: each song's latest published version, upserted into a table keyed by id."""
+def song_catalog_latest_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Song catalog: each song's latest published version, upserted into a table keyed by id.
+
+    Called again on the same ``root``, the job updates the songs that have a newer version there.
+    """
     latest = latest_per_key(
         songs(spark, base).withColumn("version_ts", F.col("ts")), "id",
-        ["album", "artist", "name", "genre", "version_ts"], ["ts", "kafka_partition", "kafka_offset"],
-        count_as="versions")
-    path = work_path(spark, "song_catalog")
-    merge_upserts(spark, path, latest, keys=["id"], order=["version_ts"],
-                  columns=["album", "artist", "name", "genre", "version_ts", "versions"])
-    return read_versioned(spark, path, latest.schema)
+        ["album", "artist", "name", "genre", "version_ts", "kafka_partition", "kafka_offset"], PLAY_ORDER, count_as="versions")
+    # Of two readings of one version, the one that has counted more versions is newer.
+    table = KeyedTable(spark, root or work_path(spark, "song_catalog"), latest.schema, ["id"],
+                       ["version_ts", "kafka_partition", "kafka_offset", "versions"])
+    table.merge(latest)
+    return table.read().drop("kafka_partition", "kafka_offset")
+
+
+def _quarantined(spark: SparkSession, rows: DataFrame, required: Sequence[str], label: str) -> DataFrame:
+    """Store ``rows`` as a clean and a quarantine table and return the latter."""
+    stored = save_and_load(spark, split_by_required(rows, required), work_path(spark, label), partition_by=["table"])
+    return stored.where(F.col("table") == "quarantine").drop("table")
 
 
 def quarantine_invalid_plays_job(spark: SparkSession, base: str) -> DataFrame:
     """Plays missing song_id or duration, set aside; valid plays go to the clean table."""
-    checked = split_by_required(plays(spark, base), ["song_id", "duration"])
-    path = work_path(spark, "plays_checked")
-    checked.write.partitionBy("table").parquet(path)
-    return spark.read.schema(checked.drop("table").schema).parquet(f"{path}/table=quarantine")
+    return _quarantined(spark, plays(spark, base), ["song_id", "duration"], "plays_checked")
 
 
 def quarantine_invalid_songs_job(spark: SparkSession, base: str) -> DataFrame:
     """Song-feed messages missing a required field, set aside; valid songs go to the clean table."""
-    checked = split_by_required(songs(spark, base), ["id", "album", "artist", "name", "genre"])
-    path = work_path(spark, "songs_checked")
-    checked.write.partitionBy("table").parquet(path)
-    stored = spark.read.schema(checked.drop("table").schema).parquet(f"{path}/table=quarantine")
-    return stored.select("kafka_partition", "kafka_offset", "id", "reason")
+    bad = _quarantined(spark, songs(spark, base), ["id", "album", "artist", "name", "genre"], "songs_checked")
+    return bad.select("kafka_partition", "kafka_offset", "id", "reason")
 
 
 def late_plays_by_watermark_job(spark: SparkSession, base: str, delay_ms: int = 0) -> DataFrame:

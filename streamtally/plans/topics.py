@@ -8,17 +8,18 @@ records whose writer schemas are in ``schema_registry``.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.time import time_block
 from streamtally.operators.decode import PLAY_EVENT_FIELDS, SONG_FIELDS, decode_topic, load_registry, validate_frames
-from streamtally.operators.joins import window_join
 from streamtally.operators.messages import TOPIC_KEY, distinct_messages
+from streamtally.operators.prefix import ROW_BLOCK, cut_by_rows
 from streamtally.operators.totals import sum_changelog
-from streamtally.plans.music import PLAY_BLOCK_MS, PLAY_WINDOW_MS, running_play_time_of_pairs
+from streamtally.plans.music import PAIR_ORDER, play_song_pairs, running_play_time_of_pairs
 from streamtally.session import work_path
-from streamtally.sinks.tables import merge_insert_new, read_parts
+from streamtally.sinks.tables import BatchTable, batch_name, insert_new, save_and_load
 from streamtally.sources.tables import TOPIC_MESSAGES, read_table
 
 PLAY_TOPIC = "play-events"
@@ -33,7 +34,7 @@ def messages(spark: SparkSession, base: str) -> DataFrame:
 
 def registry(spark: SparkSession, base: str):
     """Writer schemas of the registry table."""
-    return load_registry(read_table(spark, base, "schema_registry"))
+    return load_registry(read_table(spark, base, "schema_registry"), (PLAY_TOPIC, SONG_TOPIC))
 
 
 # --- landing and replay ------------------------------------------------------------------------
@@ -45,7 +46,7 @@ def land_topic_messages_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(TOPIC_MESSAGES).parquet(path).select(*RAW_COLUMNS)
 
 
-def land_topic_messages_incremental_job(spark: SparkSession, base: str, batch_ms: int = 3_600_000,
+def land_topic_messages_incremental_job(spark: SparkSession, base: str, root: str | None = None, batch_ms: int = 3_600_000,
                                         overlap_ms: int = 600_000) -> DataFrame:
     """Land raw messages batch by batch, merging each batch into the table by message key.
 
@@ -53,18 +54,14 @@ def land_topic_messages_incremental_job(spark: SparkSession, base: str, batch_ms
     merged again at the end: overlaps and re-runs add nothing.
     """
     raw = read_table(spark, base, "topic_messages")
-    bounds = raw.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    path = work_path(spark, "landed_incremental")
-    if bounds.lo is None:
-        return spark.createDataFrame([], TOPIC_MESSAGES)
-    lo_us = int(bounds.lo.timestamp() * 1_000_000) // (batch_ms * 1000) * (batch_ms * 1000)
-    hi_us = int(bounds.hi.timestamp() * 1_000_000)
-    starts = list(range(lo_us, hi_us + 1, batch_ms * 1000))
-    for start in starts + starts[:1]:
-        end = start + (batch_ms + overlap_ms) * 1000
-        batch = raw.where((F.unix_micros("timestamp") >= start) & (F.unix_micros("timestamp") < end))
-        merge_insert_new(spark, path, batch, TOPIC_KEY)
-    return read_parts(spark, path, TOPIC_MESSAGES).select(*RAW_COLUMNS)
+    span = raw.agg(F.min(F.unix_millis("timestamp")), F.max(F.unix_millis("timestamp"))).first()
+    landed = BatchTable(spark, root or work_path(spark, "landed_incremental"), TOPIC_MESSAGES)
+    starts = [] if span[0] is None else list(range(span[0] // batch_ms * batch_ms, span[1] + 1, batch_ms))
+    for n, start in enumerate(starts + starts[:1], len(landed.batches())):
+        since, until = (F.lit(datetime.fromtimestamp(ms / 1000, UTC)) for ms in (start, start + batch_ms + overlap_ms))
+        batch = raw.where((F.col("timestamp") >= since) & (F.col("timestamp") < until))
+        insert_new(landed, batch_name(n), batch, TOPIC_KEY, "timestamp")
+    return landed.read()
 
 
 def topic_replay_earliest_job(spark: SparkSession, base: str, topic: str = SONG_TOPIC) -> DataFrame:
@@ -84,9 +81,7 @@ def _decode_and_store(spark: SparkSession, base: str, topic: str, fields, label:
         "topic", "partition", "offset", "timestamp", "schema_id", *fields, "reason",
         F.when(bad, F.col("key")).alias("key"), F.when(bad, F.col("value")).alias("value"),
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("typed")).alias("table"))
-    path = work_path(spark, label)
-    stored.write.partitionBy("table").parquet(path)
-    typed = spark.read.schema(stored.drop("table").schema).parquet(f"{path}/table=typed")
+    typed = save_and_load(spark, stored, work_path(spark, label), partition_by=["table"]).where(F.col("table") == "typed")
     return typed.select("partition", "offset", "timestamp", "schema_id", *fields)
 
 
@@ -113,21 +108,17 @@ def _typed(spark: SparkSession, base: str, topic: str, fields) -> DataFrame:
 
 def running_play_time_from_topics_job(spark: SparkSession, base: str) -> DataFrame:
     """Whole play-time job from raw topics: decode, 5-second window join, running total per song."""
-    p = _typed(spark, base, PLAY_TOPIC, list(PLAY_EVENT_FIELDS)).select(
-        "song_id", "duration", F.col("timestamp").alias("play_ts"),
-        F.col("partition").alias("play_partition"), F.col("offset").alias("play_offset"))
-    s = _typed(spark, base, SONG_TOPIC, list(SONG_FIELDS)).select(
-        "id", "name", F.col("timestamp").alias("song_ts"),
-        F.col("partition").alias("song_partition"), F.col("offset").alias("song_offset"))
-    pairs = window_join(p, s, ["song_id"], ["id"], "play_ts", "song_ts", PLAY_WINDOW_MS)
-    return running_play_time_of_pairs(pairs)
+    names = {"timestamp": "ts", "partition": "kafka_partition", "offset": "kafka_offset"}
+    plays, songs = (_typed(spark, base, topic, list(fields)).withColumnsRenamed(names)
+                    for topic, fields in ((PLAY_TOPIC, PLAY_EVENT_FIELDS), (SONG_TOPIC, SONG_FIELDS)))
+    return running_play_time_of_pairs(cut_by_rows(play_song_pairs(plays, songs), ["song_id"], PAIR_ORDER))
 
 
 def play_time_changelog_from_topic_job(spark: SparkSession, base: str) -> DataFrame:
     """Whole changelog job from the raw play topic: decode, per-song totals, retract/add changes."""
-    p = _typed(spark, base, PLAY_TOPIC, list(PLAY_EVENT_FIELDS))
-    return sum_changelog(p, "song_id", "duration", ["timestamp", "partition", "offset"],
-                         time_block("timestamp", PLAY_BLOCK_MS), out="playTime", keep=["partition", "offset"])
+    order = ["timestamp", "partition", "offset"]
+    plays = cut_by_rows(_typed(spark, base, PLAY_TOPIC, list(PLAY_EVENT_FIELDS)).where(F.col("song_id").isNotNull()), ["song_id"], order)
+    return sum_changelog(plays, "song_id", "duration", order, F.col(ROW_BLOCK), out="playTime", keep=["partition", "offset"])
 
 
 # --- DuckDB statements -------------------------------------------------------------------------

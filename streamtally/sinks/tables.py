@@ -1,22 +1,25 @@
 """Table sinks: write a result as Parquet and hand back the written table.
 
 Reading the written table back cuts the lineage of a long job, and what a caller sees is exactly
-what was stored. Two kinds of merge target are kept as plain Parquet folders:
+what was stored. Two kinds of table grow over time, both as plain Parquet folders that only ever
+get new files:
 
-* versioned tables (upserts and deletes on a small keyed table such as per-song totals): each
-  merge writes the next version ``v=<n>`` and readers take the highest committed one, so a failed
-  merge leaves the previous version intact and a re-run of the same merge is harmless;
-* append-only tables (insert-if-absent landing of messages): each merge adds one committed part
-  ``part=<n>`` holding only rows whose key is new, and readers union the committed parts.
+* ``BatchTable``: rows added batch by batch, each batch once, however often it is repeated;
+* ``KeyedTable``: changes added batch by batch and read as the latest row per key, so a merge costs
+  about as much as its batch and an old batch merged again changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Batches of changes after which a keyed table stores all its latest rows together.
+COMPACT_EVERY = 20
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), single_writer: bool = False,
                 mode: str = "errorifexists") -> None:
@@ -35,98 +38,104 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sing
 
 def save_and_load(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   single_writer: bool = False) -> DataFrame:
-    """Write ``df`` to a new table at ``path`` and return the table as stored."""
-    write_table(df, path, partition_by=partition_by, single_writer=single_writer)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
+    """Write ``df`` to a new table at ``path`` and return the table as stored.
 
-def _versions(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
-    p, fs = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and (not committed or fs.exists(status.getPath().suffix("/_SUCCESS"))):
-            found.append(int(name[2:]))
-    return sorted(found)
+    The schema is declared on reading, so a table or partition without any row reads as empty.
+    """
+    write_table(df, path, partition_by=partition_by, single_writer=single_writer)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def current_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version of the versioned table at ``path``, or None if there is none."""
-    versions = _versions(spark, path)
-    return versions[-1] if versions else None
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the caller wrote in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def read_versioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Current version of the versioned table at ``path`` (empty with ``schema`` if none yet)."""
-    version = current_version(spark, path)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/v={version}")
+def batch_name(number: int) -> str:
+    """Name of a numbered batch; names sort like their numbers."""
+    return f"{int(number):012d}"
 
 
-def write_version(spark: SparkSession, path: str, df: DataFrame) -> int:
-    """Write ``df`` as the next version of the table at ``path``; returns the version number.
+class BatchTable:
+    """Rows added in named batches at ``path``; a batch that is stored is never stored again.
 
-    A folder left by an interrupted write is never reused: the new version goes after it.
+    An attempt writes to a folder of its own and counts once it is complete, so an interrupted
+    one leaves nothing that a reader sees.
     """
-    started = _versions(spark, path, committed=False)
-    version = (started[-1] if started else 0) + 1
-    df.write.mode("errorifexists").parquet(f"{path}/v={version}")
-    return version
 
+    def __init__(self, spark: SparkSession, path: str, schema, partition_by: Sequence[str] = ()):
+        self.spark, self.path, self.partition_by = spark, path, list(partition_by)
+        self.schema = spark.createDataFrame([], schema).schema
 
-def _parts(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().toString() for st in fs.listStatus(p)
-                  if st.getPath().getName().startswith("part=") and fs.exists(st.getPath().suffix("/_SUCCESS")))
+    def batches(self) -> dict[str, str]:
+        """Folders of the stored batches by name, in the order of their names."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/try=*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = sorted(s.getPath().getParent().toString() for s in fs.globStatus(pattern) or [])
+        return {folder.split("/batch=")[-1].split("/")[0]: folder for folder in reversed(found)}
 
+    def add(self, batch: str, rows: DataFrame) -> None:
+        """Store ``rows`` as ``batch`` unless that batch is stored already."""
+        if batch not in self.batches():
+            write_table(rows.select(*self.schema.names), f"{self.path}/batch={batch}/try={uuid.uuid4().hex}", self.partition_by)
 
-def read_parts(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All committed parts of the append-only table at ``path`` (empty with ``schema`` if none)."""
-    parts = _parts(spark, path)
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*parts)
+    def read(self, after: str = "", before: str = "~", only: str | None = None) -> DataFrame:
+        """Rows of the batches named between ``after`` and ``before``, both excluded, or of one batch."""
+        folders = [f for name, f in self.batches().items() if (name == only if only else after < name < before)]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
 
-def merge_insert_new(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]) -> None:
-    """Insert the rows of ``batch`` whose ``keys`` the table lacks; stored rows stay as they are.
+class KeyedTable:
+    """The latest row per key of all changes merged into ``path``.
 
-    The table is append-only: each merge writes only its new rows as one more committed part,
-    so a merge costs the batch plus a key-only read of the table, never a rewrite. Copies within
-    the batch are collapsed; merging the same batch again adds nothing.
+    A change is later than another if its ``order`` columns are greater. Keys whose latest change has a true
+    ``deleted`` column are absent, but their position is kept, so earlier changes stay without effect.
     """
-    keys = list(keys)
-    stored = read_parts(spark, path, batch.schema).select(*keys)
-    new_rows = batch.dropDuplicates(keys).join(stored, on=keys, how="left_anti")
-    p, fs = _hadoop_path(spark, path)
-    started = [int(st.getPath().getName()[5:]) for st in fs.listStatus(p)
-               if st.getPath().getName().startswith("part=")] if fs.exists(p) else []
-    new_rows.write.mode("errorifexists").parquet(f"{path}/part={(max(started) if started else 0) + 1}")
-
-
-def merge_upserts(spark: SparkSession, path: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  columns: Sequence[str], delete_flag: str | None = None) -> int:
-    """Apply a batch of keyed changes: the last change per key (by ``order``) wins.
 
-    A winning change whose ``delete_flag`` is true removes the key's row; any other inserts or
-    replaces it with its ``keys`` and ``columns``. Re-applying a batch leaves the same table.
+    def __init__(self, spark: SparkSession, path: str, schema, keys: Sequence[str], order: Sequence[str],
+                 deleted: str | None = None):
+        self.keys, self.order, self.deleted = list(keys), list(order), deleted
+        self.changes = BatchTable(spark, f"{path}/changes", schema)
+        self.complete = BatchTable(spark, f"{path}/complete", schema)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), F.struct(*self.order)).alias("_latest"))
+        return latest.select(*self.keys, *(F.col(f"_latest.`{c}`").alias(c) for c in rest)).select(*rows.columns)
+
+    def _stored(self, before: str = "~") -> DataFrame:
+        complete = [name for name in self.complete.batches() if name < before]
+        if not complete:
+            return self._latest(self.changes.read(before=before))
+        newer = self.changes.read(after=complete[-1], before=before)
+        return self._latest(self.complete.read(only=complete[-1]).unionByName(newer))
+
+    def merge(self, changes: DataFrame, batch: str | None = None) -> None:
+        """Merge ``changes``; with a ``batch`` name, only if that batch was not merged before."""
+        merged = sorted(self.changes.batches())
+        batch = batch or batch_name(int(merged[-1]) + 1 if merged else 0)
+        self.changes.add(batch, self._latest(changes.select(*self.changes.schema.names)))
+        complete = max(self.complete.batches(), default="")
+        merged = [name for name in self.changes.batches() if name > complete]
+        if len(merged) >= COMPACT_EVERY:
+            self.complete.add(max(merged), self._stored())
+
+    def read(self, before: str = "~") -> DataFrame:
+        """The current row of each key that is not deleted, as of the batches named before ``before``."""
+        stored = self._stored(before)
+        return stored.where(~F.coalesce(F.col(self.deleted), F.lit(False))) if self.deleted else stored
+
+
+def insert_new(table: BatchTable, batch: str, rows: DataFrame, keys: Sequence[str], same_range: str) -> None:
+    """Add the ``rows`` whose ``keys`` the table lacks; stored rows stay as they are.
+
+    Copies of a row agree in ``same_range``, so only stored rows within the range that the batch
+    spans are compared, which Parquet's statistics find without reading the others.
     """
-    keys, columns = list(keys), list(columns)
-    current = read_versioned(spark, path, changes.select(*keys, *columns).schema)
-    flag = F.col(delete_flag) if delete_flag else F.lit(False)
-    winner = F.max_by(F.struct(*[F.col(c) for c in columns], flag.alias("_delete")), F.struct(*[F.col(c) for c in order]))
-    last = changes.groupBy(*keys).agg(winner.alias("_last"))
-    upserts = last.where(~F.col("_last._delete")).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in columns])
-    kept = current.join(last.select(*keys), on=keys, how="left_anti")
-    return write_version(spark, path, kept.unionByName(upserts))
+    span = rows.agg(F.min(same_range), F.max(same_range)).first()
+    stored = table.read().where(F.col(same_range).between(span[0], span[1])) if span[0] is not None else table.read()
+    table.add(batch, rows.dropDuplicates(list(keys)).join(stored.select(*keys), list(keys), "left_anti"))

@@ -106,39 +106,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster has cores.
-
-    A table written as a few large row groups scans in a few tasks, and per-row work right
-    after the scan (tokenizing whole documents) would then run on a few cores. Such a scan is
-    re-partitioned round-robin; a scan that already has enough splits is left alone, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-# Files per micro-batch of a table stream: a backlog of many files is worked through in bounded
-# micro-batches instead of one that holds everything.
-FILES_PER_TRIGGER = 256
-
-
-def read_table_stream(spark: SparkSession, base: str, name: str,
-                      files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+def read_table_stream(spark: SparkSession, base: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of table ``name`` under ``base``: new files become new micro-batches.
 
-    ``base/name.parquet`` may be one file or a folder of files; both are watched.
+    ``base/name.parquet`` may be one file or a folder of files; both are watched. ``files_per_trigger``
+    works through a backlog of files in micro-batches of that many.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", base)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    path = table_path(base, name)
-    return reader.parquet(f"{path}*")
+    # A pattern that matches only this name also takes a single file, which a plain path does not.
+    return reader.parquet(f"{base.rstrip('/')}/{{{name}.parquet}}")
 
 
-def read_folder_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int | None = 1) -> DataFrame:
+def read_folder_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of Parquet files landing in sub-folders of ``folder`` (``folder/*/``).
 
     Each producer run drops its files into a new sub-folder; the stream picks up new files in

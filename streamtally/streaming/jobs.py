@@ -1,44 +1,39 @@
 """Streaming forms of the jobs: the same operators on ``readStream`` inputs.
 
-Functions here turn streaming DataFrames into streaming results; the caller chooses the source
-(table folder, replay, line folder or topic) and the sink (``streaming.sinks``). Copies of a
-message are dropped with streaming deduplication on the message key, whose state lives in the
-checkpoint, so a copy arriving in a later micro-batch or after a restart is still dropped.
+Functions that return a DataFrame turn streams into streaming results, for a sink that the caller chooses.
+Those named ``append_...`` run a stream to its end, or with ``every`` keep it running, and append results
+below ``root`` that continue from one micro-batch to the next. Copies of a message are dropped
+however late they arrive, after a restart too.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamtally.functions.text import NON_WORD, WHITESPACE
-from streamtally.operators.joins import window_join
-from streamtally.operators.decode import decode_topic
-from streamtally.operators.messages import LINE_KEY, PLAY_KEY, SEQ_KEY, SONG_KEY, TOPIC_KEY, distinct_messages
-from streamtally.operators.words import tokens, windowed_word_count, word_count
 from streamtally.functions.time import tumbling
+from streamtally.operators.messages import LINE_KEY, PLAY_KEY, SEQ_KEY, SONG_KEY, distinct_messages
+from streamtally.operators.prefix import ROW_BLOCK, running_aggregate
+from streamtally.operators.totals import IS_NEW, sum_changelog
 from streamtally.operators.windows import tumbling_aggregate
-from streamtally.plans.people import person_pairs
-from streamtally.streaming import state
-
-ORDERED_WORD = T.StructType([
-    T.StructField("line_id", T.LongType()), T.StructField("position", T.IntegerType()),
-    T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-
-PLAY_CHANGE = T.StructType([
-    T.StructField("is_add", T.BooleanType()), T.StructField("song_id", T.LongType()),
-    T.StructField("playTime", T.LongType()), T.StructField("kafka_partition", T.IntegerType()),
-    T.StructField("kafka_offset", T.LongType())])
+from streamtally.operators.words import tokens, windowed_word_count, word_count
+from streamtally.plans.music import PAIR_ORDER, PLAY_WINDOW_MS, play_song_pairs, running_play_time_of_pairs
+from streamtally.plans.people import JOIN_WINDOW_MS, person_pairs
+from streamtally.sinks.tables import BatchTable
+from streamtally.streaming.arrivals import pair_arrivals
+from streamtally.streaming.running import append_running, results
+from streamtally.streaming.sinks import each_batch
 
-NAMED_PLAY_TOTAL = T.StructType([
-    T.StructField("song_id", T.LongType()), T.StructField("name", T.StringType()),
-    T.StructField("total", T.LongType()), T.StructField("duration", T.LongType()),
-    T.StructField("window_start", T.TimestampType()), T.StructField("play_partition", T.IntegerType()),
-    T.StructField("play_offset", T.LongType()), T.StructField("song_partition", T.IntegerType()),
-    T.StructField("song_offset", T.LongType())])
+ORDERED_WORD = "line_id BIGINT, position INT, word STRING, count BIGINT"
+PLAY_CHANGE = "is_add BOOLEAN, song_id BIGINT, playTime BIGINT, kafka_partition INT, kafka_offset BIGINT"
+NAMED_PLAY_TOTAL = ("song_id BIGINT, name STRING, total BIGINT, duration BIGINT, window_start TIMESTAMP, play_partition INT, "
+                    "play_offset BIGINT, song_partition INT, song_offset BIGINT")
+# Ends the names of the batches that release what is left when an input ends.
+_END = "-end"
 
 
 def distinct_stream(df: DataFrame, key, ts: str = "ts", allowed_lateness: str | None = None) -> DataFrame:
@@ -79,13 +74,18 @@ def windowed_word_count_stream(lines: DataFrame, size_ms: int = 30_000, pattern:
     return windowed_word_count(distinct_messages(src, LINE_KEY), "value", "ts", size_ms, pattern)
 
 
-def running_word_count_stream(lines: DataFrame, pattern: str = NON_WORD, buckets: int = state.BUCKETS) -> DataFrame:
-    """One appended row per token occurrence with the word's count so far (line order)."""
-    occ = tokens(distinct_messages(lines, LINE_KEY), "value", keep=["line_id"], pattern=pattern)
-    occ = occ.select("line_id", F.col("position").cast("int").alias("position"), "word")
-    fn = state.running_count("word", ["line_id", "position"], ["line_id", "position", "word"])
-    return (occ.withColumn("_bucket", state.bucket_of("word", buckets)).groupBy("_bucket")
-            .applyInPandasWithState(fn, ORDERED_WORD, state.running_count_state(T.StringType()), "append", "NoTimeout"))
+def append_running_word_count(lines: DataFrame, root: str, pattern: str = NON_WORD, every: str | None = None) -> DataFrame:
+    """One row per token occurrence with the word's count so far: micro-batches in order, lines in order within one."""
+    occurrences = tokens(distinct_messages(lines, LINE_KEY), "value", keep=["line_id"], pattern=pattern)
+    occurrences = occurrences.select("line_id", F.col("position").cast("int").alias("position"), "word", F.lit(1).cast("long").alias("count"))
+
+    def emit(rows: DataFrame, order: list[str]) -> DataFrame:
+        ran = running_aggregate(rows, ["word"], order, F.col(ROW_BLOCK), "count", through="_so_far")
+        return ran.select("line_id", "position", "word", F.col("_so_far").alias("count"), IS_NEW)
+
+    each_batch(occurrences, lambda batch, name: append_running(
+        batch, name, root, ORDERED_WORD, "word", "count", ["line_id", "position"], emit), f"{root}/checkpoint", every=every)
+    return results(lines.sparkSession, root, ORDERED_WORD).read()
 
 
 def play_totals_stream(plays: DataFrame) -> DataFrame:
@@ -119,61 +119,71 @@ def song_window_play_time_stream(plays: DataFrame, size_ms: int = 5_000,
                               [F.sum("duration").alias("play_time"), F.count(F.lit(1)).alias("plays")])
 
 
-def play_changelog_stream(plays: DataFrame, buckets: int = state.BUCKETS, dedupe: bool = True) -> DataFrame:
-    """Retract/add changelog of per-song totals, appended as plays arrive."""
+def append_play_changes(plays: DataFrame, root: str, dedupe: bool = True, every: str | None = None) -> DataFrame:
+    """Retract/add changelog of per-song totals as plays arrive.
+
+    ``dedupe=False`` skips message deduplication for inputs that are already distinct.
+    """
     keyed = (distinct_messages(plays, PLAY_KEY) if dedupe else plays).where(F.col("song_id").isNotNull())
-    keyed = keyed.select("song_id", "duration", "ts", "kafka_partition", "kafka_offset")
-    fn = state.changelog("song_id", "duration", ["ts", "kafka_partition", "kafka_offset"],
-                         ["kafka_partition", "kafka_offset"], "playTime")
-    return (keyed.withColumn("_bucket", state.bucket_of("song_id", buckets)).groupBy("_bucket")
-            .applyInPandasWithState(fn, PLAY_CHANGE, state.total_state(T.LongType()), "append", "NoTimeout"))
 
+    def emit(rows: DataFrame, order: list[str]) -> DataFrame:
+        return sum_changelog(rows, "song_id", "duration", order, F.col(ROW_BLOCK), out="playTime", keep=["kafka_partition", "kafka_offset", IS_NEW])
 
-def running_play_time_stream(plays: DataFrame, songs: DataFrame, size_ms: int = 5_000,
-                             watermark: str | None = None, buckets: int = state.BUCKETS,
-                             dedupe: bool = True) -> DataFrame:
-    """Plays joined to songs in tumbling windows, then an appended running total per song.
+    each_batch(keyed.select("song_id", "duration", "ts", "kafka_partition", "kafka_offset"), lambda batch, name: append_running(
+        batch, name, root, PLAY_CHANGE, "song_id", "duration", ["ts", "kafka_partition", "kafka_offset"], emit), f"{root}/checkpoint", every=every)
+    return results(plays.sparkSession, root, PLAY_CHANGE).read()
 
-    Without ``watermark`` no row is ever too late, and the join keeps all rows in its state.
-    ``dedupe=False`` skips message deduplication for inputs that are already distinct.
+
+def _release(spark: SparkSession, root: str, name: str, until: int | None) -> None:
+    """Total the stored pairs of windows that end by ``until``, in microseconds, or of all that wait.
+
+    Pairs wait until their window is past the bound. Those of this batch that are past it already, because
+    they came later than allowed for, are totalled now, behind what was released before.
     """
-    p = (distinct_messages(plays, PLAY_KEY) if dedupe else plays).where(F.col("song_id").isNotNull())
-    s = distinct_messages(songs, SONG_KEY) if dedupe else songs
-    if watermark is not None:
-        p, s = p.withWatermark("ts", watermark), s.withWatermark("ts", watermark)
-    p = p.select("song_id", "duration", F.col("ts").alias("play_ts"),
-                 F.col("kafka_partition").alias("play_partition"), F.col("kafka_offset").alias("play_offset"))
-    s = s.select("id", "name", F.col("ts").alias("song_ts"),
-                 F.col("kafka_partition").alias("song_partition"), F.col("kafka_offset").alias("song_offset"))
-    pairs = window_join(p, s, ["song_id"], ["id"], "play_ts", "song_ts", size_ms)
-    order = ["window_start", "play_ts", "play_partition", "play_offset", "song_ts", "song_partition", "song_offset"]
-    columns = [f.name for f in NAMED_PLAY_TOTAL.fields]
-    fn = state.named_running_total("song_id", "duration", "name", order, columns)
-    return (pairs.withColumn("_bucket", state.bucket_of("song_id", buckets)).groupBy("_bucket")
-            .applyInPandasWithState(fn, NAMED_PLAY_TOTAL, state.named_total_state(T.LongType()), "append", "NoTimeout"))
-
-
-def person_pairs_stream(grades: DataFrame, salaries: DataFrame, size_ms: int = 2_000,
-                        watermark: str = "10 minutes") -> DataFrame:
-    """Grade/salary window join over two streams, each pair emitted once when both rows are in.
-
-    With the watermark on both sides Spark drops a window's join state once no row within the
-    delay can still reach it; a row later than ``watermark`` would be dropped, so the delay must
-    exceed the lateness the streams can show.
+    pairs = BatchTable(spark, f"{root}/pairs", play_song_pairs_schema(spark))
+    released = BatchTable(spark, f"{root}/released", "until BIGINT")
+    start = max((n for n in released.batches() if n.endswith(_END) and n < name), default="")
+    last = released.read(after=start, before=name).agg(F.max("until")).first()[0]
+    ends = F.unix_micros("window_end")
+    ready = pairs.read(after=start, before=name)
+    ready = (ready if last is None else ready.where(ends > last)).unionByName(pairs.read(only=name))
+    if until is not None:
+        until = max(until, last or until)
+        ready = ready.where(ends <= until)
+    append_running(ready, name, root, NAMED_PLAY_TOTAL, "song_id", "duration", PAIR_ORDER,
+                   lambda rows, order: running_play_time_of_pairs(rows, order, keep=[IS_NEW]), first="name")
+    released.add(name, spark.createDataFrame([(until,)], "until BIGINT"))
+
+
+def play_song_pairs_schema(spark: SparkSession):
+    """Schema of the pairs that a play-time stream stores."""
+    play = "song_id BIGINT, duration BIGINT, ts TIMESTAMP, kafka_partition INT, kafka_offset BIGINT"
+    song = "id BIGINT, name STRING, ts TIMESTAMP, kafka_partition INT, kafka_offset BIGINT"
+    return play_song_pairs(spark.createDataFrame([], play), spark.createDataFrame([], song)).schema
+
+
+def append_running_play_time(plays: DataFrame, songs: DataFrame, root: str, lateness_ms: int | None = None,
+                             more_to_come: bool = False, every: str | None = None) -> DataFrame:
+    """Plays joined to songs in tumbling windows, then a running total per song in window order.
+
+    Totals of a window appear once rows ``lateness_ms`` later than its end have arrived, and those of all
+    windows when the input ends. Set ``more_to_come`` if a later run brings more of the input. Then the result
+    is that of the batch job however the input is split; only rows later than ``lateness_ms`` come
+    behind their window's turn. Without ``lateness_ms`` everything waits for the end of the input.
     """
-    g = grades.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(list(SEQ_KEY))
-    s = salaries.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(list(SEQ_KEY))
-    return person_pairs(g, s, size_ms)
+    spark = plays.sparkSession
 
+    def past_bound(name: str, latest: int | None) -> None:
+        if latest is not None:
+            _release(spark, root, name, latest - lateness_ms * 1000)
 
-def decoded_topic_stream(messages: DataFrame, schemas, topic: str, fields) -> DataFrame:
-    """Distinct messages of ``topic`` decoded, with ``reason`` set for malformed ones."""
-    msgs = distinct_messages(messages.where(F.col("topic") == topic), TOPIC_KEY)
-    return decode_topic(msgs, schemas, topic, fields)
+    stored = pair_arrivals(plays.where(F.col("song_id").isNotNull()), songs, (PLAY_KEY, SONG_KEY), PLAY_WINDOW_MS, play_song_pairs, root, every,
+                           past_bound if lateness_ms is not None else None)
+    if not every and not more_to_come and stored.batches():
+        _release(spark, root, max(stored.batches()) + _END, None)
+    return results(spark, root, NAMED_PLAY_TOTAL).read()
 
 
-def as_topic_rows(decoded: DataFrame, fields) -> DataFrame:
-    """Well-formed decoded messages in the captured-topic layout (log position and ``ts``)."""
-    return decoded.where(F.col("reason").isNull()).select(
-        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-        F.col("timestamp").alias("ts"), *fields)
+def append_person_pairs(grades: DataFrame, salaries: DataFrame, root: str, size_ms: int = JOIN_WINDOW_MS, every: str | None = None) -> DataFrame:
+    """Grade/salary window join over two streams: each pair appended once, as soon as both rows are there."""
+    return pair_arrivals(grades, salaries, (SEQ_KEY, SEQ_KEY), size_ms, partial(person_pairs, size_ms=size_ms), root, every).read()

@@ -3,73 +3,62 @@
 * ``append_files``: Parquet file sink in append mode. Its metadata log makes each micro-batch's
   files visible exactly once, even when a batch is re-run after a failure; read it back with
   ``read_file_sink`` (the root folder, so the log is honoured).
-* ``upsert_table``: update-mode results merged into a versioned table keyed by the group keys.
-* ``snapshot_table``: complete-mode results written as the next version of a table.
+* ``upsert_table``: update-mode results merged into a keyed table; a merge writes what changed.
+* ``each_batch``: a function called with every micro-batch and its name. Functions that store their
+  results in a ``sinks.tables.BatchTable`` under that name store a repeated batch once.
 
-All queries run with a checkpoint folder (offsets, commits and state) under the caller's path,
-and ``run_until_done`` drives a query with an ``availableNow`` trigger: everything available now,
-in as many micro-batches as the source limits ask for, then stop.
+All queries run with a checkpoint folder (offsets, commits and state) under the caller's path. With an
+``availableNow`` trigger they process everything that is there, in as many micro-batches as the source
+limits ask for, and stop; with ``every`` they keep running. Nothing limits how long that takes.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from streamtally.sinks.tables import merge_upserts, read_versioned, write_version
+from streamtally.sinks.tables import KeyedTable, batch_name
 
-DEFAULT_TIMEOUT_S = 900
-
-
-def partitions_for(spark: SparkSession, paths: Sequence[str], bytes_per_partition: int = 128 << 20) -> int:
-    """State partitions for a stream over the files at ``paths``: one per ``bytes_per_partition``
-    of input, at least the cluster's cores and at most ``spark.sql.shuffle.partitions``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        for status in fs.globStatus(p) or []:
-            total += fs.getContentSummary(status.getPath()).getLength()
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(spark.sparkContext.defaultParallelism, -(-total // bytes_per_partition))
-    return max(1, min(cap, wanted))
+# Column that numbers the micro-batch of each change in an upserted table.
+_VERSION = "_version"
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int):
+def state_partitions(spark: SparkSession, partitions: int | None = None):
     """Start the streams of this block with ``partitions`` shuffle (and state) partitions.
 
-    A stream fixes its state partitions when its checkpoint is created (a restart keeps the
-    checkpoint's count), so they are sized to the input when the job first starts: small inputs
-    do not pay for hundreds of near-empty state stores per micro-batch. The session's setting is
-    restored when the block ends.
+    A stream fixes its state partitions when its checkpoint is created, and a restart keeps them.
+    By default there is one for each core of the cluster, whatever the first input's size; give more
+    for state that outgrows the executors. The session's setting is restored when the block ends.
     """
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(int(partitions)))
+    spark.conf.set(key, str(int(partitions or spark.sparkContext.defaultParallelism)))
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
-def run_until_done(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S, every: str | None = None):
+def run_until_done(writer: DataStreamWriter, every: str | None = None, timeout_s: float | None = None):
     """Start ``writer`` and wait until it has processed all available input.
 
     ``every`` (e.g. ``"5 seconds"``) keeps the query running with a processing-time trigger; the
-    call then returns the running query for the caller to stop.
+    call then returns the running query for the caller to stop. Only a caller's ``timeout_s`` ends a
+    run early.
     """
     if every:
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
-    if not query.awaitTermination(timeout_s):
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception():
@@ -77,40 +66,31 @@ def run_until_done(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S,
     return query
 
 
-def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
-                 timeout_s: int = DEFAULT_TIMEOUT_S, single_writer: bool = False, every: str | None = None):
-    """Append the stream ``df`` to Parquet files at ``path``.
-
-    ``single_writer`` funnels each micro-batch through one task (one file per batch) after a
-    shuffle, leaving the stages before it parallel. ``every`` keeps the query running with that
-    processing-time trigger (for example ``"5 seconds"``) instead of stopping when input runs out.
-    """
-    if single_writer:
-        df = df.repartition(1)
+def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (), every: str | None = None):
+    """Append the stream ``df`` to Parquet files at ``path``; ``every`` as in ``run_until_done``."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return run_until_done(writer, timeout_s, every)
+    return run_until_done(writer, every)
 
 
-def wait_for_sink_log(spark: SparkSession, path: str, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+def wait_for_sink_log(spark: SparkSession, path: str) -> None:
     """Wait until the file sink at ``path`` has its commit log.
 
     A stream that reads a file sink's folder honours the commit log (and so sees only committed
     files) only if the log exists when the reading stream starts.
     """
-    jvm = spark.sparkContext._jvm
-    log = jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata")
-    fs = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    deadline = time.monotonic() + timeout_s
+    log = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata")
+    fs = log.getFileSystem(spark._jsc.hadoopConfiguration())
     while not fs.exists(log):
-        if time.monotonic() > deadline:
-            raise TimeoutError(f"no commit log at {path} after {timeout_s} s")
+        failed = [q.exception() for q in spark.streams.active if q.exception()]
+        if failed:
+            raise failed[0]
         time.sleep(0.5)
 
 
-def start_at_latest(df: DataFrame, path: str, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+def start_at_latest(df: DataFrame, path: str, checkpoint: str) -> None:
     """Position a new file-sink stream of ``df`` (sink ``path``) at the end of its source.
 
     Everything present now is recorded in ``checkpoint`` as consumed, and no row is written;
@@ -118,17 +98,14 @@ def start_at_latest(df: DataFrame, path: str, checkpoint: str, timeout_s: int =
     afterwards, and a restart resumes where it stopped, as a consumer group resumes from its
     committed offsets. Does nothing when the checkpoint already exists.
     """
-    jvm = df.sparkSession.sparkContext._jvm
-    ck = jvm.org.apache.hadoop.fs.Path(checkpoint)
-    if ck.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).exists(ck):
-        return
-    append_files(df.where(F.lit(False)), path, checkpoint, timeout_s=timeout_s)
+    ck = df.sparkSession._jvm.org.apache.hadoop.fs.Path(checkpoint)
+    if not ck.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).exists(ck):
+        append_files(df.where(F.lit(False)), path, checkpoint)
 
 
 def print_stream(df: DataFrame, mode: str = "append", rows: int = 20, every: str | None = "5 seconds"):
     """Print each micro-batch's rows on the driver's console (for looking, not for storing)."""
-    writer = df.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", False)
-    return run_until_done(writer, every=every) if every else run_until_done(writer)
+    return run_until_done(df.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", False), every)
 
 
 def read_file_sink(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -136,31 +113,23 @@ def read_file_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def upsert_table(df: DataFrame, path: str, checkpoint: str, keys: Sequence[str],
-                 timeout_s: int = DEFAULT_TIMEOUT_S):
-    """Merge the changed rows of each micro-batch (update mode) into the table at ``path``."""
-    keys = list(keys)
-    columns = [c for c in df.columns if c not in keys]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_upserts(batch.sparkSession, path, batch, keys, order=keys, columns=columns)
-
-    writer = (df.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint))
-    return run_until_done(writer, timeout_s)
+def each_batch(df: DataFrame, step: Callable[[DataFrame, str], None], checkpoint: str, mode: str = "append",
+               every: str | None = None):
+    """Call ``step`` with every micro-batch of ``df`` and the batch's name."""
+    writer = df.writeStream.outputMode(mode).foreachBatch(lambda batch, number: step(batch, batch_name(number)))
+    return run_until_done(writer.option("checkpointLocation", checkpoint), every)
 
 
-def snapshot_table(df: DataFrame, path: str, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S):
-    """Write the complete result after each micro-batch (complete mode) as the table's next version."""
+def _upserts(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> KeyedTable:
+    return KeyedTable(spark, path, T.StructType([*schema.fields, T.StructField(_VERSION, T.StringType())]), keys, [_VERSION])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.sparkSession, path, batch)
 
-    writer = (df.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    return run_until_done(writer, timeout_s)
+def upsert_table(df: DataFrame, path: str, checkpoint: str, keys: Sequence[str], every: str | None = None):
+    """Merge the changed rows of each micro-batch (update mode) into the keyed table at ``path``."""
+    table = _upserts(df.sparkSession, path, df.schema, keys)
+    return each_batch(df, lambda batch, name: table.merge(batch.withColumn(_VERSION, F.lit(name)), name), checkpoint, "update", every)
 
 
-def read_table_version(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Current version of a table written by ``upsert_table`` or ``snapshot_table``."""
-    return read_versioned(spark, path, schema)
+def read_upserts(spark: SparkSession, path: str, schema, keys: Sequence[str]) -> DataFrame:
+    """Current rows of a table written by ``upsert_table``."""
+    return _upserts(spark, path, spark.createDataFrame([], schema).schema, keys).read().drop(_VERSION)

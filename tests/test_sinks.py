@@ -1,12 +1,13 @@
-"""Table merges: upserts and deletes, idempotent re-runs, append-only inserts, interrupted writes."""
+"""Growing tables: merges and inserts change nothing when repeated; interrupted writes stay unseen."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-from streamtally.sinks.tables import (current_version, merge_insert_new, merge_upserts, read_parts, read_versioned,
-                                      write_version)
+from streamtally.sinks import tables
+from streamtally.sinks.tables import BatchTable, KeyedTable, insert_new, save_and_load
+from streamtally.streaming.sinks import run_until_done
 
 CHANGES = "k BIGINT, v BIGINT, o BIGINT, gone BOOLEAN"
 
@@ -15,30 +16,59 @@ def _rows(df):
     return sorted(map(tuple, df.collect()))
 
 
-def test_upserts_and_deletes_are_idempotent(spark):
-    path = tempfile.mkdtemp(prefix="merge-") + "/t"
-    first = spark.createDataFrame([(1, 10, 1, False), (2, 20, 1, False), (1, 11, 2, False)], CHANGES)
-    merge_upserts(spark, path, first, ["k"], ["o"], ["v"], delete_flag="gone")
-    assert _rows(read_versioned(spark, path, "k BIGINT, v BIGINT")) == [(1, 11), (2, 20)]
-    second = spark.createDataFrame([(2, 20, 3, True), (3, 30, 3, False)], CHANGES)
-    merge_upserts(spark, path, second, ["k"], ["o"], ["v"], delete_flag="gone")
-    merge_upserts(spark, path, second, ["k"], ["o"], ["v"], delete_flag="gone")
-    assert _rows(read_versioned(spark, path, "k BIGINT, v BIGINT")) == [(1, 11), (3, 30)]
+def test_merging_any_earlier_batch_again_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="merge-") + "/t", CHANGES, ["k"], ["o"], deleted="gone")
+    batches = [[(1, 10, 1, False), (2, 20, 1, False), (1, 11, 2, False)], [(2, 20, 3, True), (3, 30, 3, False)], [(3, 31, 4, False)]]
+    for batch in batches:
+        table.merge(spark.createDataFrame(batch, CHANGES))
+    want = [(1, 11, 2, False), (3, 31, 4, False)]
+    assert _rows(table.read()) == want
+    for batch in [*batches, *batches]:
+        table.merge(spark.createDataFrame(batch, CHANGES))
+        assert _rows(table.read()) == want
+    assert len(table.complete.batches()) == 3
 
 
 def test_insert_new_keeps_stored_rows(spark):
-    path = tempfile.mkdtemp(prefix="insert-") + "/t"
-    schema = "k BIGINT, v STRING"
-    merge_insert_new(spark, path, spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], schema), ["k"])
-    merge_insert_new(spark, path, spark.createDataFrame([(2, "changed"), (3, "c")], schema), ["k"])
-    merge_insert_new(spark, path, spark.createDataFrame([(2, "changed"), (3, "c")], schema), ["k"])
-    assert _rows(read_parts(spark, path, schema)) == [(1, "a"), (2, "b"), (3, "c")]
-
-
-def test_interrupted_version_is_skipped(spark):
-    path = tempfile.mkdtemp(prefix="versions-") + "/t"
-    write_version(spark, path, spark.createDataFrame([(1,)], "k BIGINT"))
-    os.makedirs(f"{path}/v=2")  # a write that never committed
-    assert current_version(spark, path) == 1
-    assert write_version(spark, path, spark.createDataFrame([(2,)], "k BIGINT")) == 3
-    assert _rows(read_versioned(spark, path, "k BIGINT")) == [(2,)]
+    table = BatchTable(spark, tempfile.mkdtemp(prefix="insert-") + "/t", "k BIGINT, at BIGINT, v STRING")
+    for n, rows in enumerate([[(1, 5, "a"), (2, 6, "b"), (2, 6, "b")], [(2, 6, "changed"), (3, 7, "c")], [(2, 6, "changed"), (3, 7, "c")], []]):
+        insert_new(table, str(n), spark.createDataFrame(rows, table.schema), ["k"], "at")
+    assert _rows(table.read()) == [(1, 5, "a"), (2, 6, "b"), (3, 7, "c")]
+
+
+def test_a_batch_is_stored_once_and_only_when_complete(spark):
+    table = BatchTable(spark, tempfile.mkdtemp(prefix="batches-") + "/t", "k BIGINT, p BIGINT", ["p"])
+    os.makedirs(f"{table.path}/batch=1/try=0/p=1")  # a write that never committed
+    assert table.read().count() == 0
+    table.add("1", spark.createDataFrame([(1, 1)], table.schema))
+    table.add("1", spark.createDataFrame([(2, 1)], table.schema))
+    table.add("2", spark.createDataFrame([(3, 2)], table.schema))
+    assert _rows(table.read()) == [(1, 1), (3, 2)] and _rows(table.read(before="2")) == [(1, 1)] and _rows(table.read(only="2")) == [(3, 2)]
+
+
+def test_partition_without_rows_reads_as_empty(spark):
+    df = spark.createDataFrame([(1, "clean")], "k BIGINT, t STRING")
+    stored = save_and_load(spark, df, tempfile.mkdtemp(prefix="parts-") + "/t", partition_by=["t"])
+    assert stored.where("t = 'bad'").count() == 0 and save_and_load(spark, df.limit(0), tempfile.mkdtemp(prefix="parts-") + "/t", ["t"]).count() == 0
+
+
+def test_streams_run_without_a_time_limit():
+    class Query:
+        name = "made-up query"
+
+        def awaitTermination(self, *limit):
+            assert not limit
+            return True
+
+        def exception(self):
+            return None
+
+    class Writer:
+        def trigger(self, availableNow):
+            return self
+
+        def start(self):
+            return Query()
+
+    assert run_until_done(Writer()).name == "made-up query"

@@ -1,20 +1,38 @@
-"""Sources: generated streams stay in range; topic reader options."""
+"""Sources: exact table names, replays in order, topic reader options."""
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
-from streamtally.sources.generate import NAMES, grades_from, id_range, rate_ids, salaries_from
+from streamtally.sources.replay import replay_in_order
+from streamtally.sources.tables import TEXT_LINES, read_folder_stream, read_table_stream
 from streamtally.sources.topics import topic_options
+from streamtally.streaming.sinks import append_files
+
+
+def test_table_stream_reads_the_exact_name(spark):
+    base = tempfile.mkdtemp(prefix="names-")
+    line = spark.createDataFrame([(1, None, "kept")], TEXT_LINES)
+    line.write.parquet(f"{base}/text_lines.parquet")
+    line.write.parquet(f"{base}/text_lines.parquet.bak")
+    append_files(read_table_stream(spark, base, "text_lines"), f"{base}/out", f"{base}/checkpoint")
+    assert spark.read.parquet(f"{base}/out").count() == 1
+
 
+def test_replay_hands_over_ranges_in_order(spark):
+    root, seen = tempfile.mkdtemp(prefix="replay-"), []
+    lines = spark.range(1000).selectExpr("if(id = 7, null, 999 - id) AS line_id", "timestamp_seconds(0) AS ts", "'x' AS value").repartition(3)
 
-def test_generated_values_in_range(spark):
-    ids = id_range(spark, 5000, "2024-01-01 00:00:00", per_second=3)
-    g = grades_from(ids).collect()
-    s = salaries_from(ids).collect()
-    assert {r.name for r in g} == set(NAMES) and {r.grade for r in g} == {1, 2, 3, 4, 5}
-    assert all(1 <= r.salary <= 10_000 for r in s) and len({r.salary for r in s}) > 3800  # about 10000 * (1 - e^-0.5) expected
-    assert grades_from(ids).collect() == g
+    def run():
+        append_files(read_folder_stream(spark, f"{root}/lines", TEXT_LINES), f"{root}/out", f"{root}/checkpoint")
+        seen.append(spark.read.schema(TEXT_LINES).parquet(f"{root}/out").agg({"line_id": "max", "*": "count"}).first())
+
+    replay_in_order(lines, f"{root}/lines", "line_id", run, ranges=5)
+    counts = [r["count(1)"] for r in seen]
+    assert len(seen) == 5 and counts[-1] == 1000
+    assert all(r["max(line_id)"] == r["count(1)"] - 2 for r in seen[:-1]), "each range is complete before the next"
 
 
 def test_topic_options():
@@ -23,17 +41,3 @@ def test_topic_options():
     assert topic_options("b", "song-feed", "earliest")["startingOffsets"] == "earliest"
     with pytest.raises(ValueError):
         topic_options("b", "t", "middle")
-
-
-def test_generated_grade_stream(spark):
-    grades = grades_from(rate_ids(spark, per_second=200))
-    query = grades.writeStream.format("memory").queryName("generated_grades").outputMode("append") \
-        .trigger(processingTime="500 milliseconds").start()
-    try:
-        query.awaitTermination(4)
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    rows = spark.table("generated_grades").collect()
-    assert rows and {r.name for r in rows} <= set(NAMES) and all(1 <= r.grade <= 5 for r in rows)
-    assert len({r.seq for r in rows}) == len(rows)

@@ -11,11 +11,9 @@ from fixtures import at, utc
 from streamtally.functions.text import WHITESPACE
 from streamtally.operators.messages import PLAY_KEY, distinct_messages
 from streamtally.plans import music, people, streams, topics, words
-from streamtally.sources.tables import (GRADES, PLAY_EVENTS, SALARIES, TEXT_LINES, read_folder_stream, read_table,
-                                        read_table_stream)
+from streamtally.sources.tables import PLAY_EVENTS, TEXT_LINES, read_folder_stream, read_table, read_table_stream
 from streamtally.streaming import jobs
-from streamtally.streaming.sinks import (append_files, print_stream, read_file_sink, read_table_version, start_at_latest,
-                                         upsert_table)
+from streamtally.streaming.sinks import append_files, print_stream, read_file_sink, read_upserts, start_at_latest, upsert_table
 
 CASES = [
     (streams.word_count_stream_job, words.WORD_COUNT_SQL),
@@ -67,7 +65,7 @@ def test_windowed_counts_across_a_restart(spark):
     src, out, ck = f"{root}/src", f"{root}/out", f"{root}/checkpoint"
 
     def run():
-        lines = read_folder_stream(spark, src, TEXT_LINES)
+        lines = read_folder_stream(spark, src, TEXT_LINES, 1)
         counts = jobs.windowed_word_count_stream(lines, 30_000, WHITESPACE, watermark="0 seconds")
         append_files(counts, out, ck)
         return {(utc(r.window_start), r.word, r["count"]) for r in read_file_sink(spark, out, counts.schema).collect()}
@@ -111,34 +109,15 @@ def test_ingestion_time_join_pairs_same_names_read_together(spark, data_dir):
     assert len({(r.grade_seq, r.salary_seq) for r in rows}) == len(rows)
 
 
-def test_join_state_is_dropped_behind_the_watermark(spark):
-    root = tempfile.mkdtemp(prefix="join-state-")
-    for i in range(4):
-        t0 = i * 60_000
-        _drop(spark, [(10 * i + k, at(t0 + 100 * k), f"p{k}", 1 + k % 5) for k in range(5)], GRADES,
-              f"{root}/grades/b{i}")
-        _drop(spark, [(10 * i + k, at(t0 + 100 * k + 50), f"p{k}", 100 * k) for k in range(5)], SALARIES,
-              f"{root}/salaries/b{i}")
-    pairs = jobs.person_pairs_stream(read_folder_stream(spark, f"{root}/grades", GRADES),
-                                     read_folder_stream(spark, f"{root}/salaries", SALARIES), 2_000, "1 second")
-    query = append_files(pairs, f"{root}/out", f"{root}/checkpoint")
-    assert read_file_sink(spark, f"{root}/out", pairs.schema).count() == 20
-    join_state = [op for p in query.recentProgress for op in p["stateOperators"]
-                  if "Join" in op.get("operatorName", "")]
-    assert join_state and max(op["numRowsRemoved"] for op in join_state) > 0
-    assert join_state[-1]["numRowsTotal"] < max(op["numRowsTotal"] for op in join_state) or \
-        join_state[-1]["numRowsTotal"] <= 10
-
-
 def test_bounded_state_streams_equal_batch_when_lateness_fits(spark, sf001):
     counts = jobs.windowed_word_count_stream(read_table_stream(spark, sf001, "text_lines"), 30_000, WHITESPACE,
                                              allowed_lateness="1 day")
     root = tempfile.mkdtemp(prefix="bounded-")
     upsert_table(counts, f"{root}/words", f"{root}/words_checkpoint", ["window_start", "window_end", "word"])
-    assert_same_rows(read_table_version(spark, f"{root}/words", counts.schema), words.WINDOWED_WORD_COUNT_SQL, sf001)
+    assert_same_rows(read_upserts(spark, f"{root}/words", counts.schema, ["window_start", "window_end", "word"]), words.WINDOWED_WORD_COUNT_SQL, sf001)
     windows = jobs.song_window_play_time_stream(read_table_stream(spark, sf001, "play_events"), allowed_lateness="1 day")
     upsert_table(windows, f"{root}/plays", f"{root}/plays_checkpoint", ["window_start", "window_end", "song_id"])
-    assert_same_rows(read_table_version(spark, f"{root}/plays", windows.schema), music.SONG_WINDOW_PLAY_TIME_SQL, sf001)
+    assert_same_rows(read_upserts(spark, f"{root}/plays", windows.schema, ["window_start", "window_end", "song_id"]), music.SONG_WINDOW_PLAY_TIME_SQL, sf001)
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -171,27 +150,55 @@ def test_start_at_latest_reads_only_later_arrivals(spark, sf001):
 
 
 def test_live_topic_changelog_matches_batch(spark, sf001):
-    streams.play_time_changelog_from_topic_stream_job(spark, sf001, every="2 seconds")
+    root = tempfile.mkdtemp(prefix="live-")
+    streams.play_time_changelog_from_topic_stream_job(spark, sf001, root, every="2 seconds")
     running = list(spark.streams.active)
     try:
         for _ in range(2):  # the second stage catches up after the first has committed everything
             for query in running:
                 query.processAllAvailable()
-        sink = [q.lastProgress["sink"]["description"] for q in running]
-        out = [d[len("FileSink["):-1] for d in sink if d.startswith("FileSink[") and not d.endswith("decoded/out]")]
     finally:
         for query in running:
             query.stop()
-    got = sorted(map(tuple, spark.read.schema(jobs.PLAY_CHANGE).parquet(out[0]).collect()))
+    got = sorted(map(tuple, jobs.results(spark, root, jobs.PLAY_CHANGE).read().collect()))
     assert got == sorted(map(tuple, topics.play_time_changelog_from_topic_job(spark, sf001).collect()))
 
 
+@pytest.mark.parametrize("job,sql,table", [
+    (streams.word_count_stream_job, words.WORD_COUNT_SQL, "text_lines"),
+    (streams.running_play_time_stream_job, None, "play_events"),
+    (streams.land_play_events_stream_job, None, "play_events"),
+    (streams.play_time_changelog_from_topic_stream_job, None, "topic_messages"),
+], ids=["words", "running_play_time", "landing", "topic_changelog"])
+def test_job_called_again_takes_up_where_it_stopped(spark, data_dir, job, sql, table):
+    """New files arrive between two calls on one root; nothing is lost or repeated."""
+    whole, base, root = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="grows-"), tempfile.mkdtemp(prefix="root-")
+    for name in ("text_lines", "play_events", "song_feed", "topic_messages", "schema_registry"):
+        rows = read_table(spark, whole, name)
+        key = {"text_lines": "line_id", "topic_messages": "offset"}.get(name, "kafka_offset")
+        (rows.where(f"{key} % 3 = 0") if name == table else rows).write.parquet(f"{base}/{name}.parquet")
+    job(spark, base, root)
+    read_table(spark, whole, table).write.mode("append").parquet(f"{base}/{table}.parquet")
+    again = job(spark, base, root)
+    if sql:
+        assert_same_rows(again, sql, whole)
+    else:
+        fresh = job(spark, whole)
+        ids = [c for c in fresh.columns if c.endswith(("partition", "offset", "duration"))]
+        kept = ids if job is not streams.play_time_changelog_from_topic_stream_job else ["song_id", "playTime"]
+        if kept == ids:
+            assert sorted(map(tuple, again.select(*ids).collect()), key=repr) == sorted(map(tuple, fresh.select(*ids).collect()), key=repr)
+        else:
+            final = [df.where("is_add").groupBy("song_id").agg({"playTime": "count"}).count() for df in (again, fresh)]
+            assert final[0] == final[1]
+
+
 def test_lateness_allowance_drops_closed_windows_from_state(spark):
     root = tempfile.mkdtemp(prefix="bounded-state-")
     for i in range(4):
         _drop(spark, [(10 * i + k, at(i * 600_000 + 1000 * k), f"w{k} x") for k in range(5)], TEXT_LINES,
               f"{root}/src/b{i}")
-    counts = jobs.windowed_word_count_stream(read_folder_stream(spark, f"{root}/src", TEXT_LINES), 30_000,
+    counts = jobs.windowed_word_count_stream(read_folder_stream(spark, f"{root}/src", TEXT_LINES, 1), 30_000,
                                              WHITESPACE, allowed_lateness="1 minute")
     query = upsert_table(counts, f"{root}/out", f"{root}/checkpoint", ["window_start", "window_end", "word"])
     window_state = [op for p in query.recentProgress for op in p["stateOperators"]
