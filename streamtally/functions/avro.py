@@ -1,16 +1,13 @@
-"""Registry-framed Avro decoding as Spark SQL expressions.
+"""Registry-framed Avro decoding.
 
-A framed message value is one zero byte, a 4-byte big-endian schema id and the Avro binary body
+A framed message value or key is one zero byte, a 4-byte big-endian schema id and the Avro binary body
 of a record written with that schema. Records here are flat: every field is an Avro ``long``
 (a zigzag varint of at most ten bytes that must fit in 64 bits) or ``string`` (a non-negative long
 length, then that many bytes of valid UTF-8). Fields follow the writer schema's order, so the
 same reader columns are found at different places for different writer schemas.
 
-The decoder is built once per query from the writer schemas and runs entirely in the JVM: each
-field is a few column expressions (``substring``, higher-order ``transform``/``aggregate``,
-``is_valid_utf8``) that Catalyst compiles into the scan's stage. A row whose frame names another
-schema carries a null read position through that schema's columns, so it costs next to nothing.
-A decoding failure also turns the position null, and the first failing check gives the reason.
+Frames travel to Python in Arrow batches, without the other columns of their rows. The same rules as
+SQL expressions take several times as long, since Spark runs such expressions interpreted.
 """
 
 from __future__ import annotations
@@ -19,12 +16,13 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUPPORTED_TYPES = ("long", "string")
+_TYPES = {"long": ("BIGINT", pa.int64()), "string": ("STRING", pa.string())}
 
-# Reasons a framed value is rejected, in the order the checks run.
+# Reasons a frame is rejected, in the order the checks run.
 REASONS = ("null_value", "short_frame", "bad_magic", "unknown_schema", "bad_body")
 
 
@@ -46,107 +44,88 @@ class WriterSchema:
             ftype = f["type"]
             if isinstance(ftype, dict):
                 ftype = ftype.get("type")
-            if ftype not in SUPPORTED_TYPES:
+            if ftype not in _TYPES:
                 raise ValueError(f"schema {schema_id}: field {f['name']!r} has unsupported type {f['type']!r}")
             fields.append((f["name"], ftype))
         return cls(int(schema_id), subject, tuple(fields))
 
 
-def _byte(value: str, pos: str) -> str:
-    """SQL: the unsigned byte at 1-based ``pos`` of binary ``value``, null past the end."""
-    return (f"CASE WHEN {pos} <= octet_length({value}) "
-            f"THEN CAST(conv(hex(substring({value}, {pos}, 1)), 16, 10) AS INT) END")
-
-
-def _zigzag(raw: str) -> str:
-    return f"(shiftrightunsigned({raw}, 1) ^ -({raw} & 1L))"
-
-
-def frame_schema_id(value: str = "value") -> str:
-    """SQL: the schema id in bytes 2-5 of a frame, as BIGINT (null when the frame is short)."""
-    return f"CASE WHEN octet_length({value}) >= 5 THEN CAST(conv(hex(substring({value}, 2, 4)), 16, 10) AS BIGINT) END"
-
-
-def _let(value: str, var: str, body: str) -> str:
-    """SQL: ``body`` with lambda variable ``var`` bound to ``value``, evaluated once.
-
-    Binding through a one-element ``transform`` keeps each decoding step a single reference to
-    the previous one, so plans stay linear in the number of fields when Catalyst inlines them.
-    """
-    return f"element_at(transform(array({value}), {var} -> {body}), 1)"
-
-
-_NO_FIELD = "named_struct('next', CAST(NULL AS INT), 'num', CAST(NULL AS BIGINT), 'str', CAST(NULL AS STRING))"
-
-
-def _field_sql(value: str, pos: str, ftype: str) -> str:
-    """SQL struct ``(next, num, str)`` reading one field at 1-based ``pos``; ``next`` is null on failure."""
-    varint_bytes = f"transform(sequence(0, 9), j_ -> {_byte(value, '(p_ + j_)')})"
-    last_byte = "CAST(array_position(transform(b_, x_ -> x_ < 128), true) AS INT)"
-    # A varint of ten bytes may only use the lowest bit of its last byte.
-    raw = ("CASE WHEN t_ > 0 AND (t_ < 10 OR element_at(b_, 10) <= 1) THEN "
-           "aggregate(sequence(0, t_ - 1), 0L, (acc_, i_) -> acc_ | shiftleft(CAST(element_at(b_, i_ + 1) & 127 AS BIGINT), 7 * i_)) END")
-    if ftype == "long":
-        tail = f"named_struct('next', CASE WHEN r_ IS NOT NULL THEN p_ + t_ END, 'num', {_zigzag('r_')}, 'str', CAST(NULL AS STRING))"
-    else:
-        chunk = f"substring({value}, p_ + t_, CAST(n_ AS INT))"
-        ok = (f"r_ IS NOT NULL AND n_ >= 0 AND n_ <= octet_length({value}) - (p_ + t_) + 1 "
-              f"AND is_valid_utf8(CAST({chunk} AS STRING))")
-        tail = _let(_zigzag("r_"), "n_", (
-            f"CASE WHEN {ok} THEN named_struct('next', p_ + t_ + CAST(n_ AS INT), 'num', n_, 'str', CAST({chunk} AS STRING)) "
-            f"ELSE {_NO_FIELD} END"))
-    body = _let(varint_bytes, "b_", _let(last_byte, "t_", _let(raw, "r_", tail)))
-    return _let(pos, "p_", f"CASE WHEN p_ IS NULL THEN {_NO_FIELD} ELSE {body} END")
+def _read_long(data: bytes, at: int) -> tuple[int, int]:
+    """The zigzag varint at ``at`` and the place behind it; an error if there is none."""
+    raw = shift = 0
+    while True:
+        byte = data[at]
+        at += 1
+        raw |= (byte & 127) << shift
+        if byte < 128:
+            break
+        shift += 7
+    if raw >> 64 or shift > 63:
+        raise ValueError("more than 64 bits")
+    return (raw >> 1) ^ -(raw & 1), at
+
+
+def _read_record(data: bytes, fields: Sequence[tuple[str, str]]) -> dict[str, int | str]:
+    """The fields of a framed record, by name; an error if its body does not decode completely."""
+    at, record = 5, {}
+    for name, kind in fields:
+        number, at = _read_long(data, at)
+        if kind == "long":
+            record[name] = number
+        else:
+            if not 0 <= number <= len(data) - at:
+                raise ValueError("string beyond the end")
+            record[name] = data[at:at + number].decode()
+            at += number
+    return record
 
 
 def decode_frames(df: DataFrame, schemas: Sequence[WriterSchema], reader_fields: Sequence[str] | None,
-                  value: str = "value", topic: str = "topic") -> DataFrame:
+                  value: str = "value", topic: str = "topic", part: str = "value") -> DataFrame:
     """Add ``schema_id``, ``reason`` and one column per reader field to framed messages.
 
-    ``schemas`` are the registry entries; an entry applies to messages whose ``topic`` plus
-    ``'-value'`` is its subject. ``reason`` is null for a well-formed message, else the first
-    failing check of ``REASONS``. Reader fields are taken by name from whichever writer schema
-    the frame names (null for a schema without that field); ``reader_fields=None`` validates
-    without producing fields. Field values are null unless the whole record decoded.
+    ``schemas`` are the registry entries; an entry applies to messages whose ``topic`` plus ``'-'`` and
+    ``part`` (``value`` or ``key``) is its subject. ``reason`` is null for a well-formed message, else the
+    first failing check of ``REASONS``. Reader fields are taken by name from whichever writer schema the
+    frame names (null for a schema without that field); ``reader_fields=None`` validates without
+    producing fields. Field values are null unless the whole record decoded.
     """
-    known = " OR ".join(
-        f"(_frame_sid = {s.schema_id} AND concat({topic}, '-value') = '{s.subject}')" for s in schemas) or "false"
-    df = df.withColumn("_frame_sid", F.expr(frame_schema_id(value)))
-    df = df.withColumn("_frame_ok", F.expr(
-        f"{value} IS NOT NULL AND octet_length({value}) >= 5 AND substring({value}, 1, 1) = X'00' AND ({known})"))
-    ends = []
-    picks: dict[str, list[tuple[int, str]]] = {f: [] for f in (reader_fields or [])}
-    for s in schemas:
-        pos = f"_s{s.schema_id}_p0"
-        df = df.withColumn(pos, F.expr(f"CASE WHEN _frame_ok AND _frame_sid = {s.schema_id} THEN 6 END"))
-        for k, (fname, ftype) in enumerate(s.fields):
-            step = f"_s{s.schema_id}_f{k}"
-            df = df.withColumn(step, F.expr(_field_sql(value, pos, ftype)))
-            if fname in picks:
-                picks[fname].append((s.schema_id, f"{step}.{'num' if ftype == 'long' else 'str'}"))
-            pos = f"{step}.next"
-        ends.append((s.schema_id, pos))
-    decoded = " ".join(f"WHEN _frame_sid = {sid} THEN {end} IS NOT NULL" for sid, end in ends)
-    df = df.withColumn("_frame_body_ok", F.expr(f"CASE {decoded} ELSE false END") if ends else F.lit(False))
-    df = df.withColumn("reason", F.expr(
-        f"CASE WHEN {value} IS NULL THEN 'null_value' "
-        f"WHEN octet_length({value}) < 5 THEN 'short_frame' "
-        f"WHEN substring({value}, 1, 1) != X'00' THEN 'bad_magic' "
-        f"WHEN NOT ({known}) THEN 'unknown_schema' "
-        f"WHEN NOT _frame_body_ok THEN 'bad_body' END"))
-    df = df.withColumn("schema_id", F.expr("CASE WHEN _frame_ok THEN CAST(_frame_sid AS INT) END"))
-    for fname, sources in picks.items():
-        if not sources:
-            raise ValueError(f"reader field {fname!r} is in no writer schema")
-        expr = " ".join(f"WHEN _frame_sid = {sid} THEN {col}" for sid, col in sources)
-        df = df.withColumn(fname, F.expr(f"CASE WHEN reason IS NULL THEN CASE {expr} END END"))
-    scratch = [c for c in df.columns if c.startswith("_s") or c.startswith("_frame_")]
-    return df.drop(*scratch)
-
-
-def schemas_for(schemas: Sequence[WriterSchema], topic: str) -> list[WriterSchema]:
-    """The writer schemas registered for ``topic`` (subject ``topic + '-value'``)."""
-    return [s for s in schemas if s.subject == f"{topic}-value"]
+    known = {(s.subject, s.schema_id): s.fields for s in schemas}
+    kinds = {name: kind for s in schemas for name, kind in s.fields}
+    names = list(reader_fields or [])
+    if missing := [n for n in names if n not in kinds]:
+        raise ValueError(f"reader fields {missing} are in no writer schema")
+
+    def check(frame: bytes | None, subject: str) -> tuple[int | None, str | None, dict]:
+        if frame is None:
+            return None, "null_value", {}
+        if len(frame) < 5:
+            return None, "short_frame", {}
+        if frame[0]:
+            return None, "bad_magic", {}
+        schema_id = int.from_bytes(frame[1:5], "big")
+        fields = known.get((subject, schema_id))
+        if fields is None:
+            return None, "unknown_schema", {}
+        try:
+            return schema_id, None, _read_record(frame, fields)
+        except (IndexError, ValueError):
+            return schema_id, "bad_body", {}
+
+    @F.arrow_udf(", ".join(["STRUCT<schema_id: INT", "reason: STRING", *(f"`{n}`: {_TYPES[kinds[n]][0]}" for n in names)]) + ">")
+    def decoded(frames: pa.Array, topics: pa.Array) -> pa.Array:
+        rows = [check(f, f"{t}-{part}") for f, t in zip(frames.to_pylist(), topics.to_pylist())]
+        columns = [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.string()),
+                   *(pa.array([r[2].get(n) for r in rows], _TYPES[kinds[n]][1]) for n in names)]
+        return pa.StructArray.from_arrays(columns, names=["schema_id", "reason", *names])
+
+    out = df.withColumn("_decoded", decoded(F.col(value), F.col(topic)))
+    return out.withColumns({n: F.col(f"_decoded.`{n}`") for n in ("schema_id", "reason", *names)}).drop("_decoded")
+
+
+def schemas_for(schemas: Sequence[WriterSchema], topic: str, part: str = "value") -> list[WriterSchema]:
+    """The writer schemas registered for the values or keys of ``topic``."""
+    return [s for s in schemas if s.subject == f"{topic}-{part}"]
 
 
 def parse_registry(rows: Sequence[Mapping]) -> list[WriterSchema]:

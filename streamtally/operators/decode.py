@@ -23,7 +23,7 @@ def load_registry(registry: DataFrame, topics: Sequence[str]) -> list[WriterSche
 
     Other subjects may hold schemas that the decoder doesn't know; they are not read.
     """
-    rows = registry.where(F.col("subject").isin([f"{t}-value" for t in topics])).select("schema_id", "subject", "schema")
+    rows = registry.where(F.col("subject").isin([f"{t}-{part}" for t in topics for part in ("key", "value")])).select("schema_id", "subject", "schema")
     return parse_registry([r.asDict() for r in rows.distinct().collect()])
 
 

@@ -19,10 +19,13 @@ LINE_KEY = ("line_id",)
 SEQ_KEY = ("seq",)
 
 
-def distinct_messages(df: DataFrame, key: Sequence[str]) -> DataFrame:
+def distinct_messages(df: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per message, a message being the rows equal in ``key`` (its copies).
 
-    Works on batch and streaming frames; on a stream the seen keys are kept in the checkpointed
+    Copies are equal in every column, so batch frames are aggregated by all that is read, which needs
+    no sort; name the ``columns`` to read fewer. On a stream the seen keys are kept in the checkpointed
     state store, so a copy arriving in a later micro-batch or run is dropped too.
     """
-    return df.dropDuplicates(list(key))
+    if df.isStreaming:
+        return df.dropDuplicates(list(key))
+    return (df.select(*dict.fromkeys([*key, *columns])) if columns else df).distinct()

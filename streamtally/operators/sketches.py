@@ -35,11 +35,9 @@ def quantiles(col: str, probabilities: Sequence[float], accuracy: int = 10_000)
 def heavy_hitters(df: DataFrame, key: str, fraction: float, out: str = "count") -> DataFrame:
     """Keys making up at least ``fraction`` of the non-null-key rows, with their counts.
 
-    The total is a one-row aggregate joined to the per-key counts by broadcast: its size is one
-    row whatever the input.
+    The total is the sum of the counts, so the rows are read once, and broadcast as one row.
     """
-    rows = df.where(F.col(key).isNotNull())
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias(out))
-    total = rows.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out))
+    total = counts.agg(F.sum(out).alias("_n")).withColumn("_one", F.lit(1))
     return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
             .where(F.col(out) >= F.lit(fraction) * F.col("_n")).select(key, out))

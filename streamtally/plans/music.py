@@ -20,11 +20,11 @@ from streamtally.functions.time import time_block
 from streamtally.operators.catalog import latest_per_key
 from streamtally.operators.joins import window_join
 from streamtally.operators.messages import PLAY_KEY, SONG_KEY, distinct_messages
-from streamtally.operators.prefix import ROW_BLOCK, cut_by_rows
+from streamtally.operators.prefix import ROW_BLOCK, cut_by_rows, running_aggregate
 from streamtally.operators.quality import late_by_watermark, split_by_required
 from streamtally.operators.sketches import distinct_estimate, heavy_hitters, quantiles
 from streamtally.operators.totals import keyed_total, running_total, sum_changelog
-from streamtally.operators.trends import spikes, trend_forecast
+from streamtally.operators.trends import departures, trend_forecast
 from streamtally.operators.windows import tumbling_aggregate
 from streamtally.session import work_path
 from streamtally.sinks.tables import KeyedTable, save_and_load
@@ -45,23 +45,24 @@ def songs(spark: SparkSession, base: str) -> DataFrame:
     return distinct_messages(read_table(spark, base, "song_feed"), SONG_KEY)
 
 
-def _keyed_plays(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct plays that name a song. Copies of a message are identical rows, so the filter
-    runs before the deduplication and reaches the scan."""
-    return distinct_messages(read_table(spark, base, "play_events").where(F.col("song_id").isNotNull()), PLAY_KEY)
+def _keyed_plays(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Distinct plays that name a song, with these columns or all. Copies of a message are identical
+    rows, so the filter runs before the deduplication and reaches the scan."""
+    named = read_table(spark, base, "play_events").where(F.col("song_id").isNotNull())
+    return distinct_messages(named, PLAY_KEY, ["song_id", *columns] if columns else None)
 
 
 # --- totals and changelog ---------------------------------------------------------------------
 
 def play_time_totals_job(spark: SparkSession, base: str) -> DataFrame:
     """Current total play time per song, stored as a table."""
-    totals = keyed_total(_keyed_plays(spark, base), "song_id", "duration", "playTime")
+    totals = keyed_total(_keyed_plays(spark, base, "duration"), "song_id", "duration", "playTime")
     return save_and_load(spark, totals, work_path(spark, "play_time_totals"))
 
 
 def play_time_by_song_name_job(spark: SparkSession, base: str) -> DataFrame:
     """Total play time and plays per song, labelled with the song's latest catalog name."""
-    totals = _keyed_plays(spark, base).groupBy("song_id").agg(
+    totals = _keyed_plays(spark, base, "duration").groupBy("song_id").agg(
         F.sum("duration").alias("playTime"), F.count(F.lit(1)).alias("plays"))
     names = latest_per_key(songs(spark, base), "id", ["name"], ["ts", "kafka_partition", "kafka_offset"])
     named = totals.join(names, totals.song_id == names.id, "left")
@@ -125,7 +126,7 @@ def play_song_window_join_job(spark: SparkSession, base: str) -> DataFrame:
 
 def unmatched_plays_job(spark: SparkSession, base: str) -> DataFrame:
     """Plays with no song-feed row for their song in their 5-second window."""
-    p = _keyed_plays(spark, base).select("kafka_partition", "kafka_offset", "ts", "song_id")
+    p = _keyed_plays(spark, base, "ts")
     s = read_table(spark, base, "song_feed").select("id", F.col("ts").alias("song_ts"))
     missing = window_join(p, s, ["song_id"], ["id"], "ts", "song_ts", PLAY_WINDOW_MS, how="left_anti")
     return missing.select("kafka_partition", "kafka_offset", "ts", "song_id", "window_start")
@@ -152,6 +153,25 @@ def running_play_time_job(spark: SparkSession, base: str) -> DataFrame:
     return running_play_time_of_pairs(cut_by_rows(pairs, ["song_id"], PAIR_ORDER))
 
 
+def plays_with_song_version_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every play with the song details that were current when it was played, however old.
+
+    Plays and song versions of a song are put in one order, in which the last version before a play is a
+    running maximum. So no play is compared with many versions, and a hot song is spread over tasks.
+    Plays without a song, or before its first version, have no details.
+    """
+    details, position = ["album", "artist", "name", "genre"], ["kafka_partition", "kafka_offset"]
+    played = plays(spark, base)
+    version = F.struct(F.col("ts").alias("version_ts"), *position, *details)
+    versions = songs(spark, base).select("ts", *position, F.col("id").alias("song_id"), F.lit(False).alias("is_play"), version.alias("version"))
+    both = played.where("song_id is not null").withColumn("is_play", F.lit(True)).unionByName(versions, allowMissingColumns=True)
+    order = ["ts", "is_play", *position]
+    found = running_aggregate(cut_by_rows(both, ["song_id"], order), ["song_id"], order, F.col(ROW_BLOCK), "version", fn="max", through="current")
+    columns = [*position, "ts", "song_id", "duration"]
+    matched = found.where("is_play").select(*columns, *(F.col(f"current.{c}").alias(c) for c in [*details, "version_ts"]))
+    return matched.unionByName(played.where("song_id is null").select(*columns), allowMissingColumns=True)
+
+
 # --- catalog and data quality ----------------------------------------------------------------
 
 def song_catalog_latest_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -203,35 +223,34 @@ def approx_distinct_songs_per_hour_job(spark: SparkSession, base: str) -> DataFr
 
 def approx_duration_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile play duration per song, with exact counts."""
-    valid = _keyed_plays(spark, base).where(F.col("duration").isNotNull())
+    valid = _keyed_plays(spark, base, "duration").where(F.col("duration").isNotNull())
     q = valid.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"), quantiles("duration", [0.5, 0.9, 0.99]).alias("q"))
     return q.select("song_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
 def heavy_hitter_songs_job(spark: SparkSession, base: str, fraction: float = 0.01) -> DataFrame:
     """Songs with at least ``fraction`` of all plays, with their play counts."""
-    return heavy_hitters(_keyed_plays(spark, base), "song_id", fraction, out="est_plays")
+    return heavy_hitters(_keyed_plays(spark, base, "song_id"), "song_id", fraction, out="est_plays")
 
 
 # --- models over windowed play time ------------------------------------------------------------
 
-def song_play_forecast_job(spark: SparkSession, base: str, history_hours: int = 6) -> DataFrame:
-    """Next-hour play time per song: a least-squares trend over the song's last hours of play time."""
+def song_play_forecast_job(spark: SparkSession, base: str) -> DataFrame:
+    """Next-hour play time per song: a least-squares trend over all past hours of play time."""
     hourly = tumbling_aggregate(_keyed_plays(spark, base), ["song_id"], "ts", 3_600_000,
                                 [F.sum("duration").alias("play_time")])
-    out = trend_forecast(hourly, "song_id", "play_time", 3_600_000, history=history_hours)
+    # Stored, since the trend needs the span of all hours besides those of each song.
+    out = trend_forecast(save_and_load(spark, hourly, work_path(spark, "hourly_play_time")), "song_id", "play_time", 3_600_000)
     return out.select("song_id", "forecast_start", "forecast_end", F.col("forecast").alias("forecast_play_time"),
                       F.col("last_value").alias("last_hour_play_time"), F.col("history_total").alias("history_play_time"))
 
 
-def play_volume_anomalies_job(spark: SparkSession, base: str, history_windows: int = 120,
-                              threshold: float = 4.0, min_plays: int = 3) -> DataFrame:
-    """Songs and 5-second windows with far more plays than the song's previous ten minutes predict."""
-    counts = tumbling_aggregate(_keyed_plays(spark, base), ["song_id"], "ts", PLAY_WINDOW_MS,
+def play_volume_anomalies_job(spark: SparkSession, base: str) -> DataFrame:
+    """Songs and 5-second windows with far more or far fewer plays than the song's earlier windows predict."""
+    counts = tumbling_aggregate(_keyed_plays(spark, base, "ts"), ["song_id"], "ts", PLAY_WINDOW_MS,
                                 [F.count(F.lit(1)).alias("plays")])
-    flagged = spikes(counts, "song_id", "plays", PLAY_WINDOW_MS, history_windows, threshold, min_plays)
-    return flagged.select("window_start", "window_end", "song_id", "plays", F.col("expected").alias("expected_plays"),
-                          "score")
+    return departures(counts, "song_id", "plays", PLAY_WINDOW_MS).select(
+        "window_start", "window_end", "song_id", "plays", F.col("expected").alias("expected_plays"), "score")
 
 
 # --- catalog reports ---------------------------------------------------------------------------
@@ -247,7 +266,7 @@ def genre_play_time_job(spark: SparkSession, base: str) -> DataFrame:
     Genre spellings that differ only in case or spacing are one genre; songs missing from the
     catalog or without a genre are grouped under a null genre.
     """
-    per_song = _keyed_plays(spark, base).groupBy("song_id").agg(
+    per_song = _keyed_plays(spark, base, "duration").groupBy("song_id").agg(
         F.sum("duration").alias("play_time"), F.count(F.lit(1)).alias("plays"))
     genres = latest_per_key(songs(spark, base), "id", ["genre"], ["ts", "kafka_partition", "kafka_offset"])
     tagged = per_song.join(genres, per_song.song_id == genres.id, "left").withColumn("genre", normalized_genre())
@@ -257,7 +276,7 @@ def genre_play_time_job(spark: SparkSession, base: str) -> DataFrame:
 
 def top_songs_per_hour_job(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """The ``top`` most-played songs of each hour (ties broken by smaller song_id), with rank."""
-    hourly = tumbling_aggregate(_keyed_plays(spark, base), ["song_id"], "ts", 3_600_000,
+    hourly = tumbling_aggregate(_keyed_plays(spark, base, "ts"), ["song_id"], "ts", 3_600_000,
                                 [F.count(F.lit(1)).alias("plays")])
     ranked = hourly.withColumn("rank", F.row_number().over(
         Window.partitionBy("window_start").orderBy(F.col("plays").desc(), F.col("song_id"))))
@@ -406,3 +425,11 @@ SELECT window_start, rank::INTEGER AS rank, song_id, plays FROM (
   FROM {_PLAYS} WHERE song_id IS NOT NULL GROUP BY epoch_us(ts) // 3600000000, song_id)
 WHERE rank <= 10
 """
+
+PLAYS_WITH_SONG_VERSION_SQL = f"""
+WITH p AS {_PLAYS}, s AS (SELECT * FROM {_SONGS} WHERE id IS NOT NULL),
+v AS (SELECT p.kafka_partition, p.kafka_offset, arg_max({{'a': album, 'b': artist, 'c': name, 'd': genre, 't': s.ts}},
+                                                        (s.ts, s.kafka_partition, s.kafka_offset)) AS v
+      FROM p JOIN s ON s.id = p.song_id AND s.ts <= p.ts GROUP BY ALL)
+SELECT p.*, v.a AS album, v.b AS artist, v.c AS name, v.d AS genre, v.t AS version_ts FROM p LEFT JOIN v USING (kafka_partition, kafka_offset)
+"""

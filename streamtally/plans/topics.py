@@ -13,6 +13,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.avro import decode_frames, parse_registry
+from streamtally.operators.catalog import latest_per_key
 from streamtally.operators.decode import PLAY_EVENT_FIELDS, SONG_FIELDS, decode_topic, load_registry, validate_frames
 from streamtally.operators.messages import TOPIC_KEY, distinct_messages
 from streamtally.operators.prefix import ROW_BLOCK, cut_by_rows
@@ -101,6 +103,25 @@ def frame_validation_report_job(spark: SparkSession, base: str) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
 
 
+def catalog_from_keyed_topic_job(spark: SparkSession, base: str) -> DataFrame:
+    """Current song catalog from a keyed topic: messages insert, replace or, without a value, delete a song.
+
+    The song is named by the decoded key, and the greatest offset decides. Messages whose key or value does
+    not decode are quarantined and change nothing.
+    """
+    columns = ["album", "artist", "name", "genre"]
+    log = distinct_messages(read_table(spark, base, "catalog_topic"), TOPIC_KEY)
+    schemas = parse_registry([r.asDict() for r in read_table(spark, base, "catalog_schemas").distinct().collect()])
+    keyed = decode_frames(log, [s for s in schemas if s.subject.endswith("-key")], ["id"], value="key", part="key")
+    keyed = keyed.withColumnsRenamed({"schema_id": "key_schema_id", "reason": "key_reason"})
+    decoded = decode_frames(keyed, [s for s in schemas if s.subject.endswith("-value")], columns)
+    bad = F.col("key_reason").isNotNull() | F.col("value").isNotNull() & F.col("reason").isNotNull()
+    stored = save_and_load(spark, decoded.withColumn("table", F.when(bad, "quarantine").otherwise("changes")), work_path(spark, "catalog_messages"), ["table"])
+    latest = latest_per_key(stored.where("table = 'changes'").withColumn("deleted", F.col("value").isNull()), "id",
+                            [*columns, "partition", "offset", "timestamp", "deleted"], ["offset", "partition"])
+    return save_and_load(spark, latest.where("not deleted").drop("deleted"), work_path(spark, "keyed_catalog"))
+
+
 def _typed(spark: SparkSession, base: str, topic: str, fields) -> DataFrame:
     msgs = distinct_messages(read_table(spark, base, "topic_messages").where(F.col("topic") == topic), TOPIC_KEY)
     return decode_topic(msgs, registry(spark, base), topic, fields).where(F.col("reason").isNull())

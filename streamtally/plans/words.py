@@ -10,7 +10,7 @@ Spark jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import NON_WORD, WHITESPACE
@@ -23,8 +23,9 @@ from streamtally.sinks.tables import save_and_load
 from streamtally.sources.tables import read_table
 
 
-def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return distinct_messages(read_table(spark, base, "text_lines"), LINE_KEY)
+def _lines(spark: SparkSession, base: str, *more: str) -> DataFrame:
+    """Distinct lines with their text and the columns in ``more``."""
+    return distinct_messages(read_table(spark, base, "text_lines"), LINE_KEY, ["value", *more])
 
 
 def word_count_job(spark: SparkSession, base: str) -> DataFrame:
@@ -58,7 +59,7 @@ def running_word_count_job(spark: SparkSession, base: str) -> DataFrame:
 
 def windowed_word_count_job(spark: SparkSession, base: str, size_ms: int = 30_000) -> DataFrame:
     """Whitespace word counts per 30-second tumbling window of line time, late lines included."""
-    return windowed_word_count(_lines(spark, base), "value", "ts", size_ms, WHITESPACE)
+    return windowed_word_count(_lines(spark, base, "ts"), "value", "ts", size_ms, WHITESPACE)
 
 
 def document_word_count_job(spark: SparkSession, base: str) -> DataFrame:
@@ -80,7 +81,7 @@ def document_running_word_count_job(spark: SparkSession, base: str) -> DataFrame
 
 def approx_distinct_words_per_window_job(spark: SparkSession, base: str, size_ms: int = 30_000) -> DataFrame:
     """Estimated number of distinct words per 30-second window of line time (non-word delimiters)."""
-    occ = tokens(_lines(spark, base).where(F.col("ts").isNotNull()), "value", keep=["ts"], pattern=NON_WORD,
+    occ = tokens(_lines(spark, base, "ts").where(F.col("ts").isNotNull()), "value", keep=["ts"], pattern=NON_WORD,
                  position=None)
     # The sketch skips empty strings, and the empty token is a word: sketch a prefixed copy.
     out = tumbling_aggregate(occ, [], "ts", size_ms,
@@ -94,6 +95,27 @@ def heavy_hitter_words_job(spark: SparkSession, base: str, fraction: float = 0.0
     return heavy_hitters(occ, "word", fraction, out="est_count")
 
 
+def trending_words_job(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
+    """The words of each hour whose use rose most clearly against the hour before.
+
+    The score weighs a rise by how unlikely it is for a word of that frequency. Hours behind one without
+    any word have nothing to be compared with and are left out.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600).alias("hour_start")
+    found = tokens(_lines(spark, base, "ts").where("ts is not null").select("value", hour), "value", keep=["hour_start"], position=None)
+    counts = found.where("word <> ''").groupBy("hour_start", "word").count()
+    # Each count stands for its own hour, and as the earlier one for the next: one pass over the text.
+    both = counts.select("word", F.inline(F.array(
+        F.struct("hour_start", "count", F.lit(0).cast("long").alias("previous")),
+        F.struct((F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"), F.lit(0).cast("long").alias("count"), F.col("count").alias("previous")))))
+    compared = both.groupBy("hour_start", "word").agg(F.sum("count").alias("count"), F.sum("previous").alias("previous"))
+    after_words = counts.select((F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start")).distinct()
+    rise = (F.col("count") - F.col("previous")).cast("double")
+    scored = compared.where("count > previous").join(after_words, "hour_start", "left_semi").withColumn("score", rise * rise / (F.col("count") + F.col("previous")))
+    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select("hour_start", "rank", "word", "count", "previous", "score")
+
+
 # --- DuckDB statements of the same results -------------------------------------------------
 
 def _lower(text: str) -> str:
@@ -190,3 +212,16 @@ FROM (SELECT w, unnest(toks) AS word
                          '(epoch_us(ts) // 30000000) * 30000000 AS w')}))
 GROUP BY w
 """
+
+TRENDING_WORDS_SQL = f"""
+WITH w AS (SELECT h, unnest(toks) AS word
+           FROM ({_tokens_sql('(SELECT * FROM text_lines WHERE ts IS NOT NULL)', 'line_id', 'value', _SQL_NON_WORD, True,
+                              'epoch_us(ts) // 3600000000 AS h')})),
+c AS (SELECT h, word, count(*)::BIGINT AS n FROM w WHERE word <> '' GROUP BY h, word),
+s AS (SELECT c.h, c.word, c.n, coalesce(p.n, 0)::BIGINT AS previous,
+             (c.n - coalesce(p.n, 0)) * (c.n - coalesce(p.n, 0)) / (c.n + coalesce(p.n, 0))::DOUBLE AS score
+      FROM c LEFT JOIN c p ON p.h = c.h - 1 AND p.word = c.word
+      WHERE c.n > coalesce(p.n, 0) AND c.h - 1 IN (SELECT h FROM c))
+SELECT make_timestamp(h * 3600000000) AS hour_start, rank::INTEGER AS rank, word, n AS count, previous, score
+FROM (SELECT *, row_number() OVER (PARTITION BY h ORDER BY score DESC, word) AS rank FROM s) WHERE rank <= 10
+"""

@@ -83,7 +83,14 @@ EVENTS = T.StructType([
     T.StructField("props", T.StringType()),
 ])
 
+CATALOG_SCHEMAS = T.StructType([
+    T.StructField("schema_id", T.LongType()),
+    *SCHEMA_REGISTRY.fields[1:],
+])
+
 SCHEMAS: dict[str, T.StructType] = {
+    "catalog_topic": TOPIC_MESSAGES,
+    "catalog_schemas": CATALOG_SCHEMAS,
     "play_events": PLAY_EVENTS,
     "song_feed": SONG_FEED,
     "topic_messages": TOPIC_MESSAGES,

@@ -1,5 +1,5 @@
 """Straightforward per-message decoder of registry-framed Avro values, used to check the
-Spark expressions. It reads one byte at a time and follows the rules of the format directly."""
+job's decoder. It reads one byte at a time and follows the rules of the format directly."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ def registry_fields(rows):
             for r in rows}
 
 
-def check(value: bytes | None, topic: str, schemas):
+def check(value: bytes | None, topic: str, schemas, part: str = "value"):
     """(reason, record): reason is None for a well-formed value."""
     if value is None:
         return "null_value", None
@@ -61,7 +61,7 @@ def check(value: bytes | None, topic: str, schemas):
         return "bad_magic", None
     sid = int.from_bytes(value[1:5], "big")
     entry = schemas.get(sid)
-    if entry is None or entry[0] != f"{topic}-value":
+    if entry is None or entry[0] != f"{topic}-{part}":
         return "unknown_schema", None
     rec = decode_record(value[5:], entry[1])
     if rec is None:

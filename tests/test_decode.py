@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 from frame_oracle import check, registry_fields
-from pyspark.sql import functions as F
 
 from streamtally.functions.avro import WriterSchema, decode_frames
+from streamtally.operators.decode import load_registry
 from streamtally.plans import topics
+from streamtally.sources.tables import SCHEMA_REGISTRY
 
 PLAY = WriterSchema(1, "play-events-value", (("song_id", "long"), ("duration", "long")))
 SONG = WriterSchema(2, "song-feed-value", (("id", "long"), ("album", "string"), ("artist", "string"),
@@ -95,9 +96,30 @@ def test_against_message_by_message_decoder(spark, sf001, odd):
                          for (t, p, o), (reason, rec) in expected.items() if t == "song-feed" and not reason}
 
 
-def test_decoding_runs_in_the_jvm(spark, sf001):
-    plan = topics.decode_play_messages_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "ArrowEval" not in plan
-    scan = topics.frame_validation_report_job(spark, sf001).where(F.col("topic") == "song-feed")
-    text = scan._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in text and "topic" in text
+def test_other_subjects_in_the_registry_are_not_parsed(spark):
+    rows = [(1, "play-events-value", 1, '{"type": "record", "fields": [{"name": "song_id", "type": "long"}]}'),
+            (2, "clicks-value", 1, '{"type": "record", "fields": [{"name": "x", "type": "double"}]}')]
+    found = load_registry(spark.createDataFrame(rows, SCHEMA_REGISTRY), ["play-events"])
+    assert [s.schema_id for s in found] == [1]
+
+
+def _apply_in_order(base):
+    """The catalog by applying one message after the other."""
+    reg = registry_fields(pq.read_table(f"{base}/catalog_schemas.parquet").to_pylist())
+    log = {(m["offset"], m["partition"]): m for m in pq.read_table(f"{base}/catalog_topic.parquet").to_pylist()}
+    catalog = {}
+    for _, m in sorted(log.items()):
+        reason, key = check(m["key"], m["topic"], reg, "key")
+        value_reason, song = check(m["value"], m["topic"], reg)
+        if reason or (m["value"] is not None and value_reason):
+            continue
+        catalog.pop(key["id"], None)
+        if m["value"] is not None:
+            catalog[key["id"]] = (*(song[c] for c in ("album", "artist", "name", "genre")), m["partition"], m["offset"])
+    return catalog
+
+
+def test_keyed_catalog_equals_applying_each_message(spark, sf001, odd):
+    for base in (sf001, odd):
+        got = {r.id: (r.album, r.artist, r.name, r.genre, r.partition, r.offset) for r in topics.catalog_from_keyed_topic_job(spark, base).collect()}
+        assert got == _apply_in_order(base) != {}

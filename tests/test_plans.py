@@ -1,4 +1,4 @@
-"""Physical plans: batch jobs stay in the JVM, prune columns and push filters into the scan."""
+"""Physical plans: SQL-expressible jobs stay in the JVM, prune columns and push filters into the scan."""
 
 from __future__ import annotations
 
@@ -12,13 +12,13 @@ def _plan(df) -> str:
 
 def test_batch_jobs_have_no_python_steps(spark, sf001):
     for job in (words.word_count_job, words.running_word_count_job, music.running_play_time_job,
-                music.play_time_changelog_job, topics.frame_validation_report_job, music.late_plays_by_watermark_job):
+                music.play_time_changelog_job, music.late_plays_by_watermark_job):
         plan = _plan(job(spark, sf001))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    totals = keyed_total(music._keyed_plays(spark, sf001), "song_id", "duration", "playTime")
+    totals = keyed_total(music._keyed_plays(spark, sf001, "duration"), "song_id", "duration", "playTime")
     plan = _plan(totals)
     assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,song_id:bigint,duration:bigint>" in plan
     assert "PushedFilters: [IsNotNull(song_id)]" in plan
@@ -26,9 +26,18 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,song-feed)]" in plan
 
 
-def test_hot_key_is_split_into_blocks(spark, sf001):
-    plan = _plan(music.play_time_changelog_job(spark, sf001))
-    assert "_prefix_block" in plan
+def test_repeated_work_is_planned_once(spark, sf001):
+    """The total of the counts comes from the exchange that the counts use, the span of the hours from the hours."""
+    for job in (music.heavy_hitter_songs_job, music.song_play_forecast_job, words.heavy_hitter_words_job):
+        df = job(spark, sf001)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("play_events") + final.count("text_lines") <= 1, job.__name__
+
+
+def test_frames_go_to_python_without_the_rest_of_the_row(spark, sf001):
+    plan = _plan(topics.frame_validation_report_job(spark, sf001).where("topic = 'song-feed'"))
+    assert "EqualTo(topic,song-feed)" in plan and "ArrowEvalPython" in plan and "decoded(value" in plan
 
 
 def test_window_join_shuffles_by_key_and_window(spark, sf001):

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.prefix import running_aggregate
+from streamtally.operators.prefix import ROW_BLOCK, cut_by_rows, running_aggregate
 
 rows_strategy = st.lists(
     st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.one_of(st.none(), st.integers(-50, 50))),
@@ -46,3 +46,14 @@ def test_hot_key_is_spread_over_tasks(spark):
     rows = out.where(F.col("k") == "hot").select("o", "s").collect()
     assert len({r.o // 1000 for r in rows}) == 30
     assert all(r.s == r.o // 3 + 1 for r in rows)
+
+
+def test_one_busy_minute_is_spread_over_blocks(spark):
+    """One song has most plays, all within a minute, so only a bound on rows can split them."""
+    n = 20_000
+    df = spark.range(n).selectExpr("if(id % 10 < 8, 0, id % 97) AS k", "timestamp_millis(id * 60000 div 20000) AS ts", "id AS o", "1L AS v")
+    cut = cut_by_rows(df, ["k"], ["ts", "o"], blocks=16)
+    sizes = {r[ROW_BLOCK]: r["count"] for r in cut.where("k = 0").groupBy(ROW_BLOCK).count().collect()}
+    assert len(sizes) >= 10 and max(sizes.values()) < n / 8
+    ran = running_aggregate(cut, ["k"], ["ts", "o"], F.col(ROW_BLOCK), "v", through="s").where("k = 0").orderBy("o")
+    assert [r.s for r in ran.select("s").collect()] == list(range(1, ran.count() + 1))

@@ -212,3 +212,10 @@ def test_console_sink_runs_to_the_end(spark):
     counts = jobs.word_count_stream(read_folder_stream(spark, f"{root}/src", TEXT_LINES), "value")
     query = print_stream(counts, mode="complete", every=None)
     assert query.lastProgress["numInputRows"] == 1
+
+
+def test_processing_time_counts_every_token_once(spark, sf001):
+    counts = streams.processing_time_word_count_job(spark, sf001)
+    total = words.tokenize_whitespace_job(spark, sf001).count()
+    assert counts.agg({"count": "sum"}).first()[0] == total > 0
+    assert counts.groupBy("window_start", "word").count().where("count > 1").count() == 0
