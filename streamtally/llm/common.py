@@ -43,3 +43,9 @@ class Scratch:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once however often ``body`` names it."""
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def about(df: DataFrame, rows: int) -> DataFrame:
+    """A random sample of about ``rows`` rows of ``df``, drawn where they lie, or all if there are fewer."""
+    n = df.count()
+    return df if n <= rows else df.sample(rows / n, seed=1)

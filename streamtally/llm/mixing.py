@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.common import Scratch
+from streamtally.llm.common import Scratch, about
 
-#: Labelled documents that the classifier learns from at most, chosen by a hash of the text.
+#: Labelled documents that the classifier learns from, about; a random sample if there are more.
 TRAINING_ROWS = 4_000
 #: Pairs of neighbouring bytes are counted in this many classes.
 PAIR_CLASSES = 512
@@ -56,11 +56,11 @@ def fit_domains(labelled: DataFrame, domains: list[str], text_col: str = "text",
                 training_rows: int = TRAINING_ROWS) -> DomainClassifier:
     """Learn ``domains`` from the rows of ``labelled`` that name one of them and have a text.
 
-    Tasks turn texts into byte pairs; the driver gets those of up to ``training_rows`` rows. A domain
+    Tasks turn texts into byte pairs; the driver gets those of about ``training_rows`` rows. A domain
     without labelled rows gets a small probability everywhere; without any rows all are equally likely.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(domain_col).alias("domain")).where(
-        F.col("domain").isin(domains) & (F.char_length("text") > 0)).orderBy(F.xxhash64("text"), "domain").limit(training_rows)
+    named = labelled.select(F.col(text_col).alias("text"), F.col(domain_col).alias("domain")).where(F.col("domain").isin(domains))
+    rows = about(named, training_rows).where(F.char_length("text") > 0)
 
     def pairs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:

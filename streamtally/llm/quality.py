@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents that a model learns from at most, chosen by a hash of the id.
+from streamtally.llm.common import about
+
+#: Labelled documents that a model learns from, about; a random sample if there are more.
 TRAINING_ROWS = 20_000
 #: Shares of the pooled covariance and of the own diagonal in a class covariance.
 POOLED, DIAGONAL = 0.05, 0.05
@@ -95,7 +97,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     the share of label 1 as every document's score, 0.5 if there are no labels.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    marked = marked.where("id is not null and label in (0, 1)").orderBy(F.xxhash64("id"), "id", "label").limit(training_rows)
+    marked = about(marked.where("id is not null and label in (0, 1)"), training_rows)
     width = len(FEATURES) + 1
 
     def moments(part: pa.RecordBatch, x: np.ndarray) -> pa.RecordBatch:
