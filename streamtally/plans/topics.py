@@ -71,6 +71,21 @@ def topic_replay_earliest_job(spark: SparkSession, base: str, topic: str = SONG_
     return distinct_messages(read_table(spark, base, "topic_messages").where(F.col("topic") == topic), TOPIC_KEY)
 
 
+def unread_messages_job(spark: SparkSession, base: str) -> DataFrame:
+    """What the latest start of each consumer group finds to read, by topic and partition.
+
+    A group reads on from its committed offset. Without one it starts at the end of the log and gets only
+    what arrives afterwards. Partitions without such messages have a row with 0.
+    """
+    starts = latest_per_key(read_table(spark, base, "job_starts").withColumn("group_topic", F.struct("group_name", "topic", "partition")),
+                            "group_topic", ["committed_offset", "log_end_offset"], ["started_at", "start_id"])
+    starts = starts.select("group_topic.*", F.coalesce("committed_offset", "log_end_offset").alias("from_offset"))
+    log = distinct_messages(read_table(spark, base, "topic_messages"), TOPIC_KEY, TOPIC_KEY)
+    read = (starts["topic"] == log["topic"]) & (starts["partition"] == log["partition"]) & (log["offset"] >= starts["from_offset"])
+    return starts.join(log, read, "left").groupBy("group_name", starts["topic"], starts["partition"], "from_offset").agg(
+        F.count("offset").alias("messages"), F.max("offset").alias("last_offset"))
+
+
 # --- decoding ----------------------------------------------------------------------------------
 
 def _decode_and_store(spark: SparkSession, base: str, topic: str, fields, label: str) -> DataFrame:
@@ -156,3 +171,10 @@ TOPIC_REPLAY_EARLIEST_SQL = f"""
 SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM {_MESSAGES}
 WHERE topic = 'song-feed'
 """
+
+UNREAD_MESSAGES_SQL = f"""
+WITH s AS (SELECT group_name, topic, "partition", arg_max(coalesce(committed_offset, log_end_offset), (started_at, start_id)) AS from_offset
+           FROM job_starts GROUP BY ALL)
+SELECT s.group_name, s.topic, s."partition", s.from_offset, count(m."offset")::BIGINT AS messages, max(m."offset") AS last_offset
+FROM s LEFT JOIN {_MESSAGES} m ON m.topic = s.topic AND m."partition" = s."partition" AND m."offset" >= s.from_offset GROUP BY ALL
+"""

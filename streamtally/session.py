@@ -8,6 +8,7 @@ executors on other hosts.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -46,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = sc._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="streamtally-")
         sc.setCheckpointDir(root)

@@ -88,7 +88,18 @@ CATALOG_SCHEMAS = T.StructType([
     *SCHEMA_REGISTRY.fields[1:],
 ])
 
+JOB_STARTS = T.StructType([
+    T.StructField("start_id", T.LongType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("group_name", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("committed_offset", T.LongType()),
+    T.StructField("log_end_offset", T.LongType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
+    "job_starts": JOB_STARTS,
     "catalog_topic": TOPIC_MESSAGES,
     "catalog_schemas": CATALOG_SCHEMAS,
     "play_events": PLAY_EVENTS,

@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["play_events", "song_feed", "topic_messages", "schema_registry", "text_lines", "grades", "salaries",
-          "documents", "events"]
+          "documents", "events", "job_starts"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
