@@ -7,6 +7,7 @@ this lattice: its cells are nearly round, so close vectors fall into one cell mo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,6 +24,8 @@ from streamtally.llm.components import components, local_components
 TABLES, PROBES, CELL = 6, 4, 0.15
 #: Vectors of a cell that one task compares with as many others; fuller cells are dealt out in blocks.
 BLOCK_VECTORS = 2048
+#: Vectors, about, that a task takes at a time, of many small cells together.
+CALL_VECTORS = 20_000
 _SEED = 8
 
 
@@ -102,42 +105,56 @@ def _first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return first
 
 
+def _near_pairs(units: np.ndarray, group: np.ndarray, block: np.ndarray, crossed: np.ndarray, least_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows in one group at ``least_cosine`` or above; ``group`` is sorted.
+
+    In ``crossed`` groups only rows of different blocks are compared. Small groups are compared all at once,
+    each row with the one behind it, then with the next; large ones by matrix products.
+    """
+    starts, sizes = np.unique(group, return_index=True, return_counts=True)[1:]
+    small = np.flatnonzero(np.repeat(sizes, sizes) <= 64)
+    ahead = 1
+    while len(small := small[small + ahead < len(group)]):
+        small = small[group[small] == group[small + ahead]]
+        a = small[~crossed[small] | (block[small] != block[small + ahead])]
+        for at in range(0, len(a), 50_000):
+            x = a[at:at + 50_000]
+            near = np.einsum("ij,ij->i", units[x], units[x + ahead]) >= least_cosine
+            yield x[near], x[near] + ahead
+        ahead += 1
+    for start, size in zip(starts[sizes > 64], sizes[sizes > 64]):
+        for at in range(start, start + size, 256):
+            a, b = np.nonzero(units[at:min(at + 256, start + size)] @ units[at:start + size].T >= least_cosine)
+            a, b = a + at, b + at
+            once = (a < b) & (~crossed[a] | (block[a] != block[b]))
+            yield a[once], b[once]
+
+
 def _compare(least_cosine: float):
-    """Compare the vectors of one pair of blocks in a cell.
+    """Compare the vectors in each pair of blocks of each cell.
 
-    Returns the links of each vector that count here (``number``, ``links``), and ties (``high``,
+    Returns the links of each vector that count there (``number``, ``links``), and ties (``high``,
     ``low``) that connect what is linked, so a large group doesn't give all its pairs.
     """
-    def run(key: tuple, table: pa.Table) -> pa.Table:
-        cell, one, two = (k.as_py() for k in key)
-        n = table.num_rows
-        block, copies = table.column("block").to_numpy(), table.column("copies").to_numpy()
-        units, links = _units(table.column("vector"), n), np.zeros(n, dtype=np.int64)
-        left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
-        tied_a, tied_b, own = [], [], None
-        for at in range(0, len(left), 256):
-            a, b = np.nonzero(units[left[at:at + 256]] @ units[right].T >= least_cosine)
-            a, b = left[at + a], right[b]
-            if one == two:
-                a, b = a[a < b], b[a < b]
-            if not len(a):
-                continue
-            own = cells(units) if own is None else own
-            tied_a.append(a)
-            tied_b.append(b)
-            for part in range(0, len(a), 100_000):
-                x, y = a[part:part + 100_000], b[part:part + 100_000]
-                here = _first_shared(own[x], own[y]) == cell
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("cell", "ascending"), ("one", "ascending"), ("two", "ascending")])
+        n, (cell, one, two, block, copies, number, node) = table.num_rows, (
+            table.column(c).to_numpy() for c in ("cell", "one", "two", "block", "copies", "number", "node"))
+        group = np.cumsum(np.concatenate(([False], (cell[1:] != cell[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1]))))
+        units, links, tied = _units(table.column("vector"), n), np.zeros(n, dtype=np.int64), []
+        for a, b in _near_pairs(units, group, block, one != two, least_cosine):
+            for at in range(0, len(a), 100_000):
+                x, y = a[at:at + 100_000], b[at:at + 100_000]
+                rows, place = np.unique(np.concatenate((x, y)), return_inverse=True)
+                own = cells(units[rows])
+                here = _first_shared(own[place[:len(x)]], own[place[len(x):]]) == cell[x]
                 np.add.at(links, x[here], copies[y[here]])
                 np.add.at(links, y[here], copies[x[here]])
-        linked, low = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        if tied_a:
-            label = local_components(n, np.concatenate(tied_a), np.concatenate(tied_b))
-            linked = np.flatnonzero(label != np.arange(n))
-            low = label[linked]
-        counted, node = np.flatnonzero(links), table.column("node").to_numpy()
-        counts = {"number": table.column("number").to_numpy()[counted], "links": links[counted]}
-        ties = {"high": node[linked], "low": node[low]}
+                tied.append((x, y))
+        label = local_components(n, *(np.concatenate(t) for t in zip(*tied, strict=True))) if tied else np.arange(n)
+        linked, counted = np.flatnonzero(label != np.arange(n)), np.flatnonzero(links)
+        counts = {"number": number[counted], "links": links[counted]}
+        ties = {"high": node[linked], "low": node[label[linked]]}
         return pa.table({**{k: pa.array([*v.tolist(), *[None] * len(linked)], pa.int64()) for k, v in counts.items()},
                          **{k: pa.array([*[None] * len(counted), *v.tolist()], pa.int64()) for k, v in ties.items()}})
 
@@ -178,15 +195,17 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, id_col: str = "vec_id"
     dealt = spread.join(full, "cell", "left").withColumn("block", F.pmod(F.xxhash64("number"), F.coalesce("blocks", F.lit(1))).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))).select(
         "cell", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "number", "node", "copies", "vector")
-    pairs = ("cell", "one", "two")
-    # An explicit shuffle, since a join by cell alone would leave all blocks of a cell in one task.
-    found = scratch.keep(dealt.repartition(*pairs).groupBy(*pairs).applyInArrow(
+    # Pairs of blocks are dealt to calls by hash, with those of vectors of equal length.
+    calls = max(1, math.ceil(alike.count() * TABLES * PROBES / CALL_VECTORS))
+    call = F.pmod(F.xxhash64("cell", "one", "two"), F.lit(calls)).alias("call")
+    found = scratch.keep(dealt.groupBy(call, F.size("vector").alias("width")).applyInArrow(
         _compare(least_cosine), "number long, links long, high long, low long"))
 
     ties = components(found.where("high is not null").select("high", "low"), scratch)
     links = found.where("number is not null").groupBy("number").agg(F.sum("links").alias("links"))
     placed = scratch.keep(alike.select("same", "node", "number", "copies").join(links, "number", "left").join(ties, "node", "left").select(
         "same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")))
+    scratch.drop(alike, full, found)
     done = rows.join(placed, "same", "left").select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                                                     F.coalesce("component_id", "id").alias("component_id"))
     return done.withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))

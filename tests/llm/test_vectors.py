@@ -49,7 +49,7 @@ def _vectors(seed: int) -> list[list[float] | None]:
     rng = np.random.default_rng(seed)
     base = rng.normal(size=(60, 24))
     out = [b + rng.normal(size=24) * noise for b in base for noise in (0, 0.02, 0.15, 0.45)]
-    out += [base[0] * s for s in (1, 1, 1, 3.5, 1e-30)] + [base[1] + rng.normal(size=24) * 0.05 for _ in range(80)]
+    out += [base[0] * s for s in (1, 1, 1, 3.5, 1e-30)] + [base[1] + rng.normal(size=24) * 0.05 for _ in range(300)]
     return [v.tolist() for v in out] + [None, [], [0.0] * 24, [math.nan] * 24, [math.inf, *[1.0] * 23], [None, *[1.0] * 23], [1.0, 2.0]]
 
 
