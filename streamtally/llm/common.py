@@ -24,19 +24,18 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark, self.label = spark, label
-        self.paths: dict[int, str] = {}
+        self.paths: dict[DataFrame, str] = {}
 
     def keep(self, df: DataFrame) -> DataFrame:
         path = work_path(self.spark, self.label)
         df.write.parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
-        self.paths[id(stored)] = path
-        stored._scratch = self  # the id stays valid while the frame lives
+        self.paths[stored] = path
         return stored
 
     def drop(self, *stored: DataFrame) -> None:
         for df in stored:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(df)))
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(df))
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 

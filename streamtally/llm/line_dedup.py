@@ -55,6 +55,7 @@ def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "
     bodies = scratch.keep(_of_same_document(lean, suspects, "inner").select("id", "version", F.posexplode(F.transform(
         "chunks", lambda c, k: F.when(F.array_contains("places", k), c))).alias("at", "chunk"))
         .where("chunk is not null").select("id", "version", "at", "chunk.*"))
+    scratch.drop(places, repeated)
     # The join compares the bytes: equal bodies share a passage number, other texts of the same hash don't.
     passages = scratch.keep(bodies.groupBy("body").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
                             .where("n > 1").select("body", "first_id", F.monotonically_increasing_id().alias("passage")))

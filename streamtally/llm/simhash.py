@@ -135,6 +135,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     found = components(links.unionByName(tied), scratch)
     placed = scratch.keep(distinct.join(found, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")))
+    scratch.drop(distinct, links)
     return prints.join(placed, "fingerprint", "left").select(
         "id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))

@@ -150,7 +150,9 @@ def write_archive(spark: SparkSession, pages: DataFrame, folder: str | None = No
         if bundle:
             bundle.close()
 
-    return scratch.keep(planned.mapInArrow(write, _SCHEMA))
+    index = scratch.keep(planned.mapInArrow(write, _SCHEMA))
+    scratch.drop(shared)
+    return index
 
 
 def read_archive(index: DataFrame, with_payload: bool = True) -> DataFrame:
