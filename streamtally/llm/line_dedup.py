@@ -1,9 +1,9 @@
 """Removal of multi-line passages that repeat across documents.
 
-A document is cut into chunks of whole lines. Where a chunk ends depends only on the last lines in
-it: a hash rolled over the hashes of two lines picks the boundaries, so text inserted before a
-passage does not shift the chunks inside it. A chunk of two or more lines that another document, or
-an earlier part of the same one, also holds is removed everywhere but in its first place.
+Every two neighbouring lines are looked up in all documents. Where an earlier place holds the same
+two, both are cut. So a repeated passage goes from its first line to its last, wherever it stands
+and whatever surrounds it, and stays in its first place only. A line that repeats alone, between
+other neighbours, is no passage and stays.
 """
 
 from __future__ import annotations
@@ -13,64 +13,81 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.common import Scratch, let
 
-#: Expected number of lines in a chunk.
-CHUNK_LINES = 3
 
+def _lines(text: Column) -> Column:
+    """The lines of ``text`` that have more than white space, each with the blank lines below it.
 
-def _chunks(text: Column, chunk_lines: int) -> Column:
-    """Array of (body, lines): the consecutive chunks of ``text``, bodies without the newline between them."""
-    def cut(lines: Column) -> Column:
-        def ends(hashes: Column) -> Column:
-            return F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: (i == F.size(lines)) | (
-                F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)), F.lit(chunk_lines)) == 0))
+    Blank lines at the top are an item of their own. Joined by newlines, the items are ``text`` again.
+    """
+    return F.split(text, r"\n(?=[^\S\n]*\S)")
+
+
+def _body(line: Column) -> Column:
+    """What counts when lines are compared: all but the white space at the end."""
+    return F.rtrim(line, F.lit(" \t\n\x0b\f\r"))
 
-        return let(let(F.transform(lines, lambda line: F.xxhash64(line)), ends), lambda at: F.transform(at, lambda end, k: let(
-            F.coalesce(F.get(at, k - 1), F.lit(0)), lambda start: F.struct(
-                F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("body"), (end - start).alias("lines")))))
 
-    return let(F.split(text, "\n"), cut)
+def _pair_hashes(lines: Column) -> Column:
+    """For each line: a hash of it and the next one, null if there is no next one or this one is blank."""
+    return let(F.transform(lines, lambda x: let(_body(x), lambda body: F.when(body != "", F.xxhash64(body)))), lambda hashes: F.transform(
+        hashes, lambda own, k: let(F.get(hashes, k + 1), lambda after: F.when(own.isNotNull() & after.isNotNull(), F.xxhash64(own, after)))))
 
 
-def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """``docs`` with repeated chunks cut from the text, and a count ``removed_lines`` of the lines cut.
+def _with_next(places: Column) -> Column:
+    """The places of pairs as those of their lines, each once."""
+    return F.array_union(places, F.transform(places, lambda at: at + 1))
 
-    The first place of a chunk is the one in the smallest id, and there the topmost. Chunks are
-    matched by hash and then compared byte by byte, so different texts never count as repeats. Chunks
-    of white space alone stay. No row is dropped: a document whose every chunk repeats earlier ones
-    keeps an empty text. Null and empty texts stay as they are. Rows with equal id and text are one
-    document to this operator and get equal results; rows without an id count as one document that
-    comes last. An empty table gives an empty table. Other columns pass through, and one named
-    ``removed_lines`` is replaced.
+
+def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated passages of two or more lines cut from the text, and a count ``removed_lines`` of the lines cut.
+
+    The first place of two lines is the one in the smallest id, and there the topmost. Lines are
+    matched by hash and then compared byte by byte, so different ones never count as repeats; only
+    blank lines and white space at line ends make no difference. The first place of a line always
+    stays. No row is dropped: a document whose every line is cut keeps an empty text. Null, empty and
+    blank texts stay as they are. Rows with equal id and text are one document to this operator and
+    get equal results; rows without an id come last. An empty table gives an empty table. Other
+    columns pass through, and one named ``removed_lines`` is replaced.
     """
     scratch = Scratch(spark, "line-dedup")
     own = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
                       F.col(text_col).alias("text"))
-    lean = own.where(F.instr("text", "\n") > 0).select("id", "version", "text", _chunks(F.col("text"), chunk_lines).alias("chunks"))
-    places = scratch.keep(lean.select("id", "version", F.posexplode(F.transform("chunks", lambda c: F.when(
-        (c["lines"] > 1) & c["body"].rlike(r"\S"), F.xxhash64(c["body"])))).alias("at", "hash")).where("hash is not null"))
+    lean = own.where(F.instr("text", "\n") > 0).select("id", "version", "text")
+    places = scratch.keep(lean.select("id", "version", F.posexplode(_pair_hashes(_lines(F.col("text")))).alias("at", "hash"))
+                          .where("hash is not null"))
     repeated = scratch.keep(places.groupBy("hash").count().where("count > 1").select("hash"))
     suspects = places.join(repeated, "hash", "left_semi").groupBy("id", "version").agg(F.collect_set("at").alias("places"))
-
-    bodies = scratch.keep(_of_same_document(lean, suspects, "inner").select("id", "version", F.posexplode(F.transform(
-        "chunks", lambda c, k: F.when(F.array_contains("places", k), c))).alias("at", "chunk"))
-        .where("chunk is not null").select("id", "version", "at", "chunk.*"))
+    lines = scratch.keep(_of_same_document(lean, suspects, "inner").select("id", "version", F.explode(let(
+        _lines(F.col("text")), lambda all_: F.transform(_with_next(F.col("places")), lambda at: F.struct(
+            at.alias("at"), _body(F.get(all_, at)).alias("body"))))).alias("line")).select("id", "version", "line.*"))
     scratch.drop(places, repeated)
-    # The join compares the bytes: equal bodies share a passage number, other texts of the same hash don't.
-    passages = scratch.keep(bodies.groupBy("body").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
-                            .where("n > 1").select("body", "first_id", F.monotonically_increasing_id().alias("passage")))
-    repeats = bodies.join(passages, "body").groupBy("id", "version", "passage").agg(
-        F.collect_set("at").alias("at"), F.min("at").alias("top"), F.first("lines").alias("lines"),
-        F.first(F.col("id").eqNullSafe(F.col("first_id"))).alias("is_first"))
-    cuts = repeats.select("id", "version", "lines", F.when(F.col("is_first"), F.array_remove("at", F.col("top")))
-                          .otherwise(F.col("at")).alias("at")).groupBy("id", "version").agg(
-        F.flatten(F.collect_list("at")).alias("places"), F.sum(F.col("lines") * F.size("at")).alias("removed"))
-
-    left = F.filter(_chunks(F.col("text"), chunk_lines), lambda _, k: ~F.array_contains("places", k))
-    text = F.when(F.size("places") > 0, F.array_join(F.transform(left, lambda c: c["body"]), "\n")).otherwise(F.col("text"))
-    done = _of_same_document(own, cuts, "left").select("row", text.alias("text"), F.coalesce("removed", F.lit(0)).alias("removed"))
-    columns = [F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "removed_lines"]
-    return done.select(*columns, F.col("removed").alias("removed_lines"))
+
+    # The join compares the bytes: equal lines share a number, other lines of the same hash don't.
+    numbers = scratch.keep(lines.groupBy("body").count().where("count > 1").select("body", F.monotonically_increasing_id().alias("number")))
+    numbered = lines.join(numbers, "body").groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("at", "number"))).alias("own"))
+    pairs = scratch.keep(numbered.select("id", "version", F.explode(F.transform("own", lambda x, k: let(F.get("own", k + 1), lambda after: F.when(
+        after["at"] == x["at"] + 1, F.struct(x["at"].alias("at"), x["number"].alias("one"), after["number"].alias("two")))))).alias("pair"))
+        .where("pair is not null").select("id", "version", "pair.*"))
+    scratch.drop(lines, numbers)
+
+    firsts = pairs.groupBy("one", "two").agg(F.count("*").alias("n"), F.min(F.struct(
+        F.col("id").isNull().alias("last"), "id", "version", "at")).alias("first")).where("n > 1")
+    # In a run of equal lines, a pair can overlap its own first place.
+    overlaps = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version")) & (F.col("at") <= F.col("first.at") + 1)
+    cuts = pairs.join(firsts, ["one", "two"]).where(~overlaps).groupBy("id", "version").agg(F.collect_set("at").alias("places"))
+
+    def cut(lines: Column) -> Column:
+        left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), _with_next(F.col("places"))), lambda at: F.get(lines, at))
+        return F.when(F.exists(left, lambda line: _body(line) != ""), F.array_join(left, "\n")).otherwise("")
+
+    def n_lines(text: Column) -> Column:
+        return F.when(text == "", 0).otherwise(F.size(F.split(text, "\n")))
+
+    done = _of_same_document(own, cuts, "left").select("row", "text", F.when(F.col("places").isNotNull(), let(
+        let(_lines(F.col("text")), cut), lambda left: F.struct(left.alias("text"), (n_lines(F.col("text")) - n_lines(left)).cast("long").alias("removed")))).alias("cut"))
+    text = F.when(F.col("cut").isNotNull(), F.col("cut.text")).otherwise(F.col("text"))
+    columns = [text.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "removed_lines"]
+    return done.select(*columns, F.coalesce("cut.removed", F.lit(0)).cast("long").alias("removed_lines"))
 
 
 def _of_same_document(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:

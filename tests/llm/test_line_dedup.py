@@ -54,3 +54,21 @@ def test_odd_rows(spark):
     assert texts[7] == [(long, 0)] * 2, "copies of one row count as one document"
     assert sorted(r for _, r in texts[-1])[1] > 2000
     assert _run(spark, []) == []
+
+
+def test_short_passages_go_from_first_to_last_line(spark):
+    rows, own = [], {}
+    for i in range(40):
+        passage = _lines(1000 + i, 2 + i % 7)
+        above, below = _lines(2000 + i, 1 + i % 3), _lines(3000 + i, 1 + i % 2)
+        rows += [(i, "\n".join(_lines(4000 + i, 2) + passage)), (100 + i, "\n".join([*above, *passage, *below]))]
+        own[100 + i] = "\n".join(above + below), len(passage)
+    got = {i: (text, removed) for i, text, removed, _ in _run(spark, rows)}
+    assert {i: got[i] for i in own} == own
+    assert all(got[i] == (text, 0) for i, text in rows if i < 100)
+
+
+def test_copies_become_empty_and_single_lines_stay(spark):
+    a, b, c, d = _lines(8, 4)
+    rows = [(1, f"{a}\n\n{b}\n{c}"), (2, f"\n{a}\n{b} \n \n{c}\n"), (3, f"{d}\n{b}\n{d}x"), (4, f"{d}y\n{d}y\n{d}y\n{d}y")]
+    assert [r[1:3] for r in _run(spark, rows)] == [(rows[0][1], 0), ("", 6), (rows[2][1], 0), (f"{d}y\n{d}y", 2)]
