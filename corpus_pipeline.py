@@ -15,7 +15,7 @@ from streamtally.llm.common import read
 from streamtally.llm.line_dedup import remove_repeated_chunks
 from streamtally.llm.mixing import mix
 from streamtally.llm.queries import GOOD_SCORE, LANGUAGE_SHARES, held_out, pack_documents
-from streamtally.llm.simhash import keep_first_of_each
+from streamtally.llm.simhash import keep_first_of_each, near_duplicates
 from streamtally.session import work_path
 
 
@@ -31,8 +31,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near copies."""
-    return keep_first_of_each(spark, docs)
+    """Keep the document of the smallest id of each group of near copies.
+
+    Cutting passages leaves of a near copy only the lines that differ, which resemble nothing. So documents
+    are compared by their whole texts first, and then by what is left of them.
+    """
+    whole = read(spark, sf_dir, "documents").join(docs.select("doc_id"), "doc_id", "left_semi")
+    later = near_duplicates(spark, whole).where("id <> component_id").select(F.col("id").alias("later_id")).distinct()
+    return keep_first_of_each(spark, docs.join(later, F.col("doc_id") == F.col("later_id"), "left_anti"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from streamtally.session import work_path
 
@@ -31,3 +33,17 @@ def test_stages_on_empty_documents(spark, data_dir):
     empty = spark.read.parquet(f"{base}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, base).count() == 0, name
+
+
+def test_copies_leave_no_text(spark, tmp_path):
+    rng = random.Random(2)
+    lines = [" ".join(f"w{rng.randrange(5000)}" for _ in range(12)) for _ in range(210)]
+    first, own = lines[:200], lines[200:]
+    near = [*first[:100], f"{first[100]} more", *first[101:]]
+    texts = {1: first, 2: first, 3: near, 4: own[:5] + first[20:31] + own[5:]}
+    rows = [(i, "\n".join(t), "en", "web", len("\n".join(t))) for i, t in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert {r.doc_id: r.text for r in docs.collect()} == {1: "\n".join(first), 4: "\n".join(own)}
