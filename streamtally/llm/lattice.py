@@ -150,7 +150,10 @@ def _compare(least_cosine: float):
                 here = _first_shared(own[place[:len(x)]], own[place[len(x):]]) == cell[x]
                 np.add.at(links, x[here], copies[y[here]])
                 np.add.at(links, y[here], copies[x[here]])
-                tied.append((x, y))
+                # One tie for each row at most is kept of these pairs.
+                lowest = local_components(len(rows), place[:len(x)], place[len(x):])
+                joined = np.flatnonzero(lowest != np.arange(len(rows)))
+                tied.append((rows[joined], rows[lowest[joined]]))
         label = local_components(n, *(np.concatenate(t) for t in zip(*tied, strict=True))) if tied else np.arange(n)
         linked, counted = np.flatnonzero(label != np.arange(n)), np.flatnonzero(links)
         counts = {"number": number[counted], "links": links[counted]}
@@ -167,6 +170,20 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _deal(spread: DataFrame, full: DataFrame, n_vectors: int) -> DataFrame:
+    """The rows of ``spread`` dealt to the pairs of blocks of their cell, and these by hash to calls of about ``CALL_VECTORS`` rows.
+
+    A row of a ``full`` cell goes to as many pairs as the cell has blocks.
+    """
+    blocks = F.coalesce("blocks", F.lit(1))
+    more = full.agg(F.sum(F.col("count") * (F.col("blocks") - 1))).first()[0] or 0
+    calls = max(1, math.ceil((n_vectors * TABLES * PROBES + more) / CALL_VECTORS))
+    dealt = spread.join(full.select("cell", "blocks"), "cell", "left").withColumn("block", F.pmod(F.xxhash64("number"), blocks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "cell", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "number", "node", "copies", "vector")
+    return dealt.withColumn("call", F.pmod(F.xxhash64("cell", "one", "two"), F.lit(calls)))
+
+
 def near_vectors(spark: SparkSession, vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                  least_cosine: float = 0.9) -> DataFrame:
     """(id, n_links, component_id, kept) for every row of ``vectors``.
@@ -191,14 +208,8 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, id_col: str = "vec_id"
     spread = alike.select("number", "node", "copies", "vector").mapInArrow(
         _to_cells, f"cell long, number long, node long, copies long, vector {item}")
     full = scratch.keep(spread.groupBy("cell").count().where(F.col("count") > BLOCK_VECTORS)
-                        .select("cell", F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("blocks")))
-    dealt = spread.join(full, "cell", "left").withColumn("block", F.pmod(F.xxhash64("number"), F.coalesce("blocks", F.lit(1))).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))).select(
-        "cell", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "number", "node", "copies", "vector")
-    # Pairs of blocks are dealt to calls by hash, with those of vectors of equal length.
-    calls = max(1, math.ceil(alike.count() * TABLES * PROBES / CALL_VECTORS))
-    call = F.pmod(F.xxhash64("cell", "one", "two"), F.lit(calls)).alias("call")
-    found = scratch.keep(dealt.groupBy(call, F.size("vector").alias("width")).applyInArrow(
+                        .select("cell", "count", F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("blocks")))
+    found = scratch.keep(_deal(spread, full, alike.count()).groupBy("call", F.size("vector").alias("width")).applyInArrow(
         _compare(least_cosine), "number long, links long, high long, low long"))
 
     ties = components(found.where("high is not null").select("high", "low"), scratch)

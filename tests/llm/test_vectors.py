@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from streamtally.llm import lattice, topk
@@ -83,3 +84,29 @@ def test_near_vectors_odd_rows(spark):
     got = sorted((r.id or 0, r.n_links, r.component_id or 0, r.kept) for r in near_vectors(spark, frame).collect())
     assert got == [(0, 0, 0, True), (5, 2, 5, True), (5, 2, 5, True), (8, 2, 5, False), (9, 0, 9, True)]
     assert near_vectors(spark, frame.limit(0)).count() == 0
+
+
+def _near_copies(n: int) -> list[list[float]]:
+    rng = np.random.default_rng(7)
+    return (rng.normal(size=64) + rng.normal(size=(n, 64)) * 0.01).tolist()
+
+
+def test_calls_stay_small_when_vectors_are_alike(spark, monkeypatch):
+    monkeypatch.setattr(lattice, "BLOCK_VECTORS", 20)
+    monkeypatch.setattr(lattice, "CALL_VECTORS", 200)
+    rows = [(i, i, 1, v) for i, v in enumerate(_near_copies(200))]
+    alike = spark.createDataFrame(rows, "number long, node long, copies long, vector array<double>")
+    cells = spark.range(lattice.TABLES * lattice.PROBES).withColumnRenamed("id", "cell")
+    full = cells.selectExpr("cell", "200L as count", "10 as blocks")
+    sizes = [r["count"] for r in lattice._deal(cells.crossJoin(alike), full, 200).groupBy("call").count().collect()]
+    assert sum(sizes) == 24 * 200 * 10 and max(sizes) < 1000
+
+
+def test_pairs_become_ties_at_once(monkeypatch):
+    held, plain = [], lattice.local_components
+    monkeypatch.setattr(lattice, "local_components", lambda n, a, b: held.append(len(a)) or plain(n, a, b))
+    n = 700
+    whole = {c: pa.array(range(n)) if c in ("number", "node") else pa.array([int(c == "copies")] * n) for c in ("cell", "one", "two", "block", "copies", "number", "node")}
+    found = lattice._compare(0.9)(pa.table({**whole, "vector": pa.array(_near_copies(n))}))
+    assert held[-1] < 10 * n < n * (n - 1) / 2
+    assert [r["low"] for r in found.to_pylist() if r["high"] is not None] == [0] * (n - 1)
