@@ -4,7 +4,8 @@ Two 64-bit fingerprints that differ in at most ``2 r`` bits have a number betwee
 from each in at most ``r`` bits. So every fingerprint stands for all numbers within half the radius,
 and documents that share such a number are near copies. The numbers are dealt to tasks by some of
 their bits: a fingerprint travels once to each bit pattern that its numbers can have there, and the
-task makes the numbers of that pattern. That sends dozens of rows in place of thousands.
+task makes the numbers of that pattern. That sends dozens of rows in place of thousands. Near copies
+agree in most bits and crowd into few patterns, so crowded patterns are dealt on by further bits.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from streamtally.llm.common import Scratch
 from streamtally.llm.components import components, local_components
 
 BITS, SEED = 64, 42
-#: Numbers that one task should hold at once; only the dealing depends on it, not the result.
+#: Numbers that one task should hold at once, and at most twice as many; only the dealing depends on it, not the result.
 NUMBERS_PER_TASK = 4_000_000
+#: Further bits by which crowded patterns are dealt on at a time.
+FURTHER_BITS = 8
 #: Shingles whose bits are counted together.
 _STEP = 4096
 
@@ -59,6 +62,66 @@ def _flips(bits: list[int], most: int) -> list[np.ndarray]:
             for k in range(most + 1)]
 
 
+def deal_numbers(prints: DataFrame, reach: int) -> tuple[DataFrame, list[list[int]]]:
+    """The ``fingerprint``s dealt to the bit patterns of the numbers within ``reach`` bits of them, and the bits dealt at each depth.
+
+    A row (depth, pattern, used, node, fingerprint) stands for the numbers that have ``pattern`` in the
+    bits dealt down to ``depth``, where ``used`` bits differ from the fingerprint. Each number belongs to
+    one pattern. The driver holds the crowded patterns: fewer than one for 1,000 fingerprints at each depth.
+    """
+    numbers = prints.count() * sum(math.comb(BITS, k) for k in range(reach + 1))
+    n_first = min(24, max(8, math.ceil(math.log2(max(1, numbers / NUMBERS_PER_TASK)))))
+    dealt = [[round(i * BITS / n_first) for i in range(n_first)]]
+    rest = [b for b in range(BITS) if b not in dealt[0]]
+    crowded: list[np.ndarray] = []
+
+    def deal(own: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each depth: (index in ``own``, used, pattern) of the rows that end there."""
+        at, used, pattern = np.arange(len(own)), np.zeros(len(own), dtype=np.int8), np.zeros(len(own), dtype=np.uint64)
+        for depth, bits in enumerate(dealt):
+            mask, flips, rows = np.uint64(sum(1 << b for b in bits)), _flips(bits, reach), []
+            for spent in range(reach + 1):
+                here = np.flatnonzero(used == spent)
+                for more, masks in enumerate(flips[:reach - spent + 1]):
+                    found = ((pattern[here] | own[at[here]] & mask)[:, None] ^ masks).ravel()
+                    rows.append((np.repeat(at[here], len(masks)), np.full(len(found), spent + more, dtype=np.int8), found))
+            at, used, pattern = (np.concatenate(x) for x in zip(*rows, strict=True))
+            on = np.isin(pattern, crowded[depth]) if depth < len(crowded) else np.zeros(len(at), dtype=bool)
+            yield at[~on], used[~on], pattern[~on]
+            at, used, pattern = at[on], used[on], pattern[on]
+
+    def slices(parts: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+        for part in parts:
+            for start in range(0, len(part), 2000):
+                some = part.iloc[start:start + 2000]
+                yield some, some["fingerprint"].to_numpy().view(np.uint64)
+
+    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free = BITS - sum(map(len, dealt))
+        made = np.array([sum(math.comb(free, k) for k in range(reach - spent + 1)) for spent in range(reach + 1)])
+        for _, own in slices(parts):
+            *_, (_, used, pattern) = deal(own)
+            patterns, place = np.unique(pattern, return_inverse=True)
+            yield pd.DataFrame({"pattern": patterns.view(np.int64), "n": np.bincount(place, made[used], len(patterns)).astype(np.int64)})
+
+    def spread(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some, own in slices(parts):
+            for depth, (at, used, pattern) in enumerate(deal(own)):
+                yield pd.DataFrame({"depth": np.int8(depth), "pattern": pattern.view(np.int64), "used": used,
+                                    "node": some["node"].to_numpy()[at], "fingerprint": own[at].view(np.int64)})
+
+    lean = prints.select("node", "fingerprint")
+    while rest:
+        full = lean.mapInPandas(count, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).where(F.col("n") > 2 * NUMBERS_PER_TASK)
+        found = np.array([r.pattern for r in full.select("pattern").collect()], dtype=np.int64).view(np.uint64)
+        if not len(found):
+            break
+        crowded.append(found)
+        dealt.append(rest[:FURTHER_BITS])
+        rest = rest[FURTHER_BITS:]
+    return lean.mapInPandas(spread, "depth byte, pattern long, used byte, node long, fingerprint long"), dealt
+
+
 def near_links(spark: SparkSession, prints: DataFrame, max_bits: int, scratch: Scratch) -> DataFrame:
     """Links (high, low) that connect the ``node``s whose ``fingerprint``s differ in up to ``max_bits`` bits.
 
@@ -66,23 +129,12 @@ def near_links(spark: SparkSession, prints: DataFrame, max_bits: int, scratch: S
     of them through others, so groups of near copies don't give all their pairs.
     """
     half = math.ceil(max_bits / 2)
-    numbers = prints.count() * sum(math.comb(BITS, k) for k in range(half + 1))
-    n_dealt = min(24, max(8, math.ceil(math.log2(max(1, numbers / NUMBERS_PER_TASK)))))
-    dealt = [round(i * BITS / n_dealt) for i in range(n_dealt)]
-    free = [b for b in range(BITS) if b not in dealt]
-    pattern = np.uint64(sum(1 << b for b in dealt))
-    outer, inner = _flips(dealt, half), _flips(free, half)
-
-    def deal(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            own = part["fingerprint"].to_numpy().view(np.uint64)
-            for used, masks in enumerate(outer):
-                yield pd.DataFrame({"pattern": ((own[:, None] ^ masks) & pattern).ravel().view(np.int64), "used": np.int8(used),
-                                    "node": np.repeat(part["node"].to_numpy(), len(masks)),
-                                    "fingerprint": np.repeat(own.view(np.int64), len(masks))})
+    spread, dealt = deal_numbers(prints, half)
 
     def meet(part: pd.DataFrame) -> pd.DataFrame:
         own, used = part["fingerprint"].to_numpy().view(np.uint64), part["used"].to_numpy()
+        known = [b for bits in dealt[:part["depth"].iloc[0] + 1] for b in bits]
+        pattern, inner = np.uint64(sum(1 << b for b in known)), _flips([b for b in range(BITS) if b not in known], half)
         numbers, owner = [], []
         for spent in range(half + 1):
             at = np.flatnonzero(used == spent)
@@ -101,8 +153,7 @@ def near_links(spark: SparkSession, prints: DataFrame, max_bits: int, scratch: S
         linked = label != np.arange(len(nodes))
         return pd.DataFrame({"high": nodes[linked], "low": nodes[label[linked]]})
 
-    spread = prints.select("node", "fingerprint").mapInPandas(deal, "pattern long, used byte, node long, fingerprint long")
-    return scratch.keep(spread.groupBy("pattern").applyInPandas(meet, "high long, low long").distinct())
+    return scratch.keep(spread.groupBy("depth", "pattern").applyInPandas(meet, "high long, low long").distinct())
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
 import xxhash
 
+from streamtally.llm import simhash
 from streamtally.llm.common import Scratch
 from streamtally.llm.components import components
 from streamtally.llm.simhash import near_duplicates, near_links
@@ -79,3 +81,22 @@ def test_odd_rows(spark):
     got = sorted(((r.id or 0), r.component_id or 0) for r in near_duplicates(spark, docs).collect())
     assert got == [(0, 0), (0, 0), (5, 5), (5, 5), (9, 5), (9, 5), (12, 5)]
     assert near_duplicates(spark, docs.limit(0)).count() == 0
+
+
+def test_crowded_patterns_are_dealt_on(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "NUMBERS_PER_TASK", 20_000)
+    rng = random.Random(6)
+    centre = rng.getrandbits(63)
+    values = sorted({centre ^ sum(1 << b for b in rng.sample(range(63), rng.randrange(9))) for _ in range(600)})
+    prints = spark.createDataFrame(list(enumerate(values)), "node long, fingerprint long")
+    spread, dealt = simhash.deal_numbers(prints, 2)
+    made = {}
+    for r in spread.collect():
+        free = 64 - sum(map(len, dealt[:r.depth + 1]))
+        made[r.depth, r.pattern] = made.get((r.depth, r.pattern), 0) + sum(math.comb(free, k) for k in range(3 - r.used))
+    assert sum(made.values()) == 2081 * len(values), "a number is missing or dealt twice"
+    assert max(made.values()) <= 40_000
+    scratch = Scratch(spark, "test")
+    got = {r.node: r.component for r in components(near_links(spark, prints, 4, scratch), scratch).collect()}
+    links = [(a, b) for a in range(len(values)) for b in range(a) if (values[a] ^ values[b]).bit_count() <= 4]
+    assert {i: got.get(i, i) for i in range(len(values))} == _grouped(links, list(range(len(values))))
