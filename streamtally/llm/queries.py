@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import quality
+from streamtally.llm import quality, whitening
 from streamtally.llm.common import read
 from streamtally.llm.html_text import extract_text
 from streamtally.llm.lattice import near_vectors
@@ -27,6 +27,8 @@ GOOD_SCORE = 0.3
 LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.18, "es": 0.12}
 #: Tokens of a training sequence.
 SEQUENCE_TOKENS = 2048
+#: Components of whitened embeddings.
+WHITE_COMPONENTS = 16
 
 
 def tokenizer_path(name: str) -> str:
@@ -86,6 +88,24 @@ def embedding_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return near_vectors(spark, read(spark, base, "embeddings")).withColumnRenamed("id", "vec_id")
 
 
+def embedding_whitening(spark: SparkSession, base: str) -> DataFrame:
+    """The sixteen strongest whitened components of each embedding, rounded to whole steps.
+
+    The components are those of the different vectors, so copies don't weigh more. ``deviation`` is the squared
+    distance from the mean times the squared number of vectors, null where that passes 64 bits.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(F.lit(64.0) * c.cast("double")) + 1_000_000)
+    items = read(spark, base, "embeddings").where(whitening.finite("embedding")).select("vec_id", steps.alias("steps"))
+    model = whitening.fit(spark, items.select("steps").distinct(), "steps", WHITE_COMPONENTS)
+    sums, shares = (F.lit(x.tolist()).cast(kind) for x, kind in ((model.sums, "array<long>"), (model.variances / (model.total_variance or 1.0), "array<double>")))
+    away = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.rows), x), s))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    white = whitening.whiten(items, model, "vec_id", "steps").withColumn("deviation", deviation)
+    return white.select("id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
 def language_mix(spark: SparkSession, base: str) -> DataFrame:
     """How often to show each document so that languages have their target shares; none is left out."""
     docs = read(spark, base, "documents")
