@@ -14,6 +14,8 @@ from streamtally.llm.lattice import near_vectors
 from streamtally.llm.line_dedup import remove_repeated_chunks
 from streamtally.llm.mixing import mix
 from streamtally.llm.packing import pack
+from streamtally.llm.phrases import collocations
+from streamtally.llm.secret_spans import default_tagger, find_secrets
 from streamtally.llm.simhash import near_duplicates
 from streamtally.llm.token_counts import count_tokens
 from streamtally.llm.topk import top_k
@@ -114,6 +116,24 @@ def language_mix(spark: SparkSession, base: str) -> DataFrame:
                         "rate", "copies")
 
 
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The two thousand strongest phrases of each language of the documents."""
+    return collocations(spark, read(spark, base, "documents"))
+
+
+def secret_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in each document: how many of each known form, a digest of their places, and the places of all secrets."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = listed(F.filter("spans", lambda s: s["kind"] != "tagged"))
+    return find_secrets(read(spark, base, "documents"), default_tagger()).select(
+        F.col("id").alias("doc_id"), of("assign"), of("access"), of("hex"), F.sha2(known.cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Places of whole documents in training sequences that mix sources and never repeat a text.
 
