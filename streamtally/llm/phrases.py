@@ -4,13 +4,16 @@ Texts are cut into chunks at places that their own words choose: a chunk ends wh
 neighbouring words falls on a trigger, and takes these two along. Equal passages so give equal chunks,
 and only the different ones are searched for phrases, each weighted by how often it occurs. A phrase
 counts in the chunk where it starts; the two words that a chunk shares with the next one belong to that.
+
+Nearly all pairs of words are rare, and so is every phrase that holds one. So pairs are counted by hash
+first, and only phrases whose pairs may be frequent are counted by their words.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +28,19 @@ from streamtally.llm.common import Scratch
 CHUNK_WORDS = 32
 #: Words that neighbouring chunks share: a phrase of three that starts at the last own word has two more.
 OVERLAP = 2
-#: Phrases, about, that a task counts before it hands them on.
-COUNTED_AT_ONCE = 400_000
+#: Counts that a task holds before it adds them up and hands them on.
+COUNTED_AT_ONCE = 2_000_000
+#: Bits of the map of frequent pairs, as a power of two. It has this size for any corpus; a full map only lets more rare phrases be counted.
+MAP_BITS = 26
+#: Characters of chunks that are looked through together.
+_SLICE_CHARS = 1_000_000
+#: Bits of a word's number while a task counts phrases, so that three of them fit into one.
+_NUMBER_BITS = 21
 
 _SPACES_AND_BREAKS = bytes.maketrans(b"\t.,;:!?\n\x0b\x0c\r", b" " + b"\xff" * 10)
 #: Stands for the end of a piece of text, as no word holds it.
 _BREAK = b"\n"
+_MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
 def words_and_breaks(text: bytes) -> list[bytes]:
@@ -38,6 +48,12 @@ def words_and_breaks(text: bytes) -> list[bytes]:
     return text.lower().translate(_SPACES_AND_BREAKS).replace(b"\xff", b" \xff ").replace(b"\xff", _BREAK).split(b" ")
 
 
+def _pair_hashes(codes: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A hash of each word's code and the next one's."""
+    mixed = (codes[:-1] * _MIX[0] + codes[1:] + np.uint64(seed << 32)) * _MIX[1]
+    return mixed ^ mixed >> np.uint64(32)
+
+
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         self[word] = value = zlib.crc32(word)
@@ -47,8 +63,7 @@ class _WordHashes(dict):
 def chunks(words: list[bytes], hashes: dict[bytes, int]) -> Iterator[tuple[bytes, int]]:
     """The chunks of a text, each with the number of its own words; ``OVERLAP`` words of the next chunk, or breaks, follow them."""
     codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    pairs = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
-    cuts = np.flatnonzero(pairs % np.uint64(CHUNK_WORDS) == 0).tolist()
+    cuts = np.flatnonzero(_pair_hashes(codes) % np.uint64(CHUNK_WORDS) == 0).tolist()
     words = [*words, *[_BREAK] * OVERLAP]
     start = 0
     for cut in [*(c for c in cuts if c), len(words) - OVERLAP]:
@@ -65,7 +80,7 @@ def _parse(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = [w for w in words_and_breaks(text) if w]
             if words:
                 found.update((lang, *chunk) for chunk in chunks(words, hashes))
-            if len(hashes) > COUNTED_AT_ONCE:
+            if len(hashes) > 1 << _NUMBER_BITS:
                 hashes.clear()
         yield _counted(((lang, chunk.decode("utf-8", "surrogatepass"), own, n) for (lang, chunk, own), n in found.items()), ("lang", "chunk", "words", "times"))
 
@@ -75,37 +90,123 @@ def _counted(rows: Iterator[tuple], names: tuple[str, ...]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if name in ("words", "times") else pa.string()) for name, c in zip(names, columns, strict=True)], names=list(names))
 
 
-def _count_phrases(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, head, tail, times): each word as a head, and the two words from each place with the third, or none, as their tail."""
-    found: dict[str, Counter] = defaultdict(Counter)
+class _Numbers(dict):
+    """Numbers words in the order in which they are looked up; a break is 0."""
+
+    def __init__(self):
+        super().__init__({_BREAK.decode(): 0})
+        self.words, self.codes = [""], [0]
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self.words)
+        self.words.append(word)
+        self.codes.append(zlib.crc32(word.encode("utf-8", "surrogatepass")))
+        return number
+
+
+def _slices(part: pa.RecordBatch) -> Iterator[tuple[str, list[str], list[int]]]:
+    """The chunks of a batch and their times, by language and in slices of bounded length."""
+    langs, chunks_, times = (part.column(c).to_pylist() for c in ("lang", "chunk", "times"))
+    held: dict[str, tuple[list[str], list[int]]] = {}
+    size: Counter = Counter()
+    for lang, chunk, n in zip(langs, chunks_, times, strict=True):
+        own = held.setdefault(lang, ([], []))
+        own[0].append(chunk)
+        own[1].append(n)
+        size[lang] += len(chunk)
+        if size[lang] > _SLICE_CHARS:
+            yield lang, *held.pop(lang)
+            size[lang] = 0
+    for lang, own in held.items():
+        yield lang, *own
+
+
+def _laid_out(found: list[str], times: list[int], numbers: _Numbers) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all words of some chunks in a row, and how often each occurs; words that the next chunk counts have 0."""
+    words = " ".join(found).split(" ")
+    sizes = np.array([chunk.count(" ") + 1 for chunk in found])
+    often = np.repeat(np.array(times), sizes)
+    for k in range(1, OVERLAP + 1):
+        often[np.cumsum(sizes) - k] = 0
+    return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), often
+
+
+def _added_up(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    all_keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return all_keys, np.bincount(place, np.concatenate(times), len(all_keys)).astype(np.int64)
 
-    def rows() -> Iterator[tuple[str, str, str | None, int]]:
-        for lang, counts in found.items():
-            for phrase, n in counts.items():
-                words = phrase.decode("utf-8", "surrogatepass").split(" ")
-                if "\n" in words:
-                    words = words[:words.index("\n")]
-                    if len(words) < 2:
-                        continue
-                yield lang, " ".join(words[:2]), words[2] if len(words) > 2 else None, n
-        found.clear()
+
+def _count_pairs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(pair, times): hashes of the neighbouring words in a part of the dictionary, without those across a break."""
+    numbers, keys, times = _Numbers(), [], []
+
+    def counted() -> pa.RecordBatch:
+        pairs, often = _added_up(keys, times)
+        keys.clear(), times.clear()
+        return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(often)], names=["pair", "times"])
 
     for part in parts:
-        alike: dict[tuple[str, int], list[bytes]] = defaultdict(list)
-        for lang, chunk, n in zip(part.column("lang").to_pylist(), part.column("chunk").to_pylist(), part.column("times").to_pylist(), strict=True):
-            alike[lang, n].append(chunk.encode("utf-8", "surrogatepass"))
-        for (lang, n), own in alike.items():
-            counts = found[lang] if n == 1 else Counter()
-            for chunk in own:
-                words = chunk.split(b" ")
-                counts.update(words[:-OVERLAP])
-                counts.update(map(b" ".join, zip(words, words[1:], words[2:])))
-            if n > 1:
-                for phrase, times in counts.items():
-                    found[lang][phrase] += n * times
-        if sum(map(len, found.values())) > COUNTED_AT_ONCE:
-            yield _counted(rows(), ("lang", "head", "tail", "times"))
-    yield _counted(rows(), ("lang", "head", "tail", "times"))
+        for lang, found, n in _slices(part):
+            ids, often = _laid_out(found, n, numbers)
+            there = (often[:-1] > 0) & (ids[:-1] > 0) & (ids[1:] > 0)
+            keys.append(_pair_hashes(np.array(numbers.codes, np.uint64)[ids], zlib.crc32(lang.encode()))[there])
+            times.append(often[:-1][there])
+            if len(numbers) > 1 << _NUMBER_BITS - 1:
+                numbers = _Numbers()
+            if sum(map(len, keys)) > COUNTED_AT_ONCE:
+                yield counted()
+    if keys:
+        yield counted()
+
+
+def _count_phrases(frequent: np.ndarray):
+    """Count words, and the phrases whose pairs the map ``frequent`` has, as (lang, head, tail, times).
+
+    A word is a head alone. A phrase has its first two words as the head and the third, or null, as the tail.
+    """
+    def rows(held: dict[str, tuple[list, list]], numbers: _Numbers) -> pa.RecordBatch:
+        columns: tuple[list, ...] = [], [], [], []
+        for lang, (keys, times) in held.items():
+            found, often = _added_up(keys, times)
+            first, second, third = ((found >> shift & (1 << _NUMBER_BITS) - 1).tolist() for shift in (2 * _NUMBER_BITS, _NUMBER_BITS, 0))
+            words = numbers.words
+            columns[0].extend([lang] * len(found))
+            columns[1].extend(f"{words[a]} {words[b]}" if b else words[a] for a, b in zip(first, second, strict=True))
+            columns[2].extend(words[c] if c else None for c in third)
+            columns[3].extend(often.tolist())
+        kinds = pa.string(), pa.string(), pa.string(), pa.int64()
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=["lang", "head", "tail", "times"])
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, held, size = _Numbers(), {}, 0
+        for part in parts:
+            for lang, found, n in _slices(part):
+                ids, often = _laid_out(found, n, numbers)
+                at = _pair_hashes(np.array(numbers.codes, np.uint64)[ids], zlib.crc32(lang.encode())) & np.uint64((1 << MAP_BITS) - 1)
+                known = (frequent[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool) & (ids[:-1] > 0) & (ids[1:] > 0)
+                word, head = np.flatnonzero((often > 0) & (ids > 0)), np.flatnonzero(known & (often[:-1] > 0))
+                third = np.where(np.append(known, False)[head + 1], np.append(ids, 0)[head + 2], 0)
+                keys, times = held.setdefault(lang, ([], []))
+                keys += [ids[word] << 2 * _NUMBER_BITS, ids[head] << 2 * _NUMBER_BITS | ids[head + 1] << _NUMBER_BITS | third]
+                times += [often[word], often[head]]
+                size += len(word) + len(head)
+                if size > COUNTED_AT_ONCE or len(numbers) > 1 << _NUMBER_BITS - 1:
+                    yield rows(held, numbers)
+                    numbers, held, size = _Numbers(), {}, 0
+        yield rows(held, numbers)
+
+    return run
+
+
+def _frequent_pairs(dictionary: DataFrame, least_count: int) -> np.ndarray:
+    """The map of pairs that may occur ``least_count`` times: one bit for each value of their hash's last ``MAP_BITS`` bits."""
+    pairs = dictionary.select("lang", "chunk", "times").mapInArrow(_count_pairs, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
+    at = F.col("pair").bitwiseAND((1 << MAP_BITS) - 1)
+    bits = F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(63).cast("int"))
+    found = pairs.where(F.col("times") >= least_count).groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bits).alias("bits")).toPandas()
+    out = np.zeros(1 << MAP_BITS - 6, np.int64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return out.view(np.uint64)
 
 
 def _scored(frequent: DataFrame) -> DataFrame:
@@ -148,7 +249,7 @@ def collocations(spark: SparkSession, docs: DataFrame, text_col: str = "text", l
     dictionary = scratch.keep(parsed.groupBy("lang", "chunk", "words").agg(F.sum("times").alias("times")))
     totals = scratch.keep(dictionary.groupBy("lang").agg(F.sum(F.col("words") * F.col("times")).alias("n")))
 
-    counted = dictionary.mapInArrow(_count_phrases, "lang string, head string, tail string, times long")
+    counted = dictionary.mapInArrow(_count_phrases(_frequent_pairs(dictionary, least_count)), "lang string, head string, tail string, times long")
     # All tails of a head meet in one task, so that one shuffle gives the counts of both.
     counted = counted.repartition("lang", "head").groupBy("lang", "head", "tail").agg(F.sum("times").alias("times"))
     tails = F.collect_list(F.when(F.col("tail").isNotNull() & (F.col("times") >= least_count), F.struct("tail", "times")))

@@ -45,6 +45,7 @@ def test_query_against_direct_count(spark, data_dir, table):
 
 def test_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(phrases, "COUNTED_AT_ONCE", 50)
+    monkeypatch.setattr(phrases, "_SLICE_CHARS", 300)
     texts = [("en", "New York, new  york\tCity! NEW YORK city? Ünder new york\x1ccity"), (None, "a a a a a a b"), ("en", None), ("en", ""), (None, " \t\n.,"),
              ("de", "ß SS ß SS " * 40), ("en", "x"), ("en", "one two three four " * 3000), (None, "😀 É 😀 É. " * 20), ("", "p q " * 12)]
     rows = [(*t, 1) for t in texts for _ in range(7)]
@@ -56,7 +57,7 @@ def test_odd_rows(spark, monkeypatch):
 
 
 def test_equal_passages_give_equal_chunks():
-    passage = " ".join(f"w{i * i % 89}" for i in range(400)).encode()
+    passage = " ".join(f"w{i ** 3 % 997}" for i in range(400)).encode()
 
     def found(text: bytes) -> set[bytes]:
         return {chunk for chunk, _ in phrases.chunks(phrases.words_and_breaks(text), phrases._WordHashes())}
