@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,6 +33,8 @@ OVERLAP = 2
 COUNTED_AT_ONCE = 2_000_000
 #: Bits of the map of frequent pairs, as a power of two. It has this size for any corpus; a full map only lets more rare phrases be counted.
 MAP_BITS = 26
+#: Words of 64 bits, as a power of two, in which the map comes to the driver.
+_PAGE_BITS = 10
 #: Characters of chunks that are looked through together.
 _SLICE_CHARS = 1_000_000
 #: Bits of a word's number while a task counts phrases, so that three of them fit into one.
@@ -132,8 +135,11 @@ def _laid_out(found: list[str], times: list[int], numbers: _Numbers) -> tuple[np
 
 
 def _added_up(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    all_keys, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return all_keys, np.bincount(place, np.concatenate(times), len(all_keys)).astype(np.int64)
+    """Keys and how often they occur; a key is there twice if it has both single and repeated chunks."""
+    all_keys, often = np.concatenate(keys), np.concatenate(times)
+    once, counts = np.unique(all_keys[often == 1], return_counts=True)
+    more, place = np.unique(all_keys[often > 1], return_inverse=True)
+    return np.concatenate((once, more)), np.concatenate((counts, np.bincount(place, often[often > 1], len(more)).astype(np.int64)))
 
 
 def _count_pairs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,18 +170,13 @@ def _count_phrases(frequent: np.ndarray):
 
     A word is a head alone. A phrase has its first two words as the head and the third, or null, as the tail.
     """
-    def rows(held: dict[str, tuple[list, list]], numbers: _Numbers) -> pa.RecordBatch:
-        columns: tuple[list, ...] = [], [], [], []
+    def rows(held: dict[str, tuple[list, list]], numbers: _Numbers) -> Iterator[pa.RecordBatch]:
+        words = pa.array([None, *numbers.words[1:]], pa.string())
         for lang, (keys, times) in held.items():
             found, often = _added_up(keys, times)
-            first, second, third = ((found >> shift & (1 << _NUMBER_BITS) - 1).tolist() for shift in (2 * _NUMBER_BITS, _NUMBER_BITS, 0))
-            words = numbers.words
-            columns[0].extend([lang] * len(found))
-            columns[1].extend(f"{words[a]} {words[b]}" if b else words[a] for a, b in zip(first, second, strict=True))
-            columns[2].extend(words[c] if c else None for c in third)
-            columns[3].extend(often.tolist())
-        kinds = pa.string(), pa.string(), pa.string(), pa.int64()
-        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=["lang", "head", "tail", "times"])
+            first, second, third = (words.take(pa.array(found >> shift & (1 << _NUMBER_BITS) - 1)) for shift in (2 * _NUMBER_BITS, _NUMBER_BITS, 0))
+            head = pc.binary_join_element_wise(first, second, " ", null_handling="skip")
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(found)), head, third, pa.array(often)], names=["lang", "head", "tail", "times"])
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, held, size = _Numbers(), {}, 0
@@ -191,9 +192,9 @@ def _count_phrases(frequent: np.ndarray):
                 times += [often[word], often[head]]
                 size += len(word) + len(head)
                 if size > COUNTED_AT_ONCE or len(numbers) > 1 << _NUMBER_BITS - 1:
-                    yield rows(held, numbers)
+                    yield from rows(held, numbers)
                     numbers, held, size = _Numbers(), {}, 0
-        yield rows(held, numbers)
+        yield from rows(held, numbers)
 
     return run
 
@@ -203,10 +204,17 @@ def _frequent_pairs(dictionary: DataFrame, least_count: int) -> np.ndarray:
     pairs = dictionary.select("lang", "chunk", "times").mapInArrow(_count_pairs, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
     at = F.col("pair").bitwiseAND((1 << MAP_BITS) - 1)
     bits = F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(63).cast("int"))
-    found = pairs.where(F.col("times") >= least_count).groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bits).alias("bits")).toPandas()
-    out = np.zeros(1 << MAP_BITS - 6, np.int64)
-    out[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return out.view(np.uint64)
+    words = pairs.where(F.col("times") >= least_count).groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bits).alias("bits"))
+
+    def together(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+        own = np.zeros(1 << _PAGE_BITS, np.int64)
+        own[part.column("word").to_numpy() & (1 << _PAGE_BITS) - 1] = part.column("bits").to_numpy()
+        return pa.table({"page": pa.array([key[0].as_py()], pa.int64()), "bits": pa.array([own.tobytes()], pa.binary())})
+
+    out = np.zeros((1 << MAP_BITS - 6 - _PAGE_BITS, 1 << _PAGE_BITS), np.uint64)
+    for row in words.groupBy(F.shiftright("word", _PAGE_BITS).alias("page")).applyInArrow(together, "page long, bits binary").collect():
+        out[row["page"]] = np.frombuffer(row["bits"], np.uint64)
+    return out.ravel()
 
 
 def _scored(frequent: DataFrame) -> DataFrame:
@@ -251,18 +259,17 @@ def collocations(spark: SparkSession, docs: DataFrame, text_col: str = "text", l
 
     counted = dictionary.mapInArrow(_count_phrases(_frequent_pairs(dictionary, least_count)), "lang string, head string, tail string, times long")
     # All tails of a head meet in one task, so that one shuffle gives the counts of both.
-    counted = counted.repartition("lang", "head").groupBy("lang", "head", "tail").agg(F.sum("times").alias("times"))
-    tails = F.collect_list(F.when(F.col("tail").isNotNull() & (F.col("times") >= least_count), F.struct("tail", "times")))
-    heads = scratch.keep(counted.groupBy("lang", "head").agg(F.sum("times").alias("a"), tails.alias("tails")).where(F.col("a") >= least_count))
+    counted = counted.repartition("lang", "head")
+    heads = counted.groupBy("lang", F.col("head").alias("phrase")).agg(F.sum("times").alias("a"))
+    longer = counted.where("tail is not null").groupBy("lang", "head", "tail").agg(F.sum("times").alias("a"))
+    longer = longer.where(F.col("a") >= least_count).select("lang", F.concat_ws(" ", "head", "tail").alias("phrase"), "a")
+    frequent = scratch.keep(heads.where(F.col("a") >= least_count).unionByName(longer).withColumn("words", F.size(F.split("phrase", " "))))
     scratch.drop(dictionary)
-    longer = heads.select("lang", "head", F.explode("tails").alias("tail")).select(
-        "lang", F.concat_ws(" ", "head", "tail.tail").alias("phrase"), F.lit(3).alias("words"), F.col("tail.times").alias("a"))
-    frequent = scratch.keep(heads.select("lang", F.col("head").alias("phrase"), F.size(F.split("head", " ")).alias("words"), "a").unionByName(longer))
 
     within = frequent.where("words = 3").select("lang", F.explode(F.array(
         F.substring_index("phrase", " ", 2), F.substring_index("phrase", " ", -2))).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longest"))
     scored = scratch.keep(_scored(frequent).join(within, ["lang", "phrase"], "left").where(
         F.col("longest").isNull() | (100 * F.col("longest") < absorbed_percent * F.col("a"))))
-    scratch.drop(heads, frequent)
+    scratch.drop(frequent)
     ranked = _first_of_each_language(scored, scored.count(), per_language)
     return ranked.join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
