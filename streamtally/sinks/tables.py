@@ -1,24 +1,28 @@
 """Table sinks: write a result as Parquet and hand back the written table.
 
 Reading the written table back cuts the lineage of a long job, and what a caller sees is exactly
-what was stored. Two kinds of table grow over time, both as plain Parquet folders that only ever
-get new files:
+what was stored. Three kinds of table grow over time, all as plain Parquet folders:
 
-* ``BatchTable``: rows added batch by batch, each batch once, however often it is repeated;
-* ``KeyedTable``: changes added batch by batch and read as the latest row per key, so a merge costs
-  about as much as its batch and an old batch merged again changes nothing.
+* ``BatchTable``: results added batch by batch, each batch once, however often it is repeated;
+* ``PartedTable``: rows partitioned by what jobs look them up by, such as their hour. A batch touches only its
+  own parts, and parts that many batches have added to are merged into few files;
+* ``KeyedTable``: the latest row per key, partitioned by a hash of the key, so an old batch merged again
+  changes nothing, and the table's size doesn't depend on how many batches it has seen.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Batches of changes after which a keyed table stores all its latest rows together.
-COMPACT_EVERY = 20
+# Batches in a part of a table after which they are merged.
+MERGE_AFTER = 12
+# Parts of a keyed table. A table keeps the number that it was made with.
+KEY_PARTS = 16
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), single_writer: bool = False,
@@ -52,6 +56,12 @@ def remove_table(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a Hadoop file pattern."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return [s.getPath().toString() for s in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []]
+
+
 def batch_name(number: int) -> str:
     """Name of a numbered batch; names sort like their numbers."""
     return f"{int(number):012d}"
@@ -68,16 +78,15 @@ class BatchTable:
         self.spark, self.path, self.partition_by = spark, path, list(partition_by)
         self.schema = spark.createDataFrame([], schema).schema
 
-    def batches(self) -> dict[str, str]:
-        """Folders of the stored batches by name, in the order of their names."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/try=*/_SUCCESS")
-        fs = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = sorted(s.getPath().getParent().toString() for s in fs.globStatus(pattern) or [])
-        return {folder.split("/batch=")[-1].split("/")[0]: folder for folder in reversed(found)}
+    def batches(self, batch: str = "*") -> dict[str, str]:
+        """Folders of the stored batches by name, in the order of their names, or of one ``batch``."""
+        found = sorted(_matching(self.spark, f"{self.path}/batch={batch}/try=*/_SUCCESS"))
+        folders = [f.rpartition("/")[0] for f in found]
+        return {folder.split("/batch=")[-1].split("/")[0]: folder for folder in reversed(folders)}
 
     def add(self, batch: str, rows: DataFrame) -> None:
         """Store ``rows`` as ``batch`` unless that batch is stored already."""
-        if batch not in self.batches():
+        if not self.batches(batch):
             write_table(rows.select(*self.schema.names), f"{self.path}/batch={batch}/try={uuid.uuid4().hex}", self.partition_by)
 
     def read(self, after: str = "", before: str = "~", only: str | None = None) -> DataFrame:
@@ -89,6 +98,87 @@ class BatchTable:
         return reader.parquet(*folders).select(*self.schema.names)
 
 
+# Batches that this process has stored, by table: the only ones whose files it deletes.
+_own_batches: dict[str, set[str]] = {}
+_MERGED = "upto-"
+
+
+class PartedTable:
+    """Rows added in named batches and partitioned by ``part``, a BIGINT expression of their columns.
+
+    Batches are added in the order of their names. One that is added again, with rows of the
+    same parts, takes the place of its earlier attempt. Reads name the parts and the batch ``before`` which they look, so neither their cost nor the files they
+    list depend on the rest of the table. ``merge`` brings the rows of several batches together, by default all.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema, part: Column, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.spark, self.path, self.part, self.merge = spark, path, part, merge
+        self.schema = spark.createDataFrame([], schema).schema
+        self.stored = T.StructType([*self.schema.fields, T.StructField("_part", T.LongType()), T.StructField("_in_batch", T.StringType())])
+
+    def _folders(self, parts: Iterable[int] | None) -> dict[int, dict[str, str]]:
+        """Folders of the batches in each of ``parts``, or in all, by the batches' names."""
+        chosen = "*" if parts is None else "{" + ",".join(map(str, parts)) + "}"
+        found: dict[int, dict[str, str]] = {}
+        for folder in _matching(self.spark, f"{self.path}/_part={chosen}/_in_batch=*") if chosen != "{}" else []:
+            part, batch = folder.rpartition("/_part=")[2].split("/_in_batch=")
+            found.setdefault(int(part), {})[batch] = folder
+        return found
+
+    @staticmethod
+    def _current(batches: Iterable[str], before: str) -> list[str]:
+        """The merged batch, if there is one, and those after it that together hold a part's rows as of ``before``."""
+        merged = max((b for b in batches if b.startswith(_MERGED) and b <= _MERGED + before), default="")
+        since = merged.removeprefix(_MERGED)
+        return [merged] * bool(merged) + [b for b in batches if not b.startswith(_MERGED) and since <= b < before]
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.stored).option("basePath", self.path).parquet(*folders).select(*self.schema.names)
+
+    def read(self, parts: Iterable[int] | None = None, before: str = "~") -> DataFrame:
+        """The rows in ``parts``, by default in all, of the batches named before ``before``."""
+        found = self._folders(parts)
+        return self.merge(self._load([own[b] for own in found.values() for b in self._current(own, before)]))
+
+    def read_batch(self, batch: str, parts: Iterable[int] | None = None) -> DataFrame:
+        """The rows that ``batch`` has added, as long as it is not merged."""
+        return self._load([own[batch] for own in self._folders(parts).values() if batch in own])
+
+    def _write(self, batch: str, rows: DataFrame) -> None:
+        rows = rows.select(*self.schema.names).withColumn("_part", self.part.cast("long")).withColumn("_in_batch", F.lit(batch))
+        rows.repartition("_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part", "_in_batch").parquet(self.path)
+        _own_batches.setdefault(self.path, set()).add(batch)
+
+    def add(self, batch: str, rows: DataFrame) -> None:
+        """Add ``rows`` as ``batch``."""
+        self._write(batch, rows)
+
+    def tidy(self, parts: Iterable[int] | None, before: str) -> None:
+        """Merge the batches named before ``before`` in those of ``parts`` that have many.
+
+        What an earlier merge had replaced is deleted now, so a reader that has just opened a part still finds
+        its files. Files of earlier runs stay.
+        """
+        full = {part: own for part, own in self._folders(parts).items() if len(self._current(own, before)) > MERGE_AFTER}
+        if not full:
+            return
+        self._write(_MERGED + before, self.merge(self._load([own[b] for own in full.values() for b in self._current(own, before)])))
+        for own in full.values():
+            merged = max((b for b in own if b.startswith(_MERGED)), default=_MERGED)
+            old = [b for b in own if (b < merged if b.startswith(_MERGED) else _MERGED + b < merged)]
+            for batch in _own_batches[self.path].intersection(old):
+                remove_table(self.spark, own[batch])
+
+    def forget(self, below: int) -> None:
+        """Delete the parts numbered ``below`` this one or less, as far as this process has stored them."""
+        for part, own in self._folders(None).items():
+            if part < below:
+                for batch in _own_batches.get(self.path, set()).intersection(own):
+                    remove_table(self.spark, own[batch])
+
+
 class KeyedTable:
     """The latest row per key of all changes merged into ``path``.
 
@@ -99,34 +189,28 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema, keys: Sequence[str], order: Sequence[str],
                  deleted: str | None = None):
         self.keys, self.order, self.deleted = list(keys), list(order), deleted
-        self.changes = BatchTable(spark, f"{path}/changes", schema)
-        self.complete = BatchTable(spark, f"{path}/complete", schema)
+        self.table = PartedTable(spark, path, schema, self.part_of(), self._latest)
+
+    def part_of(self) -> Column:
+        """The part of the table that holds a row's key."""
+        return F.pmod(F.xxhash64(*self.keys), F.lit(KEY_PARTS))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         rest = [c for c in rows.columns if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), F.struct(*self.order)).alias("_latest"))
         return latest.select(*self.keys, *(F.col(f"_latest.`{c}`").alias(c) for c in rest)).select(*rows.columns)
 
-    def _stored(self, before: str = "~") -> DataFrame:
-        complete = [name for name in self.complete.batches() if name < before]
-        if not complete:
-            return self._latest(self.changes.read(before=before))
-        newer = self.changes.read(after=complete[-1], before=before)
-        return self._latest(self.complete.read(only=complete[-1]).unionByName(newer))
-
     def merge(self, changes: DataFrame, batch: str | None = None) -> None:
-        """Merge ``changes``; with a ``batch`` name, only if that batch was not merged before."""
-        merged = sorted(self.changes.batches())
-        batch = batch or batch_name(int(merged[-1]) + 1 if merged else 0)
-        self.changes.add(batch, self._latest(changes.select(*self.changes.schema.names)))
-        complete = max(self.complete.batches(), default="")
-        merged = [name for name in self.changes.batches() if name > complete]
-        if len(merged) >= COMPACT_EVERY:
-            self.complete.add(max(merged), self._stored())
-
-    def read(self, before: str = "~") -> DataFrame:
-        """The current row of each key that is not deleted, as of the batches named before ``before``."""
-        stored = self._stored(before)
+        """Merge ``changes``, as a new batch or as the one named ``batch``, whose earlier attempt they replace."""
+        if batch is None:
+            known = [b.removeprefix(_MERGED) for own in self.table._folders(None).values() for b in own]
+            batch = batch_name(int(max(known)) + 1 if known else 0)
+        self.table.tidy(None, batch)
+        self.table.add(batch, self._latest(changes.select(*self.table.schema.names)))
+
+    def read(self, before: str = "~", parts: Iterable[int] | None = None) -> DataFrame:
+        """The current row of each key that is not deleted, as of the batches named before ``before``; of all ``parts`` or some."""
+        stored = self.table.read(parts, before)
         return stored.where(~F.coalesce(F.col(self.deleted), F.lit(False))) if self.deleted else stored
 
 

@@ -11,53 +11,46 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamtally.functions.time import time_block
-from streamtally.sinks.tables import BatchTable
+from streamtally.session import work_path
+from streamtally.sinks.tables import PartedTable, remove_table, save_and_load
 from streamtally.streaming.sinks import each_batch
 
 _HOUR_MS = 3_600_000
-_BLOCK = "_time_block"
 
 
 def pair_arrivals(left: DataFrame, right: DataFrame, keys: tuple[Sequence[str], Sequence[str]], size_ms: int,
-                  pair: Callable[[DataFrame, DataFrame], DataFrame], root: str, every: str | None = None,
-                  then: Callable[[str, int], None] | None = None) -> BatchTable:
-    """Append the pairs that ``pair`` finds between two streams to the table at ``root/pairs``, and return it.
+                  pair: Callable[[DataFrame, DataFrame], DataFrame], root: str, store: Callable[[str, DataFrame, int], None],
+                  every: str | None = None) -> None:
+    """Hand the pairs that ``pair`` finds between two streams to ``store``.
 
     Both streams have a time ``ts``; ``keys`` name a message of either. ``pair`` joins two frames within
-    windows of ``size_ms``. ``then`` is called after each micro-batch with its name and the latest time in
-    it, in microseconds.
+    windows of ``size_ms``. ``store`` gets the name of each micro-batch, its pairs and the latest time in
+    it, in microseconds. Rows are landed below ``root`` by the hour. A micro-batch is stored once, and reads the
+    landed rows of its own hours, whatever came before.
     """
     spark = left.sparkSession
     # Landed by the hour, or by as many whole windows as fill one.
-    block_ms = size_ms * -(-_HOUR_MS // size_ms)
-    sides = {}
-    for side, frame, key in (("left", left, keys[0]), ("right", right, keys[1])):
-        landed = T.StructType([*frame.schema.fields, T.StructField(_BLOCK, T.LongType())])
-        sides[side] = BatchTable(spark, f"{root}/{side}", landed, [_BLOCK]), list(key)
-    empty = [spark.createDataFrame([], table.schema) for table, _ in sides.values()]
-    pairs = BatchTable(spark, f"{root}/pairs", pair(*empty).schema)
+    hour = time_block("ts", size_ms * -(-_HOUR_MS // size_ms))
+    landed = {side: PartedTable(spark, f"{root}/{side}", frame.schema, hour) for side, frame in (("left", left), ("right", right))}
     both = left.select(F.struct("*").alias("left"), F.lit(None).cast(right.schema).alias("right")).unionByName(
         right.select(F.lit(None).cast(left.schema).alias("left"), F.struct("*").alias("right")))
 
     def step(batch: DataFrame, name: str) -> None:
-        new, blocks = {}, {}
-        for side, (table, key) in sides.items():
-            rows = batch.where(F.col(side).isNotNull()).select(f"{side}.*").withColumn(_BLOCK, time_block("ts", block_ms))
-            if name not in table.batches():
-                spans = [r[0] for r in rows.select(_BLOCK).distinct().collect()]
-                known = table.read(before=name).where(F.col(_BLOCK).isin(spans)).select(*key)
-                table.add(name, rows.dropDuplicates(key).join(known, key, "left_anti"))
-            new[side] = table.read(only=name)
-            blocks[side] = [r[0] for r in new[side].select(_BLOCK).distinct().collect()]
-        old_left = sides["left"][0].read(before=name).where(F.col(_BLOCK).isin(blocks["right"]))
-        old_right = sides["right"][0].read(before=name).where(F.col(_BLOCK).isin(blocks["left"]))
-        pairs.add(name, pair(new["left"], new["right"].unionByName(old_right)).unionByName(pair(old_left, new["right"])))
-        if then:
-            latest = new["left"].select("ts").unionByName(new["right"].select("ts")).agg(F.max(F.unix_micros("ts"))).first()[0]
-            then(name, latest)
+        path = work_path(spark, "arrivals")
+        rows = save_and_load(spark, batch, path)
+        new, hours, latest = {}, {}, []
+        for (side, table), key in zip(landed.items(), map(list, keys), strict=True):
+            own = rows.where(F.col(side).isNotNull()).select(f"{side}.*")
+            spans = own.groupBy(hour.alias("hour")).agg(F.max(F.unix_micros("ts")).alias("latest")).collect()
+            hours[side] = [r["hour"] for r in spans]
+            latest += [r["latest"] for r in spans]
+            table.tidy(hours[side], name)
+            table.add(name, own.dropDuplicates(key).join(table.read(hours[side], name).select(*key), key, "left_anti"))
+            new[side] = table.read_batch(name, hours[side])
+        old_left, old_right = landed["left"].read(hours["right"], name), landed["right"].read(hours["left"], name)
+        store(name, pair(new["left"], new["right"].unionByName(old_right)).unionByName(pair(old_left, new["right"])), max(latest, default=0))
+        remove_table(spark, path)
 
     each_batch(both, step, f"{root}/checkpoint", every=every)
-    return pairs

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import NON_WORD, WHITESPACE
-from streamtally.functions.time import tumbling
+from streamtally.functions.time import time_block, tumbling
 from streamtally.operators.messages import LINE_KEY, PLAY_KEY, SEQ_KEY, SONG_KEY, distinct_messages
 from streamtally.operators.prefix import ROW_BLOCK, running_aggregate
 from streamtally.operators.totals import IS_NEW, sum_changelog
@@ -23,7 +23,7 @@ from streamtally.operators.windows import tumbling_aggregate
 from streamtally.operators.words import tokens, windowed_word_count, word_count
 from streamtally.plans.music import PAIR_ORDER, PLAY_WINDOW_MS, play_song_pairs, running_play_time_of_pairs
 from streamtally.plans.people import JOIN_WINDOW_MS, person_pairs
-from streamtally.sinks.tables import BatchTable
+from streamtally.sinks.tables import KeyedTable, PartedTable
 from streamtally.streaming.arrivals import pair_arrivals
 from streamtally.streaming.running import append_running, results
 from streamtally.streaming.sinks import each_batch
@@ -34,6 +34,7 @@ NAMED_PLAY_TOTAL = ("song_id BIGINT, name STRING, total BIGINT, duration BIGINT,
                     "play_offset BIGINT, song_partition INT, song_offset BIGINT")
 # Ends the names of the batches that release what is left when an input ends.
 _END = "-end"
+_HOUR_MS = 3_600_000
 
 
 def distinct_stream(df: DataFrame, key, ts: str = "ts", allowed_lateness: str | None = None) -> DataFrame:
@@ -134,27 +135,6 @@ def append_play_changes(plays: DataFrame, root: str, dedupe: bool = True, every:
     return results(plays.sparkSession, root, PLAY_CHANGE).read()
 
 
-def _release(spark: SparkSession, root: str, name: str, until: int | None) -> None:
-    """Total the stored pairs of windows that end by ``until``, in microseconds, or of all that wait.
-
-    Pairs wait until their window is past the bound. Those of this batch that are past it already, because
-    they came later than allowed for, are totalled now, behind what was released before.
-    """
-    pairs = BatchTable(spark, f"{root}/pairs", play_song_pairs_schema(spark))
-    released = BatchTable(spark, f"{root}/released", "until BIGINT")
-    start = max((n for n in released.batches() if n.endswith(_END) and n < name), default="")
-    last = released.read(after=start, before=name).agg(F.max("until")).first()[0]
-    ends = F.unix_micros("window_end")
-    ready = pairs.read(after=start, before=name)
-    ready = (ready if last is None else ready.where(ends > last)).unionByName(pairs.read(only=name))
-    if until is not None:
-        until = max(until, last or until)
-        ready = ready.where(ends <= until)
-    append_running(ready, name, root, NAMED_PLAY_TOTAL, "song_id", "duration", PAIR_ORDER,
-                   lambda rows, order: running_play_time_of_pairs(rows, order, keep=[IS_NEW]), first="name")
-    released.add(name, spark.createDataFrame([(until,)], "until BIGINT"))
-
-
 def play_song_pairs_schema(spark: SparkSession):
     """Schema of the pairs that a play-time stream stores."""
     play = "song_id BIGINT, duration BIGINT, ts TIMESTAMP, kafka_partition INT, kafka_offset BIGINT"
@@ -162,6 +142,56 @@ def play_song_pairs_schema(spark: SparkSession):
     return play_song_pairs(spark.createDataFrame([], play), spark.createDataFrame([], song)).schema
 
 
+class _WaitingPairs:
+    """Pairs of plays and songs that wait until their window is past the lateness bound, by the hour in which it ends.
+
+    What has been totalled is kept as one row: the time ``until`` which windows are done, and the batch ``since``
+    which pairs count, as an input that ends releases all before it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.progress = KeyedTable(spark, f"{root}/released", "id BIGINT, until BIGINT, since STRING, _batch STRING", ["id"], ["_batch"])
+
+    def _table(self, since: str) -> PartedTable:
+        return PartedTable(self.spark, f"{self.root}/waiting/{since or 'start'}", play_song_pairs_schema(self.spark), time_block("window_end", _HOUR_MS))
+
+    def add(self, name: str, pairs: DataFrame, until: int | None) -> None:
+        """Store the ``pairs`` of a batch, and total those of windows that end by ``until``, in microseconds.
+
+        Pairs that are past the bound already, because they came later than allowed for, are totalled now,
+        behind what was released before.
+        """
+        last = self.progress.read(name).first()
+        done, since = (last["until"], last["since"]) if last else (None, "")
+        table = self._table(since)
+        table.add(name, pairs)
+        if until is not None:
+            until = max(until, done or until)
+            hour = _HOUR_MS * 1000
+            due = None if done is None else range(done // hour, until // hour + 1)
+            ends = F.unix_micros("window_end")
+            ready = table.read(due, name).where((ends > done) if done is not None else F.lit(True)).unionByName(table.read_batch(name))
+            self._total(ready.where(ends <= until), name)
+            table.forget((done or 0) // hour)
+        self._note(name, done if until is None else until, since)
+
+    def finish(self) -> None:
+        """Total all pairs that still wait, as the input has ended."""
+        last = self.progress.read().first()
+        if last and not last["_batch"].endswith(_END):
+            name, waiting = last["_batch"] + _END, self._table(last["since"]).read()
+            self._total(waiting if last["until"] is None else waiting.where(F.unix_micros("window_end") > last["until"]), name)
+            self._note(name, None, name)
+
+    def _total(self, ready: DataFrame, name: str) -> None:
+        append_running(ready, name, self.root, NAMED_PLAY_TOTAL, "song_id", "duration", PAIR_ORDER,
+                       lambda rows, order: running_play_time_of_pairs(rows, order, keep=[IS_NEW]), first="name")
+
+    def _note(self, name: str, until: int | None, since: str) -> None:
+        self.progress.merge(self.spark.createDataFrame([(0, until, since, name)], self.progress.table.schema), name)
+
+
 def append_running_play_time(plays: DataFrame, songs: DataFrame, root: str, lateness_ms: int | None = None,
                              more_to_come: bool = False, every: str | None = None) -> DataFrame:
     """Plays joined to songs in tumbling windows, then a running total per song in window order.
@@ -172,18 +202,17 @@ def append_running_play_time(plays: DataFrame, songs: DataFrame, root: str, late
     behind their window's turn. Without ``lateness_ms`` everything waits for the end of the input.
     """
     spark = plays.sparkSession
-
-    def past_bound(name: str, latest: int | None) -> None:
-        if latest is not None:
-            _release(spark, root, name, latest - lateness_ms * 1000)
-
-    stored = pair_arrivals(plays.where(F.col("song_id").isNotNull()), songs, (PLAY_KEY, SONG_KEY), PLAY_WINDOW_MS, play_song_pairs, root, every,
-                           past_bound if lateness_ms is not None else None)
-    if not every and not more_to_come and stored.batches():
-        _release(spark, root, max(stored.batches()) + _END, None)
+    waiting = _WaitingPairs(spark, root)
+    pair_arrivals(plays.where(F.col("song_id").isNotNull()), songs, (PLAY_KEY, SONG_KEY), PLAY_WINDOW_MS, play_song_pairs, root,
+                  lambda name, pairs, latest: waiting.add(name, pairs, None if lateness_ms is None else latest - lateness_ms * 1000), every)
+    if not every and not more_to_come:
+        waiting.finish()
     return results(spark, root, NAMED_PLAY_TOTAL).read()
 
 
 def append_person_pairs(grades: DataFrame, salaries: DataFrame, root: str, size_ms: int = JOIN_WINDOW_MS, every: str | None = None) -> DataFrame:
     """Grade/salary window join over two streams: each pair appended once, as soon as both rows are there."""
-    return pair_arrivals(grades, salaries, (SEQ_KEY, SEQ_KEY), size_ms, partial(person_pairs, size_ms=size_ms), root, every).read()
+    pair, spark = partial(person_pairs, size_ms=size_ms), grades.sparkSession
+    found = results(spark, root, pair(*(spark.createDataFrame([], side.schema) for side in (grades, salaries))).schema)
+    pair_arrivals(grades, salaries, (SEQ_KEY, SEQ_KEY), size_ms, pair, root, lambda name, pairs, _: found.add(name, pairs), every)
+    return found.read()

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from streamtally.sinks import tables
-from streamtally.sinks.tables import BatchTable, KeyedTable, insert_new, save_and_load
+from streamtally.sinks.tables import BatchTable, KeyedTable, PartedTable, insert_new, save_and_load
 from streamtally.streaming.sinks import run_until_done
 
 CHANGES = "k BIGINT, v BIGINT, o BIGINT, gone BOOLEAN"
@@ -17,7 +19,7 @@ def _rows(df):
 
 
 def test_merging_any_earlier_batch_again_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(tables, "MERGE_AFTER", 2)
     table = KeyedTable(spark, tempfile.mkdtemp(prefix="merge-") + "/t", CHANGES, ["k"], ["o"], deleted="gone")
     batches = [[(1, 10, 1, False), (2, 20, 1, False), (1, 11, 2, False)], [(2, 20, 3, True), (3, 30, 3, False)], [(3, 31, 4, False)]]
     for batch in batches:
@@ -27,7 +29,38 @@ def test_merging_any_earlier_batch_again_changes_nothing(spark, monkeypatch):
     for batch in [*batches, *batches]:
         table.merge(spark.createDataFrame(batch, CHANGES))
         assert _rows(table.read()) == want
-    assert len(table.complete.batches()) == 3
+    assert any(b.startswith("upto-") for own in table.table._folders(None).values() for b in own)
+
+
+def test_files_level_off_however_many_batches_come(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AFTER", 3)
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="level-") + "/t", "k BIGINT, o BIGINT", ["k"], ["o"])
+    files = []
+    for n in range(16):
+        table.merge(spark.createDataFrame([(k, n) for k in range(20)], "k BIGINT, o BIGINT"))
+        files.append(sum(f.endswith(".parquet") for _, _, names in os.walk(table.table.path) for f in names))
+    assert _rows(table.read()) == [(k, 15) for k in range(20)]
+    assert max(files[8:]) <= max(files[:8]) + tables.KEY_PARTS
+
+
+def test_parts_are_read_on_their_own_and_batches_replaced(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AFTER", 2)
+    table = PartedTable(spark, tempfile.mkdtemp(prefix="parted-") + "/t", "k BIGINT, v BIGINT", F.col("k") % 3)
+
+    def rows(*found):
+        return spark.createDataFrame(found, table.schema)
+
+    assert table.read().count() == table.read([1, 7]).count() == table.read([]).count() == 0
+    for n in range(6):
+        table.tidy([0, 1], str(n))
+        table.add(str(n), rows((n, 99), (1, -1)))  # an attempt that failed later on
+        table.add(str(n), rows((n, n), (1, n)))
+        assert _rows(table.read_batch(str(n))) == sorted([(n, n), (1, n)]), "the last attempt counts"
+    want = [(n, n) for n in range(6)] + [(1, n) for n in range(6)]
+    assert _rows(table.read([1])) == sorted((k, v) for k, v in want if k % 3 == 1)
+    assert _rows(table.read([1, 2], before="5")) == sorted((k, v) for k, v in want if k % 3 and v < 5)
+    table.forget(1)
+    assert table.read([0]).count() == 0 and table.read([2]).count() == 2
 
 
 def test_insert_new_keeps_stored_rows(spark):
