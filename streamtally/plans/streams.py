@@ -21,7 +21,7 @@ from streamtally.operators.messages import PLAY_KEY, TOPIC_KEY, distinct_message
 from streamtally.plans.people import JOIN_WINDOW_MS
 from streamtally.plans.topics import PLAY_TOPIC, SONG_TOPIC
 from streamtally.session import work_path
-from streamtally.sources.replay import paced_stream, read_line_stream, replay_in_order, write_line_files
+from streamtally.sources.replay import end_marker, paced_stream, read_line_stream, replay_in_order, write_line_files
 from streamtally.sources.tables import PLAY_EVENTS, TEXT_LINES, read_folder_stream, read_table, read_table_stream
 from streamtally.streaming import jobs
 from streamtally.streaming.sinks import append_files, read_file_sink, read_upserts, state_partitions, upsert_table, wait_for_sink_log
@@ -60,17 +60,21 @@ def windowed_word_count_stream_job(spark: SparkSession, base: str, root: str | N
 def windowed_word_count_watermark_job(spark: SparkSession, base: str, delay: str = "0 seconds", root: str | None = None) -> DataFrame:
     """Per-window word counts emitted once each window closes; rows behind the watermark dropped.
 
-    Lines are replayed in line order. Windows still open when the input ends are not emitted:
-    the watermark only moves when later rows arrive.
+    Lines are replayed in line order. An end marker closes the windows that are open when the input ends,
+    as the watermark only moves when later rows arrive.
     """
     root = root or work_path(spark, "windowed_word_count_watermark")
 
     def counts() -> DataFrame:
         return jobs.windowed_word_count_stream(read_folder_stream(spark, f"{root}/lines", TEXT_LINES), 30_000, WHITESPACE, watermark=delay)
 
+    def run() -> None:
+        append_files(counts(), f"{root}/out", f"{root}/checkpoint")
+
     with state_partitions(spark):
-        replay_in_order(read_table(spark, base, "text_lines"), f"{root}/lines", "line_id",
-                        lambda: append_files(counts(), f"{root}/out", f"{root}/checkpoint"))
+        replay_in_order(read_table(spark, base, "text_lines"), f"{root}/lines", "line_id", run)
+        end_marker(spark, f"{root}/lines", TEXT_LINES, "ts", delay, 30_000)
+        run()
     return read_file_sink(spark, f"{root}/out", counts().schema)
 
 

@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.avro import decode_frames, parse_registry
+from streamtally.functions.avro import decode_frames
 from streamtally.operators.catalog import latest_per_key
 from streamtally.operators.decode import PLAY_EVENT_FIELDS, SONG_FIELDS, decode_topic, load_registry, validate_frames
 from streamtally.operators.messages import TOPIC_KEY, distinct_messages
@@ -26,6 +26,7 @@ from streamtally.sources.tables import TOPIC_MESSAGES, read_table
 
 PLAY_TOPIC = "play-events"
 SONG_TOPIC = "song-feed"
+CATALOG_TOPIC = "song-catalog"
 RAW_COLUMNS = [f.name for f in TOPIC_MESSAGES.fields]
 
 
@@ -71,19 +72,34 @@ def topic_replay_earliest_job(spark: SparkSession, base: str, topic: str = SONG_
     return distinct_messages(read_table(spark, base, "topic_messages").where(F.col("topic") == topic), TOPIC_KEY)
 
 
-def unread_messages_job(spark: SparkSession, base: str) -> DataFrame:
-    """What the latest start of each consumer group finds to read, by topic and partition.
+def _latest_starts(spark: SparkSession, base: str) -> DataFrame:
+    """Where the latest start of each consumer group begins to read, by topic and partition.
 
     A group reads on from its committed offset. Without one it starts at the end of the log and gets only
-    what arrives afterwards. Partitions without such messages have a row with 0.
+    what arrives afterwards.
     """
     starts = latest_per_key(read_table(spark, base, "job_starts").withColumn("group_topic", F.struct("group_name", "topic", "partition")),
                             "group_topic", ["committed_offset", "log_end_offset"], ["started_at", "start_id"])
-    starts = starts.select("group_topic.*", F.coalesce("committed_offset", "log_end_offset").alias("from_offset"))
+    return starts.select("group_topic.*", F.coalesce("committed_offset", "log_end_offset").alias("from_offset"))
+
+
+def _from_start(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """The messages of ``log`` that each of ``starts`` reads. These are few, so Spark can send them to the log instead of moving it."""
+    return log.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("from_offset"))
+
+
+def messages_from_committed_offsets_job(spark: SparkSession, base: str) -> DataFrame:
+    """The raw messages that the latest start of each consumer group reads, each once per group."""
+    log = distinct_messages(read_table(spark, base, "topic_messages"), TOPIC_KEY)
+    return _from_start(log, _latest_starts(spark, base)).select("group_name", *RAW_COLUMNS)
+
+
+def unread_messages_job(spark: SparkSession, base: str) -> DataFrame:
+    """How many messages the latest start of each consumer group finds to read, by topic and partition; 0 where there are none."""
+    starts, where = _latest_starts(spark, base), ["group_name", "topic", "partition", "from_offset"]
     log = distinct_messages(read_table(spark, base, "topic_messages"), TOPIC_KEY, TOPIC_KEY)
-    read = (starts["topic"] == log["topic"]) & (starts["partition"] == log["partition"]) & (log["offset"] >= starts["from_offset"])
-    return starts.join(log, read, "left").groupBy("group_name", starts["topic"], starts["partition"], "from_offset").agg(
-        F.count("offset").alias("messages"), F.max("offset").alias("last_offset"))
+    found = _from_start(log, starts).groupBy(*where).agg(F.count("offset").alias("messages"), F.max("offset").alias("last_offset"))
+    return starts.join(found, where, "left").select(*where, F.coalesce("messages", F.lit(0)).cast("long").alias("messages"), "last_offset")
 
 
 # --- decoding ----------------------------------------------------------------------------------
@@ -126,7 +142,7 @@ def catalog_from_keyed_topic_job(spark: SparkSession, base: str) -> DataFrame:
     """
     columns = ["album", "artist", "name", "genre"]
     log = distinct_messages(read_table(spark, base, "catalog_topic"), TOPIC_KEY)
-    schemas = parse_registry([r.asDict() for r in read_table(spark, base, "catalog_schemas").distinct().collect()])
+    schemas = load_registry(read_table(spark, base, "catalog_schemas"), [CATALOG_TOPIC])
     keyed = decode_frames(log, [s for s in schemas if s.subject.endswith("-key")], ["id"], value="key", part="key")
     keyed = keyed.withColumnsRenamed({"schema_id": "key_schema_id", "reason": "key_reason"})
     decoded = decode_frames(keyed, [s for s in schemas if s.subject.endswith("-value")], columns)
@@ -178,3 +194,10 @@ WITH s AS (SELECT group_name, topic, "partition", arg_max(coalesce(committed_off
 SELECT s.group_name, s.topic, s."partition", s.from_offset, count(m."offset")::BIGINT AS messages, max(m."offset") AS last_offset
 FROM s LEFT JOIN {_MESSAGES} m ON m.topic = s.topic AND m."partition" = s."partition" AND m."offset" >= s.from_offset GROUP BY ALL
 """
+
+MESSAGES_FROM_COMMITTED_OFFSETS_SQL = f"""
+WITH s AS (SELECT group_name, topic, "partition", arg_max(coalesce(committed_offset, log_end_offset), (started_at, start_id)) AS from_offset
+           FROM job_starts GROUP BY ALL)
+SELECT s.group_name, m.key, m.value, m.topic, m."partition", m."offset", m."timestamp", m."timestampType"
+FROM s JOIN {_MESSAGES} m ON m.topic = s.topic AND m."partition" = s."partition" AND m."offset" >= s.from_offset
+"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import tempfile
+
 import pyarrow.parquet as pq
 from frame_oracle import check, registry_fields
 
@@ -72,6 +75,39 @@ def test_rejections(spark):
                    "bad_body", "bad_body", "bad_body", "bad_body", None, "bad_body", "bad_body", None]
 
 
+def test_any_bytes_decode_as_message_by_message(spark):
+    """Frames made up at random, many of them broken, among them a number that never ends in a megabyte."""
+    rng = random.Random(3)
+    rows = [("play-events", HEAD_PLAY + b"\xff" * 1_000_000), ("song-feed", HEAD_SONG + b"\xff" * 1_000_000)]
+    for _ in range(3000):
+        topic, head = rng.choice([("play-events", HEAD_PLAY), ("song-feed", HEAD_SONG)])
+        body = varint(rng.choice([0, 5, -2**63, 2**63 - 1]))
+        for _ in range(4 if head == HEAD_SONG else 1):
+            text = rng.choice(["", "é", "song", "😀" * 9]).encode()
+            body += varint(len(text)) + text if head == HEAD_SONG else varint(rng.randrange(-9, 9))
+        broken = bytearray(body)
+        if rng.random() < 0.7:
+            broken[rng.randrange(len(broken))] = rng.randrange(256)
+        rows.append((topic, head + bytes(broken)[:rng.choice([99, 99, rng.randrange(12)])]))
+    known = {s.schema_id: (s.subject, s.fields) for s in (PLAY, SONG)}
+    got = _decode(spark, rows, ["song_id", "duration", "id", "album", "artist", "name", "genre"])
+    for r, (topic, frame) in zip(got, rows, strict=True):
+        reason, record = check(frame, topic, known)
+        assert r.reason == reason
+        fields = {k: v for k, v in r.asDict().items() if v is not None and k not in ("i", "topic", "value", "reason", "schema_id")}
+        assert fields == {k: v for k, v in (record or {}).items() if k != "schema_id"}
+
+
+def test_catalog_ignores_schemas_of_other_topics(spark, odd):
+    base = tempfile.mkdtemp(prefix="foreign-")
+    for table in ("catalog_topic", "catalog_schemas"):
+        spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{base}/{table}.parquet")
+    schemas = spark.read.parquet(f"{odd}/catalog_schemas.parquet")
+    foreign = [(99, "clicks-value", 1, '{"type": "record", "name": "C", "fields": [{"name": "x", "type": "double"}]}')]
+    spark.createDataFrame(foreign, schemas.schema).write.mode("append").parquet(f"{base}/catalog_schemas.parquet")
+    assert topics.catalog_from_keyed_topic_job(spark, base).count() == topics.catalog_from_keyed_topic_job(spark, odd).count() > 0
+
+
 def _oracle(base):
     reg = registry_fields(pq.read_table(f"{base}/schema_registry.parquet").to_pylist())
     seen = {}

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from compare import assert_same_rows
 from fixtures import at, utc
+from pyspark.sql import functions as F
 
 from streamtally.functions.text import WHITESPACE
 from streamtally.operators.messages import PLAY_KEY, distinct_messages
@@ -33,6 +34,16 @@ def test_stream_matches_batch_statement(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
+def test_closed_windows_are_all_windows_without_late_rows(spark, sf001):
+    """Lines of a later id never have an earlier time here, and the last windows close when the input ends."""
+    base, root = tempfile.mkdtemp(prefix="in-time-"), tempfile.mkdtemp(prefix="closed-")
+    lines = read_table(spark, sf001, "text_lines").withColumn("ts", F.expr("timestamp_millis(line_id * 1700)"))
+    lines.write.parquet(f"{base}/text_lines.parquet")
+    want = sorted(map(tuple, words.windowed_word_count_job(spark, base).collect()))
+    assert sorted(map(tuple, streams.windowed_word_count_watermark_job(spark, base, root=root).collect())) == want
+    assert sorted(map(tuple, streams.windowed_word_count_watermark_job(spark, base, root=root).collect())) == want, "nothing comes twice"
+
+
 def test_decode_stream_equals_batch_decode(spark, odd):
     got = sorted(map(tuple, streams.decode_topics_stream_job(spark, odd).collect()))
     want = sorted(map(tuple, topics.decode_play_messages_job(spark, odd).collect()))
