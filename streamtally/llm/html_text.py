@@ -2,8 +2,11 @@
 
 A page becomes a list of text blocks without nesting. What tells an article from menus, notices and
 footers is how many words a block has and how many of them are links, the same of the blocks before
-and behind it, and whether the closest telling container around it is one for content or for page
+and behind it, and whether the closest telling element around it is one for content or for page
 furniture. A decision tree learns the rules from the labelled blocks of ``labelled_pages``.
+
+Class names are only a hint, as articles can be about search engines or social policy. They count for containers
+beside the main text: those that are no article and hold no article, main part or main headline.
 """
 
 from __future__ import annotations
@@ -26,26 +29,30 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements whose text no reader sees as text.
 UNSEEN = frozenset("title script style noscript template svg math iframe object select button textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-CONTENT, FURNITURE = 1, -1
+CONTENT, HINTED, FURNITURE = 1, -1, -2
 _CONTAINERS = {"article": CONTENT, "main": CONTENT, "nav": FURNITURE, "header": FURNITURE, "footer": FURNITURE,
                "aside": FURNITURE, "form": FURNITURE, "menu": FURNITURE, "dialog": FURNITURE}
 #: Words in a class, id or role that tell what a container holds.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "disclaimer footer header menu modal nav navbar navigation newsletter notice notices popup promo promoted related search share "
-    "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "discussion disclaimer footer header menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
+    "replies reply responses search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _CONTENT_WORDS = frozenset("main article content post story".split())
+#: Elements that say where the main text is.
+_LANDMARKS = frozenset(("article", "main", "h1"))
 DEPTH, LEAST_BLOCKS = 6, 2
 
 
 class _Blocks(HTMLParser):
-    """Collects [text parts, words in links, kind of container, marked as main text] of each block."""
+    """Collects [text, words in links, kind of container, marked as main text] of each block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, int, bool]] = []  # element, kind of container, marked
-        self.kind, self.marked, self.unseen, self.in_link = 0, False, 0, 0
+        # Element, kind of container and mark around it; first block, landmarks before it and whether its names hint at furniture.
+        self.open: list[tuple[str, int, bool, int, int, bool]] = []
+        self.kind, self.marked, self.unseen, self.in_link, self.landmarks = 0, False, 0, 0, 0
+        self.hinted: list[tuple[int, int]] = []
         self.parts: list[str] = []
         self.link_words = 0
 
@@ -56,17 +63,11 @@ class _Blocks(HTMLParser):
                 self.blocks.append((text, self.link_words, self.kind, self.marked))
             self.parts, self.link_words = [], 0
 
-    def _container(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        kind = _CONTAINERS.get(tag, 0)
-        if tag == "header" and self.kind == CONTENT:
-            kind = CONTENT  # an article's own headline
-        if attrs and tag not in ("html", "body"):
-            words = set(re.split(r"[\s_-]+", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()))
-            if words & _FURNITURE_WORDS:
-                return FURNITURE
-            if words & _CONTENT_WORDS:
-                return kind or CONTENT
-        return kind
+    def _names(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """The words in an element's class, id and role."""
+        if not attrs or tag in ("html", "body"):
+            return set()
+        return set(re.split(r"[\s_-]+", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()))
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -77,10 +78,16 @@ class _Blocks(HTMLParser):
             return
         if tag not in INLINE:
             self.end_block()
-            self.open.append((tag, self.kind, self.marked))
-            self.kind = self._container(tag, attrs) or self.kind
+            names = self._names(tag, attrs)
+            hint = bool(names & _FURNITURE_WORDS) and tag not in _LANDMARKS
+            self.open.append((tag, self.kind, self.marked, len(self.blocks), self.landmarks, hint))
+            kind = _CONTAINERS.get(tag, 0)
+            if tag == "header" and self.kind == CONTENT or tag == "h1" and self.kind >= 0 or not kind and not hint and names & _CONTENT_WORDS:
+                kind = CONTENT  # a headline of the article, not of the site, or a container named for it
+            self.kind = kind or self.kind
             self.marked = any(k == "data-main" for k, _ in attrs)
             self.unseen += tag in UNSEEN
+            self.landmarks += tag in _LANDMARKS or "main" in names
         elif tag == "a":
             self.in_link = 1
 
@@ -97,9 +104,29 @@ class _Blocks(HTMLParser):
         self.end_block()
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is not None:
-            self.unseen -= sum(x[0] in UNSEEN for x in self.open[at:])
-            _, self.kind, self.marked = self.open[at]
-            del self.open[at:]
+            self._close(at)
+
+    def _close(self, at: int) -> None:
+        """End the open elements from ``at`` on."""
+        for tag, _, _, first, landmarks, hint in self.open[at:]:
+            self.unseen -= tag in UNSEEN
+            if hint and landmarks == self.landmarks:
+                self.hinted.append((first, len(self.blocks)))
+        self.kind, self.marked = self.open[at][1:3]
+        del self.open[at:]
+
+    def finished(self) -> list[tuple[str, int, int, bool]]:
+        """All blocks. On a page without landmarks, the container that has most of the text is the main one, whatever its name."""
+        self.end_block()
+        if self.open:
+            self._close(0)
+        words = [b[0].count(" ") + 1 for b in self.blocks]
+        for first, end in self.hinted:
+            if self.landmarks or 2 * sum(words[first:end]) <= sum(words):
+                for k in range(first, end):
+                    text, links, kind, marked = self.blocks[k]
+                    self.blocks[k] = text, links, min(kind, HINTED), marked
+        return self.blocks
 
     def handle_data(self, data):
         if not self.unseen:
@@ -113,8 +140,7 @@ def blocks_of(html: str) -> list[tuple[str, int, int, bool]]:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    parser.end_block()
-    return parser.blocks
+    return parser.finished()
 
 
 def measures(blocks: list[tuple[str, int, int, bool]]) -> np.ndarray:

@@ -7,8 +7,7 @@ PAGES = (
     <article><h1 data-main>Old crane moves to the museum</h1>
     <p data-main>The crane that unloaded timber for eighty years left the quay this morning on a flat barge, watched by
     several hundred people and one very loud brass band.</p><p data-main>It will stand beside the rope shed.</p>
-    <p data-main>Visits start in May, says <a href="/m">the museum</a>.</p><p data-main>Yes.</p><p data-main><a href="/d">Drawings of the crane and of the barge</a></p>
-    <p data-main><a href="/l">Letters about the crane</a></p><p data-main>See also <a href="/w">how timber was unloaded</a></p></article>
+    <p data-main>Visits start in May, says <a href="/m">the museum</a>.</p><p data-main>Yes.</p><p data-main>See also <a href="/w">how timber was unloaded</a></p></article>
     <footer>Harbour news, printed and published on the north quay since the year of the flood.</footer></body></html>""",
     """<html><body><div id="top-menu"><a href="/">Start</a> <a href="/x">Archive</a> <a href="/y">About us</a></div>
     <div><h2 data-main>How to mend a wooden oar</h2>
@@ -52,4 +51,16 @@ PAGES = (
     lean on the rail at the left side, since it has been taken off and lies in the grass.</div>
     <div class="share">Send this to a friend</div><div data-main>The miller keeps a boat ready for flour and for people with more luggage
     than they can carry over two planks.</div><header>The lower valley gazette, every second week on your table</header></body></html>""",
+    """<html><body><nav><a href="/">Pond and meadow</a></nav><main><h1 data-main>Counting newts at night</h1><ul><li><a href="/c1">Equipment</a></li>
+    <li><a href="/c2">When to go</a></li><li><a href="/c3">How to count</a></li><li><a href="/c4">Where to send the numbers</a></li></ul>
+    <p data-main>Newts come out after dark, when it has rained and the air is warmer than the water, and sit still in the light of a lamp.</p>
+    <p data-main>Walk slowly around the pond twice and write down only what you see on the second round.</p>
+    <ul><li><a href="/m1">More about frogs</a></li><li><a href="/m2">More about toads</a></li><li><a href="/m3">Ponds near you</a></li></ul></main>
+    <div class="replies"><p>We counted thirty last night, although the neighbour's lamp was on the whole time and the dog fell in.</p>
+    <p>Ours are gone since the pike moved in.</p></div></body></html>""",
+    """<html><body><article class="letter"><p data-main>Dear editor, the lamp at the corner of the long street has been dark since autumn, and I have now
+    walked into the same bicycle three times.</p><p data-main>Please print this.</p><p data-main>Thanks.</p></article></body></html>""",
+    """<html><body><p data-main>The library opens an hour later on Fridays, because the caretaker's bus no longer stops at the bridge.</p>
+    <p data-main>Books can be left in the box beside the door at any time, but not in the letter box of the baker, as happened twice.</p></body></html>""",
+    """<html><body><article><p data-main>Lost.</p><p data-main>One grey cat, answers to no name.</p></article></body></html>""",
 )

@@ -19,6 +19,12 @@ LONG = "A paragraph of ordinary prose that goes on for a while, with commas and
     (f"<main><p>{LONG}<p>Two</main><div class='comment-list'><p>{LONG}</p></div>", f"{LONG}\nTwo"),
     (f"<nav><a href='x'>Menu</a></nav><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p><footer>{LONG}</footer>", f"{LONG}\n{LONG}\n{LONG}"),
     ("<article><script>if (a</b) { '<p>no</p>' }</script><style>p {}</style><!-- <p>no</p> --><p>yes</p><form>Send <button>go</button></form></article>", "yes"),
+    (f"<article class='post social-policy'><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></article>", f"Title\n{LONG}\n{LONG}"),
+    (f"<nav><a href='/'>Home</a></nav><article id='search-engines'><p>{LONG}</p></article>", LONG),
+    (f"<div class='page has-sidebar'><div class='menu'><a href='/'>Home</a></div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div>", f"Title\n{LONG}\n{LONG}"),
+    (f"<div class='page has-sidebar'><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><div class='ad'>Cheap boots</div>", f"{LONG}\n{LONG}\n{LONG}"),
+    (f"<main><h1>Title</h1><ul>{'<li><a href=x>A chapter</a></li>' * 5}</ul><p>{LONG}</p><p>{LONG}</p></main>", f"Title\n{LONG}\n{LONG}"),
+    (f"<article><p>{LONG}</p></article><div class='replies'>{f'<p>{LONG}</p>' * 9}</div>", LONG),
     ("<article><p>cut off &am", "cut off &am"),
     ("", ""), ("<br></p></div>", ""), ("<nav>" + "<a href=x>one</a> " * 50, ""),
 ])
