@@ -3,7 +3,7 @@
 Every two neighbouring lines are looked up in all documents. Where an earlier place holds the same
 two, both are cut. So a repeated passage goes from its first line to its last, wherever it stands
 and whatever surrounds it, and stays in its first place only. A line that repeats alone, between
-other neighbours, is no passage and stays.
+other neighbours, is no passage and stays, and so do runs of a few words, which meet by chance.
 """
 
 from __future__ import annotations
@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.window import Window
+
 from streamtally.llm.common import Scratch, let
 
+#: Words from which on a run of repeated lines is a passage.
+LEAST_WORDS = 10
+
 
 def _lines(text: Column) -> Column:
     """The lines of ``text`` that have more than white space, each with the blank lines below it.
@@ -38,9 +43,14 @@ def _with_next(places: Column) -> Column:
     return F.array_union(places, F.transform(places, lambda at: at + 1))
 
 
-def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           versions: DataFrame | None = None, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with repeated passages of two or more lines cut from the text, and a count ``removed_lines`` of the lines cut.
 
+    A passage has ``least_words`` words or more. ``versions`` (id, component_id) can name documents that are versions of
+    another one and will be dropped for it. They hold no first places, so what only they share with a later document
+    stays there, and what a version shares with the one that stays is not cut, so the two still look alike.
+
     The first place of two lines is the one in the smallest id, and there the topmost. Lines are
     matched by hash and then compared byte by byte, so different ones never count as repeats; only
     blank lines and white space at line ends make no difference. The first place of a line always
@@ -63,18 +73,33 @@ def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "
     scratch.drop(places, repeated)
 
     # The join compares the bytes: equal lines share a number, other lines of the same hash don't.
-    numbers = scratch.keep(lines.groupBy("body").count().where("count > 1").select("body", F.monotonically_increasing_id().alias("number")))
-    numbered = lines.join(numbers, "body").groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("at", "number"))).alias("own"))
-    pairs = scratch.keep(numbered.select("id", "version", F.explode(F.transform("own", lambda x, k: let(F.get("own", k + 1), lambda after: F.when(
-        after["at"] == x["at"] + 1, F.struct(x["at"].alias("at"), x["number"].alias("one"), after["number"].alias("two")))))).alias("pair"))
-        .where("pair is not null").select("id", "version", "pair.*"))
+    numbers = scratch.keep(lines.groupBy("body").count().where("count > 1").select(
+        "body", F.monotonically_increasing_id().alias("number"), F.size(F.split("body", r"\s+")).alias("words")))
+    numbered = lines.join(numbers, "body").groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("at", "number", "words"))).alias("own"))
+    pairs = numbered.select("id", "version", F.explode(F.transform("own", lambda x, k: let(F.get("own", k + 1), lambda after: F.when(
+        after["at"] == x["at"] + 1, F.struct(x["at"].alias("at"), x["number"].alias("one"), after["number"].alias("two"), x["words"].alias("words"),
+                                             after["words"].alias("last_words")))))).alias("pair")).where("pair is not null").select("id", "version", "pair.*")
+    own_first = F.min("at").over(Window.partitionBy("id", "version", "one", "two"))
+    pairs = pairs.withColumn("here", own_first)
+    if versions is None:
+        pairs = pairs.withColumn("stays_as", F.lit(None).cast("long"))
+    else:
+        known = versions.where("id <> component_id").select(F.col("id").alias("version_id"), F.col("component_id").alias("stays_as")).distinct()
+        pairs = pairs.join(known, F.col("id") == F.col("version_id"), "left").drop("version_id")
+    pairs = scratch.keep(pairs)
     scratch.drop(lines, numbers)
 
-    firsts = pairs.groupBy("one", "two").agg(F.count("*").alias("n"), F.min(F.struct(
-        F.col("id").isNull().alias("last"), "id", "version", "at")).alias("first")).where("n > 1")
-    # In a run of equal lines, a pair can overlap its own first place.
-    overlaps = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version")) & (F.col("at") <= F.col("first.at") + 1)
-    cuts = pairs.join(firsts, ["one", "two"]).where(~overlaps).groupBy("id", "version").agg(F.collect_set("at").alias("places"))
+    # Stored on its own, so that a pair with very many places can be spread over tasks when it is joined.
+    firsts = scratch.keep(pairs.groupBy("one", "two").agg(F.count("*").alias("n"), F.min(F.when(F.col("stays_as").isNull(), F.struct(
+        F.col("id").isNull().alias("last"), "id", "version", "at"))).alias("first")).where("n > 1 and first is not null"))
+    # A document keeps the first place of what is its own. In a run of equal lines, a pair can overlap that place.
+    kept = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version")) | F.coalesce(F.col("stays_as") == F.col("first.id"), F.lit(False))
+    cuts = pairs.join(firsts, ["one", "two"]).where(~(kept & (F.col("at") <= F.col("here") + 1)))
+    # Places without a gap are one run: they grow as fast as their number does.
+    run = F.col("at") - F.row_number().over(Window.partitionBy("id", "version").orderBy("at"))
+    runs = cuts.withColumn("run", run).groupBy("id", "version", "run").agg(
+        (F.sum("words") + F.max_by("last_words", "at")).alias("words"), F.collect_set("at").alias("places"))
+    cuts = runs.where(F.col("words") >= least_words).groupBy("id", "version").agg(F.flatten(F.collect_list("places")).alias("places"))
 
     def cut(lines: Column) -> Column:
         left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), _with_next(F.col("places"))), lambda at: F.get(lines, at))

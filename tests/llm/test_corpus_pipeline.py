@@ -47,3 +47,17 @@ def test_copies_leave_no_text(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[1:3]:
         docs = stage(spark, docs, str(tmp_path))
     assert {r.doc_id: r.text for r in docs.collect()} == {1: "\n".join(first), 4: "\n".join(own)}
+
+
+def test_lines_of_a_near_copy_stay_where_another_document_has_them(spark, tmp_path):
+    rng = random.Random(4)
+    lines = [" ".join(f"w{rng.randrange(5000)}" for _ in range(12)) for _ in range(230)]
+    first, extra, own = lines[:210], lines[210:212], lines[212:]
+    texts = {1: first, 2: first + extra, 3: own + extra}
+    rows = [(i, "\n".join(t), "en", "web", len("\n".join(t))) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    left = {r.doc_id: r.text.split("\n") for r in docs.collect()}
+    assert {line for text in left.values() for line in text} == {*first, *extra, *own}
+    assert sum(map(len, left.values())) == len({*first, *extra, *own})

@@ -72,3 +72,17 @@ def test_copies_become_empty_and_single_lines_stay(spark):
     a, b, c, d = _lines(8, 4)
     rows = [(1, f"{a}\n\n{b}\n{c}"), (2, f"\n{a}\n{b} \n \n{c}\n"), (3, f"{d}\n{b}\n{d}x"), (4, f"{d}y\n{d}y\n{d}y\n{d}y")]
     assert [r[1:3] for r in _run(spark, rows)] == [(rows[0][1], 0), ("", 6), (rows[2][1], 0), (f"{d}y\n{d}y", 2)]
+
+
+def test_few_words_are_no_passage(spark):
+    rows = [(1, "Hi.\nYes."), (2, "Yes.\nNo."), (3, "Hi.\nYes.\nNo."), (4, "Hi.\nYes.")]
+    assert [r[1:3] for r in _run(spark, rows)] == [(text, 0) for _, text in rows]
+
+
+def test_versions_keep_what_they_share_and_hold_no_first_places(spark):
+    shared, extra, other = _lines(11, 6), _lines(12, 2), _lines(13, 3)
+    rows = [(1, shared), (2, [*extra, *shared]), (3, [*other, *extra]), (4, [*shared[:3], *other])]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in rows], "doc_id long, text string")
+    versions = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 4)], "id long, component_id long")
+    got = {r.doc_id: r.text.split("\n") for r in remove_repeated_chunks(spark, docs, versions=versions).collect()}
+    assert got == {1: shared, 2: shared, 3: [*other, *extra], 4: [""]}, "2 loses only what 3 keeps"
