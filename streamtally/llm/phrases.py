@@ -166,17 +166,14 @@ def _count_pairs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_phrases(frequent: np.ndarray):
-    """Count words, and the phrases whose pairs the map ``frequent`` has, as (lang, head, tail, times).
-
-    A word is a head alone. A phrase has its first two words as the head and the third, or null, as the tail.
-    """
+    """Count words, and the phrases of two and three words whose pairs the map ``frequent`` has, as (lang, phrase, times)."""
     def rows(held: dict[str, tuple[list, list]], numbers: _Numbers) -> Iterator[pa.RecordBatch]:
         words = pa.array([None, *numbers.words[1:]], pa.string())
         for lang, (keys, times) in held.items():
             found, often = _added_up(keys, times)
-            first, second, third = (words.take(pa.array(found >> shift & (1 << _NUMBER_BITS) - 1)) for shift in (2 * _NUMBER_BITS, _NUMBER_BITS, 0))
-            head = pc.binary_join_element_wise(first, second, " ", null_handling="skip")
-            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(found)), head, third, pa.array(often)], names=["lang", "head", "tail", "times"])
+            parts = (words.take(pa.array(found >> shift & (1 << _NUMBER_BITS) - 1)) for shift in (2 * _NUMBER_BITS, _NUMBER_BITS, 0))
+            phrase = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(found)), phrase, pa.array(often)], names=["lang", "phrase", "times"])
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, held, size = _Numbers(), {}, 0
@@ -185,12 +182,13 @@ def _count_phrases(frequent: np.ndarray):
                 ids, often = _laid_out(found, n, numbers)
                 at = _pair_hashes(np.array(numbers.codes, np.uint64)[ids], zlib.crc32(lang.encode())) & np.uint64((1 << MAP_BITS) - 1)
                 known = (frequent[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool) & (ids[:-1] > 0) & (ids[1:] > 0)
-                word, head = np.flatnonzero((often > 0) & (ids > 0)), np.flatnonzero(known & (often[:-1] > 0))
-                third = np.where(np.append(known, False)[head + 1], np.append(ids, 0)[head + 2], 0)
+                one, two = np.flatnonzero((often > 0) & (ids > 0)), np.flatnonzero(known & (often[:-1] > 0))
+                three = two[np.append(known, False)[two + 1]]
+                pairs = ids[:-1] << 2 * _NUMBER_BITS | ids[1:] << _NUMBER_BITS
                 keys, times = held.setdefault(lang, ([], []))
-                keys += [ids[word] << 2 * _NUMBER_BITS, ids[head] << 2 * _NUMBER_BITS | ids[head + 1] << _NUMBER_BITS | third]
-                times += [often[word], often[head]]
-                size += len(word) + len(head)
+                keys += [ids[one] << 2 * _NUMBER_BITS, pairs[two], pairs[three] | ids[three + 2]]
+                times += [often[one], often[two], often[three]]
+                size += len(one) + len(two) + len(three)
                 if size > COUNTED_AT_ONCE or len(numbers) > 1 << _NUMBER_BITS - 1:
                     yield from rows(held, numbers)
                     numbers, held, size = _Numbers(), {}, 0
@@ -257,13 +255,9 @@ def collocations(spark: SparkSession, docs: DataFrame, text_col: str = "text", l
     dictionary = scratch.keep(parsed.groupBy("lang", "chunk", "words").agg(F.sum("times").alias("times")))
     totals = scratch.keep(dictionary.groupBy("lang").agg(F.sum(F.col("words") * F.col("times")).alias("n")))
 
-    counted = dictionary.mapInArrow(_count_phrases(_frequent_pairs(dictionary, least_count)), "lang string, head string, tail string, times long")
-    # All tails of a head meet in one task, so that one shuffle gives the counts of both.
-    counted = counted.repartition("lang", "head")
-    heads = counted.groupBy("lang", F.col("head").alias("phrase")).agg(F.sum("times").alias("a"))
-    longer = counted.where("tail is not null").groupBy("lang", "head", "tail").agg(F.sum("times").alias("a"))
-    longer = longer.where(F.col("a") >= least_count).select("lang", F.concat_ws(" ", "head", "tail").alias("phrase"), "a")
-    frequent = scratch.keep(heads.where(F.col("a") >= least_count).unionByName(longer).withColumn("words", F.size(F.split("phrase", " "))))
+    counted = dictionary.mapInArrow(_count_phrases(_frequent_pairs(dictionary, least_count)), "lang string, phrase string, times long")
+    frequent = scratch.keep(counted.groupBy("lang", "phrase").agg(F.sum("times").alias("a")).where(F.col("a") >= least_count)
+                            .withColumn("words", F.size(F.split("phrase", " "))))
     scratch.drop(dictionary)
 
     within = frequent.where("words = 3").select("lang", F.explode(F.array(
@@ -272,4 +266,4 @@ def collocations(spark: SparkSession, docs: DataFrame, text_col: str = "text", l
         F.col("longest").isNull() | (100 * F.col("longest") < absorbed_percent * F.col("a"))))
     scratch.drop(frequent)
     ranked = _first_of_each_language(scored, scored.count(), per_language)
-    return ranked.join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
