@@ -18,6 +18,9 @@ from streamtally.llm.queries import GOOD_SCORE, LANGUAGE_SHARES, held_out, pack_
 from streamtally.llm.simhash import keep_first_of_each, near_duplicates
 from streamtally.session import work_path
 
+#: Share of its neighbouring lines from which on a document counts as a copy of the earlier one that holds them.
+COPY_SHARE = 0.5
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of low quality, as learned from the ``labels`` table."""
@@ -27,16 +30,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut multi-line passages that an earlier document holds; documents stay, with what is left of them.
 
-    The next stage drops near copies. A passage is never cut on account of a document that goes, and
-    near copies keep what they have in common, by which the next stage knows them.
+    The next stage drops near copies, so no passage is cut on account of a document that is mostly a copy.
     """
-    shorter = remove_repeated_chunks(spark, docs, versions=near_duplicates(spark, docs)).select(*docs.columns)
+    shorter = remove_repeated_chunks(spark, docs, copy_share=COPY_SHARE).select(*docs.columns)
     return shorter.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near copies."""
-    return keep_first_of_each(spark, docs)
+    """Keep the document of the smallest id of each group of near copies.
+
+    Cutting passages leaves of a near copy only the lines that differ, which resemble nothing. So documents
+    are compared by their whole texts first, and then by what is left of them.
+    """
+    whole = read(spark, sf_dir, "documents").join(docs.select("doc_id"), "doc_id", "left_semi")
+    later = near_duplicates(spark, whole).where("id <> component_id").select(F.col("id").alias("later_id")).distinct()
+    return keep_first_of_each(spark, docs.join(later, F.col("doc_id") == F.col("later_id"), "left_anti"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,12 +44,12 @@ def _with_next(places: Column) -> Column:
 
 
 def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           versions: DataFrame | None = None, least_words: int = LEAST_WORDS) -> DataFrame:
+                           copy_share: float | None = None, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with repeated passages of two or more lines cut from the text, and a count ``removed_lines`` of the lines cut.
 
-    A passage has ``least_words`` words or more. ``versions`` (id, component_id) can name documents that are versions of
-    another one and will be dropped for it. They hold no first places, so what only they share with a later document
-    stays there, and what a version shares with the one that stays is not cut, so the two still look alike.
+    A passage has ``least_words`` words or more. With a ``copy_share``, a document of which one earlier document holds that
+    share of all neighbouring lines is a copy, and holds no first places. So if copies are dropped later on, what only
+    they share with other documents is still there.
 
     The first place of two lines is the one in the smallest id, and there the topmost. Lines are
     matched by hash and then compared byte by byte, so different ones never count as repeats; only
@@ -70,6 +70,7 @@ def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "
     lines = scratch.keep(_of_same_document(lean, suspects, "inner").select("id", "version", F.explode(let(
         _lines(F.col("text")), lambda all_: F.transform(_with_next(F.col("places")), lambda at: F.struct(
             at.alias("at"), _body(F.get(all_, at)).alias("body"))))).alias("line")).select("id", "version", "line.*"))
+    sizes = None if copy_share is None else scratch.keep(places.groupBy("id", "version").agg(F.count("*").alias("size")))
     scratch.drop(places, repeated)
 
     # The join compares the bytes: equal lines share a number, other lines of the same hash don't.
@@ -80,20 +81,18 @@ def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "
         after["at"] == x["at"] + 1, F.struct(x["at"].alias("at"), x["number"].alias("one"), after["number"].alias("two"), x["words"].alias("words"),
                                              after["words"].alias("last_words")))))).alias("pair")).where("pair is not null").select("id", "version", "pair.*")
     own_first = F.min("at").over(Window.partitionBy("id", "version", "one", "two"))
-    pairs = pairs.withColumn("here", own_first)
-    if versions is None:
-        pairs = pairs.withColumn("stays_as", F.lit(None).cast("long"))
-    else:
-        known = versions.where("id <> component_id").select(F.col("id").alias("version_id"), F.col("component_id").alias("stays_as")).distinct()
-        pairs = pairs.join(known, F.col("id") == F.col("version_id"), "left").drop("version_id")
-    pairs = scratch.keep(pairs)
+    pairs = scratch.keep(pairs.withColumn("here", own_first))
     scratch.drop(lines, numbers)
 
-    # Stored on its own, so that a pair with very many places can be spread over tasks when it is joined.
-    firsts = scratch.keep(pairs.groupBy("one", "two").agg(F.count("*").alias("n"), F.min(F.when(F.col("stays_as").isNull(), F.struct(
-        F.col("id").isNull().alias("last"), "id", "version", "at"))).alias("first")).where("n > 1 and first is not null"))
+    # Stored on their own, so that a pair with very many places can be spread over tasks when it is joined.
+    firsts = scratch.keep(_first_places(pairs))
+    if sizes is not None:
+        held = pairs.join(firsts, ["one", "two"]).where(F.col("id") > F.col("first.id")).groupBy("id", "version", "first.id").agg(F.count("*").alias("held"))
+        held = held.toDF("copy_id", "copy_version", "of", "held").join(sizes, (F.col("copy_id") == F.col("id")) & (F.col("copy_version") == F.col("version")))
+        copies = scratch.keep(held.where(F.col("held") >= copy_share * F.col("size")).select("id", "version").distinct())
+        firsts = scratch.keep(_first_places(pairs.join(copies, ["id", "version"], "left_anti")))
     # A document keeps the first place of what is its own. In a run of equal lines, a pair can overlap that place.
-    kept = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version")) | F.coalesce(F.col("stays_as") == F.col("first.id"), F.lit(False))
+    kept = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
     cuts = pairs.join(firsts, ["one", "two"]).where(~(kept & (F.col("at") <= F.col("here") + 1)))
     # Places without a gap are one run: they grow as fast as their number does.
     run = F.col("at") - F.row_number().over(Window.partitionBy("id", "version").orderBy("at"))
@@ -115,6 +114,11 @@ def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "
     return done.select(*columns, F.coalesce("cut.removed", F.lit(0)).cast("long").alias("removed_lines"))
 
 
+def _first_places(pairs: DataFrame) -> DataFrame:
+    """Where each pair of lines comes first: in the smallest id, and there the topmost."""
+    return pairs.groupBy("one", "two").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "version", "at")).alias("first"))
+
+
 def _of_same_document(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """``docs`` joined with the short lists that ``found`` has of them; the lists are the side held in memory."""
     found = found.withColumnsRenamed({"id": "found_id", "version": "found_version"})

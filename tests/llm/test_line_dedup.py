@@ -79,10 +79,10 @@ def test_few_words_are_no_passage(spark):
     assert [r[1:3] for r in _run(spark, rows)] == [(text, 0) for _, text in rows]
 
 
-def test_versions_keep_what_they_share_and_hold_no_first_places(spark):
+def test_copies_hold_no_first_places(spark):
     shared, extra, other = _lines(11, 6), _lines(12, 2), _lines(13, 3)
     rows = [(1, shared), (2, [*extra, *shared]), (3, [*other, *extra]), (4, [*shared[:3], *other])]
     docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in rows], "doc_id long, text string")
-    versions = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 4)], "id long, component_id long")
-    got = {r.doc_id: r.text.split("\n") for r in remove_repeated_chunks(spark, docs, versions=versions).collect()}
-    assert got == {1: shared, 2: shared, 3: [*other, *extra], 4: [""]}, "2 loses only what 3 keeps"
+    got = {r.doc_id: r.text.split("\n") for r in remove_repeated_chunks(spark, docs, copy_share=0.7).collect()}
+    assert got == {1: shared, 2: [""], 3: [*other, *extra], 4: [""]}
+    assert [r.text for r in remove_repeated_chunks(spark, docs).orderBy("doc_id").collect()][1:3] == ["\n".join(extra), "\n".join(other)]
