@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from streamtally.llm.common import Scratch
 from streamtally.llm.components import components, local_components
 
-#: Tables, lattice points taken in each, and the size of the lattice against unit vectors. With these,
-#: 97 % of random pairs at cosine 0.9 and nearly all closer ones share a cell.
+#: Tables, lattice points taken in each, and the size of the lattice against unit vectors of width 64. With these,
+#: over 95 % of random pairs at cosine 0.9 and nearly all closer ones share a cell.
 TABLES, PROBES, CELL = 6, 4, 0.15
 #: Vectors of a cell that one task compares with as many others; fuller cells are dealt out in blocks.
 BLOCK_VECTORS = 2048
@@ -63,12 +63,18 @@ def _tables(width: int) -> tuple[np.ndarray, np.ndarray]:
     return directions, rng.integers(1 << 62, size=(TABLES, 9), dtype=np.int64) * 2 + 1
 
 
+def cell_size(width: int) -> float:
+    """Size of the lattice for unit vectors of ``width``: projections are the shorter the more dimensions they leave out."""
+    return CELL * math.sqrt(64 / width if width >= 8 else 64)
+
+
 def cells(units: np.ndarray) -> np.ndarray:
     """The cells of each unit vector, (n, tables, probes), as 64-bit numbers that differ between tables."""
     directions, factors = _tables(units.shape[1])
     out = np.empty((len(units), TABLES, PROBES), dtype=np.int64)
+    size = cell_size(units.shape[1])
     for t in range(TABLES):
-        points = nearest_points(units @ directions[t] / CELL, PROBES)
+        points = nearest_points(units @ directions[t] / size, PROBES)
         with np.errstate(over="ignore"):
             out[:, t] = points @ factors[t, :8] + factors[t, 8]
     return out

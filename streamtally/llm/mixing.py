@@ -10,6 +10,7 @@ sum and no rates have to be kept.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,11 +25,14 @@ from streamtally.llm.common import Scratch, about
 TRAINING_ROWS = 4_000
 #: Pairs of neighbouring bytes are counted in this many classes.
 PAIR_CLASSES = 512
-#: Most gradient steps, and the relative error of a domain's total at which they end.
-STEPS, TOLERANCE = 60, 1e-3
+#: Relative error of a domain's total at which gradient steps end.
+TOLERANCE = 1e-3
+#: Steps also end when this many in a row have not brought the error down by a hundredth.
+PATIENCE = 8
 #: Room above the smallest corpus that meets the targets without leaving anything out.
 HEADROOM = 1.05
 _LEARNING_STEPS, _RIDGE = 300, 1e-3
+_log = logging.getLogger(__name__)
 
 
 def byte_pairs(text: str | None) -> np.ndarray:
@@ -112,8 +116,8 @@ def fit_rates(weighed: DataFrame, targets: list[float], total: float | None = No
     """Gradient steps after which the expected tokens of each domain are ``targets`` times ``total``.
 
     ``weighed`` has ``tokens`` and ``p``. Without a ``total``, the corpus grows just enough that no domain
-    has to lose tokens. If rates from ``least_rate`` up can't meet the targets, the result is the
-    closest total in the least-squares sense.
+    has to lose tokens. If rates from ``least_rate`` up can't meet the targets, steps go on until the error
+    stops falling, and a warning names the error that is left.
     """
     k, share = len(targets), np.array(targets) / sum(targets)
     p = [F.col("p")[i] for i in range(k)]
@@ -128,7 +132,13 @@ def fit_rates(weighed: DataFrame, targets: list[float], total: float | None = No
     scale = np.linalg.inv(gram + 1e-9 * np.trace(gram) * np.eye(k))
     steps: list[np.ndarray] = []
     now = now * max(1.0, least_rate)
-    while len(steps) < STEPS and np.abs(now - goal).max() > TOLERANCE * goal.min():
+    best, best_at = np.inf, 0
+    while (error := np.abs(now - goal).max() / goal.min()) > TOLERANCE:
+        if error < 0.99 * best:
+            best, best_at = error, len(steps)
+        elif len(steps) - best_at >= PATIENCE:
+            _log.warning("the targets can't be met: a domain's total is off by %.3g of the smallest target", best)
+            return steps[:best_at]
         steps.append(scale @ (now - goal))
         weighted = weighed.withColumn("seen", F.col("tokens") * rate(steps, least_rate))
         sums = weighted.agg(*(F.sum(F.col("seen") * p[i]).alias(f"s{i}") for i in range(k))).first()

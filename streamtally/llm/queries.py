@@ -134,18 +134,23 @@ def secret_scan(spark: SparkSession, base: str) -> DataFrame:
         F.col("id").alias("doc_id"), of("assign"), of("access"), of("hex"), F.sha2(known.cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def pack_documents(spark: SparkSession, docs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Places of whole documents in training sequences that mix sources and never repeat a text.
 
-    Texts that differ in case and white space only are copies.
+    Copies are the documents of one component in ``groups`` (id, component_id), and without ``groups`` the texts
+    that differ in case and white space only.
     """
     copy = F.xxhash64(F.lower(F.regexp_replace("text", r"\s+", " ")))
     lean = docs.select("doc_id", "text", "source", F.when(F.char_length("text") > 0, copy).alias("copy_of"))
     counts = count_tokens(spark, lean, tokenizer_path("byte_bpe_50k.tiktoken"), carry=("source", "copy_of"))
+    if groups is not None:
+        of = groups.groupBy(F.col("id").alias("group_id")).agg(F.min("component_id").alias("component"))
+        counts = counts.join(of, F.col("id") == F.col("group_id"), "left").withColumn("copy_of", F.coalesce("component", "copy_of"))
     packed = pack(spark, counts, SEQUENCE_TOKENS, "id", source=F.col("source"), cluster=F.col("copy_of"))
     return packed.withColumnRenamed("id", "doc_id")
 
 
 def sequence_packing(spark: SparkSession, base: str) -> DataFrame:
-    """Training sequences of all documents."""
-    return pack_documents(spark, read(spark, base, "documents"))
+    """Training sequences of all documents, near copies in different ones."""
+    docs = read(spark, base, "documents")
+    return pack_documents(spark, docs, near_duplicates(spark, docs))

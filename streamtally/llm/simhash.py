@@ -29,6 +29,8 @@ BITS, SEED = 64, 42
 NUMBERS_PER_TASK = 4_000_000
 #: Further bits by which crowded patterns are dealt on at a time.
 FURTHER_BITS = 8
+#: Slots of the map that marks crowded patterns. Patterns of one slot are dealt on together, so its size never grows.
+CROWD_SLOTS = 1 << 20
 #: Shingles whose bits are counted together.
 _STEP = 4096
 
@@ -62,18 +64,25 @@ def _flips(bits: list[int], most: int) -> list[np.ndarray]:
             for k in range(most + 1)]
 
 
+def _slots(patterns: np.ndarray, n: int) -> np.ndarray:
+    """The slot of each pattern in a map of ``n`` slots."""
+    return (patterns * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(n)
+
+
 def deal_numbers(prints: DataFrame, reach: int) -> tuple[DataFrame, list[list[int]]]:
     """The ``fingerprint``s dealt to the bit patterns of the numbers within ``reach`` bits of them, and the bits dealt at each depth.
 
     A row (depth, pattern, used, node, fingerprint) stands for the numbers that have ``pattern`` in the
     bits dealt down to ``depth``, where ``used`` bits differ from the fingerprint. Each number belongs to
-    one pattern. The driver holds the crowded patterns: fewer than one for 1,000 fingerprints at each depth.
+    one pattern. Crowded patterns are marked in a map of ``CROWD_SLOTS`` slots for each depth. A pattern that shares
+    the slot of a crowded one is dealt on as well, which costs rows but changes no result.
     """
     numbers = prints.count() * sum(math.comb(BITS, k) for k in range(reach + 1))
     n_first = min(24, max(8, math.ceil(math.log2(max(1, numbers / NUMBERS_PER_TASK)))))
     dealt = [[round(i * BITS / n_first) for i in range(n_first)]]
     rest = [b for b in range(BITS) if b not in dealt[0]]
     crowded: list[np.ndarray] = []
+    n_slots = CROWD_SLOTS
 
     def deal(own: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For each depth: (index in ``own``, used, pattern) of the rows that end there."""
@@ -86,7 +95,7 @@ def deal_numbers(prints: DataFrame, reach: int) -> tuple[DataFrame, list[list[in
                     found = ((pattern[here] | own[at[here]] & mask)[:, None] ^ masks).ravel()
                     rows.append((np.repeat(at[here], len(masks)), np.full(len(found), spent + more, dtype=np.int8), found))
             at, used, pattern = (np.concatenate(x) for x in zip(*rows, strict=True))
-            on = np.isin(pattern, crowded[depth]) if depth < len(crowded) else np.zeros(len(at), dtype=bool)
+            on = crowded[depth][_slots(pattern, n_slots)] if depth < len(crowded) else np.zeros(len(at), dtype=bool)
             yield at[~on], used[~on], pattern[~on]
             at, used, pattern = at[on], used[on], pattern[on]
 
@@ -104,6 +113,10 @@ def deal_numbers(prints: DataFrame, reach: int) -> tuple[DataFrame, list[list[in
             patterns, place = np.unique(pattern, return_inverse=True)
             yield pd.DataFrame({"pattern": patterns.view(np.int64), "n": np.bincount(place, made[used], len(patterns)).astype(np.int64)})
 
+    def mark(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield pd.DataFrame({"slot": np.unique(_slots(part["pattern"].to_numpy().view(np.uint64), n_slots)).astype(np.int32)})
+
     def spread(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some, own in slices(parts):
             for depth, (at, used, pattern) in enumerate(deal(own)):
@@ -113,10 +126,12 @@ def deal_numbers(prints: DataFrame, reach: int) -> tuple[DataFrame, list[list[in
     lean = prints.select("node", "fingerprint")
     while rest:
         full = lean.mapInPandas(count, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).where(F.col("n") > 2 * NUMBERS_PER_TASK)
-        found = np.array([r.pattern for r in full.select("pattern").collect()], dtype=np.int64).view(np.uint64)
-        if not len(found):
+        slots = full.mapInPandas(mark, "slot int").distinct().toPandas()["slot"].to_numpy()
+        if not len(slots):
             break
-        crowded.append(found)
+        marked = np.zeros(n_slots, dtype=bool)
+        marked[slots] = True
+        crowded.append(marked)
         dealt.append(rest[:FURTHER_BITS])
         rest = rest[FURTHER_BITS:]
     return lean.mapInPandas(spread, "depth byte, pattern long, used byte, node long, fingerprint long"), dealt
@@ -127,6 +142,9 @@ def near_links(spark: SparkSession, prints: DataFrame, max_bits: int, scratch: S
 
     Fingerprints must be distinct. Nodes within the radius of each other are always connected, some
     of them through others, so groups of near copies don't give all their pairs.
+
+    Each number ties its owners to the closest one. That one is within the radius of all others if it differs
+    from the number in at most half the radius, rounded down, as one of two linked fingerprints always does.
     """
     half = math.ceil(max_bits / 2)
     spread, dealt = deal_numbers(prints, half)
@@ -135,17 +153,21 @@ def near_links(spark: SparkSession, prints: DataFrame, max_bits: int, scratch: S
         own, used = part["fingerprint"].to_numpy().view(np.uint64), part["used"].to_numpy()
         known = [b for bits in dealt[:part["depth"].iloc[0] + 1] for b in bits]
         pattern, inner = np.uint64(sum(1 << b for b in known)), _flips([b for b in range(BITS) if b not in known], half)
-        numbers, owner = [], []
+        numbers, owner, away = [], [], []
         for spent in range(half + 1):
             at = np.flatnonzero(used == spent)
             masks = np.concatenate(inner[:half - spent + 1])
             numbers.append(((own[at] & ~pattern)[:, None] ^ masks).ravel())
             owner.append(np.repeat(at.astype(np.int32), len(masks)))
+            if max_bits % 2:
+                away.append(np.tile(np.bitwise_count(masks) + np.uint8(spent), len(at)))
         numbers, owner = np.concatenate(numbers), np.concatenate(owner)
-        order = np.argsort(numbers)
+        # With an even radius all owners of a number are within reach of each other, so any can stand first.
+        order = np.lexsort((np.concatenate(away), numbers)) if away else np.argsort(numbers)
         numbers, owner = numbers[order], owner[order]
-        met = np.flatnonzero(numbers[1:] == numbers[:-1])
-        pairs = np.unique(np.stack((owner[met], owner[met + 1]), axis=1), axis=0)
+        same = np.concatenate(([False], numbers[1:] == numbers[:-1]))
+        first = np.maximum.accumulate(np.where(same, 0, np.arange(len(numbers))))
+        pairs = np.unique(np.stack((owner[first[same]], owner[same]), axis=1), axis=0)
         a, b = pairs[:, 0], pairs[:, 1]
         near = np.bitwise_count(own[a] ^ own[b]) <= max_bits
         nodes = part["node"].to_numpy()

@@ -9,6 +9,7 @@ frame and its place within the unpacked frame, so one record costs one small rea
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -58,12 +59,17 @@ def parse(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return warc, fields(http), payload
 
 
+def arrow_uri(path: str) -> str:
+    """``path`` as Arrow names it: Spark's ``s3a`` and ``s3n`` addresses are plain ``s3`` there."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
 class Bundle:
     """Writes one bundle file frame by frame."""
 
     def __init__(self, folder: str):
         self.path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = fs.FileSystem.from_uri(arrow_uri(self.path))
         self.out, self.packer = store.open_output_stream(path, compression=None), zstandard.ZstdCompressor(level=3)
         self.records: list[bytes] = []
         self.waiting, self.written, self.frames = 0, 0, []
@@ -96,7 +102,7 @@ class Reader:
 
     def __init__(self, path: str):
         self.path = path
-        store, inner = fs.FileSystem.from_uri(path)
+        store, inner = fs.FileSystem.from_uri(arrow_uri(path))
         self.file = store.open_input_file(inner)
         size = self.file.size()
         n, _, magic = struct.unpack("<IBI", self.file.read_at(9, size - 9))
@@ -122,7 +128,7 @@ def write_archive(spark: SparkSession, pages: DataFrame, folder: str | None = No
     """
     scratch = Scratch(spark, "archive")
     folder = folder or work_path(spark, "bundles")
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = fs.FileSystem.from_uri(arrow_uri(folder))
     store.create_dir(path, recursive=True)
     stamp = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
 

@@ -54,3 +54,8 @@ def test_odd_rows(spark):
     assert got == [(0, "response", 0), (0, "revisit", 4), (4, "response", 0), (4, "response", 0), (9, "revisit", 4)]
     empty = write_archive(spark, spark.createDataFrame([], "page_id long, url string, html string"))
     assert read_archive(empty).count() == 0
+
+
+def test_addresses_of_object_stores():
+    assert [warc.arrow_uri(p) for p in ("s3a://bucket/s3a://x", "s3n://b/x", "s3://b/x", "file:///s3a/x", "/tmp/x")] == [
+        "s3://bucket/s3a://x", "s3://b/x", "s3://b/x", "file:///s3a/x", "/tmp/x"]

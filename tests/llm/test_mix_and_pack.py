@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from streamtally.llm import packing
-from streamtally.llm.mixing import mix
+from streamtally.llm.mixing import fit_rates, mix, rate
 from streamtally.llm.packing import best_fit, pack
 
 WORDS = {"red": ["ruby", "rose", "rust", "robin"], "blue": ["sky", "sea", "slate", "sapphire"], "green": ["moss", "mint", "myrtle", "meadow"]}
@@ -85,3 +86,19 @@ def test_every_token_has_one_place(spark, monkeypatch):
         copies = [o[3] for o in owners if o[3] is not None]
         assert len(set(copies)) == len(copies)
     assert pack(spark, frame.limit(0), 100).count() == 0
+
+
+def test_rates_are_the_closest_ones_that_meet_the_targets(spark):
+    rng = np.random.default_rng(3)
+    p, tokens = rng.dirichlet([0.4, 0.4, 0.4], size=200), rng.integers(1, 300, size=200)
+    frame = spark.createDataFrame([(int(t), x.tolist()) for t, x in zip(tokens, p, strict=True)], "tokens long, p array<double>")
+    steps = fit_rates(frame, [1.0, 1.0, 2.0], total=float(tokens.sum()))
+    rates = np.array([r.r for r in frame.select(rate(steps, 0.0).alias("r")).collect()])
+    goal = np.array([0.25, 0.25, 0.5]) * tokens.sum()
+    assert np.abs((tokens * rates) @ p - goal).max() <= 1.1e-3 * goal.min() and (rates >= 0).all()
+
+
+def test_targets_out_of_reach_are_reported(spark, caplog):
+    frame = spark.createDataFrame([(100, [0.5, 0.5]), (50, [0.5, 0.5])], "tokens long, p array<double>")
+    fit_rates(frame, [1.0, 3.0], total=150.0)
+    assert "can't be met" in caplog.text

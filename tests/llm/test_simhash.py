@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+import pytest
 import xxhash
 
 from streamtally.llm import simhash
@@ -100,3 +101,23 @@ def test_crowded_patterns_are_dealt_on(spark, monkeypatch):
     got = {r.node: r.component for r in components(near_links(spark, prints, 4, scratch), scratch).collect()}
     links = [(a, b) for a in range(len(values)) for b in range(a) if (values[a] ^ values[b]).bit_count() <= 4]
     assert {i: got.get(i, i) for i in range(len(values))} == _grouped(links, list(range(len(values))))
+
+
+@pytest.mark.parametrize("radius", [1, 3])
+def test_odd_radii(spark, radius):
+    rng = random.Random(8)
+    values = {0, 6, 8, 2}
+    for _ in range(40):
+        centre = rng.getrandbits(63)
+        values |= {centre ^ sum(1 << b for b in rng.sample(range(12), rng.randrange(6))) for _ in range(15)}
+    values = sorted(values)
+    scratch = Scratch(spark, "test")
+    found = near_links(spark, spark.createDataFrame(list(enumerate(values)), "node long, fingerprint long"), radius, scratch)
+    got = {r.node: r.component for r in components(found, scratch).collect()}
+    links = [(a, b) for a in range(len(values)) for b in range(a) if (values[a] ^ values[b]).bit_count() <= radius]
+    assert {i: got.get(i, i) for i in range(len(values))} == _grouped(links, list(range(len(values))))
+
+
+def test_a_full_map_of_crowded_patterns_changes_no_group(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWD_SLOTS", 64)
+    test_crowded_patterns_are_dealt_on(spark, monkeypatch)

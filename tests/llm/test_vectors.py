@@ -110,3 +110,20 @@ def test_pairs_become_ties_at_once(monkeypatch):
     found = lattice._compare(0.9)(pa.table({**whole, "vector": pa.array(_near_copies(n))}))
     assert held[-1] < 10 * n < n * (n - 1) / 2
     assert [r["low"] for r in found.to_pylist() if r["high"] is not None] == [0] * (n - 1)
+
+
+@pytest.mark.parametrize("width", [8, 16, 32, 64, 384])
+def test_pairs_at_the_threshold_share_a_cell_at_any_width(width):
+    rng = np.random.default_rng(9)
+    one, aside = rng.normal(size=(2, 3000, width))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    aside -= (aside * one).sum(axis=1)[:, None] * one
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    near, own = lattice.cells(0.9 * one + math.sqrt(1 - 0.81) * aside), lattice.cells(one)
+
+    def share(a, b):
+        return (a[:, :, :, None] == b[:, :, None, :]).any(axis=(1, 2, 3)).mean()
+
+    assert share(own, near) >= 0.9
+    if width >= 32:
+        assert share(own, np.roll(own, 1, axis=0)) <= 0.2, "unrelated vectors are compared"
