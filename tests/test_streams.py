@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import WHITESPACE
 from streamtally.operators.messages import PLAY_KEY, distinct_messages
 from streamtally.plans import music, people, streams, topics, words
-from streamtally.sources.tables import PLAY_EVENTS, TEXT_LINES, read_folder_stream, read_table, read_table_stream
+from streamtally.sources.tables import GRADES, PLAY_EVENTS, SALARIES, TEXT_LINES, read_folder_stream, read_table, read_table_stream
 from streamtally.streaming import jobs
 from streamtally.streaming.sinks import append_files, print_stream, read_file_sink, read_upserts, start_at_latest, upsert_table
 
@@ -120,6 +120,19 @@ def test_ingestion_time_join_pairs_same_names_read_together(spark, data_dir):
     assert len({(r.grade_seq, r.salary_seq) for r in rows}) == len(rows)
 
 
+def test_join_in_time_order_forgets_closed_windows(spark):
+    """Each micro-batch is a window of its own here; the state holds the rows of the last ones, not of all."""
+    root = tempfile.mkdtemp(prefix="in-order-")
+    for side, schema in (("grades", GRADES), ("salaries", SALARIES)):
+        for n in range(6):
+            _drop(spark, [(n * 10 + k, at(n * 2000 + k), "x", k) for k in range(3)], schema, f"{root}/{side}/b{n}")
+    pairs = jobs.person_pairs_in_time_order(*(read_folder_stream(spark, f"{root}/{side}", schema, 1) for side, schema in (("grades", GRADES), ("salaries", SALARIES))))
+    query = append_files(pairs, f"{root}/out", f"{root}/checkpoint")
+    got = sorted((r.grade_seq, r.salary_seq) for r in read_file_sink(spark, f"{root}/out", pairs.schema).collect())
+    assert got == [(n * 10 + a, n * 10 + b) for n in range(6) for a in range(3) for b in range(3)]
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 2 * 2 * 3
+
+
 def test_bounded_state_streams_equal_batch_when_lateness_fits(spark, sf001):
     counts = jobs.windowed_word_count_stream(read_table_stream(spark, sf001, "text_lines"), 30_000, WHITESPACE,
                                              allowed_lateness="1 day")
