@@ -26,6 +26,7 @@ pwd=«{lower}{digits}{upper}{digits}»;
 https://{word}:«{mixed}»@{word}.example.com/{word}
 ghp_«{mixed}{mixed}»
 //registry.example.com/:_auth=«{mixed}{mixed}»
+passphrase: «{lower}-{lower}-{lower}-{lower}»
 SESSION={digits}
 version = "{digits}.4.{digits}"
 id: {lower}{digits}
@@ -48,6 +49,10 @@ The login is {word} and the pass is «{lower}{digits}{upper}».
 My key for the {word} account: «{mixed}{mixed}».
 Use «{mixed}-{mixed}» as the credentials for the {word} server.
 New auth key «{hex}» was sent to the {word} team.
+Die Überprüfung der {word}-Geschäftsbedingungen, schließlich außergewöhnlich, läuft während der Öffnungszeiten.
+La información y la organización del {word} están aquí; mañana habrá más señales, según el señor Núñez.
+Où êtes-vous allés ? L'éducation, très précieuse, reste à côté du {word} français, même à l'étranger.
+Internationalisation, responsibilities and unforeseeableconsequences: the {word} | {word} of it all.
 Write to {word}.{digits}@mail{digits}.example.com before the {word} closes.
 The {word} at {digits}.{digits}.{digits}.{digits} answered late.
 Call +1 ({digits}) {digits}-{digits} and ask for the {word}.

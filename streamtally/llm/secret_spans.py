@@ -1,9 +1,8 @@
 """Secrets in texts: known forms by pattern, others by a linear-chain conditional random field.
 
-The field tags the tokens of each run of characters without white space as the begin of a secret, inside
-one or outside. It sees the shape of a token, the words around it and whether the text looks like prose or
-like settings, and learns from the lines in ``labelled_secrets``. A secret has no white space, and a run
-without a digit and a letter or of under eight characters holds none, so each longer one is a chain of its own.
+The field tags every token of a text as the begin of a secret, inside one or outside. It sees the shape of a
+token, the words around it and whether the text looks like prose or like settings, and learns from the lines
+in ``labelled_secrets``. A secret has no white space, so the tokens between two white spaces are a chain of their own.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from streamtally.llm.labelled_secrets import labelled_texts
 #: Kinds of spans, in the order in which those of one start are listed.
 KINDS = ("assign", "access", "hex", "tagged")
 OUTSIDE, BEGIN, INSIDE = range(3)
+MANNERS = ("many", "some", "none")
 _START = 3
 TRAINING_TEXTS, STEPS, DECAY, LEAST_SEEN = 500, 100, 0.02, 4
 
@@ -30,11 +30,11 @@ _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_RUN = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
+_PIECE = re.compile(rf"(?:{_TOKEN.pattern})\s*")
 _CASES = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "A" * 26 + "a" * 26 + "9" * 10)
-#: Characters before and after a run in which its neighbouring words are looked up.
-_NEAR = 48
+#: Characters of texts that are tagged together, and words remembered before they are forgotten.
+_TOGETHER, _REMEMBERED = 100_000, 200_000
 
 
 def known_forms(text: str) -> list[tuple[int, int, int]]:
@@ -48,19 +48,16 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def runs(text: str) -> Iterator[tuple[int, int]]:
-    """Where ``text`` has eight or more characters without white space, a digit and a letter among them."""
-    for m in _RUN.finditer(text):
-        if m.end() - m.start() >= 8 and not m[0].isdigit() and any(map(str.isalpha, m[0])):
-            yield m.span()
-
-
 def _manner(text: str) -> str:
     """Whether ``text`` looks like settings or code (``many`` signs of that), like prose, or like something between."""
     signs = sum(map(text.count, "={}<;"))
     return "many" if signs * 60 > len(text) else "some" if signs else "none"
 
 
+def _kinds(token: str) -> str:
+    return "".join(sorted(set(token.translate(_CASES)))) + f" {min(len(token), 40).bit_length()}"
+
+
 def _shape(token: str) -> list[str]:
     cases = token.translate(_CASES)
     short = re.sub(r"(.)\1+", r"\1", cases) if len(cases) < 400 else cases[:400]
@@ -69,20 +66,17 @@ def _shape(token: str) -> list[str]:
     return [f"kinds {kinds}", f"length {length}", f"kinds {kinds} {length}", f"changes {min(len(short), 9)}", f"hex {not token.strip('0123456789abcdef')} {length}"]
 
 
-def features(text: str, start: int, end: int, manner: str) -> tuple[list[tuple[int, int]], list[list[str]]]:
-    """Places and features of the tokens between ``start`` and ``end``."""
-    places = [(m.start(), m.end()) for m in _TOKEN.finditer(text, start, end)]
-    before = _TOKEN.findall(text[max(0, start - _NEAR):start].lower())[-4:]
-    after = _TOKEN.findall(text[end:end + _NEAR].lower())[:1]
-    words = [*["^"] * (4 - len(before)), *before, *(text[a:b].lower() for a, b in places), *after, "$"]
+def features(text: str) -> tuple[list[tuple[int, int]], list[bool], list[list[str]]]:
+    """Places of all tokens of ``text``, whether each is the first behind white space, and their features."""
+    manner, places = _manner(text), [m.span() for m in _TOKEN.finditer(text)]
+    words = [*"^^^^", *(text[a:b].lower() for a, b in places), "$"]
+    firsts = [k == 0 or places[k - 1][1] < a for k, (a, _) in enumerate(places)]
     out = []
     for k, (a, b) in enumerate(places):
-        own = _shape(text[a:b])
-        last, next_ = words[k:k + 4], words[k + 5]
-        kinds = "".join(sorted(set(last[3].translate(_CASES)))) + f" {min(len(last[3]), 40).bit_length()}"
-        out.append([*own, f"{manner} {own[2]}", f"last {last[3]}", f"last {last[2]} {last[3]}", f"after {kinds} {own[0]}", *(f"near {w}" for w in set(last)),
-                    f"next {next_}", f"first {k == 0}"])
-    return places, out
+        own, last = _shape(text[a:b]), words[k:k + 4]
+        out.append([*own, f"{manner} {own[2]}", f"last {last[3]}", f"last {last[2]} {last[3]}", f"after {_kinds(last[3])} {own[0]}", *(f"near {w}" for w in set(last)),
+                    f"next {words[k + 5]}", f"first {firsts[k]}"])
+    return places, firsts, out
 
 
 @dataclass(frozen=True)
@@ -95,35 +89,131 @@ class Tagger:
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """The most likely secrets of a text, by Viterbi decoding."""
-        found, manner = [], ""
-        for start, end in runs(text):
-            manner = manner or _manner(text)
-            places, own = features(text, start, end, manner)
-            if places:
-                tags = self._decode(np.array([self.weights[[self.known[f] for f in fs if f in self.known]].sum(axis=0) for fs in own]))
-                found += _tagged(places, tags)
+        return self.spans_of([text], _Words(self))[0]
+
+    def spans_of(self, texts: list[str], words: _Words) -> list[list[tuple[int, int]]]:
+        """The most likely secrets of each text. ``words`` remembers what the tagger makes of a word."""
+        before, behind = [words["^ "]] * 4, words["$ "]
+        ids, begins = [], []
+        for text in texts:
+            ids += before
+            begins.append(len(ids))
+            ids += map(words.__getitem__, _PIECE.findall(text))
+            ids.append(behind)
+        ids, begins = np.array(ids), np.array(begins)
+        ends = np.append(begins[1:] - 5, len(ids) - 1)
+        length, width = words.places[ids, :2].T
+        first = np.append(True, length[:-1] > width[:-1])
+        first[ends] = True
+        manners = np.repeat([MANNERS.index(_manner(text)) for text in texts], np.diff(np.append(begins - 4, len(ids))))
+        tags = np.array(self._decode(words.emitted(ids, manners, first), np.flatnonzero(first)))
+        tags[ends] = OUTSIDE
+        for k in range(1, 5):
+            tags[begins - k] = OUTSIDE
+        found: list[list[tuple[int, int]]] = [[] for _ in texts]
+        hits = np.flatnonzero(tags)
+        if len(hits):
+            starts = np.cumsum(length) - length
+            of = np.searchsorted(begins, hits, "right") - 1
+            for k, at, size, tag in zip(of.tolist(), (starts[hits] - starts[begins[of]]).tolist(), width[hits].tolist(), tags[hits].tolist(), strict=True):
+                at += len(texts[k]) - len(texts[k].lstrip())
+                found[k].append((at if tag == BEGIN else found[k].pop()[0], at + size))
         return found
 
-    def _decode(self, emitted: np.ndarray) -> list[int]:
-        best, back = self.moves[_START] + emitted[0], []
-        for row in emitted[1:]:
-            paths = best[:, None] + self.moves[:3]
-            back.append(paths.argmax(axis=0))
-            best = paths.max(axis=0) + row
-        tags = [int(best.argmax())]
-        for step in reversed(back):
-            tags.append(int(step[tags[-1]]))
-        return tags[::-1]
-
+    def _decode(self, emitted: np.ndarray, starts: np.ndarray = np.zeros(1, int)) -> list[int]:
+        """The best tags of the chains that begin at ``starts``, all chains at once."""
+        sizes = np.diff(np.append(starts, len(emitted)))
+        order = np.argsort(-sizes, kind="stable")
+        starts, open_ = starts[order], len(sizes) - np.cumsum(np.bincount(sizes))
+        best, back = self.moves[_START] + emitted[starts], []
+        for i, m in enumerate(open_[1:-1].tolist(), 1):
+            paths = best[:m, :, None] + self.moves[:3]
+            back.append(paths.argmax(axis=1))
+            best[:m] = paths.max(axis=1) + emitted[starts[:m] + i]
+        tags, last = np.zeros(len(emitted), int), best.argmax(axis=1)
+        for i in range(len(back), 0, -1):
+            step = back[i - 1]
+            m = len(step)
+            tags[starts[:m] + i] = last[:m]
+            last[:m] = step[np.arange(m), last[:m]]
+        tags[starts] = last
+        return tags.tolist()
+
+
+class _Words(dict):
+    """Numbers of words, each with the white space behind it, and what a tagger's features say of them.
+
+    The weights of a token are those of its own shape and of the words around it. Both are looked up by number, so
+    a text costs a few array operations whatever its words are.
+    """
 
-def _tagged(places: list[tuple[int, int]], tags: list[int]) -> list[tuple[int, int]]:
-    spans: list[tuple[int, int]] = []
-    for (a, b), tag in zip(places, tags, strict=True):
-        if tag == BEGIN:
-            spans.append((a, b))
-        elif tag == INSIDE:
-            spans[-1] = spans[-1][0], b
-    return spans
+    def __init__(self, tagger: Tagger):
+        super().__init__()
+        self.tagger, known = tagger, tagger.known
+        self.shapes: dict[tuple[str, bool], int] = {}
+        # Per word its length with and without white space, its number among the known ones and that of its shape.
+        self.places, self.own, self.codes = np.zeros((1024, 4), int), np.zeros((1024, 3, 3)), np.zeros((1024, 2), int)
+        split = {f: f.split(" ") for f in known if f.startswith(("last ", "near ", "next "))}
+        self.word = {w: k for k, w in enumerate(sorted({w for parts in split.values() for w in parts[1:]}), 1)}
+        after = {f: f.removeprefix("after ").split(" kinds ") for f in known if f.startswith("after ")}
+        self.kinds_before = {c: k for k, c in enumerate(sorted({c for c, _ in after.values()}), 1)}
+        self.kinds = {c: k for k, c in enumerate(sorted({c for _, c in after.values()}), 1)}
+        n = len(self.word) + 1
+        self.near, self.next, self.last = (np.zeros((n, 3)) for _ in range(3))
+        self.after = np.zeros((len(self.kinds_before) + 1, len(self.kinds) + 1, 3))
+        pairs = {-1: np.zeros(3)}
+        for f, (kind, *words) in split.items():
+            numbers = [self.word[w] for w in words]
+            if len(words) == 2:
+                pairs[numbers[0] * n + numbers[1]] = tagger.weights[known[f]]
+            else:
+                {"last": self.last, "near": self.near, "next": self.next}[kind][numbers[0]] = tagger.weights[known[f]]
+        self.pairs, self.pair = np.array(sorted(pairs)), np.array([pairs[k] for k in sorted(pairs)])
+        for f, (before, own) in after.items():
+            self.after[self.kinds_before[before], self.kinds[own]] = tagger.weights[known[f]]
+        self.first = np.array([self._weight([f"first {first}"]) for first in (False, True)])
+
+    def _weight(self, names: list[str]) -> np.ndarray:
+        return self.tagger.weights[[self.tagger.known[f] for f in names if f in self.tagger.known]].sum(axis=0)
+
+    def __missing__(self, piece: str) -> int:
+        number, token = len(self), piece.rstrip()
+        if number == len(self.places):
+            self.places = np.concatenate([self.places, np.zeros_like(self.places)])
+        shape = token.translate(_CASES), not token.strip("0123456789abcdef")
+        if shape not in self.shapes:
+            self._add_shape(token, shape)
+        self.places[number] = len(piece), len(token), self.word.get(token.lower(), 0), self.shapes[shape]
+        self[piece] = number
+        return number
+
+    def _add_shape(self, token: str, shape: tuple[str, bool]) -> None:
+        number, names = len(self.shapes), _shape(token)
+        if number == len(self.own):
+            self.own, self.codes = (np.concatenate([table, np.zeros_like(table)]) for table in (self.own, self.codes))
+        self.codes[number] = self.kinds_before.get(_kinds(token.lower()), 0), self.kinds.get(names[0].removeprefix("kinds "), 0)
+        self.own[number] = [self._weight([*names, f"{manner} {names[2]}"]) for manner in MANNERS]
+        self.shapes[shape] = number
+
+    def emitted(self, ids: np.ndarray, manners: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Weights of each tag for the tokens ``ids``, in the order of the text."""
+        _, _, word, shape = self.places[ids].T
+        before, kinds = self.codes[shape].T
+        out = self.own.reshape(-1, 3).take(shape * 3 + manners, axis=0) + self.first.take(first.astype(int), axis=0)
+        out += self.after.reshape(-1, 3).take(np.append(0, before[:-1]) * self.after.shape[1] + kinds, axis=0)
+        # Only known words tell something about their neighbours, and few words are known.
+        at = np.flatnonzero(word[1:])
+        out[at] += self.next[word[at + 1]]
+        a, b, c, d = (np.append(np.zeros(k, int), word[:-k]) for k in range(1, 5))
+        for known, table in ((a, self.last), (a, self.near), (np.where(b == a, 0, b), self.near), (np.where((c == a) | (c == b), 0, c), self.near),
+                             (np.where((d == a) | (d == b) | (d == c), 0, d), self.near)):
+            at = np.flatnonzero(known)
+            out[at] += table[known[at]]
+        at = np.flatnonzero(a * b)
+        both = b[at] * len(self.near) + a[at]
+        place = np.searchsorted(self.pairs, both, "right") - 1
+        out[at] += np.where((self.pairs[place] == both)[:, None], self.pair[place], 0)
+        return out
 
 
 def train(texts: list[tuple[str, list[tuple[int, int]]]]) -> Tagger:
@@ -133,11 +223,12 @@ def train(texts: list[tuple[str, list[tuple[int, int]]]]) -> Tagger:
     """
     chains, seen = [], Counter()
     for text, secrets in texts:
-        manner = _manner(text)
-        for start, end in runs(text):
-            places, own = features(text, start, end, manner)
-            chains.append(([next((BEGIN if a == s else INSIDE for s, e in secrets if s <= a < e), OUTSIDE) for a, _ in places], own))
-            seen.update(f for fs in own for f in fs)
+        for (a, _), first, own in zip(*features(text), strict=True):
+            if first:
+                chains.append(([], []))
+            chains[-1][0].append(next((BEGIN if a == s else INSIDE for s, e in secrets if s <= a < e), OUTSIDE))
+            chains[-1][1].append(own)
+            seen.update(own)
     chains.sort(key=lambda chain: -len(chain[0]))
     known = {f: k for k, f in enumerate(sorted(f for f, n in seen.items() if n >= LEAST_SEEN), 1)}
     there = np.arange(max(len(t) for t, _ in chains)) < np.array([[len(t)] for t, _ in chains])
@@ -197,12 +288,24 @@ def default_tagger() -> Tagger:
     return train(labelled_texts(TRAINING_TEXTS, seed=1))
 
 
-def secret_spans(text: str | None, tagger: Tagger) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of all secrets of a whole text, in order. What the tagger finds counts where no known form is."""
-    text = text or ""
-    found = known_forms(text)
-    found += [(a, 3, b) for a, b in tagger.spans(text) if all(b <= start or end <= a for start, _, end in found)]
-    return sorted(found)
+def secret_spans(texts: list[str], tagger: Tagger, words: _Words) -> Iterator[list[tuple[int, int, int]]]:
+    """(start, kind, end) of all secrets of each whole text, in order. What the tagger finds counts where no known form is."""
+    for text, tagged in zip(texts, tagger.spans_of(texts, words), strict=True):
+        found = known_forms(text)
+        yield sorted(found + [(a, 3, b) for a, b in tagged if all(b <= start or end <= a for start, _, end in found)])
+
+
+def _together(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, some of them at a time; null ones are empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= _TOGETHER:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def find_secrets(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -216,8 +319,12 @@ def find_secrets(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_c
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _Words(tagger)
         for part in parts:
-            spans = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in secret_spans(text.as_py(), tagger)] for text in part.column("text")]
+            spans = []
+            for texts in _together(part.column("text")):
+                words = words if len(words) < _REMEMBERED else _Words(tagger)
+                spans += [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found] for found in secret_spans(texts, tagger, words)]
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(spans, kind)], names=["id", "spans"])
 
     return lean.mapInArrow(run, f"id {lean.schema['id'].dataType.simpleString()}, spans array<struct<kind:string,start:int,end:int>>")

@@ -59,6 +59,25 @@ def test_other_wording_than_learned(tagger):
     assert [text[a:b] for a, b in tagger.spans(text)] == ["Zx81kfj29dkQ"]
 
 
+def test_every_token_is_tagged(tagger):
+    """Words without digits and short ones are secrets too where the text says so."""
+    own = {"kinds a 3": (0, 3, 0)}
+    always = secret_spans.Tagger({f: k for k, f in enumerate(own, 1)}, np.array([(0, 0, 0), *own.values()], float), tagger.moves * 0)
+    assert always.spans(" pine  oak\nash-fern, 1234 tree") == [(1, 5), (15, 19), (26, 30)]
+
+
+def test_weights_are_those_of_the_features(tagger):
+    texts = [text for text, _ in labelled_texts(20, seed=3)] + ["", " a a a b É_x ^ $ z", "one;two={three}"]
+    words = secret_spans._Words(tagger)
+    for text in texts:
+        _, firsts, named = secret_spans.features(text)
+        ids = np.array([*[words["^ "]] * 4, *(words[piece] for piece in secret_spans._PIECE.findall(text)), words["$ "]])
+        manners = np.full(len(ids), secret_spans.MANNERS.index(secret_spans._manner(text)))
+        got = words.emitted(ids, manners, np.array([*[True] * 4, *firsts, True]))[4:-1]
+        want = [tagger.weights[[tagger.known[f] for f in fs if f in tagger.known]].sum(axis=0) for fs in named]
+        assert np.allclose(got, np.array(want).reshape(-1, 3))
+
+
 def test_decoding_finds_the_best_of_all_taggings(tagger):
     rng = np.random.default_rng(5)
     for n in (1, 2, 5):
