@@ -86,6 +86,16 @@ def test_partition_without_rows_reads_as_empty(spark):
     assert stored.where("t = 'bad'").count() == 0 and save_and_load(spark, df.limit(0), tempfile.mkdtemp(prefix="parts-") + "/t", ["t"]).count() == 0
 
 
+def test_single_writer_takes_a_share_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(tables, "WRITER_BYTES", 3000)
+    monkeypatch.setattr(tables, "STAGED_ROWS", 500)
+    root = tempfile.mkdtemp(prefix="turns-")
+    stored = save_and_load(spark, spark.range(6000).repartition(3), f"{root}/t", single_writer=True)
+    assert sorted(r.id for r in stored.collect()) == list(range(6000))
+    assert len(stored.inputFiles()) > 3 and os.listdir(root) == ["t"]
+    assert save_and_load(spark, spark.range(0), f"{root}/none", single_writer=True).count() == 0
+
+
 def test_streams_run_without_a_time_limit():
     class Query:
         name = "made-up query"
