@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from streamtally.operators import prefix
 from streamtally.operators.prefix import ROW_BLOCK, cut_by_rows, running_aggregate
 
 rows_strategy = st.lists(
@@ -57,3 +58,14 @@ def test_one_busy_minute_is_spread_over_blocks(spark):
     assert len(sizes) >= 10 and max(sizes.values()) < n / 8
     ran = running_aggregate(cut, ["k"], ["ts", "o"], F.col(ROW_BLOCK), "v", through="s").where("k = 0").orderBy("o")
     assert [r.s for r in ran.select("s").collect()] == list(range(1, ran.count() + 1))
+
+
+def test_blocks_grow_with_the_rows(spark, monkeypatch):
+    """Twelve blocks where Spark makes four tasks by default: each block still has a task of its own."""
+    monkeypatch.setattr(prefix, "BLOCK_ROWS", 1000)
+    cut = cut_by_rows(spark.range(12_000).selectExpr("id % 2 AS k", "id AS o", "1L AS v"), ["k"], ["o"])
+    sizes = [r["count"] for r in cut.groupBy(ROW_BLOCK).count().collect()]
+    assert len(sizes) == 12 and max(sizes) < 2000
+    ran = running_aggregate(cut, ["k"], ["o"], F.col(ROW_BLOCK), "v", through="s")
+    assert "_prefix_block" in (plan := ran._jdf.queryExecution().executedPlan().toString()) and ", 12), REPARTITION_BY_NUM" in plan
+    assert all(r.s == r.o // 2 + 1 for r in ran.collect())
