@@ -48,3 +48,11 @@ def test_window_join_shuffles_by_key_and_window(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
     assert joins and all("song_id" in line and "_lw" in line and "id#" in line and "_rw" in line for line in joins)
+
+
+def test_copies_are_compared_after_rows_are_dealt(spark, sf001):
+    """A task that scans a large file keeps none of its rows, which have hardly any copies among them."""
+    plan = music.plays(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    executed = music.plays(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and executed.count("Exchange") == 1
+    assert "HashAggregate" not in executed[executed.index("Exchange"):]
