@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamtally.operators import prefix
+from streamtally.operators.messages import distinct_messages
 from streamtally.operators.prefix import ROW_BLOCK, cut_by_rows, running_aggregate
 
 rows_strategy = st.lists(
@@ -69,3 +70,10 @@ def test_blocks_grow_with_the_rows(spark, monkeypatch):
     ran = running_aggregate(cut, ["k"], ["o"], F.col(ROW_BLOCK), "v", through="s")
     assert "_prefix_block" in (plan := ran._jdf.queryExecution().executedPlan().toString()) and ", 12), REPARTITION_BY_NUM" in plan
     assert all(r.s == r.o // 2 + 1 for r in ran.collect())
+
+
+def test_copies_are_removed_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(prefix, "BLOCK_ROWS", 1000)
+    found = distinct_messages(spark.range(10_000).selectExpr("id % 5000 AS seq", "id % 5000 * 2 AS v"), ["seq"])
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 5000 and max(sizes) < 1000
