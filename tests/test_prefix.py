@@ -72,6 +72,14 @@ def test_blocks_grow_with_the_rows(spark, monkeypatch):
     assert all(r.s == r.o // 2 + 1 for r in ran.collect())
 
 
+def test_each_block_has_a_task_however_few(spark):
+    """Three blocks where Spark makes four tasks by default and would put small ones together."""
+    cut = cut_by_rows(spark.range(3_000).selectExpr("id % 2 AS k", "id AS o", "1L AS v"), ["k"], ["o"], blocks=3)
+    ran = running_aggregate(cut, ["k"], ["o"], F.col(ROW_BLOCK), "v", through="s")
+    assert ", 3), REPARTITION_BY_NUM" in ran._jdf.queryExecution().executedPlan().toString()
+    assert all(r.s == r.o // 2 + 1 for r in ran.collect())
+
+
 def test_copies_are_removed_by_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(prefix, "BLOCK_ROWS", 1000)
     found = distinct_messages(spark.range(10_000).selectExpr("id % 5000 AS seq", "id % 5000 * 2 AS v"), ["seq"])
