@@ -13,7 +13,7 @@ from streamtally.functions.text import WHITESPACE
 from streamtally.operators.messages import PLAY_KEY, distinct_messages
 from streamtally.plans import music, people, streams, topics, words
 from streamtally.sources.tables import GRADES, PLAY_EVENTS, SALARIES, TEXT_LINES, read_folder_stream, read_table, read_table_stream
-from streamtally.streaming import jobs
+from streamtally.streaming import jobs, sinks
 from streamtally.streaming.sinks import append_files, print_stream, read_file_sink, read_upserts, start_at_latest, upsert_table
 
 CASES = [
@@ -243,3 +243,13 @@ def test_processing_time_counts_every_token_once(spark, sf001):
     total = words.tokenize_whitespace_job(spark, sf001).count()
     assert counts.agg({"count": "sum"}).first()[0] == total > 0
     assert counts.groupBy("window_start", "word").count().where("count > 1").count() == 0
+
+
+def test_state_is_cut_finer_for_a_large_backlog(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "STATE_ROWS", 100)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    for rows, want in ((50, spark.sparkContext.defaultParallelism), (950, 10)):
+        with sinks.state_partitions(spark, backlog=spark.range(rows)):
+            assert int(spark.conf.get(key)) == want
+    assert spark.conf.get(key) == before
