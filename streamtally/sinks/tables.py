@@ -173,7 +173,8 @@ class PartedTable:
 
     def _write(self, batch: str, rows: DataFrame) -> None:
         rows = rows.select(*self.schema.names).withColumn("_part", self.part.cast("long")).withColumn("_in_batch", F.lit(batch))
-        rows.repartition("_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part", "_in_batch").parquet(self.path)
+        # Rows of a part come together, but a large part is shared by several tasks.
+        rows.hint("rebalance", "_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part", "_in_batch").parquet(self.path)
         _own_batches.setdefault(self.path, set()).add(batch)
 
     def add(self, batch: str, rows: DataFrame) -> None:

@@ -115,3 +115,16 @@ def test_streams_run_without_a_time_limit():
             return Query()
 
     assert run_until_done(Writer()).name == "made-up query"
+
+
+def test_a_large_part_is_written_by_several_tasks(spark):
+    """All rows fall in one part, so dealing rows by their part alone would give them to one task."""
+    table = PartedTable(spark, tempfile.mkdtemp(prefix="large-") + "/t", "k BIGINT", F.lit(7))
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(key, "10KB")
+    try:
+        table.add("000000000000", spark.range(0, 40_000, 1, 4).selectExpr("id AS k"))
+    finally:
+        spark.conf.unset(key)
+    assert len(table.read().inputFiles()) == 4
+    assert table.read().distinct().count() == table.read().count() == 40_000

@@ -253,3 +253,11 @@ def test_state_is_cut_finer_for_a_large_backlog(spark, monkeypatch):
         with sinks.state_partitions(spark, backlog=spark.range(rows)):
             assert int(spark.conf.get(key)) == want
     assert spark.conf.get(key) == before
+
+
+def test_micro_batches_are_planned_like_batch_work(spark):
+    root, seen = tempfile.mkdtemp(prefix="planned-"), []
+    spark.range(10).write.parquet(f"{root}/src/a")
+    rows = read_folder_stream(spark, f"{root}/src", "id BIGINT")
+    sinks.each_batch(rows, lambda batch, _: seen.append((batch.sparkSession.conf.get("spark.sql.adaptive.enabled"), batch.count())), f"{root}/checkpoint")
+    assert seen == [("true", 10)]
