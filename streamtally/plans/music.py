@@ -16,11 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions.time import time_block
+from streamtally.functions.time import time_block, window_start
 from streamtally.operators.catalog import latest_per_key
 from streamtally.operators.joins import window_join
 from streamtally.operators.messages import PLAY_KEY, SONG_KEY, distinct_messages
-from streamtally.operators.prefix import ROW_BLOCK, cut_by_rows, running_aggregate
+from streamtally.operators.prefix import ROW_BLOCK, cut_by_rows, even_tasks, running_aggregate
 from streamtally.operators.quality import late_by_watermark, split_by_required
 from streamtally.operators.sketches import distinct_estimate, heavy_hitters, quantiles
 from streamtally.operators.totals import keyed_total, running_total, sum_changelog
@@ -147,10 +147,53 @@ def running_play_time_of_pairs(pairs: DataFrame, order: Sequence[str] = PAIR_ORD
                       "play_partition", "play_offset", "song_partition", "song_offset", *keep)
 
 
+# The order of pairs as far as plays decide it.
+MATCH_ORDER = PAIR_ORDER[:4]
+
+
+def match_plays(plays: DataFrame, songs: DataFrame, alike: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Distinct plays that have song-feed rows in their window, and the distinct rows numbered within song and window.
+
+    A play has the number of its rows in ``n_songs``, the name in the first of them, and in ``played`` what its pairs
+    add to the song's total. ``alike`` names more columns in which a play and a row must agree.
+    """
+    keys = ["song_id", "window_start", *alike]
+    window = window_start("ts", PLAY_WINDOW_MS).alias("window_start")
+    rows = songs.select(F.col("id").alias("song_id"), window, "name", F.col("ts").alias("song_ts"), F.col("kafka_partition").alias("song_partition"),
+                        F.col("kafka_offset").alias("song_offset"), *alike)
+    numbered = rows.withColumn("nth", F.row_number().over(Window.partitionBy(*keys).orderBy("song_ts", "song_partition", "song_offset")))
+    found = numbered.groupBy(*keys).agg(F.max("nth").cast("long").alias("n_songs"), F.min_by("name", "nth").alias("first_name"))
+    played = plays.select("song_id", "duration", window, F.col("ts").alias("play_ts"), F.col("kafka_partition").alias("play_partition"),
+                          F.col("kafka_offset").alias("play_offset"), *alike)
+    return played.join(found, keys).withColumn("played", F.col("duration") * F.col("n_songs")), numbered.drop("name", "song_ts")
+
+
+def running_play_time_of_matches(matched: DataFrame, numbered: DataFrame, order: Sequence[str] = MATCH_ORDER, keep: Sequence[str] = (),
+                                 alike: Sequence[str] = ()) -> DataFrame:
+    """``running_play_time_of_pairs`` for what ``match_plays`` returns, the plays cut by rows.
+
+    A hot song has many plays and many song rows in a window, and a pair of each. So totals run over the plays, and pairs
+    are made last, each with the play's total less what its later pairs add.
+    """
+    keys = ["song_id", "window_start", *alike]
+    ran = running_total(matched, "song_id", "played", order, F.col(ROW_BLOCK), out="_after", first_of={"name": "first_name"})
+    # Few plays can have many pairs, so tasks are dealt by the number of pairs.
+    tasks = even_tasks(matched.sparkSession, matched.agg(F.sum("n_songs")).first()[0] or 0)
+    pairs = ran.repartition(tasks, *keys).join(numbered.repartition(tasks, *keys), keys)
+    later = F.coalesce("duration", F.lit(0)) * (F.col("n_songs") - F.col("nth"))
+    return pairs.select("song_id", "name", (F.col("_after") - later).alias("total"), "duration", "window_start",
+                        "play_partition", "play_offset", "song_partition", "song_offset", *keep)
+
+
+def running_play_time(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Running play time per named song over distinct plays and song-feed rows."""
+    matched, numbered = match_plays(plays, songs)
+    return running_play_time_of_matches(cut_by_rows(matched, ["song_id"], MATCH_ORDER), numbered)
+
+
 def running_play_time_job(spark: SparkSession, base: str) -> DataFrame:
     """Running play time per named song: 5-second window join, then a running total per song."""
-    pairs = play_song_pairs(_keyed_plays(spark, base), songs(spark, base))
-    return running_play_time_of_pairs(cut_by_rows(pairs, ["song_id"], PAIR_ORDER))
+    return running_play_time(_keyed_plays(spark, base), songs(spark, base))
 
 
 def plays_with_song_version_job(spark: SparkSession, base: str) -> DataFrame:

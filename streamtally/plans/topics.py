@@ -19,7 +19,7 @@ from streamtally.operators.decode import PLAY_EVENT_FIELDS, SONG_FIELDS, decode_
 from streamtally.operators.messages import TOPIC_KEY, distinct_messages
 from streamtally.operators.prefix import ROW_BLOCK, cut_by_rows
 from streamtally.operators.totals import sum_changelog
-from streamtally.plans.music import PAIR_ORDER, play_song_pairs, running_play_time_of_pairs
+from streamtally.plans.music import running_play_time
 from streamtally.session import work_path
 from streamtally.sinks.tables import BatchTable, batch_name, insert_new, save_and_load
 from streamtally.sources.tables import TOPIC_MESSAGES, read_table
@@ -163,7 +163,7 @@ def running_play_time_from_topics_job(spark: SparkSession, base: str) -> DataFra
     names = {"timestamp": "ts", "partition": "kafka_partition", "offset": "kafka_offset"}
     plays, songs = (_typed(spark, base, topic, list(fields)).withColumnsRenamed(names)
                     for topic, fields in ((PLAY_TOPIC, PLAY_EVENT_FIELDS), (SONG_TOPIC, SONG_FIELDS)))
-    return running_play_time_of_pairs(cut_by_rows(play_song_pairs(plays, songs), ["song_id"], PAIR_ORDER))
+    return running_play_time(plays, songs)
 
 
 def play_time_changelog_from_topic_job(spark: SparkSession, base: str) -> DataFrame:
