@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import NON_WORD, WHITESPACE, tokenize
+from streamtally.functions.text import NON_WORD, WHITESPACE, split_raw, tokenize
 from streamtally.operators.words import running_word_count, word_count
 
 VERSE = [
@@ -74,6 +75,18 @@ def test_long_delimiter_runs_are_fast(spark):
     assert _tokens(spark, [junk], NON_WORD) == [["", "a"]]
 
 
+def test_words_are_found_about_as_fast_as_white_space(spark):
+    prose = spark.range(0, 2000, 1, 4).select(F.repeat(F.concat(F.col("id").cast("string"), F.lit(" " + " ".join(VERSE))), 25).alias("t"))
+
+    def seconds(pattern: str) -> float:
+        start = time.perf_counter()
+        prose.select(F.size(split_raw("t", pattern)).alias("n")).agg(F.sum("n")).collect()
+        return time.perf_counter() - start
+
+    words, spaces = (min(seconds(p) for _ in range(4)) for p in (NON_WORD, WHITESPACE))
+    assert words < 2 * spaces, (words, spaces)
+
+
 def test_verse_word_count(spark):
     lines = spark.createDataFrame([(i, v) for i, v in enumerate(VERSE)], "line_id BIGINT, value STRING")
     counts = {r.word: r["count"] for r in word_count(lines, "value").collect()}
