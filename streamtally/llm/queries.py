@@ -137,11 +137,12 @@ def secret_scan(spark: SparkSession, base: str) -> DataFrame:
 def pack_documents(spark: SparkSession, docs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Places of whole documents in training sequences that mix sources and never repeat a text.
 
-    Copies are the documents of one component in ``groups`` (id, component_id), and without ``groups`` the texts
-    that differ in case and white space only.
+    Copies are the documents of one component in ``groups`` (id, component_id), which has every id. Without ``groups``, and
+    among documents without an id, they are the texts that differ in case and white space only.
     """
     copy = F.xxhash64(F.lower(F.regexp_replace("text", r"\s+", " ")))
-    lean = docs.select("doc_id", "text", "source", F.when(F.char_length("text") > 0, copy).alias("copy_of"))
+    by_text = F.char_length("text") > 0 if groups is None else F.col("doc_id").isNull() & (F.char_length("text") > 0)
+    lean = docs.select("doc_id", "text", "source", F.when(by_text, copy).alias("copy_of"))
     counts = count_tokens(spark, lean, tokenizer_path("byte_bpe_50k.tiktoken"), carry=("source", "copy_of"))
     if groups is not None:
         of = groups.groupBy(F.col("id").alias("group_id")).agg(F.min("component_id").alias("component"))

@@ -11,7 +11,7 @@ agree in most bits and crowd into few patterns, so crowded patterns are dealt on
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -31,31 +31,86 @@ NUMBERS_PER_TASK = 4_000_000
 FURTHER_BITS = 8
 #: Slots of the map that marks crowded patterns. Patterns of one slot are dealt on together, so its size never grows.
 CROWD_SLOTS = 1 << 20
-#: Shingles whose bits are counted together.
-_STEP = 4096
-
-
-def fingerprint(text: str | None, shingle_words: int) -> int:
-    """SimHash of ``text``: a bit is 1 if more than half of the shingle hashes have it.
+#: Words after which the texts so far are fingerprinted together.
+_WORDS_TOGETHER = 50_000
+#: The constants of XXH64.
+_PRIMES = tuple(map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)))
+
+
+def _turned(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+
+def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """XXH64 of each span of ``data``, as the library gives it; short spans are hashed together."""
+    p1, p2, p3, p4, p5 = _PRIMES
+    lengths = ends - starts
+    padded = np.frombuffer(data + bytes(8), dtype=np.uint8)
+    eights = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    hashes = np.uint64(SEED) + p5 + lengths.astype(np.uint64)
+    for k in range(3):
+        some = np.flatnonzero(lengths >= 8 * k + 8)
+        hashes[some] = _turned(hashes[some] ^ _turned(eights[starts[some] + 8 * k] * p2, 31) * p1, 27) * p1 + p4
+    some = np.flatnonzero(lengths & 4)
+    hashes[some] = _turned(hashes[some] ^ (eights[starts[some] + (lengths[some] & ~7)] & np.uint64(0xFFFFFFFF)) * p1, 23) * p2 + p3
+    for k in range(3):
+        some = np.flatnonzero(lengths & 3 > k)
+        hashes[some] = _turned(hashes[some] ^ padded[starts[some] + (lengths[some] & ~3) + k] * p5, 11) * p1
+    hashes = (hashes ^ hashes >> np.uint64(33)) * p2
+    hashes = (hashes ^ hashes >> np.uint64(29)) * p3
+    hashes ^= hashes >> np.uint64(32)
+    some = np.flatnonzero(lengths >= 32)
+    spans = zip(starts[some].tolist(), ends[some].tolist(), strict=True)
+    hashes[some] = np.frombuffer(b"".join([xxhash.xxh64_digest(data[a:b], SEED) for a, b in spans]), dtype=">u8")
+    return hashes
+
+
+def _prints_together(texts: list[list[bytes]], shingle_words: int) -> np.ndarray:
+    """SimHash of each text, given as its words, of which there are some."""
+    data = b" ".join([w for words in texts for w in words])
+    spaces = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == ord(" "))
+    starts, ends = np.concatenate(([0], spaces + 1)), np.concatenate((spaces, [len(data)]))
+    n_words = np.array([len(words) for words in texts])
+    width = np.minimum(n_words, shingle_words)
+    n = n_words - width + 1
+    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    first = place + np.repeat(np.cumsum(n_words) - n_words, n)
+    hashes = hash_spans(data, starts[first], ends[first + np.repeat(width, n) - 1])
+    # Every eighth bit is counted in a byte of its own, which holds the sum of up to 255 hashes.
+    groups = np.flatnonzero(place % 255 == 0)
+    of_text = np.flatnonzero(place[groups] == 0)
+    ones = np.empty((len(texts), BITS // 8, 8), dtype=np.int64)
+    for k in range(8):
+        sums = np.add.reduceat(hashes >> np.uint64(k) & np.uint64(0x0101010101010101), groups)
+        ones[:, :, k] = np.add.reduceat(sums.view(np.uint8).reshape(-1, BITS // 8).astype(np.int64), of_text, axis=0)
+    return np.packbits(2 * ones.reshape(-1, BITS) > n[:, None], axis=1, bitorder="little").view("<u8").ravel()
+
+
+def fingerprints(texts: Iterable[str | None], shingle_words: int) -> np.ndarray:
+    """SimHash of each text: a bit is 1 if more than half of the shingle hashes have it.
 
     A-Z count as lower case and words end at ASCII white space. A text of fewer words is one shingle;
-    one without words has fingerprint 0.
+    one without words has fingerprint 0. Texts are taken together up to ``_WORDS_TOGETHER`` words.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    width = min(shingle_words, len(words))
-    spans = zip(starts.tolist(), ends[width - 1:].tolist(), strict=False)
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in spans], dtype="<u8")
-    ones = np.zeros(BITS, dtype=np.int64)
-    for at in range(0, len(hashes), _STEP):
-        part = hashes[at:at + _STEP].view(np.uint8).reshape(-1, BITS // 8)
-        ones += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
+    prints: list[np.ndarray] = []
+    waiting: list[list[bytes]] = []
+    n_waiting = 0
+
+    def take() -> None:
+        found, filled = np.zeros(len(waiting), dtype=np.uint64), [k for k, words in enumerate(waiting) if words]
+        if filled:
+            found[filled] = _prints_together([waiting[k] for k in filled], shingle_words)
+        prints.append(found)
+        waiting.clear()
+
+    for text in texts:
+        waiting.append((text or "").encode("utf-8", "surrogatepass").lower().split())
+        n_waiting += len(waiting[-1])
+        if n_waiting >= _WORDS_TOGETHER:
+            take()
+            n_waiting = 0
+    take()
+    return np.concatenate(prints)
 
 
 def _flips(bits: list[int], most: int) -> list[np.ndarray]:
@@ -162,8 +217,15 @@ def near_links(spark: SparkSession, prints: DataFrame, max_bits: int, scratch: S
             if max_bits % 2:
                 away.append(np.tile(np.bitwise_count(masks) + np.uint8(spent), len(at)))
         numbers, owner = np.concatenate(numbers), np.concatenate(owner)
+        # Most numbers have one owner. Sorting them alone is quick, and leaves few to sort with their owners.
+        ranked = np.sort(numbers)
+        shared = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
+        if not len(shared):
+            return pd.DataFrame({"high": [], "low": []}, dtype=np.int64)
+        some = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, numbers), len(shared) - 1)] == numbers)
+        numbers, owner = numbers[some], owner[some]
         # With an even radius all owners of a number are within reach of each other, so any can stand first.
-        order = np.lexsort((np.concatenate(away), numbers)) if away else np.argsort(numbers)
+        order = np.lexsort((np.concatenate(away)[some], numbers)) if away else np.argsort(numbers)
         numbers, owner = numbers[order], owner[order]
         same = np.concatenate(([False], numbers[1:] == numbers[:-1]))
         first = np.maximum.accumulate(np.where(same, 0, np.arange(len(numbers))))
@@ -193,8 +255,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 
     def prints_of(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            values = np.array([fingerprint(t, shingle_words) for t in part["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"id": part["id"], "fingerprint": values.view(np.int64)})
+            yield pd.DataFrame({"id": part["id"], "fingerprint": fingerprints(part["text"], shingle_words).view(np.int64)})
 
     lean = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     prints = scratch.keep(lean.mapInPandas(prints_of, "id long, fingerprint long"))

@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -32,6 +33,13 @@ def _plain_fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_spans_hashed_together_have_the_hashes_of_the_library():
+    data = random.Random(5).randbytes(300)
+    spans = [(a, a + n) for n in range(70) for a in (0, 3, 300 - n)]
+    starts, ends = np.array(spans).T
+    assert simhash.hash_spans(data, starts, ends).tolist() == [xxhash.xxh64_intdigest(data[a:b], seed=42) for a, b in spans]
+
+
 def test_groups_equal_all_pairs(spark):
     rng = random.Random(3)
     rows = []
